@@ -1,0 +1,49 @@
+"""One text file per source, written in a given order and read back with line numbers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridloom.operators.ordering import with_running_totals
+from gridloom.sources.store import MARK_SUCCESS, live_versions, next_version_folder
+
+
+def write_line_files(lines: DataFrame, path: str, header: str, order: list[str]) -> str:
+    """Write each source's `line_text`s under one header, and return the folder that holds them.
+
+    The files form a new version of `path` that replaces the earlier one once it is complete.
+    A file has only one writer, so lines are formatted before the shuffle and that task just
+    streams them through a sort that spills to disk.
+    """
+    headers = lines.select("source_id").distinct().selectExpr("source_id", f"'{header}' AS line_text")
+    folder = next_version_folder(lines.sparkSession, path, "rewrite")
+    (
+        lines.select("source_id", *order, "line_text")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition("source_id")
+        .sortWithinPartitions("source_id", *order)
+        .select("source_id", "line_text")
+        .write.partitionBy("source_id")
+        .options(maxRecordsPerFile=0, **MARK_SUCCESS)
+        .text(folder)
+    )
+    return folder
+
+
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read `source_id=<id>/` folders of text into `source_id`, `file_path`, `line_no` and `line_text`.
+
+    If `path` holds versions, the latest is read. Large files are read in splits, and lines
+    are numbered from 0 within their split and then offset by the splits before.
+    """
+    versions = live_versions(spark, path)
+    lines = spark.read.schema("value string, source_id bigint").text(versions[-1].folder if versions else path)
+    located = lines.selectExpr(
+        "source_id",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS read_order",
+        "value AS line_text",
+    )
+    numbered = with_running_totals(located, ["file_path"], block="file_block_start", order="read_order", lines="1")
+    return numbered.selectExpr("source_id", "file_path", "lines_before AS line_no", "line_text")
