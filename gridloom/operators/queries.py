@@ -1,0 +1,136 @@
+"""Read-only queries on downloads, the feed and ingest state, over the tables of a data folder."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridloom import schema
+from gridloom.functions.clock import next_day_epoch_ms
+from gridloom.operators import backfill, cursors, fact, feed, history, quality, releases, reports
+from gridloom.schema import CURTAILMENT, DEFAULT_RUN_DATE, REPORT_MEASURES, SLOT_KEY
+from gridloom.sources.tables import read_table
+
+
+def _current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.current_feed(read_table(spark, data_dir, "feed_lines"))
+
+
+def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each downloaded day one quality verdict, and list its files if any has an issue."""
+    return quality.quality_summary(read_table(spark, data_dir, "report_files"))
+
+
+def alignment_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which lining reports up by position puts values at the wrong time."""
+    return quality.alignment_drift(read_table(spark, data_dir, "report_files"))
+
+
+def series_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of renamed or reordered series, which naming by position would mislabel."""
+    return quality.label_drift(read_table(spark, data_dir, "report_files"))
+
+
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the cells that changed between successive downloads of the same report."""
+    return quality.revisions(read_table(spark, data_dir, "report_files"))
+
+
+def emissions_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emissions reports as a time series of CO2 by fuel."""
+    return fact.report_by_slot(read_table(spark, data_dir, "report_files"), schema.EMISSIONS)
+
+
+def demand_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand reports as a time series of load and its two forecasts, with raw time labels."""
+    return fact.report_by_slot(read_table(spark, data_dir, "report_files"), schema.DEMAND)
+
+
+def net_demand_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net-demand reports as a time series of load less wind and solar."""
+    return fact.report_by_slot(read_table(spark, data_dir, "report_files"), schema.NET_DEMAND)
+
+
+def renewables_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renewables reports as a time series of output by renewable fuel."""
+    return fact.report_by_slot(read_table(spark, data_dir, "report_files"), schema.RENEWABLES)
+
+
+def supply_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply reports as a time series of output by resource, batteries first."""
+    return fact.report_by_slot(read_table(spark, data_dir, "report_files"), schema.SUPPLY)
+
+
+def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild one column per measure from the long cells of the chosen reports."""
+    cells = reports.unpivot_report(reports.chosen_files(read_table(spark, data_dir, "report_files")))
+    return reports.pivot_series(cells, REPORT_MEASURES)
+
+
+def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension of every downloaded day, from its demand report's labels."""
+    return fact.day_spine(read_table(spark, data_dir, "report_files"))
+
+
+def plan_pending_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """List the days that each source still has to load, and how much of each has landed."""
+    state, files = read_table(spark, data_dir, "ingest_state"), read_table(spark, data_dir, "report_files")
+    return cursors.download_plan(state, files, run_date)
+
+
+def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move each cursor over the days already stored, and give the publisher's key for the next day."""
+    stored = history.days_of(read_table(spark, data_dir, "grid_history"))
+    return cursors.advance_cursor(read_table(spark, data_dir, "ingest_state"), stored).selectExpr(
+        "source_id", "cursor_date", "new_cursor", f"{next_day_epoch_ms('new_cursor')} AS next_day_key_ms"
+    )
+
+
+def parse_release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the release token and the workbook link from every saved publication page."""
+    return releases.parse_pages(read_table(spark, data_dir, "release_pages").drop("page_url"))
+
+
+def detect_new_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sources have a new release to download, and its link."""
+    state, pages = read_table(spark, data_dir, "ingest_state"), read_table(spark, data_dir, "release_pages")
+    return releases.detect_new_release(state, pages)
+
+
+def feed_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far every feed release reaches, and whether disorder understates that."""
+    return feed.release_summary(read_table(spark, data_dir, "feed_lines"))
+
+
+def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what each release changed on days that the release before it already covered."""
+    return feed.release_diff(read_table(spark, data_dir, "feed_lines"))
+
+
+def attach_hour_ending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join curtailment to every reading, shifting the feeds that count hours from 1 to 24."""
+    slots = read_table(spark, data_dir, "grid_history").filter(history.VALID_SLOT).select(*SLOT_KEY).distinct()
+    attached = feed.attach_curtailment(slots, _current_feed(spark, data_dir), hour_base=None)
+    return attached.select(*SLOT_KEY, "hour_base", *CURTAILMENT)
+
+
+def pending_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where curtailment is still unknown, and how much the current release could fill."""
+    return backfill.first_pending(read_table(spark, data_dir, "grid_history"), _current_feed(spark, data_dir))
+
+
+def stale_curtailment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored curtailment that the current release contradicts, since filled rows are never revised."""
+    return backfill.stale_days(read_table(spark, data_dir, "grid_history"), _current_feed(spark, data_dir))
+
+
+def publication_lag(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Measure how long each stored day waited for the first release that covered it."""
+    every_release = feed.valid_lines(feed.type_lines(read_table(spark, data_dir, "feed_lines")))
+    return backfill.publication_lag(read_table(spark, data_dir, "grid_history"), every_release, run_date)
+
+
+def history_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored row its true instant, across the skipped and repeated hours of daylight saving."""
+    return history.utc_instants(read_table(spark, data_dir, "grid_history"))
