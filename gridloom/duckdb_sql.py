@@ -21,13 +21,12 @@ def _add_steps(sql: str, steps: dict[str, str]) -> dict[str, str]:
     return steps
 
 
-def load(file: Path) -> str:
-    """One self-contained statement over the input tables."""
-    sql = file.read_text(encoding="utf-8")
+def expand(sql: str) -> str:
+    """Make a statement self-contained by putting the shared steps that it uses in front."""
     steps = ",\n".join(f"{name} AS (\n{step})" for name, step in _add_steps(sql, {}).items())
     return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
 
 
 def statements(root: Path = _PACKAGE) -> dict[str, str]:
     """The statements of the packages under a folder, by query name."""
-    return {file.stem: load(file) for file in sorted(root.glob("*/sql/*.sql"))}
+    return {file.stem: expand(file.read_text(encoding="utf-8")) for file in sorted(root.glob("*/sql/*.sql"))}

@@ -37,9 +37,11 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     are numbered from 0 within their split and then offset by the splits before.
     """
     versions = live_versions(spark, path)
-    lines = spark.read.schema("value string, source_id bigint").text(versions[-1].folder if versions else path)
+    lines = spark.read.text(versions[-1].folder if versions else path)
+    if "source_id" not in lines.columns:
+        return empty_table(spark, "source_id bigint, file_path string, line_no bigint, line_text string")
     located = lines.selectExpr(
-        "source_id",
+        "bigint(source_id) AS source_id",
         "_metadata.file_path",
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS read_order",

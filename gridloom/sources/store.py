@@ -138,7 +138,7 @@ class StoredTable:
         if self.schema is None:
             self.schema = rows.schema
             return rows
-        return rows.to(self.schema)
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema))
 
     def _write(self, rows: DataFrame, change: str) -> None:
         writer = rows.write

@@ -6,7 +6,7 @@ SELECT *,
     date_trunc('month', report_date)::DATE AS month_start
 FROM (
     SELECT * REPLACE (
-        nullif(wind_curtail_mw, 'NaN'::DOUBLE) AS wind_curtail_mw,
-        nullif(solar_curtail_mw, 'NaN'::DOUBLE) AS solar_curtail_mw)
+        CASE WHEN NOT isnan(wind_curtail_mw) THEN wind_curtail_mw END AS wind_curtail_mw,
+        CASE WHEN NOT isnan(solar_curtail_mw) THEN solar_curtail_mw END AS solar_curtail_mw)
     FROM grid_history
 )
