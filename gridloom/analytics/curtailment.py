@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gridloom.functions import named, share
 from gridloom.functions.clock import energy, month_start, tick_time
 from gridloom.operators.backfill import backfill
-from gridloom.operators.history import PENDING, readings
+from gridloom.operators.history import PENDING, readings, readings_by_day
 from gridloom.operators.timeline import merge_runs
 
 
@@ -16,7 +16,7 @@ def monthly_rate(history: DataFrame, feed: DataFrame) -> DataFrame:
 
     Readings whose curtailment or output is unknown are counted apart, never taken as 0.
     """
-    fuels = backfill(readings(history), feed).selectExpr(
+    fuels = backfill(readings_by_day(history), feed).selectExpr(
         "source_id",
         f"{month_start('report_date')} AS month_start",
         "stack(2, 'wind', wind_curtail_mw, wind_mw, 'solar', solar_curtail_mw, solar_mw) AS (fuel, curtailed, produced)",

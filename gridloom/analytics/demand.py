@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from gridloom.functions import named, share
 from gridloom.functions.clock import energy, is_weekend, minutes_between, month_start, tick_time
-from gridloom.operators.history import PENDING, readings
+from gridloom.operators.history import PENDING, readings, readings_by_day
 from gridloom.operators.ordering import ranked_values
-from gridloom.operators.timeline import AT_HOME, NEARBY, earliest_max, earliest_min, with_margins
+from gridloom.operators.timeline import AT_HOME, NEARBY, earliest_max, earliest_min
 from gridloom.schema import DAY_KEY, MEASURES
 
 RAMP_SPANS_MINUTES = (5, 60, 180)
@@ -19,13 +19,13 @@ def hourly_means(history: DataFrame) -> DataFrame:
     """The hourly mean of every measure. Unknown values are skipped, never taken as 0."""
     counts = {"n_readings": "int(count(*))", "n_pending": f"int(count_if({PENDING}))"}
     means = {name: f"avg({name})" for name in MEASURES}
-    return readings(history).groupBy(*DAY_KEY, "hour_no").agg(*named(**counts, **means))
+    return readings_by_day(history).groupBy(*DAY_KEY, "hour_no").agg(*named(**counts, **means))
 
 
 def daily_peaks(history: DataFrame) -> DataFrame:
     """Each day's demand peak, net-demand peak and trough, and load factor."""
     days = (
-        readings(history)
+        readings_by_day(history)
         .groupBy(*DAY_KEY)
         .agg(
             *named(
@@ -77,15 +77,14 @@ def forecast_accuracy(history: DataFrame) -> DataFrame:
 def net_load_ramps(history: DataFrame, spans_minutes: tuple[int, ...] = RAMP_SPANS_MINUTES) -> DataFrame:
     """Each day's steepest rise and fall of net demand over each span. A ramp may end the next day."""
     steps = {span: span // 5 for span in spans_minutes}
-    known = readings(history).filter("demand_net IS NOT NULL")
+    known = readings_by_day(history, after=max(steps.values())).filter("demand_net IS NOT NULL")
     later = {
         f"after_{span}": f"max(demand_net) OVER ({NEARBY} RANGE BETWEEN {step} FOLLOWING AND {step} FOLLOWING)"
         for span, step in steps.items()
     }
     ramps = ", ".join(f"{span}, bigint(after_{span}) - demand_net" for span in steps)
     return (
-        with_margins(known, after=max(steps.values()))
-        .select("*", *named(**later))
+        known.select("*", *named(**later))
         .filter(AT_HOME)
         .selectExpr(*DAY_KEY, "host_day", "tick", f"stack({len(steps)}, {ramps}) AS (span_minutes, ramp)")
         .filter("ramp IS NOT NULL")
@@ -116,7 +115,7 @@ def net_load_profile(history: DataFrame) -> DataFrame:
         )
     )
     percentiles = {
-        f"net_p{percent}": f"min(value) FILTER (WHERE (n_before + n) * 100 >= {percent} * n_total)"
+        f"net_p{percent}": f"min(value) FILTER (WHERE n_through * 100 >= {percent} * n_total)"
         for percent in PROFILE_PERCENTILES
     }
     return (
@@ -141,14 +140,14 @@ def load_duration_curve(history: DataFrame) -> DataFrame:
     """
     values = readings(history).unpivot("source_id", ["demand_actual", "demand_net"], "measure", "mw")
     ranked = ranked_values(values, ["source_id", "measure"], "-bigint(mw)").select(
-        "*", *named(first_percent="100 * n_before DIV n_total + 1", last_percent="100 * (n_before + n) DIV n_total")
+        "*", *named(first_percent="100 * (n_through - n) DIV n_total + 1", last_percent="100 * n_through DIV n_total")
     )
     return ranked.filter("first_percent <= last_percent").selectExpr(
         "source_id",
         "measure",
         "explode(sequence(int(first_percent), int(last_percent))) AS time_percent",
         "int(-value) AS level_mw",
-        f"{energy('n_before * value - amount_before')} AS excess_mwh",
+        f"{energy('n_through * value - sum_through')} AS excess_mwh",
     )
 
 
@@ -206,7 +205,7 @@ def top_net_load_slots(history: DataFrame, top: int = 100) -> DataFrame:
 def rolling_trend(history: DataFrame) -> DataFrame:
     """Daily demand with its seven-day mean, the ratio to a week ago, and month-to-date energy."""
     days = (
-        readings(history)
+        readings_by_day(history)
         .filter("demand_actual IS NOT NULL")
         .groupBy(*DAY_KEY)
         .agg(*named(n="count(*)", total="sum(demand_actual)", mean_mw="sum(demand_actual) / count(*)"))

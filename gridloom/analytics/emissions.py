@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 
 from gridloom.functions import correlation, named, sum_of, varies
 from gridloom.functions.clock import energy, tick_time
-from gridloom.operators.history import readings
-from gridloom.operators.timeline import AT_HOME, NEARBY, WITHIN_DAY, with_margins
+from gridloom.operators.history import readings, readings_by_day
+from gridloom.operators.timeline import AT_HOME, NEARBY, WITHIN_DAY
 from gridloom.schema import DAY_KEY, EMISSIONS, SLOTS_PER_HOUR
 
 
-def _with_co2(history: DataFrame) -> DataFrame:
+def _with_co2(rows: DataFrame) -> DataFrame:
     """The readings that have all six CO2 measures, with their sum `co2`."""
-    return readings(history).selectExpr("*", f"{sum_of(EMISSIONS.measures)} AS co2").filter("co2 IS NOT NULL")
+    return rows.selectExpr("*", f"{sum_of(EMISSIONS.measures)} AS co2").filter("co2 IS NOT NULL")
 
 
 def hourly_intensity(history: DataFrame) -> DataFrame:
     """Each operator's hourly emissions, and their ratio to its demand."""
     return (
-        _with_co2(history)
+        _with_co2(readings(history))
         .filter("demand_actual > 0")
         .groupBy("operator_id", "report_date", "hour_no")
         .agg(
@@ -42,7 +42,7 @@ def cleanest_window(history: DataFrame, hours: int = 3) -> DataFrame:
     reach = hours * SLOTS_PER_HOUR - 1
     so_far = f"OVER ({WITHIN_DAY} ROWS UNBOUNDED PRECEDING)"
     running = (
-        _with_co2(history)
+        _with_co2(readings_by_day(history))
         .filter("demand_actual > 0")
         .select("*", *named(co2_so_far=f"sum(co2) {so_far}", demand_actual_so_far=f"sum(demand_actual) {so_far}"))
     )
@@ -70,7 +70,8 @@ def marginal_factors(history: DataFrame) -> DataFrame:
     """The extra CO2 per extra MWh of net demand, from hour-on-hour changes, by operator and hour."""
     hour_ago = f"OVER ({NEARBY} RANGE BETWEEN {SLOTS_PER_HOUR} PRECEDING AND {SLOTS_PER_HOUR} PRECEDING)"
     changes = (
-        with_margins(_with_co2(history).filter("demand_net IS NOT NULL"), before=SLOTS_PER_HOUR)
+        _with_co2(readings_by_day(history, before=SLOTS_PER_HOUR))
+        .filter("demand_net IS NOT NULL")
         .select("*", *named(x=f"double(demand_net) - max(demand_net) {hour_ago}", y=f"double(co2) - max(co2) {hour_ago}"))
         .filter(f"{AT_HOME} AND x IS NOT NULL")
     )

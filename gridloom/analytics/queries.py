@@ -5,161 +5,158 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.analytics import curtailment, demand, emissions, scorecards, sketches, supply, telemetry
-from gridloom.operators.feed import current_feed
-from gridloom.sources.tables import read_history, read_table
+from gridloom.plans.current import read_fact, read_feed, read_state
+from gridloom.sources.tables import read_spread, read_table
 from gridloom.sources.warehouse import Warehouse
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the five-minute fact table to hourly means of all its measures."""
-    return demand.hourly_means(read_history(spark, data_dir))
+    return demand.hourly_means(read_fact(spark, data_dir))
 
 
 def daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each day's demand peak, net-demand peak and trough, and load factor."""
-    return demand.daily_peaks(read_history(spark, data_dir))
+    return demand.daily_peaks(read_fact(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the published day-ahead and hour-ahead forecasts by operator and hour of day."""
-    return demand.forecast_accuracy(read_history(spark, data_dir))
+    return demand.forecast_accuracy(read_fact(spark, data_dir))
 
 
 def net_load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's steepest net-demand ramps over five minutes, one hour and three hours."""
-    return demand.net_load_ramps(read_history(spark, data_dir))
+    return demand.net_load_ramps(read_fact(spark, data_dir))
 
 
 def net_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the typical day of net demand and its spread, by operator, month and type of day."""
-    return demand.net_load_profile(read_history(spark, data_dir))
+    return demand.net_load_profile(read_fact(spark, data_dir))
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the demand level that each source reaches for every share of the time."""
-    return demand.load_duration_curve(read_history(spark, data_dir))
+    return demand.load_duration_curve(read_fact(spark, data_dir))
 
 
 def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each operator's monthly system peak and each source's part in it."""
-    return demand.coincident_peak(read_history(spark, data_dir))
+    return demand.coincident_peak(read_fact(spark, data_dir))
 
 
 def top_net_load_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each operator's 100 slots of greatest net demand and what served them."""
-    return demand.top_net_load_slots(read_history(spark, data_dir))
+    return demand.top_net_load_slots(read_fact(spark, data_dir))
 
 
 def rolling_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow daily demand with a seven-day mean, a week-on-week ratio and month-to-date energy."""
-    return demand.rolling_trend(read_history(spark, data_dir))
+    return demand.rolling_trend(read_fact(spark, data_dir))
 
 
 def energy_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each fuel's monthly energy for operators, market areas and the whole system."""
-    return supply.energy_mix(read_history(spark, data_dir), read_table(spark, data_dir, "grid_operators"))
+    return supply.energy_mix(read_fact(spark, data_dir), read_table(spark, data_dir, "grid_operators"))
 
 
 def renewable_share_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days on which renewables met a record share of a source's demand."""
-    return supply.renewable_records(read_history(spark, data_dir))
+    return supply.renewable_records(read_fact(spark, data_dir))
 
 
 def battery_daily_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each day's battery charging, discharging and depth."""
-    return supply.battery_cycles(read_history(spark, data_dir))
+    return supply.battery_cycles(read_fact(spark, data_dir))
 
 
 def wind_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely each source's wind follows that of its operator's other sources."""
-    return supply.wind_diversity(read_history(spark, data_dir))
+    return supply.wind_diversity(read_fact(spark, data_dir))
 
 
 def carbon_intensity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each operator's hourly emissions and the carbon intensity of its demand."""
-    return emissions.hourly_intensity(read_history(spark, data_dir))
+    return emissions.hourly_intensity(read_fact(spark, data_dir))
 
 
 def cleanest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's three cleanest hours, the best time for flexible load."""
-    return emissions.cleanest_window(read_history(spark, data_dir))
+    return emissions.cleanest_window(read_fact(spark, data_dir))
 
 
 def marginal_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the CO2 that one more MWh of net demand causes, by operator and hour of day."""
-    return emissions.marginal_factors(read_history(spark, data_dir))
+    return emissions.marginal_factors(read_fact(spark, data_dir))
 
 
 def curtailment_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the monthly share of wind and solar energy that was turned down, using the current feed."""
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
-    return curtailment.monthly_rate(read_history(spark, data_dir), feed)
+    return curtailment.monthly_rate(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group curtailed slots into episodes, and show what batteries and exports did in each."""
-    return curtailment.episodes(read_history(spark, data_dir))
+    return curtailment.episodes(read_fact(spark, data_dir))
 
 
 def avoidable_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the gas emissions that an operator could have avoided by sharing curtailed power."""
-    return curtailment.avoidable_emissions(read_history(spark, data_dir))
+    return curtailment.avoidable_emissions(read_fact(spark, data_dir))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of slots that are absent from the store, so they can be downloaded again."""
-    return telemetry.gaps(read_history(spark, data_dir))
+    return telemetry.gaps(read_fact(spark, data_dir))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolate demand across holes of up to an hour."""
-    return telemetry.fill_short_gaps(read_history(spark, data_dir))
+    return telemetry.fill_short_gaps(read_fact(spark, data_dir))
 
 
 def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stuck telemetry: an hour or more of one value in a series that should move."""
-    return telemetry.flatlines(read_history(spark, data_dir))
+    return telemetry.flatlines(read_fact(spark, data_dir))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag demand values that stand far from the median of the surrounding hour."""
-    return telemetry.demand_spikes(read_history(spark, data_dir))
+    return telemetry.demand_spikes(read_fact(spark, data_dir))
 
 
 def balance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that net demand, the renewables total and supply agree across the five reports."""
-    return telemetry.balance_checks(read_history(spark, data_dir))
+    return telemetry.balance_checks(read_fact(spark, data_dir))
 
 
 def declared_type_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stored measures against their declared narrow integer types."""
-    return telemetry.type_overflow(read_history(spark, data_dir))
+    return telemetry.type_overflow(read_fact(spark, data_dir))
 
 
 def daily_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce raw downloads to one line a day: energy, peak, renewables, emissions and curtailment."""
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
-    return scorecards.daily_report(read_table(spark, data_dir, "report_files"), feed)
+    return scorecards.daily_report(read_table(spark, data_dir, "report_files"), read_feed(spark, data_dir))
 
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the health of each operator's data."""
-    tables = (read_table(spark, data_dir, name) for name in ("grid_operators", "ingest_state", "report_files"))
-    return scorecards.operator_scorecard(*tables, read_history(spark, data_dir))
+    operators, files = read_table(spark, data_dir, "grid_operators"), read_spread(spark, data_dir, "report_files")
+    return scorecards.operator_scorecard(operators, read_state(spark, data_dir), files, read_fact(spark, data_dir))
 
 
 def sample_files_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable tenth of the downloads that leaves out no operator and no quality status."""
-    files, state = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "ingest_state")
-    return scorecards.stratified_sample(files, state)
+    return scorecards.stratified_sample(read_spread(spark, data_dir, "report_files"), read_state(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of every measure per operator, tails included."""
-    return sketches.measure_quantiles(read_history(spark, data_dir))
+    return sketches.measure_quantiles(read_fact(spark, data_dir))
 
 
 def approx_slot_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store a small sketch per operator and day, and estimate from them how many distinct slots exist."""
-    daily = sketches.daily_slot_sketches(read_history(spark, data_dir))
+    daily = sketches.daily_slot_sketches(read_fact(spark, data_dir))
     return sketches.slot_coverage(Warehouse(spark, store_dir).publish("slot_sketches", daily))

@@ -9,7 +9,7 @@ from gridloom.functions.clock import energy
 from gridloom.operators import quality, reports
 from gridloom.operators.fact import build_fact
 from gridloom.operators.history import PENDING, readings
-from gridloom.operators.ordering import ranked_values, with_running_totals
+from gridloom.operators.ordering import with_running_totals
 from gridloom.schema import CURTAILMENT, DAY_KEY, EMISSIONS, SLOTS_PER_DAY
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -50,8 +50,9 @@ def _median_delay(files: DataFrame) -> DataFrame:
     lower, upper = (
         f"min(value) FILTER (WHERE n_before + n > {rank})" for rank in ("(n_total - 1) DIV 2", "n_total DIV 2")
     )
+    histogram = files.groupBy("operator_id", *named(value=delay)).agg(*named(n="count(*)"))
     return (
-        ranked_values(files, ["operator_id"], delay, block_width=_MICROSECONDS_PER_HOUR)
+        with_running_totals(histogram, ["operator_id"], f"value DIV {_MICROSECONDS_PER_HOUR}", "value", n="n")
         .groupBy("operator_id")
         .agg(*named(median_delay_s=f"({lower} + {upper}) / 2e6"))
     )

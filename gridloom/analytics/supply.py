@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridloom.functions import correlation, named, share, sum_of
 from gridloom.functions.clock import energy, month_start, tick_time
-from gridloom.operators.history import readings
+from gridloom.operators.history import readings, readings_by_day
 from gridloom.operators.timeline import WITHIN_DAY
 from gridloom.schema import DAY_KEY, SUPPLY
 
@@ -36,7 +36,7 @@ def energy_mix(history: DataFrame, operators: DataFrame) -> DataFrame:
 def renewable_records(history: DataFrame) -> DataFrame:
     """The days on which renewables met a greater share of a source's demand than ever before."""
     days = (
-        readings(history)
+        readings_by_day(history)
         .filter("demand_actual > 0 AND renewable_mw IS NOT NULL")
         .groupBy(*DAY_KEY)
         .agg(*named(best="max(struct(renewable_mw / demand_actual AS share, -tick AS earliness))"))
@@ -56,7 +56,7 @@ def battery_cycles(history: DataFrame) -> DataFrame:
     so_far = f"OVER ({WITHIN_DAY} ROWS UNBOUNDED PRECEDING)"
     before = f"OVER ({WITHIN_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        readings(history)
+        readings_by_day(history)
         .filter("battery_mw IS NOT NULL")
         .selectExpr(*DAY_KEY, "tick", "battery_mw", "IF(battery_mw = 0, NULL, battery_mw < 0) AS charging")
         .select("*", *named(level=f"sum(battery_mw) {so_far}", was_charging=f"last(charging, true) {before}"))

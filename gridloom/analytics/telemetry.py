@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from gridloom.functions import named, sum_of
+from gridloom.functions import computed_once, named, sum_of
 from gridloom.functions.clock import tick_time
-from gridloom.operators.history import readings, valid_rows
-from gridloom.operators.timeline import AT_HOME, NEARBY, merge_runs, with_margins
-from gridloom.schema import DAY_KEY, RENEWABLES, REPORT_MEASURES, SLOTS_PER_DAY, SLOTS_PER_HOUR, SUPPLY
+from gridloom.operators.history import readings_by_day, valid_rows
+from gridloom.operators.timeline import AT_HOME, NEARBY, merge_runs
+from gridloom.schema import DAY_KEY, RENEWABLES, REPORT_MEASURES, REPORTS, SLOTS_PER_DAY, SLOTS_PER_HOUR, SUPPLY
 
 MOVING_MEASURES = ("demand_actual", "demand_net", "wind_mw")
 
@@ -70,10 +72,8 @@ def gaps(history: DataFrame) -> DataFrame:
 def fill_short_gaps(history: DataFrame, max_slots: int = SLOTS_PER_HOUR) -> DataFrame:
     """Estimate demand in holes of up to `max_slots` on the straight line between their two sides."""
     ahead = f"OVER ({NEARBY})"
-    all_readings = readings(history).selectExpr(
-        *DAY_KEY, "tick", "demand_actual", "nvl2(demand_actual, tick, NULL) AS known_tick"
-    )
-    around = with_margins(all_readings, before=max_slots, after=max_slots + 1).select(
+    rows = readings_by_day(history, before=max_slots, after=max_slots + 1)
+    around = rows.selectExpr("*", "nvl2(demand_actual, tick, NULL) AS known_tick").select(
         "*",
         *named(
             next_tick=f"lead(tick) {ahead}",
@@ -98,9 +98,24 @@ def fill_short_gaps(history: DataFrame, max_slots: int = SLOTS_PER_HOUR) -> Data
 
 
 def flatlines(history: DataFrame, min_slots: int = SLOTS_PER_HOUR) -> DataFrame:
-    """Runs of at least `min_slots` equal, non-zero values in series that ought to move."""
-    values = readings(history).unpivot(["source_id", "tick"], list(MOVING_MEASURES), "measure", "stuck_value")
-    slots = values.filter("stuck_value != 0").selectExpr("*", "tick AS first_tick", "tick AS last_tick", "1L AS n_slots")
+    """Runs of at least `min_slots` equal, non-zero values in series that ought to move.
+
+    Every member of such a run equals the reading half a run before or after it. That cheap test
+    rules out nearly all values before runs are assembled.
+    """
+    half = min_slots // 2
+    suspects = {
+        name: f"IF({name} IN (lag({name}, {half}) OVER ({NEARBY}), lead({name}, {half}) OVER ({NEARBY})), {name}, NULL)"
+        for name in MOVING_MEASURES
+    }
+    slots = (
+        readings_by_day(history, before=max(half, 1), after=half)
+        .select(*DAY_KEY, "host_day", "tick", *named(**suspects))
+        .filter(AT_HOME)
+        .unpivot(["source_id", "tick"], list(MOVING_MEASURES), "measure", "stuck_value")
+        .filter("stuck_value != 0")
+        .selectExpr("*", "tick AS first_tick", "tick AS last_tick", "1L AS n_slots")
+    )
     return merge_runs(slots, ["source_id", "stuck_value", "measure"], min_slots=min_slots).selectExpr(
         "source_id",
         "measure",
@@ -113,26 +128,30 @@ def flatlines(history: DataFrame, min_slots: int = SLOTS_PER_HOUR) -> DataFrame:
 
 def demand_spikes(history: DataFrame, reach: int = 6, min_neighbours: int = 6) -> DataFrame:
     """Demand values more than a fifth away from the median of the `reach` slots on either side."""
-    known = readings(history).filter("demand_actual IS NOT NULL")
-    surrounding = f"OVER ({NEARBY} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-    around = (
-        with_margins(known, before=reach, after=reach)
-        .selectExpr("*", f"collect_list(demand_actual) {surrounding} AS around")
-        .filter(f"{AT_HOME} AND size(around) > {min_neighbours}")
-        .selectExpr("source_id", "tick", "demand_actual", "sort_array(around) AS around", "size(around) - 1 AS n")
+    known = readings_by_day(history, before=reach, after=reach).filter("demand_actual IS NOT NULL")
+    steps = [(function, step) for function in ("lag", "lead") for step in range(1, reach + 1)]
+    nearest = [
+        f"{function}({column}, {step}) OVER ({NEARBY}) AS {column}_{i}"
+        for i, (function, step) in enumerate(steps)
+        for column in ("tick", "demand_actual")
+    ]
+    neighbours = ", ".join(f"IF(abs(tick_{i} - tick) <= {reach}, demand_actual_{i}, NULL)" for i in range(len(steps)))
+    # A value within a fifth of both its least and its greatest neighbour needs no median.
+    calm = f"5L * demand_actual BETWEEN 4L * greatest({neighbours}) AND 6L * least({neighbours})"
+    suspects = (
+        known.selectExpr("*", *nearest)
+        .filter(f"{AT_HOME} AND NOT ({calm})")
+        .selectExpr("source_id", "tick", "demand_actual", computed_once(around=f"array({neighbours})"))
+        .selectExpr("*", "sort_array(array_compact(around)) AS ordered")
     )
-
-    def neighbour(rank: str) -> str:
-        # The sorted list still holds the reading itself, so ranks from there on move up by one.
-        return f"double(IF(around[{rank}] < demand_actual, around[{rank}], around[{rank} + 1]))"
-
-    return around.selectExpr(
+    middle = "double(get(ordered, int((size(ordered) - 1) / 2))) + get(ordered, int(size(ordered) / 2))"
+    return suspects.selectExpr(
         "source_id",
         f"{tick_time('tick')} AS slot_time",
         "demand_actual",
-        f"({neighbour('int((n - 1) DIV 2)')} + {neighbour('int(n DIV 2)')}) / 2 AS local_median",
-        "n AS n_neighbours",
-    ).filter("abs(demand_actual - local_median) * 5 > abs(local_median)")
+        f"({middle}) / 2 AS local_median",
+        "size(ordered) AS n_neighbours",
+    ).filter(f"n_neighbours >= {min_neighbours} AND abs(demand_actual - local_median) * 5 > abs(local_median)")
 
 
 def balance_checks(history: DataFrame) -> DataFrame:
@@ -147,28 +166,33 @@ def balance_checks(history: DataFrame) -> DataFrame:
         }
         aggregates |= figures
         rows.append(", ".join([f"'{check}'", *figures]))
-    days = readings(history).groupBy(*DAY_KEY).agg(*named(**aggregates))
+    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(**aggregates))
     return days.selectExpr(
         *DAY_KEY, f"stack({len(rows)}, {', '.join(rows)}) AS (check_name, n_checked, n_failed, max_gap)"
     )
 
 
-def type_overflow(history: DataFrame) -> DataFrame:
-    """Per source and measure, the values that its declared type can't hold, and the type that could."""
+def _range_summary(history: DataFrame, measures: list[str]) -> DataFrame:
     rows = []
-    for name, declared in DECLARED_TYPES.items():
-        low, high = INTEGER_RANGES[declared]
+    for name in measures:
+        low, high = INTEGER_RANGES[DECLARED_TYPES[name]]
         rows.append(
-            f"""struct('{name}' AS measure, '{declared}' AS declared_type, count(*) - count({name}) AS n_null,
-                count_if({name} < {low}) AS n_below, count_if({name} > {high}) AS n_above,
-                min({name}) AS min_value, max({name}) AS max_value)"""
+            f"""struct('{name}' AS measure, '{DECLARED_TYPES[name]}' AS declared_type,
+                count(*) - count({name}) AS n_null, count_if({name} < {low}) AS n_below,
+                count_if({name} > {high}) AS n_above, min({name}) AS min_value, max({name}) AS max_value)"""
         )
+    summaries = history.groupBy("source_id").agg(*named(measures=f"array({', '.join(rows)})"))
+    return summaries.selectExpr("source_id", "inline_outer(measures)")
+
+
+def type_overflow(history: DataFrame) -> DataFrame:
+    """Per source and measure, the values that its declared type can't hold, and the type that could.
+
+    Each report's measures are summarized apart. Every column is still read once, and no
+    aggregate is too wide for whole-stage code generation.
+    """
+    summaries = reduce(DataFrame.union, (_range_summary(history, spec.measures) for spec in REPORTS))
     fits = " ".join(
         f"WHEN min_value >= {low} AND max_value <= {high} THEN '{name}'" for name, (low, high) in INTEGER_RANGES.items()
     )
-    return (
-        history.groupBy("source_id")
-        .agg(*named(measures=f"array({', '.join(rows)})"))
-        .selectExpr("source_id", "inline_outer(measures)")
-        .selectExpr("*", f"CASE {fits} WHEN min_value IS NOT NULL THEN 'int32' END AS narrowest_type")
-    )
+    return summaries.selectExpr("*", f"CASE {fits} WHEN min_value IS NOT NULL THEN 'int32' END AS narrowest_type")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridloom.analytics import queries as analytics
 from gridloom.models import queries as models
-from gridloom.operators import queries as operators
-from gridloom.plans import catch_up, fact_store, feed_tables, ingest_state, report_tables
+from gridloom.plans import audits, catch_up, fact_store, feed_tables, ingest_state, report_tables
 from gridloom.streaming import appended_rows, downloads, publications
 
 _MODULES = (
@@ -22,7 +21,7 @@ _MODULES = (
     downloads,
     publications,
     appended_rows,
-    operators,
+    audits,
     analytics,
     models,
 )

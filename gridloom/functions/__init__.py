@@ -18,6 +18,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def computed_once(**expressions: str) -> str:
+    """Several named columns for `selectExpr`, shielded from later filters.
+
+    Spark pushes a filter below a projection by copying the expressions into it, which repeats
+    costly parsing. It does not push one below a generator, so this is a generator of one row.
+    """
+    return f"inline(array(struct({', '.join(f'{sql} AS {name}' for name, sql in expressions.items())})))"
+
+
 def sum_of(names: Iterable[str]) -> str:
     """The sum of several columns in 64 bits, null if any is null."""
     return "(0L + " + " + ".join(names) + ")"

@@ -44,6 +44,12 @@ def parse_slot_label(label: str) -> str:
     return f"IF({label} RLIKE r'{_TIME_LABEL}', int(({minutes}) DIV 5), NULL)"
 
 
+def regular_labels(hour_digits: int) -> str:
+    """The 288 labels of an ordinary day as a constant array, with hours of at least that many digits."""
+    labels = (f"{hour:0{hour_digits}}:{minute:02}" for hour in range(24) for minute in range(0, 60, 5))
+    return f"split('{','.join(labels)}', ',')"
+
+
 def hour_of_day(time_of_day: str) -> str:
     """The hour, 0 to 23, of a time of day."""
     return f"int({time_of_day} DIV {SLOTS_PER_HOUR})"

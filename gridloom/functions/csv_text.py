@@ -44,13 +44,12 @@ def blank_first_field(line: str) -> str:
     return f"regexp_replace({line}, r'^{_FIELD}', '')"
 
 
-def header_has_columns(text: str) -> str:
-    """Whether a file's first line has a second field. Only the start of the file is read."""
-    title = r'(?:"(?:[^"\r\n]++|"")*+"?+)?+[^,\r\n]*+'
-    return rf"coalesce({text} RLIKE r'^\x{{FEFF}}?+[\r\n]*+{title},', false)"
+def header_has_columns(lines: str) -> str:
+    """Whether the first of a file's lines has a second field."""
+    return f"coalesce(get({lines}, 0) RLIKE r'^{_FIELD},', false)"
 
 
-def whole_number_fields(line: str, limit: int) -> str:
+def whole_number_fields(line: str, limit: int | str) -> str:
     """Up to `limit` fields after a line's empty first field, as integers or nulls.
 
     Nearly every line holds nothing but plain integers. Such a line is checked once and
@@ -61,6 +60,11 @@ def whole_number_fields(line: str, limit: int) -> str:
     return f"IF({line} RLIKE r'{_PLAIN_INTEGERS}', {at_once}, {one_by_one})"
 
 
+def starts_with_integers(line: str, count: int) -> str:
+    """Whether `count` short, plain integers follow a line's first field. This splits nothing."""
+    return rf"{line} RLIKE r'^{_FIELD}(?:,-?[0-9]{{1,9}}+){{{count}}}+(?:,|\z)'"
+
+
 def quote_field(text: str) -> str:
     """A field for writing, in quotes only if it holds a comma or a quote."""
     quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""

@@ -36,12 +36,6 @@ def text_or_null(text: str) -> str:
     return f"IF({text} = '', NULL, {text})"
 
 
-def cast_text(text: str, sql_type: str) -> str:
-    """Read a CSV field as one of the fact table's declared types."""
-    readers = {"int": whole_number, "double": number, "date": parse_us_date, "string": text_or_null}
-    return readers[sql_type](text)
-
-
 def format_us_date(day: str) -> str:
     """A date as `MM/DD/YYYY`."""
     return f"date_format({day}, 'MM/dd/yyyy')"

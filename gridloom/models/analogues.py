@@ -101,7 +101,7 @@ def _search_other_cells(visits: DataFrame, candidates: DataFrame, k: int, cell_s
     return _search(salted, copied, [*_CELL, "copy_no"], k)
 
 
-def similar_days(shapes: DataFrame, k: int = 5, cell_size: int = 8192) -> DataFrame:
+def similar_days(shapes: DataFrame, k: int = 5, cell_size: int = 4096) -> DataFrame:
     """For every day with a shape, the `k` other days of its operator with the nearest shapes."""
     if cell_size <= k:
         raise ValueError("A cell must hold more than k shapes")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gridloom.functions import clamp, double_array, named, share, sum_of
-from gridloom.operators.history import readings
+from gridloom.operators.history import readings_by_day
 from gridloom.runtime import materialize
 from gridloom.schema import DAY_KEY, EMISSIONS, SLOTS_PER_DAY, SUPPLY
 
@@ -37,7 +37,7 @@ _CLIP_SCALES = 4
 
 def _deviations(history: DataFrame) -> DataFrame:
     """Each day's traits less their source's medians. A trait that can't be computed counts as usual."""
-    days = readings(history).groupBy(*DAY_KEY).agg(*named(n_readings="int(count(*))", **TRAITS))
+    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(n_readings="int(count(*))", **TRAITS))
     centred = {name: f"coalesce({name} - median({name}) OVER (PARTITION BY source_id), 0D)" for name in TRAITS}
     return days.select(*DAY_KEY, "n_readings", *named(**centred))
 

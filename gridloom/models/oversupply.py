@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridloom.functions import clamp, named, share, sum_of
 from gridloom.functions.clock import tick_time_of_day
 from gridloom.operators.timeline import WITHIN_DAY
+from gridloom.runtime import materialize
 from gridloom.schema import SLOTS_PER_HOUR
 
 _VARIABLE_SHARE = clamp(share(sum_of(["solar_mw", "wind_mw"]), "demand_actual"), 0, 2)
@@ -55,9 +56,8 @@ def solar_risk(readings: DataFrame, is_training: str) -> DataFrame:
     """
     slot = ["source_id", "time_of_day"]
     hour_ago = f"OVER ({WITHIN_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {SLOTS_PER_HOUR} PRECEDING)"
-    rows = readings.selectExpr(
-        "*", f"{_VARIABLE_SHARE} AS variable_share", f"{tick_time_of_day()} AS time_of_day"
-    ).selectExpr("*", f"last(variable_share, true) {hour_ago} AS earlier_share")
+    shares = readings.selectExpr("*", f"{_VARIABLE_SHARE} AS variable_share", f"{tick_time_of_day()} AS time_of_day")
+    rows = materialize(shares.selectExpr("*", f"last(variable_share, true) {hour_ago} AS earlier_share"))
     drifts = rows.filter(is_training).groupBy(*slot).agg(*named(drift="avg(variable_share - earlier_share)"))
     predicted = _with_response(
         rows.join(drifts, slot, "left"), is_training, "earlier_share + drift", "int(solar_curtail_mw > 0)"

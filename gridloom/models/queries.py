@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions import named
 from gridloom.models import analogues, anomalies, forecasts, imputation, oversupply, report_kinds, robust, shapes
-from gridloom.operators.history import PENDING, days_of, readings
+from gridloom.operators.history import PENDING, days_of, readings_by_day
+from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import CURTAILMENT, DAY_KEY, SLOT_KEY
-from gridloom.sources.tables import read_history, read_table
+from gridloom.sources.tables import read_spread
 from gridloom.sources.warehouse import Warehouse
 
 EVERY_FIFTH_DAY = "(day(report_date) % 5 = 0)"
@@ -22,44 +23,45 @@ EVERY_THIRD_DAY = "(day(report_date) % 3 = 0)"
 
 def _readings_with(spark: SparkSession, data_dir: str, measures: list[str], where: str = "true") -> DataFrame:
     """A few measures of the readings, computed once for the several passes that a model makes."""
-    return materialize(readings(read_history(spark, data_dir)).filter(where).selectExpr(*SLOT_KEY, "tick", *measures))
+    rows = readings_by_day(read_fact(spark, data_dir))
+    return materialize(rows.filter(where).selectExpr(*SLOT_KEY, "tick", *measures))
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group all days into six typical demand shapes, and store those shapes."""
-    days, centres = shapes.cluster_shapes(shapes.day_shapes(read_history(spark, data_dir)))
+    days, centres = shapes.cluster_shapes(shapes.day_shapes(read_fact(spark, data_dir)))
     Warehouse(spark, store_dir).table("shape_centres").rewrite(centres)
     return days
 
 
 def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the three main patterns in which daily demand shapes vary."""
-    return shapes.principal_components(shapes.day_shapes(read_history(spark, data_dir)))
+    return shapes.principal_components(shapes.day_shapes(read_fact(spark, data_dir)))
 
 
 def similar_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's five closest analogues in its operator's history."""
-    return analogues.similar_days(shapes.day_shapes(read_history(spark, data_dir)))
+    return analogues.similar_days(shapes.day_shapes(read_fact(spark, data_dir)))
 
 
 def clipped_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each source's ordinary hour-ahead error, free of telemetry outliers."""
-    return robust.clipped_errors(read_history(spark, data_dir))
+    return robust.clipped_errors(read_fact(spark, data_dir))
 
 
 def robust_gas_emission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each operator's CO2 per MWh of gas generation, unmoved by faulty readings."""
-    return robust.gas_emission_rates(read_history(spark, data_dir))
+    return robust.gas_emission_rates(read_fact(spark, data_dir))
 
 
 def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each source's history where its demand level changes for good."""
-    return robust.level_shifts(read_history(spark, data_dir))
+    return robust.level_shifts(read_fact(spark, data_dir))
 
 
 def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each source's next day hour by hour."""
-    return forecasts.smoothed_forecast(read_history(spark, data_dir))
+    return forecasts.smoothed_forecast(read_fact(spark, data_dir))
 
 
 def corrected_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def corrected_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 def demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 90 percent band around the hour-ahead forecast of every fifth day, for sizing reserves."""
-    rows = _readings_with(spark, data_dir, ["demand_actual", "demand_houraf"], "demand_actual > 0 AND demand_houraf > 0")
+    positive = "demand_actual > 0 AND demand_houraf > 0"
+    rows = _readings_with(spark, data_dir, ["demand_actual", "demand_houraf"], positive)
     banded = forecasts.hour_ahead_band(rows.filter(f"NOT {EVERY_FIFTH_DAY}"), rows.filter(EVERY_FIFTH_DAY))
     return banded.selectExpr(*SLOT_KEY, "demand_actual", "demand_houraf", "low_mw", "high_mw")
 
@@ -105,7 +108,8 @@ def estimate_pending_curtailment(spark: SparkSession, data_dir: str, store_dir:
 
 def solar_curtailment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict an hour ahead whether solar will be curtailed, on every fifth day."""
-    rows = _readings_with(spark, data_dir, ["demand_actual", "solar_mw", "wind_mw", *CURTAILMENT])
+    measures = ["demand_actual", "solar_mw", "wind_mw", *CURTAILMENT]
+    rows = readings_by_day(read_fact(spark, data_dir)).selectExpr(*SLOT_KEY, "tick", *measures)
     return (
         oversupply.solar_risk(rows, is_training=f"NOT {PENDING} AND NOT {EVERY_FIFTH_DAY}")
         .filter(f"NOT {PENDING} AND {EVERY_FIFTH_DAY}")
@@ -121,10 +125,10 @@ def impute_missing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_kind_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognize the kind of every third day's reports from their numbers alone."""
-    files = materialize(report_kinds.content_features(read_table(spark, data_dir, "report_files")))
+    files = materialize(report_kinds.content_features(read_spread(spark, data_dir, "report_files")))
     return report_kinds.predict_kinds(files.filter(f"NOT {EVERY_THIRD_DAY}"), files.filter(EVERY_THIRD_DAY))
 
 
 def unusual_grid_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank days by how unusual their joint pattern of demand, supply and emissions is."""
-    return anomalies.unusual_days(read_history(spark, data_dir))
+    return anomalies.unusual_days(read_fact(spark, data_dir))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from gridloom.functions import named
-from gridloom.operators.history import readings
+from gridloom.operators.history import readings, readings_by_day
 from gridloom.runtime import materialize
 from gridloom.schema import DAY_KEY
 
@@ -101,7 +101,7 @@ def _segment(days: pd.DataFrame) -> pd.DataFrame:
 def level_shifts(history: DataFrame) -> DataFrame:
     """Split each source's history where its demand level changes for good. A task sees one row per day."""
     days = (
-        readings(history)
+        readings_by_day(history)
         .filter("demand_actual > 0")
         .groupBy(*DAY_KEY)
         .agg(*named(total="sum(demand_actual)", n="count(*)"))
@@ -178,7 +178,7 @@ def gas_emission_rates(history: DataFrame) -> DataFrame:
         .groupBy("operator_id", *named(x="double(natgas_mw)", y="double(natgas_co2)"))
         .agg(*named(n="count(*)"))
     )
-    lines = (
+    lines = materialize(
         points.groupBy("operator_id")
         .agg(*named(min_x="min(x)", max_x="max(x)", y_range="max(y) - min(y)", slope="sum(n * y) / sum(n * x)"))
         .selectExpr("*", "0D AS intercept")
@@ -197,4 +197,5 @@ def gas_emission_rates(history: DataFrame) -> DataFrame:
     else:
         warnings.warn(f"Some emission rates were not proven optimal after {MAX_PASSES} passes", stacklevel=2)
         accepted.append(unproven)
-    return reduce(DataFrame.union, accepted).select("operator_id", "n_readings", "slope", "intercept", "mean_abs_residual")
+    final_lines = reduce(DataFrame.union, accepted)
+    return final_lines.select("operator_id", "n_readings", "slope", "intercept", "mean_abs_residual")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions import double_array, named
-from gridloom.operators.history import readings
+from gridloom.operators.history import readings_by_day
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY
 from gridloom.sources.tables import empty_table
@@ -30,7 +30,7 @@ _SHAPES_PER_TASK = 250_000
 def hourly_demand(history: DataFrame) -> DataFrame:
     """One row per day with positive demand: its operator and its 24 hourly `means`, null where unknown."""
     means = ", ".join(f"avg(demand_actual) FILTER (WHERE hour_no = {hour})" for hour in HOURS)
-    positive = readings(history).filter("demand_actual > 0")
+    positive = readings_by_day(history).filter("demand_actual > 0")
     return positive.groupBy(*DAY_KEY).agg(*named(operator_id="min(operator_id)", means=f"array({means})"))
 
 
@@ -60,13 +60,14 @@ def _assign_clusters(shapes: DataFrame, k: int, restarts: int) -> DataFrame:
     # Seeding draws rows by position, so a fixed layout is what makes a rerun repeat the result.
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     fixed = vectors.repartition(math.ceil(n_days / _SHAPES_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    training = fixed.select("features").checkpoint()
+    training = fixed.select("features").persist()
     runs = [
         KMeans(k=k, seed=seed, initSteps=3, maxIter=200, tol=spread * 5e-4, predictionCol="cluster")
         for seed in range(restarts)
     ]
     models = run_together(shapes.sparkSession, *(partial(run.fit, training) for run in runs))
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}")).transform(vectors).drop("features")
+    training.unpersist()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
 def cluster_shapes(shapes: DataFrame, k: int = 6, restarts: int = 4) -> tuple[DataFrame, DataFrame]:

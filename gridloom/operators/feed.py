@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridloom.functions import named
+from gridloom.functions import computed_once, named
 from gridloom.functions.text import normalize_feed_date, number, whole_number
 from gridloom.operators.ordering import id_block, with_previous
 from gridloom.schema import CURTAILMENT, DAY_KEY, SLOTS_PER_HOUR
@@ -30,15 +30,13 @@ _RELEASES_IN_ORDER = "OVER (PARTITION BY source_id ORDER BY fetched_at)"
 
 def type_lines(lines: DataFrame) -> DataFrame:
     """Add the typed value of each of the five text fields, null where it is unreadable."""
-    return lines.select(
-        "*",
-        *named(
-            feed_date=normalize_feed_date("date_text"),
-            hour_no=whole_number("hour_text"),
-            interval_no=whole_number("interval_text"),
-            wind_curtail_mw=number("wind_text"),
-            solar_curtail_mw=number("solar_text"),
-        ),
+    slot = computed_once(
+        feed_date=normalize_feed_date("date_text"),
+        hour_no=whole_number("hour_text"),
+        interval_no=whole_number("interval_text"),
+    )
+    return lines.selectExpr(
+        "*", slot, f"{number('wind_text')} AS wind_curtail_mw", f"{number('solar_text')} AS solar_curtail_mw"
     )
 
 
@@ -137,14 +135,19 @@ def with_published(rows: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def published_value(column: str, hour: str = "hour_no") -> str:
+def zero_fill(column: str, hour: str = "hour_no") -> str:
     """A slot's value in `published`, on a covered date: 0 for an absent entry or an empty cell."""
     return f"coalesce(try_element_at(published, {_slot_code(hour)}).{column}, 0D)"
 
 
+def null_placeholder(value: str) -> str:
+    """A value up to the `horizon`, and null on later dates, where it waits for a backfill."""
+    return f"IF(report_date <= horizon, {value}, NULL)"
+
+
 def curtailment_columns(hour: str = "hour_no") -> dict[str, str]:
-    """Both curtailment values after `with_published`: known on covered dates, null on later ones."""
-    return {column: f"IF(report_date <= horizon, {published_value(column, hour)}, NULL)" for column in CURTAILMENT}
+    """Both curtailment values of a slot, after `with_published`."""
+    return {column: null_placeholder(zero_fill(column, hour)) for column in CURTAILMENT}
 
 
 def attach_curtailment(slots: DataFrame, feed: DataFrame, hour_base: int | None = 0) -> DataFrame:

@@ -6,6 +6,7 @@ first row appended for a valid slot key. A row is *pending* while its curtailmen
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,25 +15,74 @@ from pyspark.sql import functions as F
 from gridloom.functions import named
 from gridloom.functions.clock import from_utc, hours_between, tick_of, tick_time, to_utc
 from gridloom.operators.ordering import id_block, with_running_totals
+from gridloom.operators.timeline import with_margins
 from gridloom.schema import CURTAILMENT, DAY_KEY, MEASURES, SLOT_KEY, SLOTS_PER_DAY, SLOTS_PER_HOUR
 
 VALID_SLOT = f"(hour_no BETWEEN 0 AND 23 AND interval_no BETWEEN 1 AND {SLOTS_PER_HOUR})"
 PENDING = "(" + " OR ".join(f"{column} IS NULL" for column in CURTAILMENT) + ")"
 
+# Only the most crowded days are broadcast, which bounds the list. Any other day holds
+# under 1 / MAX_CROWDED_DAYS of the table, and takes the ordinary path with all its rows.
+CROWDED_DAY_ROWS = 10_000
+MAX_CROWDED_DAYS = 100_000
+
+# The grid's clocks change at 02:00, skipping hour 2 in spring and repeating hour 1 in autumn.
+_SKIPPED_HOUR, _REPEATED_HOUR = 2, 1
+
 
 def valid_rows(history: DataFrame) -> DataFrame:
     """The rows with a valid slot key, repeats included, with their `tick`."""
     return history.filter(VALID_SLOT).selectExpr("*", f"{tick_of('report_date')} AS tick")
 
 
+def _first_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS copy_no").filter("copy_no = 1").drop("copy_no")
+
+
 def readings(history: DataFrame, order: str = "row_id") -> DataFrame:
     """The first row of each valid slot key, with its `tick`.
 
     Spark applies the rank filter before the shuffle too, so however often a slot was
     repeated, each input partition sends only one row for it.
     """
-    rank = f"row_number() OVER (PARTITION BY source_id, tick ORDER BY {order})"
-    return valid_rows(history).selectExpr("*", f"{rank} AS copy_no").filter("copy_no = 1").drop("copy_no")
+    return _first_copies(valid_rows(history), ["source_id", "tick"], order)
+
+
+def readings_by_day(history: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The readings, partitioned so that windows and aggregates within a day need no further shuffle.
+
+    With margins (see `timeline.with_margins`) the day is `host_day`, otherwise `report_date`.
+    A count over the two key columns finds days that were repeated often enough to swamp a task.
+    Those are reduced to their readings first, and all others are shuffled just once.
+    """
+    crowded = F.broadcast(
+        history.groupBy(*DAY_KEY)
+        .count()
+        .filter(f"count > {CROWDED_DAY_ROWS}")
+        .orderBy(F.desc("count"), *DAY_KEY)
+        .limit(MAX_CROWDED_DAYS)
+    )
+    thinned = readings(history.join(crowded, DAY_KEY, "left_semi"))
+    rows, day = valid_rows(history.join(crowded, DAY_KEY, "left_anti")).union(thinned), DAY_KEY
+    if before or after:
+        rows, day = with_margins(rows, before, after), ["source_id", "host_day"]
+    return _first_copies(rows.repartition(*day), [*day, "tick"], "row_id")
+
+
+def day_coverage(history: DataFrame, **aggregates: str) -> DataFrame:
+    """Per stored day, `n_rows`, the distinct valid slots `n_slots`, and any further aggregates.
+
+    Slots are counted as bits, so each input partition sends one small row per day.
+    """
+    slot = f"(hour_no * {SLOTS_PER_HOUR} + interval_no - 1)"
+    words = range(math.ceil(SLOTS_PER_DAY / 64))
+    bits = [f"bit_or(IF(slot DIV 64 = {word}, shiftleft(1L, slot % 64), 0L))" for word in words]
+    return (
+        history.selectExpr("*", f"IF({VALID_SLOT}, {slot}, NULL) AS slot")
+        .groupBy(*DAY_KEY)
+        .agg(*named(n_rows="count(*)", n_slots=" + ".join(f"bit_count({word})" for word in bits), **aggregates))
+    )
 
 
 def pending_rows(history: DataFrame) -> DataFrame:
@@ -69,25 +119,12 @@ def with_row_ids(rows: DataFrame, last_row_id: int) -> DataFrame:
 
 
 def surplus_rows(history: DataFrame) -> DataFrame:
-    """The rows that are not readings, each with a `reason`: `invalid_key`, `identical` or `conflicting`.
-
-    Repeated keys are found on the key columns alone, and only their rows are compared in full.
-    """
-    repeated = (
-        history.filter(VALID_SLOT)
-        .groupBy(*SLOT_KEY)
-        .agg(*named(kept_id="min(row_id)", n_copies="count(*)"))
-        .filter("n_copies > 1")
-    )
-    copies = history.join(repeated, SLOT_KEY)
-    measures = f"struct({', '.join(MEASURES)})"
-    kept = copies.filter("row_id = kept_id").selectExpr(*SLOT_KEY, f"{measures} AS kept")
-    repeats = (
-        copies.filter("row_id != kept_id")
-        .join(kept, SLOT_KEY)
-        .selectExpr(*history.columns, f"IF({measures} <=> kept, 'identical', 'conflicting') AS reason")
-    )
-    return repeats.unionByName(history.filter(f"NOT {VALID_SLOT}").selectExpr("*", "'invalid_key' AS reason"))
+    """The rows that are not readings, each with a `reason`: `invalid_key`, `identical` or `conflicting`."""
+    measures = f"array({', '.join(MEASURES)})"
+    kept = readings(history).selectExpr(*SLOT_KEY, "row_id AS kept_id", f"{measures} AS kept")
+    reason = f"CASE WHEN kept IS NULL THEN 'invalid_key' WHEN {measures} = kept THEN 'identical' ELSE 'conflicting' END"
+    compared = history.join(kept, SLOT_KEY, "left").filter("row_id IS DISTINCT FROM kept_id")
+    return compared.selectExpr(*history.columns, f"{reason} AS reason")
 
 
 def update_from(rows: DataFrame, patch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -110,13 +147,12 @@ def utc_instants(history: DataFrame) -> DataFrame:
     and standard time in turn, in append order.
     """
     timed = valid_rows(history).select(
-        "row_id", "source_id", *named(slot_time=tick_time("tick"), earlier=to_utc("slot_time"))
+        "row_id", "source_id", "hour_no", *named(slot_time=tick_time("tick"), earlier=to_utc("slot_time"))
     )
     later = "earlier + INTERVAL '1' HOUR"
-    shown_twice = F.expr(f"{from_utc(later)} = slot_time")
-    plain = timed.filter(~shown_twice).selectExpr(
-        "*", f"IF({from_utc('earlier')} = slot_time, earlier, NULL) AS utc_time"
-    )
+    shown_twice = F.expr(f"hour_no = {_REPEATED_HOUR} AND {from_utc(later)} = slot_time")
+    skipped = f"hour_no = {_SKIPPED_HOUR} AND {from_utc('earlier')} != slot_time"
+    plain = timed.filter(~shown_twice).selectExpr("*", f"IF({skipped}, NULL, earlier) AS utc_time")
     alternating = with_running_totals(
         timed.filter(shown_twice), ["source_id", "slot_time"], id_block("row_id"), "row_id", copies="1"
     ).selectExpr(*timed.columns, f"IF(copies_before % 2 = 0, earlier, {later}) AS utc_time")

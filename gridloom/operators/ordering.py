@@ -67,18 +67,21 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], block: str, order:
     )
 
 
-def ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: str, block_width: int = 1 << 16, **aggregates: str
-) -> DataFrame:
-    """A cumulative histogram per group, from which exact percentiles can be read.
+def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, **aggregates: str) -> DataFrame:
+    """A cumulative histogram of whole MW values per group, from which exact percentiles can be read.
 
-    One row per distinct non-null integer `value` with its count `n`, any further `aggregates`,
-    the count and sum of the lesser values (`n_before`, `amount_before`) and the group's `n_total`.
+    One row per distinct non-null `value` with its count `n`, any further `aggregates`, the count
+    and sum of the values up to it (`n_through`, `sum_through`) and the group's `n_total`. The
+    window sees distinct values only, so the range of the measure bounds it, not the group's size.
     """
-    histogram = (
+    group = f"PARTITION BY {', '.join(keys)}"
+    through = f"OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    whole = f"OVER ({group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    totals = {"n_through": f"sum(n) {through}", "sum_through": f"sum(n * value) {through}", "n_total": f"sum(n) {whole}"}
+    return (
         rows.selectExpr("*", f"{value} AS value")
         .filter("value IS NOT NULL")
         .groupBy(*keys, "value")
         .agg(*named(n="count(*)", **aggregates))
+        .select("*", *named(**totals))
     )
-    return with_running_totals(histogram, keys, f"value DIV {block_width}", "value", n="n", amount="n * double(value)")

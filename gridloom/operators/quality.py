@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridloom.functions import named
+from gridloom.functions import csv_text, named
 from gridloom.functions.clock import parse_slot_label
 from gridloom.functions.text import ascii_lower
 from gridloom.operators import reports
 from gridloom.operators.ordering import hour_block, with_previous
 from gridloom.operators.reports import REPORT_KEY, USABLE
-from gridloom.schema import DAY_KEY, DEMAND, REPORTS
+from gridloom.schema import DAY_KEY, DEMAND, REPORTS, SLOTS_PER_DAY
 
 # The standard file statuses and day verdicts, and the label on which a full day ends.
 OK = "OK"
@@ -24,18 +24,26 @@ LAST_LABEL = "23:55"
 QUALITY_COLUMNS = ["file_id", *DAY_KEY, "n_slots", "n_series", "has_missing", "ends_complete", "status"]
 
 
+def has_missing() -> str:
+    """Whether a parsed report has an unlabelled series or a missing cell. Only doubtful lines are split."""
+    full_day = csv_text.starts_with_integers("line", SLOTS_PER_DAY)
+    cells = csv_text.whole_number_fields(csv_text.blank_first_field("line"), "n_slots")
+    lacks_a_cell = f"NOT ({full_day}) AND size(array_compact({cells})) < n_slots"
+    return f"array_contains(series_labels, '') OR exists({reports.series_lines('lines')}, line -> {lacks_a_cell})"
+
+
+def ends_complete() -> str:
+    """Whether a parsed report's last slot is the day's last. Gaps before it go unnoticed."""
+    return f"get(time_labels, n_slots - 1) <=> '{LAST_LABEL}'"
+
+
 def with_status(files: DataFrame) -> DataFrame:
     """Add `has_missing`, `ends_complete` and `status`. This needs no shuffle and works on streams."""
+    status = f"""IF(ends_complete,
+        IF(has_missing, '{MISSING}', '{OK}'),
+        IF(has_missing, '{INCOMPLETE_AND_MISSING}', '{INCOMPLETE}'))"""
     return reports.parse_reports(files).select(
-        "*",
-        *named(
-            has_missing="""array_contains(series_labels, '')
-                OR exists(series, cells -> size(array_compact(slice(cells, 1, n_slots))) < n_slots)""",
-            ends_complete=f"get(time_labels, n_slots - 1) <=> '{LAST_LABEL}'",
-            status=f"""IF(ends_complete,
-                IF(has_missing, '{MISSING}', '{OK}'),
-                IF(has_missing, '{INCOMPLETE_AND_MISSING}', '{INCOMPLETE}'))""",
-        ),
+        "*", *named(has_missing=has_missing(), ends_complete=ends_complete(), status=status)
     )
 
 
@@ -76,14 +84,16 @@ def layout_verdicts(files: DataFrame) -> DataFrame:
         "fault",
         "n_series",
         *named(
-            n_bad_labels="n_slots - size(array_compact(times))",
-            n_times="size(array_distinct(array_compact(times)))",
+            ordered="sort_array(array_compact(times))",
+            n_bad_labels="n_slots - size(ordered)",
+            n_times="size(filter(ordered, (t, i) -> t IS DISTINCT FROM get(ordered, i - 1)))",
             n_repeated_labels="n_slots - n_bad_labels - n_times",
         ),
     )
     chosen = reports.chosen_files(files).selectExpr("file_id", "'chosen' AS choice")
     return (
-        described.distinct()
+        described.drop("ordered")
+        .distinct()
         .join(chosen, "file_id", "left")
         .selectExpr(
             "file_id",
@@ -200,7 +210,8 @@ def revisions(files: DataFrame) -> DataFrame:
             )
         )
     )
-    cells = "zip_with(flatten(old_series), flatten(new_series), (was, now) -> named_struct('was', was, 'now', now))"
+    side_by_side = "zip_with(earlier, later, (was, now) -> named_struct('was', was, 'now', now))"
+    cells = f"flatten(zip_with(old_series, new_series, (earlier, later) -> {side_by_side}))"
     differences = reports.unpack_by_time(texts, ["old", "new"]).select(
         *pairs.columns, *named(differing=f"filter({cells}, cell -> cell.was IS DISTINCT FROM cell.now)")
     )

@@ -11,14 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions import csv_text, named
-from gridloom.functions.clock import clock_fields, parse_slot_label
+from gridloom.functions import computed_once, csv_text, named
+from gridloom.functions.clock import clock_fields, parse_slot_label, regular_labels
 from gridloom.functions.text import ascii_lower
 from gridloom.schema import DAY_KEY, REPORTS, SLOT_KEY, SLOTS_PER_DAY, ReportSpec
 
 REPORT_KEY = [*DAY_KEY, "kind"]
 USABLE = "fault IS NULL"
 
+_EVERY_TIME = f"sequence(0, {SLOTS_PER_DAY - 1})"
+
 
 def first_n_slots(fields: str) -> str:
     """A line's fields after its label, cut to one day. Short lines are not padded."""
@@ -31,17 +33,18 @@ def _time_labels(lines: str) -> str:
 
 
 def _label_times(labels: str) -> str:
-    """The time of day that each label names, null for a bad label."""
-    return f"transform({labels}, label -> {parse_slot_label('label')})"
+    """The time of day that each label names, null for a bad label. An ordinary header needs no parsing."""
+    parsed = f"transform({labels}, label -> {parse_slot_label('label')})"
+    return f"IF({labels} = {regular_labels(2)} OR {labels} = {regular_labels(1)}, {_EVERY_TIME}, {parsed})"
 
 
-def _series_lines(lines: str) -> str:
+def series_lines(lines: str) -> str:
     return f"slice({lines}, 2, size({lines}))"
 
 
 def _series_cells(lines: str) -> str:
     """One array of integers per series. Short lines give short arrays."""
-    unlabelled = f"transform({_series_lines(lines)}, line -> {csv_text.blank_first_field('line')})"
+    unlabelled = f"transform({series_lines(lines)}, line -> {csv_text.blank_first_field('line')})"
     return f"transform({unlabelled}, line -> {csv_text.whole_number_fields('line', SLOTS_PER_DAY)})"
 
 
@@ -52,25 +55,26 @@ def distinct_files(files: DataFrame) -> DataFrame:
 
 def route_report_files(files: DataFrame) -> DataFrame:
     """Add each file's `kind`, from its name. Unfinished downloads and other reports have none."""
-    name = ascii_lower("file_name", drop="-_ ")
-    tests = " ".join(f"WHEN contains({name}, '{spec.name_word}') THEN '{spec.kind}'" for spec in REPORTS)
-    return files.drop("kind").selectExpr("*", f"CASE WHEN NOT endswith({name}, '.csv') THEN NULL {tests} END AS kind")
+    tests = " ".join(f"WHEN contains(plain_name, '{spec.name_word}') THEN '{spec.kind}'" for spec in REPORTS)
+    return (
+        files.drop("kind")
+        .selectExpr("*", computed_once(plain_name=ascii_lower("file_name", drop="-_ ")))
+        .selectExpr("* EXCEPT (plain_name)", f"CASE WHEN plain_name NOT LIKE '%.csv' THEN NULL {tests} END AS kind")
+    )
 
 
 def check_layout(files: DataFrame) -> DataFrame:
     """Add `kind`, `lines`, `n_series` and `fault`, the reason why a file can't be loaded, if any."""
     expected = " ".join(f"WHEN '{spec.kind}' THEN {len(spec.series)}" for spec in REPORTS)
-    return route_report_files(files).select(
-        "*",
-        *named(
-            lines=csv_text.split_lines("csv_text"),
-            n_series="greatest(size(lines) - 1, 0)",
-            fault=f"""CASE
-                WHEN kind IS NULL THEN 'unknown_kind'
-                WHEN NOT {csv_text.header_has_columns("csv_text")} THEN 'no_slots'
-                WHEN n_series != CASE kind {expected} END THEN 'wrong_series_count'
-            END""",
-        ),
+    fault = f"""CASE
+        WHEN kind IS NULL THEN 'unknown_kind'
+        WHEN NOT {csv_text.header_has_columns("lines")} THEN 'no_slots'
+        WHEN n_series != CASE kind {expected} END THEN 'wrong_series_count'
+    END"""
+    return (
+        route_report_files(files)
+        .selectExpr("*", computed_once(lines=csv_text.split_lines("csv_text")))
+        .selectExpr("*", "greatest(size(lines) - 1, 0) AS n_series", f"{fault} AS fault")
     )
 
 
@@ -85,7 +89,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
             time_labels=_time_labels("lines"),
             n_slots="size(time_labels)",
             times=_label_times("time_labels"),
-            series_labels=f"transform({_series_lines('lines')}, line -> {csv_text.first_field('line')})",
+            series_labels=f"transform({series_lines('lines')}, line -> {csv_text.first_field('line')})",
             series=_series_cells("lines"),
         ),
     )
@@ -134,13 +138,15 @@ def unpack_by_time(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
 
     For a repeated time the first slot counts. Only irregular headers need to be searched.
     """
-    every_time = f"sequence(0, {SLOTS_PER_DAY - 1})"
     lookups, reindexed = {}, {}
     for name in texts:
-        searched = f"transform({every_time}, wanted -> int(array_position({name}_times, wanted)) - 1)"
-        lookups[f"{name}_slots"] = f"IF({name}_times = {every_time}, {every_time}, {searched})"
-        reindexed[f"{name}_labels"] = f"transform({name}_slots, i -> get({name}_labels, i))"
-        reindexed[f"{name}_series"] = f"transform({name}_series, cells -> transform({name}_slots, i -> get(cells, i)))"
+        searched = f"transform({_EVERY_TIME}, wanted -> int(array_position({name}_times, wanted)) - 1)"
+        lookups[f"{name}_slots"] = f"IF({name}_times = {_EVERY_TIME}, NULL, {searched})"
+        moved = {
+            f"{name}_labels": f"transform({name}_slots, i -> get({name}_labels, i))",
+            f"{name}_series": f"transform({name}_series, cells -> transform({name}_slots, i -> get(cells, i)))",
+        }
+        reindexed |= {column: f"IF({name}_slots IS NULL, {column}, {sql})" for column, sql in moved.items()}
     return (
         unpack_by_position(rows, texts)
         .selectExpr("*", *(f"{_label_times(f'{name}_labels')} AS {name}_times" for name in texts))

@@ -1,4 +1,4 @@
-"""Batch jobs. Each reads the tables of a data folder, updates a store folder and returns its report.
+"""Batch jobs and audits over the tables of a data folder.
 
-Every job can be stopped at any point and run again.
+A job updates a store folder and returns its report. It can be stopped at any point and run again.
 """

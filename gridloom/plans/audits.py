@@ -9,17 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom import schema
 from gridloom.functions.clock import next_day_epoch_ms
 from gridloom.operators import backfill, cursors, fact, feed, history, quality, releases, reports
+from gridloom.plans.current import read_fact, read_feed, read_state
 from gridloom.schema import CURTAILMENT, DEFAULT_RUN_DATE, REPORT_MEASURES, SLOT_KEY
-from gridloom.sources.tables import read_table
-
-
-def _current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.current_feed(read_table(spark, data_dir, "feed_lines"))
+from gridloom.sources.tables import read_spread, read_table
 
 
 def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each downloaded day one quality verdict, and list its files if any has an issue."""
-    return quality.quality_summary(read_table(spark, data_dir, "report_files"))
+    return quality.quality_summary(read_spread(spark, data_dir, "report_files"))
 
 
 def alignment_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,26 +72,26 @@ def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_pending_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List the days that each source still has to load, and how much of each has landed."""
-    state, files = read_table(spark, data_dir, "ingest_state"), read_table(spark, data_dir, "report_files")
+    state, files = read_state(spark, data_dir), read_table(spark, data_dir, "report_files")
     return cursors.download_plan(state, files, run_date)
 
 
 def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move each cursor over the days already stored, and give the publisher's key for the next day."""
-    stored = history.days_of(read_table(spark, data_dir, "grid_history"))
-    return cursors.advance_cursor(read_table(spark, data_dir, "ingest_state"), stored).selectExpr(
+    stored = history.days_of(read_fact(spark, data_dir))
+    return cursors.advance_cursor(read_state(spark, data_dir), stored).selectExpr(
         "source_id", "cursor_date", "new_cursor", f"{next_day_epoch_ms('new_cursor')} AS next_day_key_ms"
     )
 
 
 def parse_release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the release token and the workbook link from every saved publication page."""
-    return releases.parse_pages(read_table(spark, data_dir, "release_pages").drop("page_url"))
+    return releases.parse_pages(read_spread(spark, data_dir, "release_pages").drop("page_url"))
 
 
 def detect_new_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sources have a new release to download, and its link."""
-    state, pages = read_table(spark, data_dir, "ingest_state"), read_table(spark, data_dir, "release_pages")
+    state, pages = read_state(spark, data_dir), read_table(spark, data_dir, "release_pages")
     return releases.detect_new_release(state, pages)
 
 
@@ -110,27 +107,27 @@ def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_hour_ending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join curtailment to every reading, shifting the feeds that count hours from 1 to 24."""
-    slots = read_table(spark, data_dir, "grid_history").filter(history.VALID_SLOT).select(*SLOT_KEY).distinct()
-    attached = feed.attach_curtailment(slots, _current_feed(spark, data_dir), hour_base=None)
+    slots = history.readings_by_day(read_fact(spark, data_dir))
+    attached = feed.attach_curtailment(slots, read_feed(spark, data_dir), hour_base=None)
     return attached.select(*SLOT_KEY, "hour_base", *CURTAILMENT)
 
 
 def pending_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where curtailment is still unknown, and how much the current release could fill."""
-    return backfill.first_pending(read_table(spark, data_dir, "grid_history"), _current_feed(spark, data_dir))
+    return backfill.first_pending(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def stale_curtailment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored curtailment that the current release contradicts, since filled rows are never revised."""
-    return backfill.stale_days(read_table(spark, data_dir, "grid_history"), _current_feed(spark, data_dir))
+    return backfill.stale_days(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Measure how long each stored day waited for the first release that covered it."""
     every_release = feed.valid_lines(feed.type_lines(read_table(spark, data_dir, "feed_lines")))
-    return backfill.publication_lag(read_table(spark, data_dir, "grid_history"), every_release, run_date)
+    return backfill.publication_lag(read_fact(spark, data_dir), every_release, run_date)
 
 
 def history_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored row its true instant, across the skipped and repeated hours of daylight saving."""
-    return history.utc_instants(read_table(spark, data_dir, "grid_history"))
+    return history.utc_instants(read_fact(spark, data_dir))

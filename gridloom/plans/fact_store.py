@@ -8,33 +8,15 @@ from gridloom.functions import named
 from gridloom.functions.clock import tick_time_of_day
 from gridloom.operators import backfill, history
 from gridloom.operators.fact import measures_by_slot
-from gridloom.operators.feed import current_feed
+from gridloom.plans.current import NOT_BACKFILLED, open_fact, read_fact, read_feed
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
 from gridloom.sources import fact_csv
 from gridloom.sources.line_files import read_line_files
 from gridloom.sources.store import StoredTable, months_of
-from gridloom.sources.tables import read_table
+from gridloom.sources.tables import read_spread, read_table
 from gridloom.sources.warehouse import Warehouse
 
-_NOT_BACKFILLED = "CAST(NULL AS TIMESTAMP_NTZ) AS filled_at"
-
-
-def open_fact(warehouse: Warehouse, data_dir: str) -> StoredTable:
-    """The stored fact table. A new store starts from `grid_history`, or empty if there is none."""
-    fact = warehouse.table("fact")
-    inherited = read_table(warehouse.spark, data_dir, "grid_history", optional=True)
-    fact.create_if_absent(inherited.selectExpr("*", _NOT_BACKFILLED))
-    return fact
-
-
-def read_fact(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The rows that `open_fact` would give, for jobs that only read them."""
-    fact = warehouse.table("fact")
-    if fact.versions():
-        return fact.read()
-    return read_table(warehouse.spark, data_dir, "grid_history", optional=True).selectExpr("*", _NOT_BACKFILLED)
-
 
 def last_row_id(rows: DataFrame) -> int:
     """The id above which new rows are numbered."""
@@ -43,7 +25,7 @@ def last_row_id(rows: DataFrame) -> int:
 
 def append_days(fact: StoredTable, new_days: DataFrame, above_id: int) -> None:
     """Append the rows of days that are not stored yet, all in one write."""
-    fact.append(history.with_row_ids(new_days, above_id).selectExpr("*", _NOT_BACKFILLED))
+    fact.append(history.with_row_ids(new_days, above_id).selectExpr("*", NOT_BACKFILLED))
 
 
 def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
@@ -55,7 +37,7 @@ def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
 
 def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill the stored rows that wait for curtailment once the current release covers them."""
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
+    feed = read_feed(spark, data_dir, store_dir)
     fact = open_fact(Warehouse(spark, store_dir), data_dir)
     apply_feed(fact, feed)
     return fact.read().selectExpr(
@@ -87,10 +69,13 @@ def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     Invalid and conflicting rows are in quarantine before the rewrite starts, so none can be lost.
     """
     warehouse = Warehouse(spark, store_dir)
-    before = read_fact(warehouse, data_dir)
-    surplus = materialize(history.surplus_rows(before))
+    before = read_fact(spark, data_dir, store_dir)
+    untidy_days = materialize(history.day_coverage(before).filter("n_rows > n_slots").select(*DAY_KEY))
+    untidy = materialize(before.join(untidy_days, DAY_KEY, "left_semi"))
+    surplus = materialize(history.surplus_rows(untidy))
     warehouse.table("rejected_fact_rows").replace(surplus.filter("reason != 'identical'"))
-    after = warehouse.publish("fact", before.join(surplus, ROW_KEY, "left_anti"))
+    tidied = untidy.join(surplus, ROW_KEY, "left_anti")
+    after = warehouse.publish("fact", before.join(untidy_days, DAY_KEY, "left_anti").unionByName(tidied))
 
     kept = history.day_totals(after).selectExpr(*DAY_KEY, "n_rows AS n_after", "demand_sum")
     dropped = surplus.groupBy(*DAY_KEY).agg(
@@ -108,7 +93,7 @@ def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None =
 def import_history_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Read old fact CSV files into a typed table, and quarantine the lines that can't be read."""
     warehouse = Warehouse(spark, store_dir)
-    lines = fact_csv.archive_lines(read_table(spark, data_dir, "history_files"))
+    lines = fact_csv.archive_lines(read_spread(spark, data_dir, "history_files"))
     typed, _ = run_together(
         spark,
         lambda: warehouse.publish("archived_fact", fact_csv.cast_to_schema(lines)),
@@ -119,7 +104,7 @@ def import_history_csv(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def append_archived_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the days held in old CSV files to the fact table, unless they are stored already."""
-    typed = fact_csv.cast_to_schema(fact_csv.archive_lines(read_table(spark, data_dir, "history_files")))
+    typed = fact_csv.cast_to_schema(fact_csv.archive_lines(read_spread(spark, data_dir, "history_files")))
     fact, archived = run_together(
         spark,
         lambda: open_fact(Warehouse(spark, store_dir), data_dir),
@@ -154,5 +139,5 @@ def export_fact_csv(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Publish each source's fact table as one standard CSV file, and return the lines read back."""
     warehouse = Warehouse(spark, store_dir)
     path = f"{warehouse.root}/fact_csv"
-    fact_csv.write_fact_csv(read_fact(warehouse, data_dir), path)
-    return read_line_files(spark, path).drop("file_path")
+    fact_csv.write_fact_csv(read_fact(spark, data_dir, store_dir), path)
+    return read_line_files(spark, path).drop("file_key")

@@ -7,34 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import cursors
-from gridloom.operators.feed import current_feed
-from gridloom.plans.fact_store import read_fact
+from gridloom.plans.current import read_fact, read_feed, read_state
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import DEFAULT_RUN_DATE
-from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
 
-def read_state(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The store's saved state, plus the sources in `ingest_state` that it doesn't know yet."""
-    listed, saved = read_table(warehouse.spark, data_dir, "ingest_state"), warehouse.table("state")
-    return cursors.merge_state(saved.read(), listed) if saved.versions() else listed
-
-
-def read_feed(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The store's cached feed or, until it has one, the current releases in `feed_lines`."""
-    cache = warehouse.table("feed_cache")
-    if cache.versions():
-        return cache.read()
-    return current_feed(read_table(warehouse.spark, data_dir, "feed_lines", optional=True))
-
-
 def initialize_cursors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Start new sources from a validated start date, and say how far behind every source is."""
     warehouse = Warehouse(spark, store_dir)
-    state = read_state(warehouse, data_dir)
+    state = read_state(spark, data_dir, store_dir)
     started = cursors.with_cursor(state)
     rejected = started.filter("run_mode = 'bad_start'").selectExpr("source_id", "start_text", "'not_a_date' AS reason")
     run_together(
@@ -48,11 +32,8 @@ def initialize_cursors(
 def recover_after_crash(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Bring cursors and horizons into line with the store, and count doubled rows and skipped backfills."""
     warehouse = Warehouse(spark, store_dir)
-    findings = materialize(
-        cursors.reconcile(
-            read_state(warehouse, data_dir), read_fact(warehouse, data_dir), read_feed(warehouse, data_dir)
-        )
-    )
+    state, history, feed = (read(spark, data_dir, store_dir) for read in (read_state, read_fact, read_feed))
+    findings = materialize(cursors.reconcile(state, history, feed))
     repaired = cursors.save_horizon(cursors.save_cursor(findings, "repaired_cursor"), "repaired_horizon")
     warehouse.table("state").rewrite(repaired)
     return findings.selectExpr(

@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators import fact, quality, reports
-from gridloom.operators.feed import current_feed
+from gridloom.plans.current import read_feed
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import REPORT_MEASURES, REPORTS, SLOT_KEY, ReportSpec
-from gridloom.sources.tables import read_table
+from gridloom.sources.tables import read_spread, read_table
 from gridloom.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def build_fact_table(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     warehouse = Warehouse(spark, store_dir)
     files = read_table(spark, data_dir, "report_files")
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
+    feed = read_feed(spark, data_dir, store_dir)
     built, *_ = run_together(
         spark,
         lambda: warehouse.publish("fact_by_position", fact.build_fact(files, feed)),
@@ -35,14 +35,14 @@ def build_fact_table(spark: SparkSession, data_dir: str, store_dir: str | None =
 def build_fact_by_label(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the fact table by matching time labels, so a gap in one report can't shift its values."""
     files = read_table(spark, data_dir, "report_files")
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
+    feed = read_feed(spark, data_dir, store_dir)
     return Warehouse(spark, store_dir).publish("fact_by_label", fact.build_fact(files, feed, by="label"))
 
 
 def check_report_quality(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Grade every downloaded file for missing values and an incomplete time series."""
     table = Warehouse(spark, store_dir).table("file_quality")
-    table.replace(quality.file_status(read_table(spark, data_dir, "report_files")))
+    table.replace(quality.file_status(read_spread(spark, data_dir, "report_files")))
     return table.read()
 
 

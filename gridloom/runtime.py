@@ -39,6 +39,12 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def size_on_disk(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would assume for it."""
     file_system, location = _hadoop_path(spark, path)

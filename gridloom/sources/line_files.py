@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.ordering import with_running_totals
 from gridloom.sources.store import MARK_SUCCESS, live_versions, next_version_folder
+from gridloom.sources.tables import empty_table
 
 
 def write_line_files(lines: DataFrame, path: str, header: str, order: list[str]) -> str:
@@ -31,7 +32,7 @@ def write_line_files(lines: DataFrame, path: str, header: str, order: list[str])
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read `source_id=<id>/` folders of text into `source_id`, `file_path`, `line_no` and `line_text`.
+    """Read `source_id=<id>/` folders of text into `source_id`, `file_key`, `line_no` and `line_text`.
 
     If `path` holds versions, the latest is read. Large files are read in splits, and lines
     are numbered from 0 within their split and then offset by the splits before.
@@ -39,13 +40,13 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     versions = live_versions(spark, path)
     lines = spark.read.text(versions[-1].folder if versions else path)
     if "source_id" not in lines.columns:
-        return empty_table(spark, "source_id bigint, file_path string, line_no bigint, line_text string")
+        return empty_table(spark, "source_id bigint, file_key bigint, line_no bigint, line_text string")
     located = lines.selectExpr(
         "bigint(source_id) AS source_id",
-        "_metadata.file_path",
+        "xxhash64(_metadata.file_path) AS file_key",
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
-    numbered = with_running_totals(located, ["file_path"], block="file_block_start", order="read_order", lines="1")
-    return numbered.selectExpr("source_id", "file_path", "lines_before AS line_no", "line_text")
+    numbered = with_running_totals(located, ["file_key", "source_id"], "file_block_start", "read_order", lines="1")
+    return numbered.selectExpr("source_id", "file_key", "lines_before AS line_no", "line_text")

@@ -25,6 +25,9 @@ from gridloom.sources.tables import empty_table
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Jobs that add versions with every run compact a table when it has more than this many.
+MAX_VERSIONS = 64
+
 
 class Version(NamedTuple):
     """One finished write. `change` is `rewrite`, `append` or `replace`."""
@@ -92,21 +95,12 @@ class StoredTable:
         if not versions or (months is not None and not months):
             return empty_table(self.spark, self.schema)
 
-        on_disk = StructType(list(self.schema)).add("removed", "boolean").add("version", "integer").add("month", "date")
-        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
-        rows = reader.parquet(*(version.folder for version in versions))
-        if months and self.by_month:
-            rows = rows.filter(f"month IN ({', '.join(map(date_literal, months))})")
-
-        replacements = [str(version.number) for version in versions[1:] if version.change == "replace"]
-        if replacements:
-            newest = (
-                rows.filter(f"version IN ({', '.join(replacements)})")
-                .groupBy(*self.key)
-                .agg(*named(replaced_in="max(version)"))
-            )
-            rows = rows.join(newest, list(self.key), "left").filter("replaced_in IS NULL OR version >= replaced_in")
-        return rows.filter("removed IS NULL").selectExpr(*self.schema.names)
+        rows = self._scan(versions, months).filter("removed IS NULL")
+        if replacements := [version for version in versions[1:] if version.change == "replace"]:
+            replaced = self._scan(replacements, months).select(*self.key, "version").distinct()
+            outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in self.key)])
+            rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
+        return rows.selectExpr(*self.schema.names)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -124,16 +118,17 @@ class StoredTable:
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._write(rows, "replace")
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Start the table from these rows unless it has been written before."""
-        if not self.versions():
-            self.rewrite(rows)
-
     def compact(self, beyond: int = 1) -> None:
         """Fold the table into one version if it has more than `beyond`, so reads need no join."""
         if len(self.versions()) > beyond:
             self.rewrite(self.read())
 
+    def _scan(self, versions: list[Version], months: Sequence[date] | None) -> DataFrame:
+        on_disk = StructType(list(self.schema)).add("removed", "boolean").add("version", "integer").add("month", "date")
+        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
+        rows = reader.parquet(*(version.folder for version in versions))
+        return rows.filter(f"month IN ({', '.join(map(date_literal, months))})") if months and self.by_month else rows
+
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema

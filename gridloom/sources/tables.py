@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.runtime import glob_paths
+from gridloom.runtime import glob_paths, size_on_disk
 from gridloom.schema import CURTAILMENT, INPUT_SCHEMAS
 
+_BYTES_PER_CORE = 2 << 20
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
@@ -32,9 +34,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return _conform(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path), name)
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of a data folder."""
-    return read_table(spark, data_dir, "grid_history")
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are whole files, for work that parses them all.
+
+    Such text compresses so well that a few megabytes, which Spark would give to one task, hold
+    work for every core. A table large enough to split by itself is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = size_on_disk(spark, f"{data_dir}/{name}.parquet") < cores * _BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ CATALOGUE = {
     "held_reports": TableSpec([*DAY_KEY, "kind"], f"{INPUT_SCHEMAS['report_files']}, kind string", by_month=True),
     "built_days": TableSpec(DAY_KEY, "source_id bigint, report_date date, file_ids array<bigint>", by_month=True),
     "day_arrivals": TableSpec(DAY_KEY),
-    "quality_counts": TableSpec(["operator_id", "window_start", "status"]),
+    "quality_counts": TableSpec(["source_id", "window_start", "status"]),
     "page_tokens": TableSpec(["snapshot_id"]),
     "release_changes": TableSpec(["source_id"]),
     "quarter_hour_totals": TableSpec(["batch_id"]),

@@ -11,12 +11,12 @@ from gridloom.functions import named
 from gridloom.functions.clock import date_literal
 from gridloom.operators import cursors, quality, reports
 from gridloom.operators.fact import build_fact
-from gridloom.operators.feed import current_feed
 from gridloom.operators.history import days_of
+from gridloom.plans.current import read_feed, read_state
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, REPORTS
 from gridloom.sources.store import months_of
-from gridloom.sources.tables import read_table, stream_table
+from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.runner import drain, keep_current, upsert
 
@@ -71,8 +71,8 @@ def stream_ingest_reports(
 ) -> DataFrame:
     """Keep a fact table current from landing reports, in whatever order and batches they come."""
     warehouse = Warehouse(spark, store_dir)
-    feed = current_feed(read_table(spark, data_dir, "feed_lines"))
-    ingest = ReportIngest(warehouse, read_table(spark, data_dir, "ingest_state"), feed, run_date)
+    state, feed = read_state(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
+    ingest = ReportIngest(warehouse, state, feed, run_date)
     if ingest.held.versions():
         ingest.build_outdated_days()
     drain(warehouse, "ingest_reports", stream_table(spark, data_dir, "report_files", files_per_batch), ingest.take)
@@ -98,15 +98,22 @@ def stream_day_completion(
 def stream_quality_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count the quality statuses of landing files per operator and hour. Each file counts once."""
-    owners = read_table(spark, data_dir, "ingest_state").select("source_id", "operator_id")
+    """Count the quality statuses of landing files per operator and hour. Each file counts once.
+
+    The stream counts per source, and operators are looked up afterwards. A join inside the
+    stream would send all files of a busy source through one task.
+    """
     counts = (
         quality.with_status(stream_table(spark, data_dir, "report_files", files_per_batch))
         .select("file_id", *DAY_KEY, "landed_at", "status")
-        .join(owners, "source_id")
         .dropDuplicates(["file_id"])
-        .groupBy("operator_id", F.window("landed_at", "1 hour"), "status")
+        .groupBy("source_id", F.window("landed_at", "1 hour"), "status")
         .agg(*named(n_files="count(*)", oldest_date="min(report_date)"))
-        .selectExpr("operator_id", "window.start AS window_start", "status", "n_files", "oldest_date")
+        .selectExpr("source_id", "window.start AS window_start", "status", "n_files", "oldest_date")
+    )
+    return (
+        keep_current(Warehouse(spark, store_dir), "quality_counts", counts)
+        .join(read_state(spark, data_dir, store_dir), "source_id")
+        .groupBy("operator_id", "window_start", "status")
+        .agg(*named(n_files="sum(n_files)", oldest_date="min(oldest_date)"))
     )
-    return keep_current(Warehouse(spark, store_dir), "quality_counts", counts)

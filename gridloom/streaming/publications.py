@@ -9,11 +9,13 @@ from gridloom.functions.clock import tick_of, tick_time
 from gridloom.operators import feed, releases
 from gridloom.operators.history import PENDING
 from gridloom.operators.timeline import merge_runs
-from gridloom.plans.fact_store import apply_feed, open_fact
+from gridloom.plans.current import open_fact
+from gridloom.plans.fact_store import apply_feed
 from gridloom.schema import CURTAILMENT, SLOT_KEY
+from gridloom.sources.store import MAX_VERSIONS
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
-from gridloom.streaming.runner import MAX_VERSIONS, drain, keep_derived
+from gridloom.streaming.runner import drain, keep_derived
 
 # Curtailed slots up to this many ticks apart, half an hour, belong to one session.
 SESSION_STEP = 6

@@ -11,12 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from gridloom.runtime import materialize
-from gridloom.sources.store import StoredTable
+from gridloom.sources.store import MAX_VERSIONS, StoredTable
 from gridloom.sources.warehouse import Warehouse
 
-# A table that gains a version with every batch is compacted when it has more than this many.
-MAX_VERSIONS = 32
-
 
 def drain(
     warehouse: Warehouse, job: str, stream: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append"

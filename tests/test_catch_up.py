@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from gridloom.operators.queries import detect_new_release
+from gridloom.plans.audits import detect_new_release
 from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.feed_tables import refresh_curtailment_feed
 from gridloom.runtime import run_together

@@ -80,7 +80,7 @@ def test_csv_splitting_agrees_with_the_standard_library(spark, random):
     parts = f"""struct(
         transform({lines}, line -> {csv_text.split_fields("line")}),
         transform({lines}, line -> {csv_text.first_field("line")}),
-        {csv_text.header_has_columns("x")})"""
+        {csv_text.header_has_columns(lines)})"""
     assert evaluate(spark, parts, texts) == [
         (rows, [row[0] for row in rows], bool(rows) and len(rows[0]) > 1) for rows in expected
     ]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from gridloom.operators.queries import parse_release_pages
+from gridloom.plans.audits import parse_release_pages
 from gridloom.plans.feed_tables import extract_workbook_rows, write_feed_snapshot
 from gridloom.schema import FACT_COLUMNS
 from gridloom.sources import fact_csv, workbooks
@@ -55,7 +55,7 @@ def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, st
         for line_no, line in enumerate(file.read_text().splitlines())
     ]
     assert sum(line == fact_csv.FACT_HEADER for *_, line in on_disk) == history.select("source_id").distinct().count()
-    assert rows_of(read_line_files(spark, store_dir).drop("file_path")) == sorted(on_disk)
+    assert rows_of(read_line_files(spark, store_dir).drop("file_key")) == sorted(on_disk)
     columns = ["source_id", *FACT_COLUMNS]
     assert_same_table(fact_csv.scan_fact_csv(spark, store_dir).select(columns).toArrow(), history.select(columns).toArrow())
 
