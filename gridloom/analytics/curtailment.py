@@ -19,7 +19,8 @@ def monthly_rate(history: DataFrame, feed: DataFrame) -> DataFrame:
     fuels = backfill(readings_by_day(history), feed).selectExpr(
         "source_id",
         f"{month_start('report_date')} AS month_start",
-        "stack(2, 'wind', wind_curtail_mw, wind_mw, 'solar', solar_curtail_mw, solar_mw) AS (fuel, curtailed, produced)",
+        "stack(2, 'wind', wind_curtail_mw, wind_mw, 'solar', solar_curtail_mw, solar_mw) "
+        "AS (fuel, curtailed, produced)",
     )
     known = "curtailed IS NOT NULL AND produced IS NOT NULL"
     months = fuels.groupBy("source_id", "month_start", "fuel").agg(

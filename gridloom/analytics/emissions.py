@@ -69,10 +69,11 @@ def cleanest_window(history: DataFrame, hours: int = 3) -> DataFrame:
 def marginal_factors(history: DataFrame) -> DataFrame:
     """The extra CO2 per extra MWh of net demand, from hour-on-hour changes, by operator and hour."""
     hour_ago = f"OVER ({NEARBY} RANGE BETWEEN {SLOTS_PER_HOUR} PRECEDING AND {SLOTS_PER_HOUR} PRECEDING)"
+    rises = {"x": f"double(demand_net) - max(demand_net) {hour_ago}", "y": f"double(co2) - max(co2) {hour_ago}"}
     changes = (
         _with_co2(readings_by_day(history, before=SLOTS_PER_HOUR))
         .filter("demand_net IS NOT NULL")
-        .select("*", *named(x=f"double(demand_net) - max(demand_net) {hour_ago}", y=f"double(co2) - max(co2) {hour_ago}"))
+        .select("*", *named(**rises))
         .filter(f"{AT_HOME} AND x IS NOT NULL")
     )
     return changes.groupBy("operator_id", "hour_no").agg(

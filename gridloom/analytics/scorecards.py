@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridloom.functions import named, share, sum_of_known
 from gridloom.functions.clock import energy
-from gridloom.operators import quality, reports
+from gridloom.operators import quality
 from gridloom.operators.fact import build_fact
 from gridloom.operators.history import PENDING, readings
 from gridloom.operators.ordering import with_running_totals
@@ -34,9 +34,8 @@ def daily_report(files: DataFrame, feed: DataFrame) -> DataFrame:
             )
         )
     )
-    graded = quality.with_status(files).filter(reports.USABLE)
     flaws = (
-        reports.latest_per_report(graded.select("file_id", *reports.REPORT_KEY, "landed_at", "status"))
+        quality.chosen_file_status(files)
         .groupBy(*DAY_KEY)
         .agg(*named(n_flawed_files=f"int(count_if(status != '{quality.OK}'))"))
     )

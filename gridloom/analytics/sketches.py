@@ -61,9 +61,7 @@ def daily_slot_sketches(history: DataFrame) -> DataFrame:
 def slot_coverage(sketches: DataFrame) -> DataFrame:
     """Combine daily sketches into distinct slot counts per operator and month, per operator and overall."""
     group = ["operator_id", "month_start"]
-    level = """CASE
-        WHEN grouping(operator_id) = 1 THEN 'all' WHEN grouping(month_start) = 1 THEN 'operator' ELSE 'operator_month'
-    END"""
+    level = "IF(grouping(operator_id) = 1, 'all', IF(grouping(month_start) = 1, 'operator', 'operator_month'))"
     figures = {
         "n_rows": "sum(n_rows)",
         "approx_slots": "hll_sketch_estimate(hll_union_agg(slots))",

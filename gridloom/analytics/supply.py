@@ -23,7 +23,7 @@ def energy_mix(history: DataFrame, operators: DataFrame) -> DataFrame:
         .fillna({"market_area": "unknown"})
     )
     group = ["month_start", "market_area", "operator_id"]
-    level = "CASE WHEN grouping(market_area) = 1 THEN 'all' WHEN grouping(operator_id) = 1 THEN 'area' ELSE 'operator' END"
+    level = "IF(grouping(market_area) = 1, 'all', IF(grouping(operator_id) = 1, 'area', 'operator'))"
     totals = by_operator.groupingSets([group, group[:2], group[:1]], *group).agg(*sums, *named(group_level=level))
     keys = ["group_level", "market_area", "operator_id", "month_start"]
     return (
@@ -79,9 +79,10 @@ def wind_diversity(history: DataFrame) -> DataFrame:
     """
     wind = readings(history).filter("wind_mw IS NOT NULL")
     fleet = wind.groupBy("operator_id", "tick").agg(*named(fleet_mw="sum(wind_mw)", n_others="count(*) - 1"))
+    shared = {"own_mw": "IF(n_others > 0, wind_mw, NULL)", "others_mw": share("fleet_mw - wind_mw", "n_others")}
     return (
         wind.join(fleet, ["operator_id", "tick"])
-        .select("*", *named(others_mw=share("fleet_mw - wind_mw", "n_others"), own_mw="IF(n_others > 0, wind_mw, NULL)"))
+        .select("*", *named(**shared))
         .groupBy("operator_id", "source_id")
         .agg(*named(n_readings="count(*)", n_shared="count(own_mw)", correlation=correlation("own_mw", "others_mw")))
     )

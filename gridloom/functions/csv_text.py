@@ -63,14 +63,3 @@ def whole_number_fields(line: str, limit: int | str) -> str:
 def starts_with_integers(line: str, count: int) -> str:
     """Whether `count` short, plain integers follow a line's first field. This splits nothing."""
     return rf"{line} RLIKE r'^{_FIELD}(?:,-?[0-9]{{1,9}}+){{{count}}}+(?:,|\z)'"
-
-
-def quote_field(text: str) -> str:
-    """A field for writing, in quotes only if it holds a comma or a quote."""
-    quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return f"""IF(contains({text}, ',') OR contains({text}, '"'), {quoted}, {text})"""
-
-
-def join_fields(fields: list[str]) -> str:
-    """One line from text fields, with null as an empty field."""
-    return f"array_join(array({', '.join(fields)}), ',', '')"

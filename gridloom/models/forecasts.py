@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from gridloom.functions import clamp, named
 from gridloom.functions.clock import tick_time_of_day
 from gridloom.models.shapes import hourly_demand
+from gridloom.schema import SLOTS_PER_DAY
 
 LEVEL_GAIN = 0.05
 OFFSET_GAIN = 0.3
 
 # Demand further than this factor from its forecast is a telemetry fault, not a forecast error.
 PLAUSIBLE_FACTOR = 1.25
-# The typical relative hour-ahead error that is assumed for a source until it has a record.
+# The relative hour-ahead error assumed for a new source. It weighs as much as one day's record.
 USUAL_ERROR = 0.005
 
 
@@ -78,7 +79,8 @@ def hour_ahead_band(training: DataFrame, targets: DataFrame, coverage: float = 0
     quantiles for each hour of the day. Of the targets, only ids and the forecast are used.
     """
     errors = training.selectExpr("source_id", "hour_no", "demand_actual / demand_houraf - 1 AS error")
-    typical = f"(sum(least(abs(error), {10 * USUAL_ERROR}D)) + 12 * {USUAL_ERROR}D) / (count(*) + 12)"
+    total = f"sum(least(abs(error), {10 * USUAL_ERROR}D)) + {SLOTS_PER_DAY} * {USUAL_ERROR}D"
+    typical = f"({total}) / (count(*) + {SLOTS_PER_DAY})"
     scales = errors.groupBy("source_id").agg(*named(scale=typical))
 
     # Hundredths of a unit, up to 20 units, make a histogram of at most 4,001 rows an hour.

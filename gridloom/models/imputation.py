@@ -16,7 +16,8 @@ _TIME_OF_DAY = f"{tick_time_of_day()} AS time_of_day"
 
 def demand_gaps(readings: DataFrame) -> DataFrame:
     """The slots without positive demand, absent ones included, on the days that have a reading."""
-    days = readings.groupBy(*DAY_KEY).agg(*named(known=f"collect_list(IF(demand_actual > 0, {tick_time_of_day()}, NULL))"))
+    known = f"collect_list({tick_time_of_day()}) FILTER (WHERE demand_actual > 0)"
+    days = readings.groupBy(*DAY_KEY).agg(*named(known=known))
     slots = days.selectExpr("*", f"explode(array_except(sequence(0, {SLOTS_PER_DAY - 1}), known)) AS time_of_day")
     return slots.select(
         *DAY_KEY, *named(**clock_fields("time_of_day"), tick=f"unix_date(report_date) * {SLOTS_PER_DAY}L + time_of_day")

@@ -11,20 +11,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from gridloom.functions import named
+from gridloom.functions import computed_once, named
 from gridloom.functions.clock import calendar_fields, clock_fields, parse_slot_label
 from gridloom.operators import reports
 from gridloom.operators.feed import curtailment_columns, with_published
-from gridloom.schema import (
-    CALENDAR,
-    DAY_KEY,
-    DEMAND,
-    MEASURES,
-    REPORT_MEASURES,
-    REPORTS,
-    SLOT_KEY,
-    ReportSpec,
-)
+from gridloom.schema import CALENDAR, DAY_KEY, DEMAND, MEASURES, REPORT_MEASURES, REPORTS, SLOT_KEY, ReportSpec
 
 Alignment = Literal["position", "label"]
 
@@ -61,23 +52,29 @@ def align_reports(days: DataFrame, by: Alignment, specs: Sequence[ReportSpec] =
 
 def _with_time_columns(slots: DataFrame) -> DataFrame:
     """The demand report's label dates a row. A slot whose label names no time is left out."""
-    timed = slots.selectExpr("*", "demand_label AS time_label", f"{parse_slot_label('demand_label')} AS time_of_day")
+    time_of_day = computed_once(time_of_day=parse_slot_label("demand_label"))
+    timed = slots.selectExpr("*", "demand_label AS time_label", time_of_day)
     return timed.filter("time_of_day IS NOT NULL").select(
         "*", *named(**calendar_fields("report_date"), **clock_fields("time_of_day"))
     )
 
 
+def expand_days(days: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
+    """The fact rows of `complete_days`, with any other columns that the days have."""
+    slots = align_reports(with_published(days, feed), by).filter(f"n_reports = {len(REPORTS)}")
+    kinds = {spec.kind for spec in REPORTS}
+    carried = [name for name in days.columns if name not in kinds]
+    curtailed = _with_time_columns(slots).select("*", *named(**curtailment_columns()))
+    return curtailed.selectExpr(*carried, "slot", *CALENDAR, "time_label", *MEASURES)
+
+
 def build_fact(files: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
     """The fact rows of every complete day, one per slot that all five chosen reports have.
 
     By position, the shortest report sets a day's length, and a gap inside one report shifts its
     later values. By label, such a gap only costs its own rows.
     """
-    days = with_published(complete_days(files), feed)
-    slots = _with_time_columns(align_reports(days, by).filter(f"n_reports = {len(REPORTS)}"))
-    return slots.select("*", *named(**curtailment_columns())).selectExpr(
-        *DAY_KEY, "slot", *CALENDAR, "time_label", *MEASURES
-    )
+    return expand_days(complete_days(files), feed, by)
 
 
 def day_spine(files: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], block: str, order:
             *(f"sum({name}_sum) OVER (PARTITION BY {group}) AS {name}_total" for name in amounts),
         )
     )
-    totals = [f"{name}_offset + coalesce(sum({sql}) OVER {inside}, 0) AS {name}_before" for name, sql in amounts.items()]
+    totals = [
+        f"{name}_offset + coalesce(sum({sql}) OVER {inside}, 0) AS {name}_before" for name, sql in amounts.items()
+    ]
     return (
         blocked.join(offsets, [*keys, "block_no"])
         .selectExpr("*", *totals)
@@ -77,7 +79,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, **aggregates
     group = f"PARTITION BY {', '.join(keys)}"
     through = f"OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING)"
     whole = f"OVER ({group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    totals = {"n_through": f"sum(n) {through}", "sum_through": f"sum(n * value) {through}", "n_total": f"sum(n) {whole}"}
+    totals = {
+        "n_through": f"sum(n) {through}", "sum_through": f"sum(n * value) {through}", "n_total": f"sum(n) {whole}"
+    }
     return (
         rows.selectExpr("*", f"{value} AS value")
         .filter("value IS NOT NULL")

@@ -52,6 +52,12 @@ def file_status(files: DataFrame, *also: str) -> DataFrame:
     return with_status(files).select(*QUALITY_COLUMNS, *also).distinct()
 
 
+def chosen_file_status(files: DataFrame) -> DataFrame:
+    """The graded rows of the chosen files only."""
+    usable = with_status(files).filter(USABLE).select(*QUALITY_COLUMNS, "kind", "landed_at")
+    return reports.latest_per_report(usable).select(*QUALITY_COLUMNS)
+
+
 def quality_summary(files: DataFrame) -> DataFrame:
     """One verdict per downloaded day and, if it has issues, a listing of all its files."""
     days = (

@@ -1,8 +1,8 @@
 """The fact table, the state and the feed as they stand now.
 
-Each starts as a table of the data folder and is from then on kept in the store folder. Where
-no store folder is named, the data folder is searched for stored tables, so with one folder
-for both, every query sees what the jobs have loaded.
+Each starts as an input table and is from then on kept in the store folder. The data folder is
+searched for stored tables too, so if one folder serves as both, every query sees what the jobs
+have loaded.
 """
 
 from __future__ import annotations
@@ -18,34 +18,34 @@ from gridloom.sources.warehouse import Warehouse
 NOT_BACKFILLED = "CAST(NULL AS TIMESTAMP_NTZ) AS filled_at"
 
 
-def _stored(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    table = Warehouse(spark, folder).table(name)
-    return table.read() if table.versions() else None
+def _stored(spark: SparkSession, name: str, *folders: str | None) -> DataFrame | None:
+    tables = (Warehouse(spark, folder).table(name) for folder in dict.fromkeys(folders) if folder)
+    return next((table.read() for table in tables if table.versions()), None)
 
 
 def read_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None, optional: bool = False) -> DataFrame:
     """The stored fact table or, until there is one, `grid_history`."""
-    if (stored := _stored(spark, store_dir or data_dir, "fact")) is not None:
+    if (stored := _stored(spark, "fact", store_dir, data_dir)) is not None:
         return stored
     return read_table(spark, data_dir, "grid_history", optional).selectExpr("*", NOT_BACKFILLED)
 
 
-def open_fact(warehouse: Warehouse, data_dir: str, optional: bool = False) -> StoredTable:
-    """The stored fact table, for updating. A new store starts with a copy of the data folder's."""
+def open_fact(warehouse: Warehouse, current: DataFrame) -> StoredTable:
+    """The stored fact table, for updating. A store that has none starts with a copy of the current rows."""
     fact = warehouse.table("fact")
     if not fact.versions():
-        fact.rewrite(read_fact(warehouse.spark, data_dir, optional=optional))
+        fact.rewrite(current)
     return fact
 
 
 def read_state(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The saved state, plus the sources in `ingest_state` that have none yet."""
-    listed, saved = read_table(spark, data_dir, "ingest_state"), _stored(spark, store_dir or data_dir, "state")
+    listed, saved = read_table(spark, data_dir, "ingest_state"), _stored(spark, "state", store_dir, data_dir)
     return listed if saved is None else merge_state(saved, listed)
 
 
 def read_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None, optional: bool = False) -> DataFrame:
     """The cached feed or, until there is one, the current releases in `feed_lines`."""
-    if (cached := _stored(spark, store_dir or data_dir, "feed_cache")) is not None:
+    if (cached := _stored(spark, "feed_cache", store_dir, data_dir)) is not None:
         return cached
     return current_feed(read_table(spark, data_dir, "feed_lines", optional))

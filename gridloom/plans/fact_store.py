@@ -12,7 +12,7 @@ from gridloom.plans.current import NOT_BACKFILLED, open_fact, read_fact, read_fe
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
 from gridloom.sources import fact_csv
-from gridloom.sources.line_files import read_line_files
+from gridloom.sources.csv_files import read_lines
 from gridloom.sources.store import StoredTable, months_of
 from gridloom.sources.tables import read_spread, read_table
 from gridloom.sources.warehouse import Warehouse
@@ -28,18 +28,26 @@ def append_days(fact: StoredTable, new_days: DataFrame, above_id: int) -> None:
     fact.append(history.with_row_ids(new_days, above_id).selectExpr("*", NOT_BACKFILLED))
 
 
-def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
-    """Fill the stored rows that `feed` covers. Only the days that change are read in full and written."""
-    due = materialize(backfill.due_days(fact.read(), feed))
+def rewrite_days(fact: StoredTable, due: DataFrame, feed: DataFrame) -> None:
+    """Store the due days again with their pending rows filled. No other day is read in full or written."""
     if months := months_of(due):
         fact.replace(backfill.rejoin_pending(fact.read(months), due, feed))
 
 
+def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
+    """Fill each pending stored row from the first release in `feed` that covers it."""
+    rewrite_days(fact, materialize(backfill.due_days(fact.read(), feed)), feed)
+
+
 def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fill the stored rows that wait for curtailment once the current release covers them."""
-    feed = read_feed(spark, data_dir, store_dir)
-    fact = open_fact(Warehouse(spark, store_dir), data_dir)
-    apply_feed(fact, feed)
+    stored, feed = read_fact(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
+    fact, due = run_together(
+        spark,
+        lambda: open_fact(Warehouse(spark, store_dir), stored),
+        lambda: materialize(backfill.due_days(stored, feed)),
+    )
+    rewrite_days(fact, due, feed)
     return fact.read().selectExpr(
         "row_id", *SLOT_KEY, "demand_actual", *CURTAILMENT, "filled_at IS NOT NULL AS backfilled"
     )
@@ -47,19 +55,18 @@ def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge corrected reports into days already stored, and return the rows that changed."""
-    fact = open_fact(Warehouse(spark, store_dir), data_dir)
-    files = read_table(spark, data_dir, "report_files")
-    days = materialize(history.days_of(files).intersect(history.days_of(fact.read())))
-    months = months_of(days)
-
+    stored, files = read_fact(spark, data_dir, store_dir), read_table(spark, data_dir, "report_files")
+    days = materialize(history.days_of(files).intersect(history.days_of(stored)))
     patch = measures_by_slot(files.join(days, DAY_KEY, "left_semi"))
-    stored = fact.read(months).join(days, DAY_KEY, "left_semi")
-    updated = materialize(history.update_from(stored, patch, SLOT_KEY, REPORT_MEASURES))
+    patched = history.update_from(stored.join(days, DAY_KEY, "left_semi"), patch, SLOT_KEY, REPORT_MEASURES)
+    fact, updated = run_together(
+        spark, lambda: open_fact(Warehouse(spark, store_dir), stored), lambda: materialize(patched)
+    )
     changed = updated.filter("n_changed > 0")
     if not changed.isEmpty():
         fact.replace(updated.join(history.days_of(changed), DAY_KEY, "left_semi"))
 
-    read_back = fact.read(months).join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
+    read_back = fact.read(months_of(changed)).join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
     return read_back.selectExpr("row_id", *SLOT_KEY, "n_changed", *REPORT_MEASURES)
 
 
@@ -107,7 +114,7 @@ def append_archived_days(spark: SparkSession, data_dir: str, store_dir: str | No
     typed = fact_csv.cast_to_schema(fact_csv.archive_lines(read_spread(spark, data_dir, "history_files")))
     fact, archived = run_together(
         spark,
-        lambda: open_fact(Warehouse(spark, store_dir), data_dir),
+        lambda: open_fact(Warehouse(spark, store_dir), read_fact(spark, data_dir, store_dir)),
         lambda: materialize(history.readings(typed, order="archive_id, line_no")),
     )
     stored_days = materialize(
@@ -140,4 +147,4 @@ def export_fact_csv(spark: SparkSession, data_dir: str, store_dir: str | None =
     warehouse = Warehouse(spark, store_dir)
     path = f"{warehouse.root}/fact_csv"
     fact_csv.write_fact_csv(read_fact(spark, data_dir, store_dir), path)
-    return read_line_files(spark, path).drop("file_key")
+    return read_lines(spark, path).drop("file_key")

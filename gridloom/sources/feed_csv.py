@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions import csv_text
 from gridloom.schema import FEED_HEADINGS
-from gridloom.sources.line_files import read_line_files, write_line_files
+from gridloom.sources.csv_files import read_lines, write_csv_files
 
 
 def write_feed_csv(lines: DataFrame, path: str) -> str:
@@ -14,14 +14,15 @@ def write_feed_csv(lines: DataFrame, path: str) -> str:
 
     A line break inside a field is spelled out, which keeps the line whole and the field unreadable.
     """
-    fields = [csv_text.quote_field(rf"replace(replace({name}, '\r', r'\r'), '\n', r'\n')") for name in FEED_HEADINGS]
-    texts = lines.selectExpr("source_id", "line_id", f"{csv_text.join_fields(fields)} AS line_text")
-    return write_line_files(texts, path, ",".join(FEED_HEADINGS.values()), ["line_id"])
+    fields = {
+        heading: rf"replace(replace({name}, '\r', r'\r'), '\n', r'\n')" for name, heading in FEED_HEADINGS.items()
+    }
+    return write_csv_files(lines, path, ["line_id"], fields)
 
 
 def scan_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read feed files into `source_id`, `line_id` and the five declared fields, named by position."""
-    lines = read_line_files(spark, path).filter("line_no > 0 AND line_text != ''")
+    lines = read_lines(spark, path).filter("line_no > 0 AND line_text != ''")
     split = lines.selectExpr("source_id", "line_no", f"{csv_text.split_fields('line_text')} AS fields")
     fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(FEED_HEADINGS)]
     return split.selectExpr("source_id", "line_no AS line_id", *fields)

@@ -146,8 +146,11 @@ def stream_system_totals(
         GroupStateTimeout.NoTimeout,
     )
     quarters = warehouse.table("quarter_hour_totals", like=_quarter_hour_totals(counted, 0))
-    drain(warehouse, "system_totals", counted, lambda batch, number: upsert(quarters, _quarter_hour_totals(batch, number)))
 
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert(quarters, _quarter_hour_totals(batch, batch_id))
+
+    drain(warehouse, "system_totals", counted, add_batch)
     windows = quarters.read().groupBy("operator_id", F.window("quarter_start", "1 hour", "15 minutes"))
     return windows.agg(*named(n_readings="sum(n_readings)", **_SUMS)).select(
         "operator_id",

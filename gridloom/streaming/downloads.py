@@ -15,6 +15,7 @@ from gridloom.operators.history import days_of
 from gridloom.plans.current import read_feed, read_state
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, REPORTS
+from gridloom.sources.landing import stream_wide_reports
 from gridloom.sources.store import months_of
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
@@ -68,14 +69,22 @@ def stream_ingest_reports(
     store_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     files_per_batch: int | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a fact table current from landing reports, in whatever order and batches they come."""
+    """Keep a fact table current from landing reports, in whatever order and batches they come.
+
+    Reports come from `landing_dir` if it is given, else from `report_files`.
+    """
     warehouse = Warehouse(spark, store_dir)
     state, feed = read_state(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
     ingest = ReportIngest(warehouse, state, feed, run_date)
     if ingest.held.versions():
         ingest.build_outdated_days()
-    drain(warehouse, "ingest_reports", stream_table(spark, data_dir, "report_files", files_per_batch), ingest.take)
+    if landing_dir:
+        files = stream_wide_reports(spark, landing_dir, files_per_batch).drop("n_bytes")
+    else:
+        files = stream_table(spark, data_dir, "report_files", files_per_batch)
+    drain(warehouse, "ingest_reports", files, ingest.take)
     return ingest.fact.read()
 
 

@@ -9,7 +9,7 @@ from gridloom.functions.clock import tick_of, tick_time
 from gridloom.operators import feed, releases
 from gridloom.operators.history import PENDING
 from gridloom.operators.timeline import merge_runs
-from gridloom.plans.current import open_fact
+from gridloom.plans.current import open_fact, read_fact
 from gridloom.plans.fact_store import apply_feed
 from gridloom.schema import CURTAILMENT, SLOT_KEY
 from gridloom.sources.store import MAX_VERSIONS
@@ -30,7 +30,7 @@ def stream_backfill_curtailment(
     from the first release that covers it, so a replayed batch finds nothing left to do.
     """
     warehouse = Warehouse(spark, store_dir)
-    fact = open_fact(warehouse, data_dir)
+    fact = open_fact(warehouse, read_fact(spark, data_dir, store_dir))
 
     def apply_releases(batch: DataFrame, _batch_id: int) -> None:
         apply_feed(fact, feed.valid_lines(feed.type_lines(batch)))

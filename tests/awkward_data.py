@@ -11,9 +11,13 @@ from gridloom.sources.fact_csv import FACT_HEADER
 from tests.builders import LABELS, at, feed_line, march, source_state, stored_row
 
 INT_MAX = 2**31 - 1
-ODD_CELLS = ["", " 7 ", "07", "7.0", "7.5", "-3", "+4", "NaN", "1e3", '"12"', "\t5", "٣", "-", str(INT_MAX), str(INT_MAX + 1)]
+ODD_CELLS = [
+    "", " 7 ", "07", "7.0", "7.5", "-3", "+4", "NaN", "1e3", '"12"', "\t5", "٣", "-", str(INT_MAX), str(INT_MAX + 1)
+]
 ODD_LABELS = ["", "24:00", "0:07", "1:05", "01:05", " 1:05", '"2:10"', "--:--", "23:55"]
-SERIES_LABELS = ["Sun", "SUN ", " sun", "Wind", '"Gas, all"', '"The ""new"" one"', "Énergie", "énergie", " ", 'a"b', '"a"b']
+SERIES_LABELS = [
+    "Sun", "SUN ", " sun", "Wind", '"Gas, all"', '"The ""new"" one"', "Énergie", "énergie", " ", 'a"b', '"a"b'
+]
 NAME_FORMS = ["{}.csv", "Area 7 {} (1).CSV", "_{}%20+=#?.csv", ".{}/ü:*[x].c-s_v", "é" * 120 + "{}.csv"]
 
 
@@ -28,7 +32,9 @@ def _history(random: Random) -> list[dict]:
             near_midnight = (slot + 9) % 288 < 18
             for name in REPORT_MEASURES:
                 if name not in values or random.random() < (0.02 if near_midnight else 0.15):
-                    values[name] = random.choice([0, 50, 60, 100, 120, 121] if "demand" in name else [-5, 0, 20, 24, 30])
+                    values[name] = random.choice(
+                        [0, 50, 60, 100, 120, 121] if "demand" in name else [-5, 0, 20, 24, 30]
+                    )
             if "wind_curtail_mw" not in values or random.random() < 0.1:
                 values |= {name: random.choice([None, math.nan, 0.0, 0.0, 1.5, 12.25, -1.5]) for name in CURTAILMENT}
             if random.random() < (0.05 if near_midnight else 0.006):
@@ -55,8 +61,12 @@ def _history(random: Random) -> list[dict]:
 
 def _report_text(random: Random, spec: ReportSpec) -> str | None:
     if random.random() < 0.05:
-        return random.choice([None, "", "\ufeff", "\r\n\r\n", "<html>Error</html>", "Title\n" + "a,1\n" * len(spec.series)])
-    labels = list(random.choice([LABELS, LABELS[:24] + LABELS[12:], [*LABELS, "24:00", ""], *[LABELS[:9] + LABELS[-3:]] * 6]))
+        return random.choice(
+            [None, "", "\ufeff", "\r\n\r\n", "<html>Error</html>", "Title\n" + "a,1\n" * len(spec.series)]
+        )
+    labels = list(
+        random.choice([LABELS, LABELS[:24] + LABELS[12:], [*LABELS, "24:00", ""], *[LABELS[:9] + LABELS[-3:]] * 6])
+    )
     for _ in range(random.choice([0, 0, 3])):
         labels[random.randrange(12)] = random.choice(ODD_LABELS)
     lines = [[random.choice(["Title", "", '"Area, north"']), *labels]]
@@ -69,12 +79,16 @@ def _report_text(random: Random, spec: ReportSpec) -> str | None:
         label = random.choice([*SERIES_LABELS, ""]) if random.random() < 0.3 else SERIES_LABELS[position]
         lines.append([label, *cells])
     ending = random.choice(["\n", "\r\n", "\r", "\r\r\n"])
-    return random.choice(["", "", "\ufeff", "\ufeff\n"]) + ending.join(map(",".join, lines)) + random.choice(["", ending])
+    return random.choice(
+        ["", "", "\ufeff", "\ufeff\n"]
+    ) + ending.join(map(",".join, lines)) + random.choice(["", ending])
 
 
 def _report_files(random: Random) -> list[dict]:
     files = []
-    for source_id, day in [(1, march(6)), (99, march(11)), *((s, march(d)) for s in (2, 3) for d in (9, 10, 12, 13, 14))]:
+    for source_id, day in [
+        (1, march(6)), (99, march(11)), *((s, march(d)) for s in (2, 3) for d in (9, 10, 12, 13, 14))
+    ]:
         for spec in REPORTS:
             for _ in range(random.choice([0, *[1] * 15, *[2] * 8, 3])):
                 word = random.choice([spec.name_word, spec.name_word.upper(), "-".join(spec.name_word)])
@@ -101,14 +115,25 @@ def _feed_lines(random: Random) -> list[dict]:
             listed = [slot for slot in slots[: random.randrange(len(slots) // 2, len(slots))] if random.random() < 0.8]
             for slot in listed + random.sample(listed[len(listed) // 2 :], random.choice([0, 3])):
                 if random.random() < 0.3:
-                    values[slot] = tuple(random.choices([None, "", "n/a", "0", "-2", "1.50", " 12.25", "1,5", '"', "3\n"], k=2))
+                    values[slot] = tuple(
+                        random.choices([None, "", "n/a", "0", "-2", "1.50", " 12.25", "1,5", '"', "3\n"], k=2)
+                    )
                 day, hour, interval = slot
-                lines.append(feed_line(source_id, march(fetched), day, random.choice([hour, f"{hour}.0"]), interval, *values[slot]))
-            junk = [(None, 1, 1), ('Note, "see"\nbelow', 1, 1), ("2024-02-30 00:00:00", 1, 1), ("2024-03-20 24:00:00", 1, 1)]
-            junk += [("2024-03-20", 1, 1), (march(20), 25, 1), (march(20), 1, 0), (march(20), "1.5", 1), (march(20), 1, None)]
+                hour_text = random.choice([hour, f"{hour}.0"])
+                lines.append(feed_line(source_id, march(fetched), day, hour_text, interval, *values[slot]))
+            junk = [
+                (None, 1, 1), ('Note, "see"\nbelow', 1, 1), ("2024-02-30 00:00:00", 1, 1), ("2024-03-20 24:00:00", 1, 1)
+            ]
+            junk += [
+                ("2024-03-20", 1, 1), (march(20), 25, 1), (march(20), 1, 0), (march(20), "1.5", 1), (march(20), 1, None)
+            ]
             lines += [feed_line(source_id, march(fetched), *fields) for fields in random.sample(junk, 3)]
     lines += [feed_line(4, march(11), march(10), 0, 1, 5), feed_line(4, march(12), "#REF!", 0, 1)]
-    lines += [feed_line(1, march(1), march(1), 0, 1, 5), feed_line(1, march(2), "", 0, 1), feed_line(1, march(3), march(1), 0, 1, 5)]
+    lines += [
+        feed_line(1, march(1), march(1), 0, 1, 5),
+        feed_line(1, march(2), "", 0, 1),
+        feed_line(1, march(3), march(1), 0, 1, 5),
+    ]
     # Ids far apart put one release into several blocks.
     return [line | {"line_id": 9001 * number} for number, line in enumerate(lines)]
 

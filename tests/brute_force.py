@@ -66,7 +66,9 @@ def sheet(content: bytes | None) -> list[tuple] | None:
     target = re.search(rf'Id="{entry[1]}"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"])[1]
     strings = re.findall(r"<si><t[^>]*>(.*?)</t>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
     cells: dict[int, dict[str, str | float]] = defaultdict(dict)
-    for column, number, tag, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+    for column, number, tag, body in re.findall(
+        r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL
+    ):
         value = re.sub(r"<[^>]*>", "", body)
         cells[int(number)][column] = strings[int(value)] if 't="s"' in tag else value if "t=" in tag else float(value)
 
@@ -92,7 +94,9 @@ def sheet(content: bytes | None) -> list[tuple] | None:
 def refresh(data_dir: str) -> dict[int, tuple[str, str, list[tuple] | None]]:
     """Each source's outcome, its token to save and, if it is refreshed, the valid rows of its new release."""
     pages = dict(fetch("SELECT source_id, html FROM release_pages ORDER BY fetched_at, snapshot_id", data_dir))
-    downloads = fetch("SELECT source_id, href, xlsx_bytes FROM feed_workbooks ORDER BY fetched_at, workbook_id", data_dir)
+    downloads = fetch(
+        "SELECT source_id, href, xlsx_bytes FROM feed_workbooks ORDER BY fetched_at, workbook_id", data_dir
+    )
     books = {(source_id, href): content for source_id, href, content in downloads}
     outcomes = {}
     for source_id, post_date in fetch("SELECT source_id, post_date FROM ingest_state", data_dir):
@@ -148,7 +152,9 @@ def catch_up(data_dir: str, today: date = date(2024, 3, 14)) -> list[tuple]:
             if day in appended or (source_id in refreshed and run_mode == "resume"):
                 rows = [_from_feed(day, row, lines, entries) for row in rows]
             sums = [_total(row[column] for row in rows) for column in (2, 3, 4)]
-            report.append((source_id, day, day in appended, len(rows), sum(None in row[3:] for row in rows), *sums, cursor))
+            report.append(
+                (source_id, day, day in appended, len(rows), sum(None in row[3:] for row in rows), *sums, cursor)
+            )
     return report
 
 

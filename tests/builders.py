@@ -119,10 +119,14 @@ def feed_line(source_id: int, fetched: date, day: date | str | None, hour, inter
 def page(source_id: int, fetched_at: datetime, token: str | None, href: str | None = "/feed.xlsx") -> dict:
     link = f'<a href="{href}">Production and Curtailments Data (2024)</a>' if href else ""
     stamp = "" if token is None else f'<span class="postDate">{token}</span>'
-    return {"source_id": source_id, "page_url": "/page", "fetched_at": fetched_at, "html": f"<ul><li>{link}{stamp}</ul>"}
+    return {
+        "source_id": source_id, "page_url": "/page", "fetched_at": fetched_at, "html": f"<ul><li>{link}{stamp}</ul>"
+    }
 
 
-def download(source_id: int, content: bytes | None, fetched: date = date(2024, 3, 14), href: str = "/feed.xlsx") -> dict:
+def download(
+    source_id: int, content: bytes | None, fetched: date = date(2024, 3, 14), href: str = "/feed.xlsx"
+) -> dict:
     return {"source_id": source_id, "href": href, "fetched_at": at(fetched), "xlsx_bytes": content}
 
 

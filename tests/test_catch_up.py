@@ -49,7 +49,10 @@ def data_dir(tmp_path_factory):
             make.stored_row(1, march(10), 0),
         ],
         report_files=[
-            file for s, days in downloaded.items() for day in days for file in make.day_of_reports(s, march(day), LABELS[:2])
+            file
+            for source_id, days in downloaded.items()
+            for day in days
+            for file in make.day_of_reports(source_id, march(day), LABELS[:2])
         ],
     )
 
@@ -113,12 +116,16 @@ def test_a_restart_after_a_stop_at_any_write_ends_the_same(spark, data_dir, clea
         return contents(spark, f"{tmp_path}/{stop}")
 
     monkeypatch.setattr(StoredTable, "_write", stop_once)
-    stops = ["fact-rewrite", "feed_cache-replace", "fact-replace", "file_quality-replace", "fact-append", "state-rewrite"]
+    stops = [
+        "fact-rewrite", "feed_cache-replace", "fact-replace", "file_quality-replace", "fact-append", "state-rewrite"
+    ]
     assert run_together(spark, *(partial(stop_and_restart, stop) for stop in stops)) == [clean_run[1]] * len(stops)
 
 
 def test_a_new_installation_loads_a_landing_folder_day_after_day(spark, tmp_path, store_dir):
-    make.add_file(tmp_path, "ingest_state", make.arrow_table("ingest_state", [make.source_state(1, start_text="3/1/2024")]))
+    make.add_file(
+        tmp_path, "ingest_state", make.arrow_table("ingest_state", [make.source_state(1, start_text="3/1/2024")])
+    )
     files = [file for day in (1, 2) for file in make.day_of_reports(1, march(day))]
     write_landing_folder(make.frame(spark, "report_files", files), f"{tmp_path}/landing")
 

@@ -17,7 +17,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_with_its_options(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", ingest_state=[source_state(1, "3/1/2024")])
-    main(["run", "plan_pending_days", "--data-dir", data_dir, "--run-date", "2024-03-04", "--output", f"{tmp_path}/out"])
+    main(
+        ["run", "plan_pending_days", "--data-dir", data_dir, "--run-date", "2024-03-04", "--output", f"{tmp_path}/out"]
+    )
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "report_date") == [(march(2),), (march(3),)]
 
 

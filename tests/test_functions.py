@@ -42,9 +42,10 @@ CASES = {
     ),
     "slot_label": (
         clock.parse_slot_label("x"),
-        {"0:00": 0, "00:55": 11, "1:05": 13, "23:55": 287} | dict.fromkeys(["00:07", "24:00", "1:5", " 1:05", "001:05"]),
+        {"0:00": 0, "00:55": 11, "1:05": 13, "23:55": 287} | dict.fromkeys(
+            ["00:07", "24:00", "1:5", " 1:05", "001:05"]
+        ),
     ),
-    "quote_field": (csv_text.quote_field("x"), {" a ": " a ", "a,b": '"a,b"', 'a"b': '"a""b"', None: None}),
 }
 
 
@@ -55,7 +56,9 @@ def test_text_is_read_strictly(spark, name):
 
 
 def test_decimals_are_short_and_plain(spark):
-    expected = {0.0: "0.0", 12.25: "12.25", 0.1 + 0.2: "0.30000000000000004", -1e-5: "-0.00001", 1.5e10: "15000000000.0"}
+    expected = {
+        0.0: "0.0", 12.25: "12.25", 0.1 + 0.2: "0.30000000000000004", -1e-5: "-0.00001", 1.5e10: "15000000000.0"
+    }
     assert evaluate(spark, text.plain_decimal("x"), expected, "double") == list(expected.values())
 
 
@@ -99,9 +102,13 @@ def test_pages_need_not_be_well_formed(spark):
         "": (None, None),
         "<SPAN id=1 CLASS='a\tpostDate'> x<span>&amp;</span><b>y&#160;</SPAN>z": (" x&y\xa0", None),
         '<span class="postdate">a</span><span class=postDateOld>b</span><div class=postDate>c</div>': (None, None),
-        "<!-- <span class=postDate>a</span> --><script>'<span class=postDate>'</script><span class=postDate></span>": ("", None),
+        "<!-- <span class=postDate>a</span> --><script>'<span class=postDate>'</script><span class=postDate></span>": (
+            "", None
+        ),
         '<![odd]><span title="a>b" class=postDate>never closed &lt;': ("never closed <", None),
-        f"<a href=/old>{phrase.lower()}<A HREF='/new?a=1&amp;b=2'><b>Production\n and</b> Curtailments Data": (None, "/new?a=1&b=2"),
+        f"<a href=/old>{phrase.lower()}<A HREF='/new?a=1&amp;b=2'><b>Production\n and</b> Curtailments Data": (
+            None, "/new?a=1&b=2"
+        ),
         f'<a href="/first">{phrase}</a><a href="/second">{phrase}</a>': (None, "/first"),
         f"<a href=/x>{phrase.replace(' ', '&nbsp;')}</a>": (None, None),
     }

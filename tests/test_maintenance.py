@@ -61,7 +61,9 @@ def test_unreadable_archive_lines_are_quarantined(spark, tmp_path, store_dir):
     header, line = FACT_HEADER, "3/1/2024" + ",07" * 32
     text = "\n".join([header, line[:20], line, "", header, line.replace("3/1", "2/30")])
     data_dir = write_tables(tmp_path / "data", history_files=[{"source_id": 1, "csv_text": text}])
-    assert rows_of(fact_store.import_history_csv(spark, data_dir, store_dir), "line_no", "time_label", "coal_co2") == [(2, "07", 7)]
+    assert rows_of(
+        fact_store.import_history_csv(spark, data_dir, store_dir), "line_no", "time_label", "coal_co2"
+    ) == [(2, "07", 7)]
     rejected = Warehouse(spark, store_dir).table("rejected_archive_lines").read()
     assert dict(rows_of(rejected, "line_no", "reason")) == {1: "wrong_field_count", 3: "repeated_header", 4: "bad_date"}
 
@@ -69,9 +71,13 @@ def test_unreadable_archive_lines_are_quarantined(spark, tmp_path, store_dir):
 def test_a_start_date_can_be_corrected_but_a_cursor_is_never_reset(spark, tmp_path, store_dir):
     def initialize(name, *starts):
         listed = [source_state(source_id, start_text=start) for source_id, start in enumerate(starts, 1)]
-        return rows_of(ingest_state.initialize_cursors(spark, write_tables(tmp_path / name, ingest_state=listed), store_dir))
+        return rows_of(
+            ingest_state.initialize_cursors(spark, write_tables(tmp_path / name, ingest_state=listed), store_dir)
+        )
 
-    assert initialize("first", "3/5/2024", "3/5/24") == [(1, "first_run", march(4), "03/04/2024", 9), (2, "bad_start", None, None, None)]
+    assert initialize("first", "3/5/2024", "3/5/24") == [
+        (1, "first_run", march(4), "03/04/2024", 9), (2, "bad_start", None, None, None)
+    ]
     assert rows_of(Warehouse(spark, store_dir).table("rejected_start_dates").read()) == [(2, "3/5/24", "not_a_date")]
     assert initialize("second", "1/1/2024", "3/15/2024") == [
         (1, "resume", march(4), "03/04/2024", 9),

@@ -104,7 +104,9 @@ def test_components_equal_an_eigendecomposition(spark, medium_dir):
     expected = []
     for number in (1, 2, 3):
         loadings = vectors[:, -number] * np.sign(max(vectors[:, -number], key=abs))
-        expected += [(number, hour, len(days), variances[-number] / variances.sum(), loadings[hour]) for hour in range(24)]
+        expected += [
+            (number, hour, len(days), variances[-number] / variances.sum(), loadings[hour]) for hour in range(24)
+        ]
     assert_rows(queries.load_shape_components(spark, medium_dir).collect(), expected)
 
 
@@ -139,7 +141,9 @@ def test_smoothing_equals_brute_force(spark, data_dir):
         for _, hour, mean in hours:
             error = mean - level - offsets[hour]
             level, offsets[hour] = level + 0.05 * error, offsets[hour] + 0.3 * error
-        expected += [(source_id, hour, hours[-1][0] + timedelta(1), len(hours), level + offsets[hour]) for hour in range(24)]
+        expected += [
+            (source_id, hour, hours[-1][0] + timedelta(1), len(hours), level + offsets[hour]) for hour in range(24)
+        ]
     assert_rows(queries.smoothed_demand_forecast(spark, data_dir).collect(), expected)
 
 
@@ -147,7 +151,9 @@ def test_level_shifts_equal_brute_force(spark, medium_dir):
     def segments(days):
         levels = [level for _, level in days]
         cuts = range(3, len(days) - 2)
-        cut = min(cuts, key=lambda k: sum(len(side) * pvariance(side) for side in (levels[:k], levels[k:])), default=None)
+        cut = min(
+            cuts, key=lambda k: sum(len(side) * pvariance(side) for side in (levels[:k], levels[k:])), default=None
+        )
         if cut and abs(fmean(levels[:cut]) - fmean(levels[cut:])) > fmean(levels) / 10:
             return segments(days[:cut]) + segments(days[cut:])
         return [(days[0][0], days[-1][0], len(days), fmean(levels))]
@@ -200,7 +206,9 @@ def test_emission_rates_are_as_good_as_the_best_line_through_two_points(spark):
 def backtest(spark, query, data_dir, tampered_dir, *predictions) -> pd.DataFrame:
     """Run a query, and check that tampering with what it must not see leaves its predictions alone."""
     result, tampered = run_together(
-        spark, lambda: query(spark, data_dir).toArrow().to_pandas(), lambda: query(spark, tampered_dir).toArrow().to_pandas()
+        spark, lambda: query(spark, data_dir).toArrow().to_pandas(), lambda: query(
+            spark, tampered_dir
+        ).toArrow().to_pandas()
     )
     columns = [*SLOT_KEY, *predictions]
     assert np.isfinite(result[list(predictions)]).all(axis=None)
@@ -214,7 +222,9 @@ def test_the_corrected_forecast_beats_the_published_one(spark, medium_dir, tmp_p
         GROUP BY source_id HAVING count(DISTINCT report_date) >= 7)"""
     tampered = altered(medium_dir, tmp_path, f"demand_actual + IF({last_days}, demand_actual // 9, 0) AS demand_actual")
     rows = backtest(spark, queries.corrected_day_ahead_forecast, medium_dir, tampered, "predicted_mw")
-    corrected, published = ((rows[name] / rows.demand_actual - 1).abs().mean() for name in ("predicted_mw", "demand_dayaf"))
+    corrected, published = (
+        (rows[name] / rows.demand_actual - 1).abs().mean() for name in ("predicted_mw", "demand_dayaf")
+    )
     assert len(rows) >= 2000 and corrected <= 0.6 * published
 
 
@@ -245,7 +255,13 @@ def test_risk_ranks_curtailed_middays_first(spark, medium_dir, tmp_path):
 
 def test_risk_uses_no_measure_of_the_last_hour(spark, medium_dir, tmp_path):
     tampered = altered(medium_dir, tmp_path, "IF(day_no % 5 = 0 AND hour_no >= 11, 0, solar_mw) AS solar_mw")
-    backtest(spark, lambda *inputs: queries.solar_curtailment_risk(*inputs).filter("hour_no < 12"), medium_dir, tampered, "risk")
+    backtest(
+        spark,
+        lambda *inputs: queries.solar_curtailment_risk(*inputs).filter("hour_no < 12"),
+        medium_dir,
+        tampered,
+        "risk",
+    )
 
 
 def test_imputation_recovers_lost_evenings(spark, medium_dir, tmp_path):
@@ -264,7 +280,9 @@ def test_imputation_needs_only_one_reading_of_the_source(spark):
 
 
 def test_kinds_are_recognized_from_content(spark, medium_dir):
-    outcomes = Counter(row.kind == row.predicted_kind for row in queries.report_kind_from_content(spark, medium_dir).collect())
+    outcomes = Counter(
+        row.kind == row.predicted_kind for row in queries.report_kind_from_content(spark, medium_dir).collect()
+    )
     assert outcomes.total() >= 50 and outcomes[True] >= 0.95 * outcomes.total()
 
 
@@ -277,6 +295,8 @@ def test_a_planted_fault_is_its_sources_most_unusual_day(spark, medium_dir, tmp_
     sql = "SELECT source_id, quantile_disc(report_date, 0.5) FROM grid_history GROUP BY 1 ORDER BY count(*) DESC"
     source_id, day = fetch(sql, medium_dir)[0]
     faulty = f"source_id = {source_id} AND report_date = DATE '{day}'"
-    days = queries.unusual_grid_days(spark, altered(medium_dir, tmp_path, f"natgas_co2 * IF({faulty}, 10, 1) AS natgas_co2"))
+    days = queries.unusual_grid_days(
+        spark, altered(medium_dir, tmp_path, f"natgas_co2 * IF({faulty}, 10, 1) AS natgas_co2")
+    )
     top = days.filter(f"source_id = {source_id} AND source_rank = 1")
     assert rows_of(top, "report_date", "main_trait") == [(day, "carbon_intensity")]

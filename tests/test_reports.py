@@ -9,7 +9,18 @@ from gridloom.operators.feed import attach_curtailment, current_feed
 from gridloom.plans import report_tables
 from gridloom.schema import DEMAND, NET_DEMAND, REPORTS, SLOT_KEY, SUPPLY
 from gridloom.sources.warehouse import Warehouse
-from tests.builders import LABELS, at, day_of_reports, feed_line, frame, march, report_file, report_text, stored_row, write_tables
+from tests.builders import (
+    LABELS,
+    at,
+    day_of_reports,
+    feed_line,
+    frame,
+    march,
+    report_file,
+    report_text,
+    stored_row,
+    write_tables,
+)
 from tests.compare import rows_of
 
 
@@ -34,7 +45,9 @@ def data_dir(tmp_path_factory):
 
 def test_by_position_a_gap_shifts_values_and_rejects_are_set_aside(spark, data_dir, store_dir):
     fact = report_tables.build_fact_table(spark, data_dir, store_dir)
-    assert rows_of(fact, "day_no", "slot", "time_label", "demand_net", "battery_mw", "wind_curtail_mw", "solar_curtail_mw") == [
+    assert rows_of(
+        fact, "day_no", "slot", "time_label", "demand_net", "battery_mw", "wind_curtail_mw", "solar_curtail_mw"
+    ) == [
         (1, 0, "00:00", 2000, 4000, 0.0, 0.0),
         (1, 1, "00:05", 2001, 4001, 0.0, 0.0),
         (1, 2, "00:10", 2002, 4002, 0.0, 0.0),
@@ -44,7 +57,9 @@ def test_by_position_a_gap_shifts_values_and_rejects_are_set_aside(spark, data_d
         *((3, slot, LABELS[slot], 2000 + slot, 4000 + slot, None, None) for slot in range(4)),
     ]
     store = Warehouse(spark, store_dir)
-    assert rows_of(store.table("rejected_files").read(), "csv_text", "reason") == [(report_text(7), "wrong_series_count")]
+    assert rows_of(store.table("rejected_files").read(), "csv_text", "reason") == [
+        (report_text(7), "wrong_series_count")
+    ]
     assert rows_of(store.table("rejected_days").read()) == [(1, march(4), "emissions", "incomplete_day")]
     assert rows_of(store.table("rejected_slots").read(), "report_date", "slot", "time_label") == [(march(2), 1, "0:07")]
 
@@ -86,6 +101,8 @@ def test_the_four_statuses(spark):
 @pytest.mark.parametrize(("hour_base", "expected"), [(0, [0.0, 1.0, 0.0]), (1, [1.0, 0.0, 24.0])])
 def test_hour_24_matches_only_with_an_hour_base_of_one(spark, hour_base, expected):
     slots = frame(spark, "grid_history", [stored_row(1, march(1), 12 * hour) for hour in (0, 1, 23)])
-    feed = current_feed(frame(spark, "feed_lines", [feed_line(1, march(2), march(1), hour, 1, hour) for hour in (1, 24)]))
+    feed = current_feed(
+        frame(spark, "feed_lines", [feed_line(1, march(2), march(1), hour, 1, hour) for hour in (1, 24)])
+    )
     attached = attach_curtailment(slots, feed, hour_base)
     assert rows_of(attached, "hour_no", "wind_curtail_mw") == list(zip((0, 1, 23), expected))

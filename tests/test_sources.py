@@ -6,25 +6,30 @@ from pathlib import Path
 
 import pytest
 
+from gridloom import duckdb_sql
 from gridloom.plans.audits import parse_release_pages
+from gridloom.plans.fact_store import export_fact_csv
 from gridloom.plans.feed_tables import extract_workbook_rows, write_feed_snapshot
 from gridloom.schema import FACT_COLUMNS
-from gridloom.sources import fact_csv, workbooks
+from gridloom.sources import csv_files, fact_csv, workbooks
 from gridloom.sources.feed_csv import write_feed_csv
 from gridloom.sources.landing import scan_wide_reports, write_landing_folder
-from gridloom.sources.line_files import read_line_files
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.builders import FEED_HEADER, download, feed_line, frame, march, workbook, write_tables
-from tests.compare import assert_rows, assert_same_table, rows_of
+from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+def many_tasks(spark):
+    """Make Spark split even small data, as it would large data."""
+    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def test_a_landing_folder_keeps_every_name_and_byte(spark, awkward_dir, tmp_path):
@@ -44,7 +49,7 @@ def test_plainly_named_downloads_are_scanned_too(spark, tmp_path):
     assert rows_of(scanned.drop("file_id", "landed_at")) == [(4, march(1), "Net demand 100%.csv", "a,0:00", 6)]
 
 
-def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, store_dir, small_splits):
+def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, store_dir, many_tasks):
     history = read_table(spark, small_dir, "grid_history")
     fact_csv.write_fact_csv(history.withColumn("source_id", history.source_id + 100), store_dir)
     folder = fact_csv.write_fact_csv(history, store_dir)
@@ -55,14 +60,26 @@ def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, st
         for line_no, line in enumerate(file.read_text().splitlines())
     ]
     assert sum(line == fact_csv.FACT_HEADER for *_, line in on_disk) == history.select("source_id").distinct().count()
-    assert rows_of(read_line_files(spark, store_dir).drop("file_key")) == sorted(on_disk)
+    assert rows_of(csv_files.read_lines(spark, store_dir).drop("file_key")) == sorted(on_disk)
     columns = ["source_id", *FACT_COLUMNS]
-    assert_same_table(fact_csv.scan_fact_csv(spark, store_dir).select(columns).toArrow(), history.select(columns).toArrow())
+    assert_same_table(
+        fact_csv.scan_fact_csv(spark, store_dir).select(columns).toArrow(), history.select(columns).toArrow()
+    )
+
+
+def test_large_files_are_written_in_pieces_alike(spark, awkward_dir, store_dir, many_tasks, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_LINES", 100)
+    monkeypatch.setattr(csv_files, "MAX_LARGE_FILES", 2)
+    exported = export_fact_csv(spark, awkward_dir, store_dir).toArrow()
+    assert_same_table(exported, run_sql(duckdb_sql.statements()["export_fact_csv"], awkward_dir))
+    assert len(list(Path(store_dir).rglob("*.csv"))) == len(exported["source_id"].unique())
 
 
 def test_a_feed_snapshot_replaces_only_its_own_sources(spark, tmp_path, store_dir):
     def load(name: str, *lines: dict):
-        return write_feed_snapshot(spark, write_feed_csv(frame(spark, "feed_lines", lines), f"{tmp_path}/{name}"), store_dir)
+        return write_feed_snapshot(
+            spark, write_feed_csv(frame(spark, "feed_lines", lines), f"{tmp_path}/{name}"), store_dir
+        )
 
     load("first", *(feed_line(source_id, march(5), march(1), 1, 1, 5) for source_id in (1, 2, 3)))
     snapshot = load(
@@ -74,7 +91,9 @@ def test_a_feed_snapshot_replaces_only_its_own_sources(spark, tmp_path, store_di
     )
     assert rows_of(snapshot) == [(1, march(2), 24, 12, None, None, 2, True), (3, march(1), 1, 1, 5.0, None, 1, False)]
     rejected = Warehouse(spark, store_dir).table("rejected_feed_lines").read()
-    assert rows_of(rejected, "source_id", "line_id", "reason") == [(1, 2, "repeated_key"), (1, 3, "bad_hour"), (2, 1, "bad_date")]
+    assert rows_of(rejected, "source_id", "line_id", "reason") == [
+        (1, 2, "repeated_key"), (1, 3, "bad_hour"), (2, 1, "bad_date")
+    ]
 
 
 def test_sheet_cells_are_typed_and_unreadable_workbooks_listed(spark, tmp_path, store_dir):
@@ -109,7 +128,9 @@ def test_sheet_cells_are_typed_and_unreadable_workbooks_listed(spark, tmp_path,
         (3, 2, march(3), None, 2, None, None),
     ]
     rejected = Warehouse(spark, store_dir).table("rejected_workbooks").read()
-    assert dict(rows_of(rejected, "workbook_id", "reason")) == {5: "empty_file", 6: "damaged_file", 7: "damaged_file", 8: "no_such_sheet"}
+    assert dict(rows_of(rejected, "workbook_id", "reason")) == {
+        5: "empty_file", 6: "damaged_file", 7: "damaged_file", 8: "no_such_sheet"
+    }
 
 
 def test_workbooks_are_scanned_from_folders(spark, tmp_path):
@@ -127,4 +148,7 @@ def test_workbook_rows_equal_brute_force(spark, medium_dir):
 
 def test_parsed_pages_equal_brute_force(spark, medium_dir):
     pages = brute_force.fetch("SELECT snapshot_id, source_id, fetched_at, html FROM release_pages", medium_dir)
-    assert_rows(parse_release_pages(spark, medium_dir).collect(), [(*ids, *brute_force.announcement(html)) for *ids, html in pages])
+    assert_rows(
+        parse_release_pages(spark, medium_dir).collect(),
+        [(*ids, *brute_force.announcement(html)) for *ids, html in pages],
+    )

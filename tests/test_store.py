@@ -35,7 +35,9 @@ def test_groups_are_replaced_whole_and_old_reads_stay_valid(spark, store_dir):
 def test_a_write_that_fails_changes_nothing(spark, store_dir):
     table = StoredTable(spark, store_dir, ["source_id"])
     table.rewrite(pairs(spark, "(1, 10)"))
-    failing = spark.range(2, numPartitions=2).selectExpr("1 AS source_id", "IF(id = 0, 5, int(raise_error('lost'))) AS mw")
+    failing = spark.range(2, numPartitions=2).selectExpr(
+        "1 AS source_id", "IF(id = 0, 5, int(raise_error('lost'))) AS mw"
+    )
     with pytest.raises(PySparkException):
         table.rewrite(failing)
     # A job that is killed cannot clean up, and leaves its files behind without the marker.

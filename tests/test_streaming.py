@@ -101,11 +101,24 @@ def test_today_is_held_back_and_a_superseded_day_is_replaced_even_by_nothing(spa
         return rows_of(stream_ingest_reports(spark, data_dir, store_dir, march(day)).groupBy("day_no").count())
 
     assert run(2) == [(1, 3)]
-    add_file(data_dir, "report_files", arrow_table("report_files", [report_file(1, march(1), DEMAND, ["?"], file_id=99)]))
+    add_file(
+        data_dir, "report_files", arrow_table("report_files", [report_file(1, march(1), DEMAND, ["?"], file_id=99)])
+    )
     assert run(3) == [(2, 3)]
     assert Warehouse(spark, store_dir).table("file_quality").read().count() == 11
 
 
+def test_a_day_split_over_two_runs_of_a_landing_folder_appears_once(spark, tmp_path, store_dir):
+    data_dir = write_tables(tmp_path / "data", ingest_state=[source_state(1, "2/29/2024")])
+    folder = tmp_path / "landing" / "source_id=1" / "report_date=2024-03-01"
+    folder.mkdir(parents=True)
+    reports = day_of_reports(1, march(1))
+    for arrivals, n_rows in ((reports[:3], 0), (reports[3:], 288)):
+        for report in arrivals:
+            (folder / report["file_name"]).write_text(report["csv_text"])
+        assert stream_ingest_reports(spark, data_dir, store_dir, landing_dir=f"{tmp_path}/landing").count() == n_rows
+
+
 @pytest.mark.parametrize("case", STREAMS)
 def test_batches_restarts_and_replays_do_not_matter(case, stream_results):
     result, data_dir = stream_results[case].result()
