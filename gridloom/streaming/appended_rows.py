@@ -1,17 +1,17 @@
 """Streams of appended fact rows: sliding system totals and oversupply alerts.
 
 A source's rows arrive in `row_id` order, and only the first row of a slot counts, however
-late its repeats come. State is therefore kept per source and day, where it has a fixed
-size, instead of per row.
+late its repeats come. `dropDuplicates` would keep an arbitrary row of a batch, and one state
+entry per slot. State here is one bit per slot, kept per source and week.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from gridloom.functions import named, share, sum_of, sum_of_known
 from gridloom.functions.clock import energy, tick_time
 from gridloom.operators.history import valid_rows
-from gridloom.schema import DAY_KEY, EMISSIONS, SLOTS_PER_DAY
+from gridloom.schema import EMISSIONS, SLOTS_PER_DAY
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.runner import drain, keep_current, upsert
@@ -28,68 +28,77 @@ from gridloom.streaming.runner import drain, keep_current, upsert
 ALERT_OPENS_AT = 0.5
 ALERT_CLOSES_BELOW = 0.4
 
-_TICKS_PER_QUARTER = 3
-_SUMS = {"demand": "sum(demand)", "renewable": "sum(renewable)", "co2": "sum(co2)"}
+_WEEK = 7 * SLOTS_PER_DAY
+_QUARTER_HOUR = 3
 
+# Rows cross the shuffle as packed records, with NaN for null.
+_IDS = [("source_id", "<i8"), ("tick", "<i8"), ("row_id", "<i8")]
+_ALERT_ROW = np.dtype([*_IDS, ("share", "<f8")])
+_TOTALS_ROW = np.dtype([*_IDS, ("operator_id", "<i8"), ("demand", "<f8"), ("renewable", "<f8"), ("co2", "<f8")])
+_SUMS = {name: f"sum({name})" for name in ("demand", "renewable", "co2")}
 
-def _drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, so that a day appended very often can't flood one task."""
-    for batch in batches:
-        keys = batch.select(["source_id", "tick", "row_id"]).to_pandas()
-        yield batch.take(keys.sort_values("row_id").drop_duplicates(["source_id", "tick"]).index.to_numpy())
 
+def _first_rows(rows: np.ndarray) -> np.ndarray:
+    """The row with the lowest id of each source and tick, in order of source and tick."""
+    rows = rows[np.lexsort((rows["row_id"], rows["tick"], rows["source_id"]))]
+    repeats = (np.diff(rows["source_id"]) == 0) & (np.diff(rows["tick"]) == 0)
+    return np.delete(rows, np.flatnonzero(repeats) + 1)
 
-def _by_day(history: DataFrame, **columns: str) -> GroupedData:
-    rows = valid_rows(history).select(*DAY_KEY, "tick", "row_id", *named(**columns))
-    return rows.mapInArrow(_drop_local_repeats, rows.schema).groupBy(*DAY_KEY)
 
-
-def _unseen_rows(chunks: Iterable[pd.DataFrame], seen: np.ndarray) -> pd.DataFrame:
-    """The first row of each of a day's slots that is not in `seen`, which is updated."""
-    first = None
-    for chunk in chunks:
-        rows = chunk if first is None else pd.concat([first, chunk])
-        in_order = np.argsort(rows["row_id"].to_numpy())
-        slots, positions = np.unique(rows["tick"].to_numpy()[in_order] % SLOTS_PER_DAY, return_index=True)
-        first = rows.take(in_order[positions[~seen[slots]]])
-    seen[first["tick"].to_numpy() % SLOTS_PER_DAY] = True
-    return first
+def _pack_weeks(layout: np.dtype, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = _first_rows(np.asarray(frame.to_records(index=False)).astype(layout))
+        changes = (np.diff(rows["source_id"]) != 0) | (np.diff(rows["tick"] // _WEEK) != 0)
+        weeks = [week for week in np.split(rows, np.flatnonzero(changes) + 1) if len(week)]
+        packed = [(week["source_id"][0], week["tick"][0] // _WEEK, week.tobytes()) for week in weeks]
+        yield pd.DataFrame(packed, columns=["source_id", "week", "records"])
 
 
-def _seen_slots(state: GroupState) -> np.ndarray:
-    bits = state.get[0] if state.exists else bytes(SLOTS_PER_DAY // 8)
-    return np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+def _by_week(history: DataFrame, layout: np.dtype, **columns: str) -> GroupedData:
+    """Group rows by source and week. Repeats are thinned before the shuffle, so they can't flood a task."""
+    rows = valid_rows(history).select("*", *named(**columns)).selectExpr(*layout.names)
+    packed = rows.mapInPandas(partial(_pack_weeks, layout), "source_id bigint, week bigint, records binary")
+    return packed.groupBy("source_id", "week")
 
 
-def _pass_first_rows(_day: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = _seen_slots(state)
-    first = _unseen_rows(chunks, seen)
-    state.update((np.packbits(seen).tobytes(),))
-    yield first
+def _unseen_rows(chunks: Iterable[pd.DataFrame], layout: np.dtype, state: GroupState) -> tuple[np.ndarray, bytes]:
+    """The first row of each slot that the week's state has not seen, and the bits now seen."""
+    seen = np.unpackbits(np.frombuffer(state.get[0] if state.exists else bytes(_WEEK // 8), np.uint8))
+    rows = np.empty(0, layout)
+    for chunk in chunks:
+        rows = _first_rows(np.frombuffer(b"".join([rows.tobytes(), *chunk["records"]]), layout))
+    rows = rows[seen[rows["tick"] % _WEEK] == 0]
+    seen[rows["tick"] % _WEEK] = 1
+    return rows, np.packbits(seen).tobytes()
 
 
-def _alerts(shares: np.ndarray) -> Iterator[tuple[int, int | None, int, float]]:
-    """A day's alerts as opening slot, closing slot, number of rows and peak share."""
-    slots = np.flatnonzero(~np.isnan(shares))
-    values = shares[slots]
+def _alerts(shares: np.ndarray, midnight: int) -> Iterator[tuple[int, int | None, int, float]]:
+    """One day's alerts as opening tick, closing tick, number of rows and peak share."""
+    known = np.flatnonzero(~np.isnan(shares))
+    ticks, values = midnight + known, shares[known]
     openers, closers = np.flatnonzero(values >= ALERT_OPENS_AT), np.flatnonzero(values < ALERT_CLOSES_BELOW)
     # Openers that are followed by the same closer belong to one alert, which the first of them opens.
     next_closers, first_openers = np.unique(np.searchsorted(closers, openers), return_index=True)
     for closer, start in zip(next_closers, openers[first_openers]):
         end = closers[closer] if closer < len(closers) else None
         during = values[start:end]
-        yield slots[start], None if end is None else slots[end], len(during), during.max()
+        yield ticks[start], None if end is None else ticks[end], len(during), during.max()
 
 
-def _track_alerts(day: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new rows to the day's shares and emit all its alerts, since a late row can change any of them."""
-    seen = _seen_slots(state)
-    shares = np.frombuffer(state.get[1]).copy() if state.exists else np.full(SLOTS_PER_DAY, np.nan)
-    new = _unseen_rows(chunks, seen)
-    shares[new["tick"].to_numpy() % SLOTS_PER_DAY] = new["share"].to_numpy()
-    state.update((np.packbits(seen).tobytes(), shares.tobytes()))
-    if alerts := [(*day, *alert) for alert in _alerts(shares)]:
-        yield pd.DataFrame(alerts, columns=[*DAY_KEY, "opened_slot", "closed_slot", "n_slots", "peak_share"])
+def _track_alerts(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Note the new rows' shares and emit all alerts of their days, since a late row can change any."""
+    source_id, week = key
+    shares = np.frombuffer(state.get[1]).copy() if state.exists else np.full(_WEEK, np.nan)
+    new, seen = _unseen_rows(chunks, _ALERT_ROW, state)
+    shares[new["tick"] % _WEEK] = new["share"]
+    state.update((seen, shares.tobytes()))
+    alerts = [
+        (source_id, *alert)
+        for day in np.unique(new["tick"] % _WEEK // SLOTS_PER_DAY)
+        for alert in _alerts(shares.reshape(-1, SLOTS_PER_DAY)[day], week * _WEEK + day * SLOTS_PER_DAY)
+    ]
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["source_id", "opened", "closed", "n_slots", "peak_share"])
 
 
 def stream_oversupply_alerts(
@@ -97,26 +106,32 @@ def stream_oversupply_alerts(
 ) -> DataFrame:
     """Raise an alert when wind and solar reach half of demand, and clear it once they fall below 40 percent."""
     history = stream_table(spark, data_dir, "grid_history", files_per_batch)
-    alerts = _by_day(history, share=share(sum_of(["solar_mw", "wind_mw"]), "demand_actual")).applyInPandasWithState(
+    weeks = _by_week(history, _ALERT_ROW, share=share(sum_of(["solar_mw", "wind_mw"]), "demand_actual"))
+    alerts = weeks.applyInPandasWithState(
         _track_alerts,
-        "source_id bigint, report_date date, opened_slot int, closed_slot int, n_slots int, peak_share double",
+        "source_id bigint, opened bigint, closed bigint, n_slots int, peak_share double",
         "seen binary, shares binary",
         "update",
         GroupStateTimeout.NoTimeout,
-    )
-    midnight = f"unix_date(report_date) * {SLOTS_PER_DAY}L"
-    timed = alerts.selectExpr(
-        *DAY_KEY,
-        f"{tick_time(f'{midnight} + opened_slot')} AS opened_at",
-        f"{tick_time(f'{midnight} + closed_slot')} AS closed_at",
+    ).selectExpr(
+        "source_id",
+        f"date({tick_time('opened')}) AS report_date",
+        f"{tick_time('opened')} AS opened_at",
+        f"{tick_time('closed')} AS closed_at",
         "n_slots",
         "peak_share",
     )
-    return keep_current(Warehouse(spark, store_dir), "oversupply_alerts", timed).drop("report_date")
+    return keep_current(Warehouse(spark, store_dir), "oversupply_alerts", alerts).drop("report_date")
+
+
+def _pass_first_rows(_key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    new, seen = _unseen_rows(chunks, _TOTALS_ROW, state)
+    state.update((seen,))
+    yield pd.DataFrame({name: new[name] for name in ("operator_id", "tick", *_SUMS)})
 
 
 def _quarter_hour_totals(counted: DataFrame, batch_id: int) -> DataFrame:
-    quarter = tick_time(f"tick - pmod(tick, {_TICKS_PER_QUARTER})")
+    quarter = tick_time(f"tick - pmod(tick, {_QUARTER_HOUR})")
     return counted.groupBy("operator_id", *named(quarter_start=quarter)).agg(
         *named(batch_id=f"{batch_id}L", n_readings="count(*)", **_SUMS)
     )
@@ -131,16 +146,10 @@ def stream_system_totals(
     """
     warehouse = Warehouse(spark, store_dir)
     history = stream_table(spark, data_dir, "grid_history", files_per_batch)
-    columns = {
-        "operator_id": "operator_id",
-        "demand": "demand_actual",
-        "renewable": "renewable_mw",
-        "co2": sum_of_known(EMISSIONS.measures),
-    }
-    counted = _by_day(history, **columns).applyInPandasWithState(
+    measures = {"demand": "demand_actual", "renewable": "renewable_mw", "co2": sum_of_known(EMISSIONS.measures)}
+    counted = _by_week(history, _TOTALS_ROW, **measures).applyInPandasWithState(
         _pass_first_rows,
-        "source_id bigint, report_date date, tick bigint, row_id bigint, "
-        "operator_id bigint, demand int, renewable int, co2 bigint",
+        "operator_id bigint, tick bigint, demand double, renewable double, co2 double",
         "seen binary",
         "append",
         GroupStateTimeout.NoTimeout,
@@ -152,13 +161,11 @@ def stream_system_totals(
 
     drain(warehouse, "system_totals", counted, add_batch)
     windows = quarters.read().groupBy("operator_id", F.window("quarter_start", "1 hour", "15 minutes"))
-    return windows.agg(*named(n_readings="sum(n_readings)", **_SUMS)).select(
+    return windows.agg(*named(n_readings="sum(n_readings)", **_SUMS)).selectExpr(
         "operator_id",
-        *named(
-            window_start="window.start",
-            n_readings="n_readings",
-            demand_mwh=energy("demand"),
-            renewable_mwh=energy("renewable"),
-            co2_tonnes=energy("co2"),
-        ),
+        "window.start AS window_start",
+        "n_readings",
+        f"{energy('demand')} AS demand_mwh",
+        f"{energy('renewable')} AS renewable_mwh",
+        f"{energy('co2')} AS co2_tonnes",
     )
