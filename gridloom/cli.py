@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from gridloom.catalog import JOBS
 from gridloom.schema import GRID_TIME_ZONE
 
-_JOB_OPTIONS = ("store_dir", "run_date", "landing_dir", "files_per_batch")
+_JOB_OPTIONS = ("store_dir", "run_date", "landing_dir", "archive_dir", "align_by", "files_per_batch")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -26,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store-dir", help="folder of stored tables; without it, a job makes a trial run")
     run.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; by default, today on the grid's clock")
     run.add_argument("--landing-dir", help="folder of downloaded reports, to read instead of report_files")
+    run.add_argument("--archive-dir", help="folder of old fact CSV files, to read instead of history_files")
+    run.add_argument("--align-by", choices=("position", "label"), help="how the daily run lines reports up")
     run.add_argument("--files-per-batch", type=int, help="most input files in one batch of a stream")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
     return parser

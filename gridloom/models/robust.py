@@ -133,18 +133,18 @@ def _least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray, stee
     return fit((low + high) / 2)
 
 
-def _judge_line(cells: pd.DataFrame) -> pd.DataFrame:
+def _assess_line(cells: pd.DataFrame) -> pd.DataFrame:
     """Accept an operator's line if the cells prove it good enough, else propose a better one."""
     line = cells.iloc[:1][["operator_id", "min_x", "max_x", "y_range", "slope", "intercept"]]
     x, y, weights = (cells[name].to_numpy(float) for name in ("x", "y", "n"))
     loss = cells["misfit"].sum() / weights.sum()
     bound, slope, intercept = _least_absolute_line(x, y, weights, cells["y_range"].iat[0])
     final = bool(loss - bound <= LOSS_TOLERANCE * max(bound, 1))
-    judged = line.assign(n_readings=cells["n"].sum(), mean_abs_residual=loss, final=final)
-    return judged.assign(next_slope=slope, next_intercept=intercept)
+    assessed = line.assign(n_readings=cells["n"].sum(), mean_abs_residual=loss, final=final)
+    return assessed.assign(next_slope=slope, next_intercept=intercept)
 
 
-def _judge_lines(points: DataFrame, lines: DataFrame, detail: int) -> DataFrame:
+def _assess_lines(points: DataFrame, lines: DataFrame, detail: int) -> DataFrame:
     """One pass over the points: bin them by x and by their residual from each operator's line."""
     cells = (
         points.join(lines, "operator_id")
@@ -159,7 +159,7 @@ def _judge_lines(points: DataFrame, lines: DataFrame, detail: int) -> DataFrame:
         .agg(*named(n="sum(n)", x="sum(n * x) / sum(n)", y="sum(n * y) / sum(n)", misfit="sum(n * abs(residual))"))
     )
     return cells.groupBy("operator_id").applyInPandas(
-        _judge_line,
+        _assess_line,
         "operator_id bigint, min_x double, max_x double, y_range double, slope double, intercept double, "
         "n_readings bigint, mean_abs_residual double, final boolean, next_slope double, next_intercept double",
     )
@@ -186,9 +186,9 @@ def gas_emission_rates(history: DataFrame) -> DataFrame:
     )
     accepted = []
     for pass_no in range(MAX_PASSES):
-        judged = materialize(_judge_lines(points, lines, detail=2 + pass_no))
-        accepted.append(judged.filter("final"))
-        unproven = judged.filter("NOT final")
+        assessed = materialize(_assess_lines(points, lines, detail=2 + pass_no))
+        accepted.append(assessed.filter("final"))
+        unproven = assessed.filter("NOT final")
         if unproven.isEmpty():
             break
         lines = unproven.selectExpr(

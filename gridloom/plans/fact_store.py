@@ -63,10 +63,10 @@ def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str |
         spark, lambda: open_fact(Warehouse(spark, store_dir), stored), lambda: materialize(patched)
     )
     changed = updated.filter("n_changed > 0")
-    if not changed.isEmpty():
+    if months := months_of(changed):
         fact.replace(updated.join(history.days_of(changed), DAY_KEY, "left_semi"))
 
-    read_back = fact.read(months_of(changed)).join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
+    read_back = fact.read(months).join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
     return read_back.selectExpr("row_id", *SLOT_KEY, "n_changed", *REPORT_MEASURES)
 
 
@@ -97,10 +97,21 @@ def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     return days.selectExpr(*DAY_KEY, f"{' + '.join(counts)} AS n_before", *counts, "demand_sum")
 
 
-def import_history_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Read old fact CSV files into a typed table, and quarantine the lines that can't be read."""
+def _archive_lines(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
+    if archive_dir:
+        return fact_csv.file_lines(spark, archive_dir)
+    return fact_csv.archive_lines(read_spread(spark, data_dir, "history_files"))
+
+
+def import_history_csv(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Read old fact CSV files into a typed table, and quarantine the lines that can't be read.
+
+    The files come from `archive_dir` if it is given, else from `history_files`.
+    """
     warehouse = Warehouse(spark, store_dir)
-    lines = fact_csv.archive_lines(read_spread(spark, data_dir, "history_files"))
+    lines = _archive_lines(spark, data_dir, archive_dir)
     typed, _ = run_together(
         spark,
         lambda: warehouse.publish("archived_fact", fact_csv.cast_to_schema(lines)),
@@ -109,17 +120,22 @@ def import_history_csv(spark: SparkSession, data_dir: str, store_dir: str | None
     return typed
 
 
-def append_archived_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Add the days held in old CSV files to the fact table, unless they are stored already."""
-    typed = fact_csv.cast_to_schema(fact_csv.archive_lines(read_spread(spark, data_dir, "history_files")))
-    fact, archived = run_together(
+def append_archived_days(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
+    """Add the days held in old CSV files to the fact table, unless they are stored already.
+
+    The files come from `archive_dir` if it is given, else from `history_files`.
+    """
+    stored = read_fact(spark, data_dir, store_dir, optional=True)
+    last_rows = stored.groupBy(*DAY_KEY).agg(*named(operator_id="max_by(operator_id, row_id)", row_id="max(row_id)"))
+    typed = fact_csv.cast_to_schema(_archive_lines(spark, data_dir, archive_dir))
+    fact, stored_days, archived = run_together(
         spark,
-        lambda: open_fact(Warehouse(spark, store_dir), read_fact(spark, data_dir, store_dir)),
+        lambda: open_fact(Warehouse(spark, store_dir), stored),
+        lambda: materialize(last_rows),
         lambda: materialize(history.readings(typed, order="archive_id, line_no")),
     )
-    stored_days = materialize(
-        fact.read().groupBy(*DAY_KEY).agg(*named(operator_id="max_by(operator_id, row_id)", row_id="max(row_id)"))
-    )
     above_id = last_row_id(stored_days)
 
     # Archives don't name an operator, so new rows take that of their source's latest row.

@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# On one machine and small data, most time goes into preparing queries. These settings trim that.
+_LOCAL_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A single-machine session for tests and trials. On a cluster, bring your own."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("gridloom")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": shuffle_partitions}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("gridloom")
+    return builder.config(map=_LOCAL_SETTINGS | sizes).getOrCreate()
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:

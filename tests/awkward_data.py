@@ -8,7 +8,7 @@ from random import Random
 
 from gridloom.schema import CURTAILMENT, REPORT_MEASURES, REPORTS, ReportSpec
 from gridloom.sources.fact_csv import FACT_HEADER
-from tests.builders import LABELS, at, feed_line, march, source_state, stored_row
+from tests.builders import LABELS, at, feed_line, march, page, source_state, stored_row
 
 INT_MAX = 2**31 - 1
 ODD_CELLS = [
@@ -152,6 +152,13 @@ def _history_files(random: Random) -> list[dict]:
     return files
 
 
+def _release_pages(random: Random) -> list[dict]:
+    """Tokens that return, differ only in case or spacing, or are missing, on pages that share their time."""
+    tokens = ["May", "May", "may", "May ", "June &amp; July", "", None]
+    pages = [page(random.choice([2, 99]), at(march(1), random.randrange(40)), random.choice(tokens)) for _ in range(60)]
+    return [*pages, page(2, at(march(2)), None) | {"html": None}, page(3, at(march(2)), "May", href=None)]
+
+
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     return {
@@ -174,4 +181,5 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "report_files": _report_files(random),
         "feed_lines": _feed_lines(random),
         "history_files": _history_files(random),
+        "release_pages": _release_pages(random),
     }

@@ -6,10 +6,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from gridloom import duckdb_sql
+from gridloom.analytics.queries import daily_peaks
 from gridloom.operators.history import readings
 from gridloom.plans import fact_store, feed_tables, ingest_state
 from gridloom.schema import CURTAILMENT, REPORT_MEASURES
-from gridloom.sources.fact_csv import FACT_HEADER
+from gridloom.sources.fact_csv import FACT_HEADER, write_fact_csv
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from tests.builders import add_file, march, source_state, write_tables
@@ -56,6 +57,13 @@ def test_archived_days_are_appended_once(spark, awkward_dir, store_dir):
     )
 
 
+def test_a_csv_history_is_taken_over_and_then_seen_by_the_queries(spark, small_dir, tmp_path):
+    export = write_fact_csv(read_table(spark, small_dir, "grid_history"), f"{tmp_path}/export")
+    folder = f"{tmp_path}/grid"
+    fact_store.append_archived_days(spark, folder, folder, archive_dir=export)
+    assert_same_table(daily_peaks(spark, folder).toArrow(), run_sql(duckdb_sql.statements()["daily_peaks"], small_dir))
+
+
 def test_unreadable_archive_lines_are_quarantined(spark, tmp_path, store_dir):
     # The torn and misdated lines are made up for the test.
     header, line = FACT_HEADER, "3/1/2024" + ",07" * 32

@@ -15,6 +15,7 @@ from gridloom import duckdb_sql
 from gridloom.catalog import JOBS
 from gridloom.schema import DEMAND
 from gridloom.sources.warehouse import Warehouse
+from gridloom.streaming import runner
 from gridloom.streaming.downloads import stream_ingest_reports
 from tests import brute_force, prefetch
 from tests.builders import LABELS, add_file, arrow_table, day_of_reports, march, report_file, source_state, write_tables
@@ -64,13 +65,12 @@ def stopping_once_after_second_batch(foreach_batch):
 
 
 @pytest.fixture(scope="module")
-def stream_results(request, spark, awkward_dir, medium_dir, tmp_path_factory):
+def stream_results(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def run(name):
         streamed, cut = STREAMS[name]
         tables = {table.stem: pq.read_table(table) for table in Path(awkward_dir).iterdir()}
-        tables["release_pages"] = pq.read_table(f"{medium_dir}/release_pages.parquet")
         rows = tables.pop(streamed)
         if streamed == "grid_history":
             # Shuffled ids make rows arrive late and out of time order.
@@ -89,6 +89,7 @@ def stream_results(request, spark, awkward_dir, medium_dir, tmp_path_factory):
         return JOBS[name](spark, data_dir, store_dir, files_per_batch=1).toArrow(), data_dir
 
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "MAX_VERSIONS", 2)
         patch.setattr(DataStreamWriter, "foreachBatch", stopping_once_after_second_batch(DataStreamWriter.foreachBatch))
         yield from prefetch.started(request, run)
 
@@ -120,7 +121,7 @@ def test_a_day_split_over_two_runs_of_a_landing_folder_appears_once(spark, tmp_p
 
 
 @pytest.mark.parametrize("case", STREAMS)
-def test_batches_restarts_and_replays_do_not_matter(case, stream_results):
+def test_batches_restarts_replays_and_compaction_do_not_matter(case, stream_results):
     result, data_dir = stream_results[case].result()
     assert result.num_rows
     if case == "stream_release_changes":
