@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridloom.functions import clamp, named
 from gridloom.functions.clock import tick_time_of_day
 from gridloom.models.shapes import hourly_demand
+from gridloom.runtime import materialize
 from gridloom.schema import SLOTS_PER_DAY
 
 LEVEL_GAIN = 0.05
@@ -81,7 +82,7 @@ def hour_ahead_band(training: DataFrame, targets: DataFrame, coverage: float = 0
     errors = training.selectExpr("source_id", "hour_no", "demand_actual / demand_houraf - 1 AS error")
     total = f"sum(least(abs(error), {10 * USUAL_ERROR}D)) + {SLOTS_PER_DAY} * {USUAL_ERROR}D"
     typical = f"({total}) / (count(*) + {SLOTS_PER_DAY})"
-    scales = errors.groupBy("source_id").agg(*named(scale=typical))
+    scales = materialize(errors.groupBy("source_id").agg(*named(scale=typical)))
 
     # Hundredths of a unit, up to 20 units, make a histogram of at most 4,001 rows an hour.
     histogram = (

@@ -22,7 +22,7 @@ def _onsets(training: DataFrame) -> DataFrame:
     """A low share among those at which a source curtailed solar or, if it never did, its highest."""
     curtailing = "FILTER (WHERE solar_curtail_mw > 0)"
     onset = f"coalesce(avg(variable_share) {curtailing} - stddev_pop(variable_share) {curtailing}, max(variable_share))"
-    return training.groupBy("source_id").agg(*named(onset=onset))
+    return materialize(training.groupBy("source_id").agg(*named(onset=onset)))
 
 
 def _with_response(rows: DataFrame, is_training: str, expected_share: str, outcome: str) -> DataFrame:
@@ -58,7 +58,8 @@ def solar_risk(readings: DataFrame, is_training: str) -> DataFrame:
     hour_ago = f"OVER ({WITHIN_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {SLOTS_PER_HOUR} PRECEDING)"
     shares = readings.selectExpr("*", f"{_VARIABLE_SHARE} AS variable_share", f"{tick_time_of_day()} AS time_of_day")
     rows = materialize(shares.selectExpr("*", f"last(variable_share, true) {hour_ago} AS earlier_share"))
-    drifts = rows.filter(is_training).groupBy(*slot).agg(*named(drift="avg(variable_share - earlier_share)"))
+    drift = "avg(variable_share - earlier_share)"
+    drifts = materialize(rows.filter(is_training).groupBy(*slot).agg(*named(drift=drift)))
     predicted = _with_response(
         rows.join(drifts, slot, "left"), is_training, "earlier_share + drift", "int(solar_curtail_mw > 0)"
     )

@@ -68,7 +68,7 @@ def corrected_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
     """Correct the day-ahead forecast on the last two days of every source that has at least a week."""
     rows = _readings_with(spark, data_dir, ["demand_actual", "demand_dayaf"], "demand_actual > 0 AND demand_dayaf > 0")
     latest_first = "OVER (PARTITION BY source_id ORDER BY report_date DESC)"
-    test_days = (
+    test_days = materialize(
         days_of(rows)
         .select("*", *named(age=f"row_number() {latest_first}", n_days="count(*) OVER (PARTITION BY source_id)"))
         .filter("age <= 2 AND n_days >= 7")

@@ -25,6 +25,7 @@ from gridloom.sources.tables import empty_table
 HOURS = range(24)
 
 _SHAPES_PER_TASK = 250_000
+_MIN_TASKS = 4
 
 
 def hourly_demand(history: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def _assign_clusters(shapes: DataFrame, k: int, restarts: int) -> DataFrame:
 
     # Seeding draws rows by position, so a fixed layout is what makes a rerun repeat the result.
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    fixed = vectors.repartition(math.ceil(n_days / _SHAPES_PER_TASK), *DAY_KEY).sortWithinPartitions(*DAY_KEY)
-    training = fixed.select("features").persist()
+    n_tasks = max(_MIN_TASKS, math.ceil(n_days / _SHAPES_PER_TASK))
+    training = vectors.repartition(n_tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY).select("features").persist()
     runs = [
         KMeans(k=k, seed=seed, initSteps=3, maxIter=200, tol=spread * 5e-4, predictionCol="cluster")
         for seed in range(restarts)

@@ -84,9 +84,9 @@ def rejected_lines(typed: DataFrame) -> DataFrame:
     )
 
 
-def feed_horizon(feed: DataFrame) -> DataFrame:
-    """The `horizon` of each release that has a valid line."""
-    return feed.groupBy(*RELEASE_KEY).agg(*named(horizon="max_by(feed_date, line_id)"))
+def feed_horizon(feed: DataFrame, **aggregates: str) -> DataFrame:
+    """The `horizon` of each release that has a valid line, and any further aggregates of its lines."""
+    return feed.groupBy(*RELEASE_KEY).agg(*named(horizon="max_by(feed_date, line_id)", **aggregates))
 
 
 def within_horizon(days: DataFrame, feed: DataFrame) -> DataFrame:
@@ -128,11 +128,10 @@ def published_days(feed: DataFrame) -> DataFrame:
     )
 
 
-def with_published(rows: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add each row's day of its source's one release in `feed`: `published` and `horizon`."""
-    return rows.join(published_days(feed).drop("fetched_at"), DAY_KEY, "left").join(
-        feed_horizon(feed).drop("fetched_at"), "source_id", "left"
-    )
+def with_published(rows: DataFrame, feed: DataFrame, **aggregates: str) -> DataFrame:
+    """From each source's one release in `feed`, add the day's `published` and the columns of `feed_horizon`."""
+    days, releases = published_days(feed).drop("fetched_at"), feed_horizon(feed, **aggregates).drop("fetched_at")
+    return rows.join(days, DAY_KEY, "left").join(releases, "source_id", "left")
 
 
 def zero_fill(column: str, hour: str = "hour_no") -> str:
@@ -155,12 +154,10 @@ def attach_curtailment(slots: DataFrame, feed: DataFrame, hour_base: int | None
 
     With None, each source's base is detected: 1 if its feed has an hour 24 and no hour 0.
     """
-    joined = with_published(slots.drop(*CURTAILMENT), feed)
-    if hour_base is None:
-        bases = feed.groupBy("source_id").agg(*named(hour_base="int(max(hour_no) = 24 AND min(hour_no) > 0)"))
-        based = joined.join(bases, "source_id", "left").fillna({"hour_base": 0})
-    else:
-        based = joined.selectExpr("*", f"{hour_base} AS hour_base")
+    detected = "int(max(hour_no) = 24 AND min(hour_no) > 0)"
+    base = "coalesce(detected_base, 0)" if hour_base is None else hour_base
+    joined = with_published(slots.drop(*CURTAILMENT), feed, detected_base=detected)
+    based = joined.selectExpr("* EXCEPT (detected_base)", f"{base} AS hour_base")
     return based.select("*", *named(**curtailment_columns("hour_no + hour_base"))).drop("published", "horizon")
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# On one machine and small data, most time goes into preparing queries. These settings trim that.
+# On one machine and small data, most time goes into preparing queries and waiting for one
+# busy core. These settings trim the first, and split small files over the cores.
 _LOCAL_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": False,
     "spark.sql.artifact.isolation.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
