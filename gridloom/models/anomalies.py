@@ -17,10 +17,11 @@ def _per_demand(value: str) -> str:
 
 
 # What describes a day. All are ratios or logarithms, so deviations compare across sources.
+# All span hours, so that single spikes, which fixed checks find anyway, don't crowd the ranking.
 TRAITS = {
     "demand_level": "ln(avg(demand_actual))",
-    "peak_to_mean": share("max(demand_actual)", "avg(demand_actual)"),
-    "trough_to_mean": share("min(demand_actual)", "avg(demand_actual)"),
+    "night_demand": share("avg(demand_actual) FILTER (WHERE hour_no BETWEEN 0 AND 5)", "avg(demand_actual)"),
+    "evening_demand": share("avg(demand_actual) FILTER (WHERE hour_no BETWEEN 16 AND 21)", "avg(demand_actual)"),
     "forecast_error": _per_demand("abs(bigint(demand_dayaf) - demand_actual)"),
     "renewable_share": _per_demand("renewable_mw"),
     "gas_share": _per_demand("natgas_mw"),
@@ -33,6 +34,7 @@ TRAITS = {
 # Deviations below this are immaterial, even in a trait that hardly ever moves.
 _MIN_SCALE = 0.005
 _CLIP_SCALES = 4
+_SCORE_BANDS = 1000
 
 
 def _deviations(history: DataFrame) -> DataFrame:
@@ -56,12 +58,23 @@ def _precision(deviations: DataFrame) -> np.ndarray:
     return np.linalg.inv(covariance + np.diag(np.maximum(0.05 * scales**2, _MIN_SCALE**2)))
 
 
+def _overall_rank(days: DataFrame) -> str:
+    """A rank by falling `score` without a single sorting task: the rank within a band, plus the days above."""
+    band = f"greatest({_SCORE_BANDS - 1} - int(200 * ln(1 + score)), 0)"
+    sizes = np.zeros(_SCORE_BANDS, int)
+    for number, size in days.groupBy(*named(band=band)).count().collect():
+        sizes[number] = size
+    above = ", ".join(f"{count}L" for count in sizes.cumsum() - sizes)
+    within = f"row_number() OVER (PARTITION BY {band} ORDER BY score DESC, source_id, report_date)"
+    return f"array({above})[{band}] + {within}"
+
+
 def unusual_days(history: DataFrame) -> DataFrame:
     """Score every day by its Mahalanobis distance from its source's typical day.
 
-    Scores compare across sources, and an ordinary day scores about 3. `main_trait` contributes
-    most, `deviation` is its distance from the source's median, and `source_rank` counts from
-    the source's most unusual day.
+    An ordinary day scores 2 to 3. `rank_no` counts from the most unusual day of all, and
+    `source_rank` from that of the source. `main_trait` contributes most to the score, and
+    `deviation` is its distance from the source's median.
     """
     deviations = materialize(_deviations(history))
     traits = f"array({', '.join(TRAITS)})"
@@ -73,15 +86,15 @@ def unusual_days(history: DataFrame) -> DataFrame:
         *named(
             traits=traits,
             parts=f"zip_with(traits, {weighted}, (x, pull) -> x * pull)",
-            score="sqrt(greatest(aggregate(parts, 0D, (a, b) -> a + b), 0D))",
+            score="bround(sqrt(greatest(aggregate(parts, 0D, (a, b) -> a + b), 0D)), 6)",
             main="int(array_position(parts, array_max(parts))) - 1",
+            main_trait=f"array({', '.join(map(repr, TRAITS))})[main]",
+            deviation="traits[main]",
         ),
     )
-    return scored.selectExpr(
-        *DAY_KEY,
-        "n_readings",
-        "score",
-        "row_number() OVER (PARTITION BY source_id ORDER BY bround(score, 9) DESC, report_date) AS source_rank",
-        f"array({', '.join(map(repr, TRAITS))})[main] AS main_trait",
-        "traits[main] AS deviation",
+    days = materialize(scored.drop("traits", "parts", "main"))
+    return days.selectExpr(
+        "*",
+        f"{_overall_rank(days)} AS rank_no",
+        "row_number() OVER (PARTITION BY source_id ORDER BY score DESC, report_date) AS source_rank",
     )

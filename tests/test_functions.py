@@ -100,6 +100,7 @@ def test_pages_need_not_be_well_formed(spark):
     expected = {
         None: (None, None),
         "": (None, None),
+        "<span class=postDate>torn" + "<a " * 20_000: ("torn", None),
         f"<span class=postDate>&#{'9' * 5000};&#{'0' * 5000}65;": ("\ufffdA", None),
         "<SPAN id=1 CLASS='a\tpostDate'> x<span>&amp;</span><b>y&#160;</SPAN>z": (" x&y\xa0", None),
         '<span class="postdate">a</span><span class=postDateOld>b</span><div class=postDate>c</div>': (None, None),

@@ -104,6 +104,11 @@ def test_the_days_with_an_import_surge_and_a_gap_stand_out(results):
     assert dict(zip(top.report_date, top.main_trait)) == {march(7): "import_share", march(6): "missing_demand"}
 
 
+def test_days_are_ranked_by_falling_score(results):
+    days = results[queries.unusual_grid_days].sort_values("rank_no")
+    assert days.rank_no.tolist() == list(range(1, 14)) and days.score.is_monotonic_decreasing
+
+
 def test_a_misnamed_download_is_caught(results):
     wrong = results[queries.report_kind_from_content].query("kind != predicted_kind")
     assert list(zip(wrong.report_date, wrong.predicted_kind)) == [(march(6), "renewables")]
