@@ -11,152 +11,246 @@ from gridloom.sources.warehouse import Warehouse
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the five-minute fact table to hourly means of all its measures."""
+    """Average the readings by hour, the resolution that most studies use.
+
+    One row per source and hour with a reading. Nulls are left out of each mean.
+    """
     return demand.hourly_means(read_fact(spark, data_dir))
 
 
 def daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each day's demand peak, net-demand peak and trough, and load factor."""
+    """Show when each day was hardest to serve, and how far solar pushed that moment back.
+
+    One row per source and day. Of equal extremes the earliest counts.
+    """
     return demand.daily_peaks(read_fact(spark, data_dir))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the published day-ahead and hour-ahead forecasts by operator and hour of day."""
+    """Tell at which hours the published demand forecasts can be trusted.
+
+    One row per operator, hour and forecast, with bias, MAE, RMSE and MAPE as a fraction.
+    """
     return demand.forecast_accuracy(read_fact(spark, data_dir))
 
 
 def net_load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's steepest net-demand ramps over five minutes, one hour and three hours."""
+    """Measure how fast dispatchable plants had to move, which sizes the need for flexibility.
+
+    One row per source, day and span of 5, 60 or 180 minutes. A ramp belongs to the day it starts on.
+    """
     return demand.net_load_ramps(read_fact(spark, data_dir))
 
 
 def net_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the typical day of net demand and its spread, by operator, month and type of day."""
+    """Give the figures for a duck curve: demand and net demand through an average day.
+
+    One row per operator, month, weekday or weekend, and hour, with exact percentiles of net demand.
+    """
     return demand.net_load_profile(read_fact(spark, data_dir))
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the demand level that each source reaches for every share of the time."""
+    """Sort demand from highest to lowest, to see how rarely peak capacity is needed.
+
+    A hundred rows per source, for demand and for net demand, one for each percent of the time.
+    """
     return demand.load_duration_curve(read_fact(spark, data_dir))
 
 
 def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each operator's monthly system peak and each source's part in it."""
+    """Split an operator's highest demand of the month among its sources, as capacity charges do.
+
+    One row per operator, month and source, with the source's own peak for comparison.
+    """
     return demand.coincident_peak(read_fact(spark, data_dir))
 
 
 def top_net_load_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each operator's 100 slots of greatest net demand and what served them."""
+    """Show what kept the lights on when net demand was at its highest.
+
+    The top 100 slots of each operator, summed over its sources.
+    """
     return demand.top_net_load_slots(read_fact(spark, data_dir))
 
 
 def rolling_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow daily demand with a seven-day mean, a week-on-week ratio and month-to-date energy."""
+    """Separate the trend in demand from the weekly cycle.
+
+    One row per source and day, with a trailing week's mean, the ratio to a week before, and the month's
+    energy so far.
+    """
     return demand.rolling_trend(read_fact(spark, data_dir))
 
 
 def energy_mix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each fuel's monthly energy for operators, market areas and the whole system."""
+    """Break monthly supply down by fuel, with subtotals.
+
+    One row per month and fuel at each `group_level`: `operator`, `area` and `all`. Charging and exports
+    count as negative supply.
+    """
     return supply.energy_mix(read_fact(spark, data_dir), read_table(spark, data_dir, "grid_operators"))
 
 
 def renewable_share_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the days on which renewables met a record share of a source's demand."""
+    """Trace how each source's best renewable moment has improved over time.
+
+    One row per record-breaking day, with the record that it broke.
+    """
     return supply.renewable_records(read_fact(spark, data_dir))
 
 
 def battery_daily_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each day's battery charging, discharging and depth."""
+    """Show how hard storage is worked.
+
+    One row per source and day. `depth_mwh` is the least capacity that could have done that day's work.
+    """
     return supply.battery_cycles(read_fact(spark, data_dir))
 
 
 def wind_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely each source's wind follows that of its operator's other sources."""
+    """Tell whether an area's wind steadies its operator's fleet or just swings with it.
+
+    One row per operator and source. The lower the `correlation`, the more it steadies.
+    """
     return supply.wind_diversity(read_fact(spark, data_dir))
 
 
 def carbon_intensity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each operator's hourly emissions and the carbon intensity of its demand."""
+    """Give the hourly tonnes of CO2 per MWh that carbon accounting needs.
+
+    One row per operator and hour, from the readings that have demand and all six CO2 measures.
+    """
     return emissions.hourly_intensity(read_fact(spark, data_dir))
 
 
 def cleanest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's three cleanest hours, the best time for flexible load."""
+    """Say when a three-hour load, such as vehicle charging, would have emitted least.
+
+    One row per source and day that has three unbroken hours, with the whole day's intensity beside it.
+    """
     return emissions.cleanest_window(read_fact(spark, data_dir))
 
 
 def marginal_emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the CO2 that one more MWh of net demand causes, by operator and hour of day."""
+    """Regress changes in CO2 on changes in net demand, to value the shifting of load.
+
+    One row per operator and hour of day. `slope` is in tonnes per MWh.
+    """
     return emissions.marginal_factors(read_fact(spark, data_dir))
 
 
 def curtailment_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the monthly share of wind and solar energy that was turned down, using the current feed."""
+    """Show how much wind and solar energy goes to waste, using the latest feed.
+
+    One row per source, month and fuel. The store is not changed.
+    """
     return curtailment.monthly_rate(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group curtailed slots into episodes, and show what batteries and exports did in each."""
+    """List each unbroken spell of curtailment, to see whether storage or exports were absorbing power.
+
+    One row per spell, which may cross midnight. A pending or absent slot ends it.
+    """
     return curtailment.episodes(read_fact(spark, data_dir))
 
 
 def avoidable_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the gas emissions that an operator could have avoided by sharing curtailed power."""
+    """Put an upper bound on what better links between an operator's areas could save in gas CO2.
+
+    One row per operator and day. In each slot, curtailed power can displace at most the gas then
+    running.
+    """
     return curtailment.avoidable_emissions(read_fact(spark, data_dir))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of slots that are absent from the store, so they can be downloaded again."""
+    """Find the holes in each source's history.
+
+    One row per run of absent slots between its first and last row. The hour skipped in spring is one
+    too.
+    """
     return telemetry.gaps(read_fact(spark, data_dir))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolate demand across holes of up to an hour."""
+    """Interpolate demand where at most twelve slots in a row are unknown.
+
+    One row per estimated slot. Longer holes are for `impute_missing_demand`.
+    """
     return telemetry.fill_short_gaps(read_fact(spark, data_dir))
 
 
 def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stuck telemetry: an hour or more of one value in a series that should move."""
+    """Detect frozen meters, which repeat their last value instead of reporting none.
+
+    One row per run of twelve or more equal, non-zero readings of demand, net demand or wind.
+    """
     return telemetry.flatlines(read_fact(spark, data_dir))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag demand values that stand far from the median of the surrounding hour."""
+    """Detect one-off glitches in metered demand.
+
+    One row per reading that is over 20 percent off the median of its neighbours within half an hour.
+    """
     return telemetry.demand_spikes(read_fact(spark, data_dir))
 
 
 def balance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that net demand, the renewables total and supply agree across the five reports."""
+    """Test the sums that must hold across reports, which reveals mislabelled or misaligned series.
+
+    One row per source, day and check. A reading fails if it is out by more than one percent.
+    """
     return telemetry.balance_checks(read_fact(spark, data_dir))
 
 
 def declared_type_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check stored measures against their declared narrow integer types."""
+    """Warn where loading the export with compact integer types would corrupt values.
+
+    One row per source and report measure, with the narrowest type that is safe.
+    """
     return telemetry.type_overflow(read_fact(spark, data_dir))
 
 
 def daily_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce raw downloads to one line a day: energy, peak, renewables, emissions and curtailment."""
+    """Produce a daily digest straight from the downloads, without touching the store.
+
+    One row per complete day. `n_flawed_files` says how far to trust it.
+    """
     return scorecards.daily_report(read_table(spark, data_dir, "report_files"), read_feed(spark, data_dir))
 
 
 def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the health of each operator's data."""
+    """Compare operators on how good, punctual and complete their data is.
+
+    One row per listed operator, even one without sources.
+    """
     operators, files = read_table(spark, data_dir, "grid_operators"), read_spread(spark, data_dir, "report_files")
     return scorecards.operator_scorecard(operators, read_state(spark, data_dir), files, read_fact(spark, data_dir))
 
 
 def sample_files_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable tenth of the downloads that leaves out no operator and no quality status."""
+    """Pick a tenth of the downloads for people to inspect, rare kinds of flaw included.
+
+    One row per drawn file. `sample_weight` scales findings back up to all files.
+    """
     return scorecards.stratified_sample(read_spread(spark, data_dir, "report_files"), read_state(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of every measure per operator, tails included."""
+    """Sketch each measure's range, for instance to set alarm limits.
+
+    Seven rows per operator and measure, from the 1st to the 99th percentile.
+    """
     return sketches.measure_quantiles(read_fact(spark, data_dir))
 
 
 def approx_slot_coverage(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a small sketch per operator and day, and estimate from them how many distinct slots exist."""
+    """Count stored and pending slots cheaply, through a stored sketch per operator and day.
+
+    One row per operator and month, per operator, and overall. Counts are good to a few percent.
+    """
     daily = sketches.daily_slot_sketches(read_fact(spark, data_dir))
     return sketches.slot_coverage(Warehouse(spark, store_dir).publish("slot_sketches", daily))

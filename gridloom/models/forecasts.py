@@ -38,7 +38,8 @@ def _smooth(days: pd.DataFrame) -> pd.DataFrame:
 def smoothed_forecast(history: DataFrame) -> DataFrame:
     """Each source's next day, hour by hour, by seasonal exponential smoothing of its whole history.
 
-    The recurrence is sequential, so a source's history is first reduced to one row per calendar day.
+    The recurrence is sequential, so a source's history is first reduced to one row per calendar day,
+    which makes a century about 7 MB.
     """
     days = hourly_demand(history).drop("operator_id")
     smoothed = days.groupBy("source_id").applyInPandas(

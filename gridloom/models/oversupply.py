@@ -1,13 +1,12 @@
 """Curtailment predicted from the share of demand that wind and solar meet.
 
 Each source starts curtailing at a share of its own, its *onset*. Measured from that onset,
-sources behave alike, so they share one response curve. Both steps are plain aggregates.
+sources behave alike, so they share one response curve. All steps are plain aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridloom.functions import clamp, named, share, sum_of
 from gridloom.functions.clock import tick_time_of_day
@@ -17,6 +16,10 @@ from gridloom.schema import SLOTS_PER_HOUR
 
 _VARIABLE_SHARE = clamp(share(sum_of(["solar_mw", "wind_mw"]), "demand_actual"), 0, 2)
 
+# A source with little history is cautiously assumed to curtail three quarters of what the curve says.
+_PRIOR_GAIN = 0.75
+_PRIOR_WEIGHT = 0.4
+
 
 def _onsets(training: DataFrame) -> DataFrame:
     """A low share among those at which a source curtailed solar or, if it never did, its highest."""
@@ -34,17 +37,22 @@ def _with_response(rows: DataFrame, is_training: str, expected_share: str, outco
     binned = rows.join(_onsets(rows.filter(is_training)), "source_id", "left").selectExpr(
         "*", f"coalesce({steps}, 100 + hour_no) AS bin"
     )
-    # The curve has 19 steps and 24 hours.
-    curve = F.broadcast(binned.filter(is_training).groupBy("bin").agg(*named(response=f"avg({outcome})")))
+    curve = materialize(binned.filter(is_training).groupBy("bin").agg(*named(response=f"avg({outcome})")))
     return binned.join(curve, "bin", "left").fillna({"response": 0.0}).drop("onset", "bin")
 
 
 def estimate_curtailment(readings: DataFrame, is_training: str) -> DataFrame:
-    """Add `estimated_mw` of wind plus solar curtailment, learned from the rows that meet `is_training`."""
+    """Add `estimated_mw` of wind plus solar curtailment, learned from the rows that meet `is_training`.
+
+    The shared curve is scaled by how strongly each source has followed it, by ridge regression.
+    """
     fraction = clamp(share("wind_curtail_mw + solar_curtail_mw", "demand_actual"), 0, 1)
-    rows = readings.selectExpr("*", f"{_VARIABLE_SHARE} AS variable_share")
-    return _with_response(rows, is_training, "variable_share", fraction).selectExpr(
-        "* EXCEPT (variable_share, response)", "response * greatest(demand_actual, 0) AS estimated_mw"
+    shares = readings.selectExpr("*", f"{_VARIABLE_SHARE} AS variable_share", f"{fraction} AS fraction")
+    rows = _with_response(shares, is_training, "variable_share", "fraction")
+    fit = f"(sum(response * fraction) + {_PRIOR_WEIGHT * _PRIOR_GAIN}D) / (sum(response * response) + {_PRIOR_WEIGHT}D)"
+    gains = materialize(rows.filter(is_training).groupBy("source_id").agg(*named(gain=fit)))
+    return rows.join(gains, "source_id", "left").selectExpr(
+        *readings.columns, f"coalesce(gain, {_PRIOR_GAIN}D) * response * greatest(demand_actual, 0) AS estimated_mw"
     )
 
 

@@ -28,44 +28,68 @@ def _readings_with(spark: SparkSession, data_dir: str, measures: list[str], wher
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Group all days into six typical demand shapes, and store those shapes."""
+    """Sort days into six families of demand curve by k-means, and store each family's curve.
+
+    One row per day with demand in all 24 hours. Cluster 1 is the largest.
+    """
     days, centres = shapes.cluster_shapes(shapes.day_shapes(read_fact(spark, data_dir)))
     Warehouse(spark, store_dir).table("shape_centres").rewrite(centres)
     return days
 
 
 def load_shape_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the three main patterns in which daily demand shapes vary."""
+    """Describe how demand curves differ from day to day, by principal components.
+
+    One row per hour for each of the three leading components.
+    """
     return shapes.principal_components(shapes.day_shapes(read_fact(spark, data_dir)))
 
 
 def similar_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's five closest analogues in its operator's history."""
+    """Look up the past or later days that a given day most resembles, as forecasters do.
+
+    Up to five rows per day, nearest first, from any source of the same operator.
+    """
     return analogues.similar_days(shapes.day_shapes(read_fact(spark, data_dir)))
 
 
 def clipped_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each source's ordinary hour-ahead error, free of telemetry outliers."""
+    """Measure hour-ahead accuracy without letting meter glitches inflate it.
+
+    One row per source, after repeated clipping at three standard deviations.
+    """
     return robust.clipped_errors(read_fact(spark, data_dir))
 
 
 def robust_gas_emission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each operator's CO2 per MWh of gas generation, unmoved by faulty readings."""
+    """Estimate how clean each operator's gas fleet is, by median regression.
+
+    One row per operator whose gas output varies. `slope` is in tonnes per MWh.
+    """
     return robust.gas_emission_rates(read_fact(spark, data_dir))
 
 
 def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each source's history where its demand level changes for good."""
+    """Find lasting steps in demand, across which trends and models should not be fitted.
+
+    One row per stretch of steady level. A step must exceed a tenth and last three days.
+    """
     return robust.level_shifts(read_fact(spark, data_dir))
 
 
 def smoothed_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each source's next day hour by hour."""
+    """Make a baseline forecast of the day after each source's last, independent of the published ones.
+
+    One row per source and hour.
+    """
     return forecasts.smoothed_forecast(read_fact(spark, data_dir))
 
 
 def corrected_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the day-ahead forecast on the last two days of every source that has at least a week."""
+    """Backtest the removal of habitual bias from the published day-ahead forecast.
+
+    One row per reading of the last two days of every source that has at least seven.
+    """
     rows = _readings_with(spark, data_dir, ["demand_actual", "demand_dayaf"], "demand_actual > 0 AND demand_dayaf > 0")
     latest_first = "OVER (PARTITION BY source_id ORDER BY report_date DESC)"
     test_days = materialize(
@@ -79,7 +103,10 @@ def corrected_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 90 percent band around the hour-ahead forecast of every fifth day, for sizing reserves."""
+    """Backtest bounds that should hold demand nine times in ten, which tells how much reserve to keep.
+
+    One row per reading of every fifth day of the month.
+    """
     positive = "demand_actual > 0 AND demand_houraf > 0"
     rows = _readings_with(spark, data_dir, ["demand_actual", "demand_houraf"], positive)
     banded = forecasts.hour_ahead_band(rows.filter(f"NOT {EVERY_FIFTH_DAY}"), rows.filter(EVERY_FIFTH_DAY))
@@ -87,8 +114,9 @@ def demand_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_pending_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Estimate the curtailment that is not published yet, and that of every fifth day as a check.
+    """Give provisional curtailment figures while the real ones are weeks away.
 
+    One row per pending reading and, as a backtest, per known reading of every fifth day of the month.
     Estimates go to a table of their own, never into the fact table.
     """
     rows = _readings_with(spark, data_dir, ["demand_actual", "solar_mw", "wind_mw", *CURTAILMENT], "demand_actual > 0")
@@ -107,7 +135,10 @@ def estimate_pending_curtailment(spark: SparkSession, data_dir: str, store_dir:
 
 
 def solar_curtailment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict an hour ahead whether solar will be curtailed, on every fifth day."""
+    """Backtest an hour's warning of solar curtailment, enough time to move flexible load.
+
+    One row per known reading of every fifth day of the month, with `risk` as a probability.
+    """
     measures = ["demand_actual", "solar_mw", "wind_mw", *CURTAILMENT]
     rows = readings_by_day(read_fact(spark, data_dir)).selectExpr(*SLOT_KEY, "tick", *measures)
     return (
@@ -124,11 +155,17 @@ def impute_missing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_kind_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognize the kind of every third day's reports from their numbers alone."""
+    """Cross-check file names against file contents, since a misnamed report would load without error.
+
+    One row per usable file of every third day of the month. The other days train the model.
+    """
     files = materialize(report_kinds.content_features(read_spread(spark, data_dir, "report_files")))
     return report_kinds.predict_kinds(files.filter(f"NOT {EVERY_THIRD_DAY}"), files.filter(EVERY_THIRD_DAY))
 
 
 def unusual_grid_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank days by how unusual their joint pattern of demand, supply and emissions is."""
+    """Point people to the days most worth a look, without saying beforehand what a fault looks like.
+
+    One row per source and day, with a score, its rank, and the trait that makes the day stand out.
+    """
     return anomalies.unusual_days(read_fact(spark, data_dir))

@@ -15,22 +15,34 @@ from gridloom.sources.tables import read_spread, read_table
 
 
 def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each downloaded day one quality verdict, and list its files if any has an issue."""
+    """Condense file statuses into a message per day for whoever watches the load.
+
+    One row per downloaded day. If any file is flawed, `listing` names all the day's files.
+    """
     return quality.quality_summary(read_spread(spark, data_dir, "report_files"))
 
 
 def alignment_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which lining reports up by position puts values at the wrong time."""
+    """Count the slots where a report's clock disagrees with the demand report's.
+
+    One row per complete day and other report. Any shift means that `build_fact_table` misplaces values.
+    """
     return quality.alignment_drift(read_table(spark, data_dir, "report_files"))
 
 
 def series_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn of renamed or reordered series, which naming by position would mislabel."""
+    """Catch changes in a report's row labels, since a changed order would swap measures unnoticed.
+
+    One row per changed position. `moved` says that the new label stood elsewhere the day before.
+    """
     return quality.label_drift(read_table(spark, data_dir, "report_files"))
 
 
 def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cells that changed between successive downloads of the same report."""
+    """Show how much a publisher corrects a report after first issuing it.
+
+    One row per re-download, with the cells that it changed, gained and lost.
+    """
     return quality.revisions(read_table(spark, data_dir, "report_files"))
 
 
@@ -71,7 +83,11 @@ def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_pending_days(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """List the days that each source still has to load, and how much of each has landed."""
+    """Give the downloader its work list.
+
+    One row per day between a source's cursor and the run date, with the key to request it by and the
+    number of its reports that are already there.
+    """
     state, files = read_state(spark, data_dir), read_table(spark, data_dir, "report_files")
     return cursors.download_plan(state, files, run_date)
 
@@ -85,7 +101,10 @@ def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_release_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the release token and the workbook link from every saved publication page."""
+    """Read what each saved publication page announces.
+
+    One row per page, with its `token` and workbook `href`, either of which may be null.
+    """
     return releases.parse_pages(read_spread(spark, data_dir, "release_pages").drop("page_url"))
 
 
@@ -96,38 +115,59 @@ def detect_new_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far every feed release reaches, and whether disorder understates that."""
+    """Profile each edition of the feed: its size, its date range and its disorder.
+
+    One row per release. A `horizon` before `max_date` means that published days still count as pending.
+    """
     return feed.release_summary(read_table(spark, data_dir, "feed_lines"))
 
 
 def feed_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each release changed on days that the release before it already covered."""
+    """Expose after-the-fact changes to curtailment that had been published as final.
+
+    One row per slot that a release `added`, `removed` or `revised` within its predecessor's horizon.
+    """
     return feed.release_diff(read_table(spark, data_dir, "feed_lines"))
 
 
 def attach_hour_ending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join curtailment to every reading, shifting the feeds that count hours from 1 to 24."""
+    """Look curtailment up afresh, allowing for publishers whose hours run from 1 to 24.
+
+    One row per reading. `hour_base` is 1 where the source's feed was found to count that way.
+    """
     slots = history.readings_by_day(read_fact(spark, data_dir))
     attached = feed.attach_curtailment(slots, read_feed(spark, data_dir), hour_base=None)
     return attached.select(*SLOT_KEY, "hour_base", *CURTAILMENT)
 
 
 def pending_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where curtailment is still unknown, and how much the current release could fill."""
+    """Size up the wait for curtailment, and preview what a backfill would do now.
+
+    One row per source that has pending rows.
+    """
     return backfill.first_pending(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def stale_curtailment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored curtailment that the current release contradicts, since filled rows are never revised."""
+    """Compare filled days with the latest release, as the store never takes revisions by itself.
+
+    One row per day that differs, with the stored and the published energy.
+    """
     return backfill.stale_days(read_fact(spark, data_dir), read_feed(spark, data_dir))
 
 
 def publication_lag(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Measure how long each stored day waited for the first release that covered it."""
+    """Tell how late publishers are with curtailment.
+
+    One row per stored day, with `lag_days` if a release has covered it and `waiting_days` if none has.
+    """
     every_release = feed.valid_lines(feed.type_lines(read_table(spark, data_dir, "feed_lines")))
     return backfill.publication_lag(read_fact(spark, data_dir), every_release, run_date)
 
 
 def history_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored row its true instant, across the skipped and repeated hours of daylight saving."""
+    """Put wall-clock rows on the UTC timeline, for joining with weather or market data.
+
+    One row per stored row with a valid slot key. A time that the clocks skipped gets null.
+    """
     return history.utc_instants(read_fact(spark, data_dir))

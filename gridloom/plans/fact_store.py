@@ -40,7 +40,10 @@ def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
 
 
 def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fill the stored rows that wait for curtailment once the current release covers them."""
+    """Replace null curtailment in the store with what has since been published.
+
+    The result has every stored row, and `backfilled` marks those that a backfill has filled.
+    """
     stored, feed = read_fact(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
     fact, due = run_together(
         spark,
@@ -54,7 +57,10 @@ def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge corrected reports into days already stored, and return the rows that changed."""
+    """Apply publishers' corrections to days that were loaded before.
+
+    A corrected value wins unless it is null. The result has the rows that changed, as now stored.
+    """
     stored, files = read_fact(spark, data_dir, store_dir), read_table(spark, data_dir, "report_files")
     days = materialize(history.days_of(files).intersect(history.days_of(stored)))
     patch = measures_by_slot(files.join(days, DAY_KEY, "left_semi"))
@@ -71,9 +77,10 @@ def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rewrite the fact table with one row per slot, and account for every row dropped, per day.
+    """Clear repeats and impossible slots out of the store.
 
-    Invalid and conflicting rows are in quarantine before the rewrite starts, so none can be lost.
+    One row per day accounts for what was dropped and what remains. Invalid and conflicting rows are in
+    quarantine before the rewrite starts, so none can be lost.
     """
     warehouse = Warehouse(spark, store_dir)
     before = read_fact(spark, data_dir, store_dir)
@@ -106,9 +113,10 @@ def _archive_lines(spark: SparkSession, data_dir: str, archive_dir: str | None)
 def import_history_csv(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Read old fact CSV files into a typed table, and quarantine the lines that can't be read.
+    """Convert legacy fact CSV into Parquet, setting damaged lines aside.
 
-    The files come from `archive_dir` if it is given, else from `history_files`.
+    One row per readable line, repeats included. The files come from `archive_dir` if it is given, else
+    from `history_files`.
     """
     warehouse = Warehouse(spark, store_dir)
     lines = _archive_lines(spark, data_dir, archive_dir)
@@ -123,9 +131,10 @@ def import_history_csv(
 def append_archived_days(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Add the days held in old CSV files to the fact table, unless they are stored already.
+    """Extend the store backwards or across its gaps with days from legacy CSV.
 
-    The files come from `archive_dir` if it is given, else from `history_files`.
+    A day that is stored already always wins. The result has control totals for every stored day. The
+    files come from `archive_dir` if it is given, else from `history_files`.
     """
     stored = read_fact(spark, data_dir, store_dir, optional=True)
     last_rows = stored.groupBy(*DAY_KEY).agg(*named(operator_id="max_by(operator_id, row_id)", row_id="max(row_id)"))
@@ -159,7 +168,10 @@ def append_archived_days(
 
 
 def export_fact_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish each source's fact table as one standard CSV file, and return the lines read back."""
+    """Write the store out for spreadsheet and pandas users, a CSV file for each source.
+
+    The result has the files' lines, read back, with the header as line 0.
+    """
     warehouse = Warehouse(spark, store_dir)
     path = f"{warehouse.root}/fact_csv"
     fact_csv.write_fact_csv(read_fact(spark, data_dir, store_dir), path)

@@ -16,7 +16,10 @@ from gridloom.sources.warehouse import Warehouse
 def initialize_cursors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Start new sources from a validated start date, and say how far behind every source is."""
+    """Enrol sources that have never run, and show everyone's backlog in days.
+
+    One row per source, whose `run_mode` is `resume`, `first_run` or `bad_start`.
+    """
     warehouse = Warehouse(spark, store_dir)
     state = read_state(spark, data_dir, store_dir)
     started = cursors.with_cursor(state)
@@ -30,7 +33,11 @@ def initialize_cursors(
 
 
 def recover_after_crash(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring cursors and horizons into line with the store, and count doubled rows and skipped backfills."""
+    """Check saved progress against what is really stored, and correct it.
+
+    Use it on state inherited from a loader that was not atomic. One row per source. If `n_repeated` is
+    positive, run `compact_history`; if `n_overdue` is, run `backfill_curtailment`.
+    """
     warehouse = Warehouse(spark, store_dir)
     state, history, feed = (read(spark, data_dir, store_dir) for read in (read_state, read_fact, read_feed))
     findings = materialize(cursors.reconcile(state, history, feed))

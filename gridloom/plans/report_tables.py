@@ -15,8 +15,9 @@ from gridloom.sources.warehouse import Warehouse
 
 
 def build_fact_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the five-minute fact table of every complete day, lining reports up by position.
+    """Store the fact rows of all complete days, lining their reports up by column position.
 
+    One row per slot that all five reports have. Cursors are ignored, so this suits a full rebuild.
     Unusable files, incomplete days and slots with bad labels are set aside with their reasons.
     """
     warehouse = Warehouse(spark, store_dir)
@@ -33,34 +34,49 @@ def build_fact_table(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def build_fact_by_label(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the fact table by matching time labels, so a gap in one report can't shift its values."""
+    """Store the fact rows of all complete days, lining their reports up by time.
+
+    One row per time that all five reports name. Prefer this where `alignment_drift_audit` finds shifts.
+    """
     files = read_table(spark, data_dir, "report_files")
     feed = read_feed(spark, data_dir, store_dir)
     return Warehouse(spark, store_dir).publish("fact_by_label", fact.build_fact(files, feed, by="label"))
 
 
 def check_report_quality(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Grade every downloaded file for missing values and an incomplete time series."""
+    """Store a quality status for each download, so that flawed input can be traced later.
+
+    One row per file, superseded and unrecognized ones too.
+    """
     table = Warehouse(spark, store_dir).table("file_quality")
     table.replace(quality.file_status(read_spread(spark, data_dir, "report_files")))
     return table.read()
 
 
 def validate_report_layout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Decide which downloads may be loaded, and quarantine the unusable ones with their text."""
+    """Explain why each download is or is not used, and keep the unusable ones for inspection.
+
+    One row per file. Its `verdict` is `chosen`, `superseded`, or the fault that rules it out.
+    """
     files = read_table(spark, data_dir, "report_files")
     Warehouse(spark, store_dir).table("rejected_files").rewrite(quality.unusable_files(files))
     return quality.layout_verdicts(files)
 
 
 def unpivot_report_cells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store all usable reports as one long table of named, numbered cells."""
+    """Store every usable report in long form, the handiest shape for ad hoc SQL.
+
+    One row per file, series and slot, with the file's own labels next to the measure's name.
+    """
     cells = reports.unpivot_report(read_table(spark, data_dir, "report_files"))
     return Warehouse(spark, store_dir).publish("report_cells", cells)
 
 
 def normalize_reports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store a typed time series of each kind of report, so that incomplete days can be used too."""
+    """Store five narrow time series, one for each report, which need no complete day.
+
+    The result joins them: one row per time that any chosen report names, and `n_reports` that do.
+    """
     warehouse = Warehouse(spark, store_dir)
     slots = materialize(fact.measures_by_slot(read_table(spark, data_dir, "report_files")))
 

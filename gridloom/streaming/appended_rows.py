@@ -104,7 +104,11 @@ def _track_alerts(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState)
 def stream_oversupply_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Raise an alert when wind and solar reach half of demand, and clear it once they fall below 40 percent."""
+    """Warn while wind and solar cover so much of demand that curtailment is likely.
+
+    One row per alert. It opens at 50 percent and closes only below 40, so it does not flap, and each
+    day starts afresh.
+    """
     history = stream_table(spark, data_dir, "grid_history", files_per_batch)
     weeks = _by_week(history, _ALERT_ROW, share=share(sum_of(["solar_mw", "wind_mw"]), "demand_actual"))
     alerts = weeks.applyInPandasWithState(
@@ -140,9 +144,10 @@ def _quarter_hour_totals(counted: DataFrame, batch_id: int) -> DataFrame:
 def stream_system_totals(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each operator's demand, renewables and emissions for one-hour windows that slide by 15 minutes.
+    """Maintain moving hourly totals for an operator's live dashboard.
 
-    Each batch stores what its new rows add to each quarter of an hour, and a window is the sum of four.
+    One row per operator and one-hour window, a new one every 15 minutes. Each batch stores what its new
+    rows add to each quarter of an hour, and a window is the sum of four.
     """
     warehouse = Warehouse(spark, store_dir)
     history = stream_table(spark, data_dir, "grid_history", files_per_batch)

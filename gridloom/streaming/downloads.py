@@ -71,8 +71,9 @@ def stream_ingest_reports(
     files_per_batch: int | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Keep a fact table current from landing reports, in whatever order and batches they come.
+    """Build days as their reports land, in whatever order and batches they come.
 
+    The stored result always equals a batch build of the days between each cursor and the run date.
     Reports come from `landing_dir` if it is given, else from `report_files`.
     """
     warehouse = Warehouse(spark, store_dir)
@@ -95,7 +96,11 @@ def stream_day_completion(
     run_date: date = DEFAULT_RUN_DATE,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Track when each day has all five reports, and which days are overdue."""
+    """Show which reports each day still lacks, so that late publishers can be chased.
+
+    One row per downloaded day. It is `overdue` if it was completed after noon of the next day, or is
+    past and still incomplete.
+    """
     files = stream_table(spark, data_dir, "report_files", files_per_batch)
     arrivals = keep_current(Warehouse(spark, store_dir), "day_arrivals", reports.day_arrivals(files))
     deadline = f"CAST(date_add(report_date, 1) AS TIMESTAMP_NTZ) + INTERVAL '{DEADLINE_HOUR}' HOUR"
@@ -107,10 +112,11 @@ def stream_day_completion(
 def stream_quality_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count the quality statuses of landing files per operator and hour. Each file counts once.
+    """Tally quality statuses by hour of landing, which shows when a publisher's files go bad.
 
-    The stream counts per source, and operators are looked up afterwards. A join inside the
-    stream would send all files of a busy source through one task.
+    One row per operator, hour and status. A file that is delivered twice counts once. The stream counts
+    per source, and operators are looked up afterwards. A join inside the stream would send all files of
+    a busy source through one task.
     """
     counts = (
         quality.with_status(stream_table(spark, data_dir, "report_files", files_per_batch))

@@ -24,10 +24,11 @@ SESSION_STEP = 6
 def stream_backfill_curtailment(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Apply releases to the fact table as they arrive, and return the rows that were waiting for one.
+    """Backfill the store continuously from a stream of releases.
 
-    A release must arrive whole, and a source's releases in order. Each pending row is filled
-    from the first release that covers it, so a replayed batch finds nothing left to do.
+    The result has the rows that are or once were pending, with `filled_at` naming the release used. A
+    release must arrive whole, and a source's releases in order. Each pending row is filled from the
+    first release that covers it, so a replayed batch finds nothing left to do.
     """
     warehouse = Warehouse(spark, store_dir)
     fact = open_fact(warehouse, read_fact(spark, data_dir, store_dir))
@@ -44,10 +45,11 @@ def stream_backfill_curtailment(
 def stream_release_changes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Record every change of release token on the publication pages.
+    """Keep a log of when each publisher announced something new.
 
-    A late page can add a change or move one, so each page is parsed once, its token is kept,
-    and the changes of the sources in a batch are worked out again from their tokens.
+    One row for a source's first token and for each page whose token is not that of the page before. A
+    late page can add a change or move one, so each page is parsed once, its token is kept, and the
+    changes of the sources in a batch are worked out again from their tokens.
     """
     pages = stream_table(spark, data_dir, "release_pages", files_per_batch).drop("page_url")
     return keep_derived(
@@ -98,10 +100,11 @@ def sessions(half_hours: DataFrame) -> DataFrame:
 def stream_curtailment_sessions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Merge published curtailment into sessions, bridging pauses of up to half an hour.
+    """Join published curtailment into spells, as an operator would describe them.
 
-    Spark's session windows need a watermark or else emit all sessions with every batch, and they
-    keep a source in one task. Half-hours as state have none of these drawbacks.
+    One row per session; a break of more than 30 minutes starts a new one. Spark's session windows need
+    a watermark or else emit all sessions with every batch, and they keep a source in one task.
+    Half-hours as state have none of these drawbacks.
     """
     lines = stream_table(spark, data_dir, "feed_lines", files_per_batch)
     return keep_derived(
