@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, explain one, or run one."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridloom", description="Load and analyse five-minute grid data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs and queries")
+    commands.add_parser("describe", help="explain one job or query").add_argument("job", choices=JOBS, metavar="JOB")
     run = commands.add_parser("run", help="run one job or query")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of input tables")
@@ -43,6 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[arguments.job]
+    if arguments.command == "describe":
+        print(inspect.getdoc(job))
+        return
+
     accepted = inspect.signature(job).parameters
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
     for name in options.keys() - accepted.keys():

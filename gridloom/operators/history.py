@@ -95,6 +95,13 @@ def days_of(rows: DataFrame) -> DataFrame:
     return rows.select(*DAY_KEY).distinct()
 
 
+def day_index(history: DataFrame) -> DataFrame:
+    """All that planning a load needs of a stored day: its last `row_id` and operator, and `has_pending`."""
+    return history.groupBy(*DAY_KEY).agg(
+        *named(row_id="max(row_id)", operator_id="max_by(operator_id, row_id)", has_pending=f"bool_or({PENDING})")
+    )
+
+
 def day_totals(history: DataFrame) -> DataFrame:
     """Control totals per stored day, repeats included."""
     return history.groupBy(*DAY_KEY).agg(

@@ -39,6 +39,7 @@ def _label_times(labels: str) -> str:
 
 
 def series_lines(lines: str) -> str:
+    """A report's lines after its header."""
     return f"slice({lines}, 2, size({lines}))"
 
 

@@ -34,9 +34,9 @@ def rewrite_days(fact: StoredTable, due: DataFrame, feed: DataFrame) -> None:
         fact.replace(backfill.rejoin_pending(fact.read(months), due, feed))
 
 
-def apply_feed(fact: StoredTable, feed: DataFrame) -> None:
-    """Fill each pending stored row from the first release in `feed` that covers it."""
-    rewrite_days(fact, materialize(backfill.due_days(fact.read(), feed)), feed)
+def apply_feed(fact: StoredTable, pending: DataFrame, feed: DataFrame) -> None:
+    """Fill the days of `pending` in the store, each from the first release in `feed` that covers it."""
+    rewrite_days(fact, materialize(backfill.due_days(pending, feed)), feed)
 
 
 def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | No
     fact, due = run_together(
         spark,
         lambda: open_fact(Warehouse(spark, store_dir), stored),
-        lambda: materialize(backfill.due_days(stored, feed)),
+        lambda: materialize(backfill.due_days(history.pending_rows(stored), feed)),
     )
     rewrite_days(fact, due, feed)
     return fact.read().selectExpr(
@@ -137,12 +137,11 @@ def append_archived_days(
     files come from `archive_dir` if it is given, else from `history_files`.
     """
     stored = read_fact(spark, data_dir, store_dir, optional=True)
-    last_rows = stored.groupBy(*DAY_KEY).agg(*named(operator_id="max_by(operator_id, row_id)", row_id="max(row_id)"))
     typed = fact_csv.cast_to_schema(_archive_lines(spark, data_dir, archive_dir))
     fact, stored_days, archived = run_together(
         spark,
         lambda: open_fact(Warehouse(spark, store_dir), stored),
-        lambda: materialize(last_rows),
+        lambda: materialize(history.day_index(stored)),
         lambda: materialize(history.readings(typed, order="archive_id, line_no")),
     )
     above_id = last_row_id(stored_days)

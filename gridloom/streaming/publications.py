@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions import named
 from gridloom.functions.clock import tick_of, tick_time
 from gridloom.operators import feed, releases
-from gridloom.operators.history import PENDING
+from gridloom.operators.history import PENDING, pending_rows
 from gridloom.operators.timeline import merge_runs
 from gridloom.plans.current import open_fact, read_fact
 from gridloom.plans.fact_store import apply_feed
@@ -34,7 +34,7 @@ def stream_backfill_curtailment(
     fact = open_fact(warehouse, read_fact(spark, data_dir, store_dir))
 
     def apply_releases(batch: DataFrame, _batch_id: int) -> None:
-        apply_feed(fact, feed.valid_lines(feed.type_lines(batch)))
+        apply_feed(fact, pending_rows(fact.read()), feed.valid_lines(feed.type_lines(batch)))
         fact.compact(beyond=MAX_VERSIONS)
 
     drain(warehouse, "backfill", stream_table(spark, data_dir, "feed_lines", files_per_batch), apply_releases)

@@ -15,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_a_job_describes_its_result(capsys):
+    main(["describe", "daily_peaks"])
+    assert "One row per source and day" in capsys.readouterr().out
+
+
 def test_a_job_runs_with_its_options(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", ingest_state=[source_state(1, "3/1/2024")])
     main(
