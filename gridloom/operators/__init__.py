@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes anything."""
+"""Transformations from DataFrames to DataFrames. None of them touches a data or store folder."""

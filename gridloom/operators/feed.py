@@ -46,9 +46,15 @@ def valid_lines(typed: DataFrame) -> DataFrame:
 
 
 def current_release(lines: DataFrame) -> DataFrame:
-    """The lines of each source's latest release, even if none of them is valid."""
-    latest = lines.groupBy("source_id").agg(*named(fetched_at="max(fetched_at)"))
-    return lines.join(latest, RELEASE_KEY, "left_semi")
+    """The lines of each source's latest release, even if none of them is valid.
+
+    Lines are matched in blocks of ids, so a very large release spreads over many tasks.
+    """
+    key = [*RELEASE_KEY, "block_no"]
+    blocked = lines.selectExpr("*", f"{id_block('line_id')} AS block_no")
+    recency = "rank() OVER (PARTITION BY source_id ORDER BY fetched_at DESC)"
+    latest = blocked.select(*key).distinct().selectExpr("*", f"{recency} AS recency").filter("recency = 1")
+    return blocked.join(latest, key, "left_semi").drop("block_no")
 
 
 def current_feed(lines: DataFrame) -> DataFrame:
@@ -57,14 +63,16 @@ def current_feed(lines: DataFrame) -> DataFrame:
 
 
 def entries(feed: DataFrame) -> DataFrame:
-    """Each release's first line per slot, how many lines name that slot, and whether they disagree."""
+    """Each release's first values per slot, how many lines name that slot, and whether they disagree.
+
+    An entry takes the `line_id` of its last line, so entries are a feed with the same horizon.
+    """
+    firsts = {value: f"min_by({value}, line_id)" for value in CURTAILMENT}
     varies = " OR ".join(
         f"count({value}) NOT IN (0, count(*)) OR min({value}) IS DISTINCT FROM max({value})" for value in CURTAILMENT
     )
     return feed.groupBy(*RELEASE_KEY, *FEED_SLOT).agg(
-        *named(
-            **{value: f"min_by({value}, line_id)" for value in CURTAILMENT}, n_lines="count(*)", conflicting=varies
-        )
+        *named(**firsts, n_lines="count(*)", conflicting=varies, line_id="max(line_id)")
     )
 
 

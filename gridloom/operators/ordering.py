@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridloom.functions import named
+from gridloom.runtime import materialize
 
 
 def id_block(column: str) -> str:
@@ -19,9 +20,12 @@ def id_block(column: str) -> str:
     return f"shiftright({column}, 16)"
 
 
-def hour_block(timestamp: str) -> str:
-    """Blocks of one wall-clock hour."""
-    return f"unix_date(date({timestamp})) * 24L + hour({timestamp})"
+def with_range_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `range_block`, blocks of about equal size along the group and order columns, however these cluster.
+
+    The cuts come from a sample, so the rows are written to scratch space to keep them fixed.
+    """
+    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS range_block"))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], block: str, order: str, value: str) -> DataFrame:

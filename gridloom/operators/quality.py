@@ -8,7 +8,7 @@ from gridloom.functions import csv_text, named
 from gridloom.functions.clock import parse_slot_label
 from gridloom.functions.text import ascii_lower
 from gridloom.operators import reports
-from gridloom.operators.ordering import hour_block, with_previous
+from gridloom.operators.ordering import with_previous, with_range_blocks
 from gridloom.operators.reports import REPORT_KEY, USABLE
 from gridloom.schema import DAY_KEY, DEMAND, REPORTS, SLOTS_PER_DAY
 
@@ -200,8 +200,9 @@ def revisions(files: DataFrame) -> DataFrame:
     Downloads are paired by id first, so only reports that were downloaded twice are parsed.
     """
     downloads = reports.usable_files(files).select("file_id", *REPORT_KEY, "landed_at").distinct()
+    blocked = with_range_blocks(downloads, *REPORT_KEY, "landed_at", "file_id")
     pairs = (
-        with_previous(downloads, REPORT_KEY, hour_block("landed_at"), "landed_at, file_id", "file_id")
+        with_previous(blocked, REPORT_KEY, "range_block", "landed_at, file_id", "file_id")
         .filter("previous IS NOT NULL")
         .selectExpr("file_id", "previous AS previous_file_id", *REPORT_KEY)
     )

@@ -54,6 +54,12 @@ def distinct_files(files: DataFrame) -> DataFrame:
     return files.dropDuplicates(["file_id"])
 
 
+def files_of(files: DataFrame, days: DataFrame) -> DataFrame:
+    """The files of the given days. Their text is matched by id, so a day with very many spreads over tasks."""
+    wanted = files.select("file_id", *DAY_KEY).join(days, DAY_KEY, "left_semi").distinct()
+    return files.join(wanted, "file_id", "left_semi")
+
+
 def route_report_files(files: DataFrame) -> DataFrame:
     """Add each file's `kind`, from its name. Unfinished downloads and other reports have none."""
     tests = " ".join(f"WHEN contains(plain_name, '{spec.name_word}') THEN '{spec.kind}'" for spec in REPORTS)

@@ -8,6 +8,7 @@ from gridloom.functions import named
 from gridloom.functions.clock import tick_time_of_day
 from gridloom.operators import backfill, history
 from gridloom.operators.fact import measures_by_slot
+from gridloom.operators.reports import files_of
 from gridloom.plans.current import NOT_BACKFILLED, open_fact, read_fact, read_feed
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
@@ -63,7 +64,7 @@ def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str |
     """
     stored, files = read_fact(spark, data_dir, store_dir), read_table(spark, data_dir, "report_files")
     days = materialize(history.days_of(files).intersect(history.days_of(stored)))
-    patch = measures_by_slot(files.join(days, DAY_KEY, "left_semi"))
+    patch = measures_by_slot(files_of(files, days))
     patched = history.update_from(stored.join(days, DAY_KEY, "left_semi"), patch, SLOT_KEY, REPORT_MEASURES)
     fact, updated = run_together(
         spark, lambda: open_fact(Warehouse(spark, store_dir), stored), lambda: materialize(patched)

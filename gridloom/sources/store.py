@@ -97,8 +97,11 @@ class StoredTable:
 
         rows = self._scan(versions, months).filter("removed IS NULL")
         if replacements := [version for version in versions[1:] if version.change == "replace"]:
-            replaced = self._scan(replacements, months).select(*self.key, "version").distinct()
-            outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in self.key)])
+            # With the month in its key, no later step relies on this join's partitioning,
+            # which leaves Spark free to split a crowded day.
+            key = [*self.key, "month"] if self.by_month else self.key
+            replaced = self._scan(replacements, months).select(*key, "version").distinct()
+            outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in key)])
             rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
         return rows.selectExpr(*self.schema.names)
 

@@ -64,11 +64,19 @@ CATALOGUE = {
     "day_arrivals": TableSpec(DAY_KEY),
     "quality_counts": TableSpec(["source_id", "window_start", "status"]),
     "page_tokens": TableSpec(["snapshot_id"]),
-    "release_changes": TableSpec(["source_id"]),
+    "release_changes": TableSpec(
+        ["source_id"],
+        "source_id bigint, change_no int, snapshot_id bigint, fetched_at timestamp_ntz, "
+        "token string, previous_token string, href string",
+    ),
     "quarter_hour_totals": TableSpec(["batch_id"]),
     "oversupply_alerts": TableSpec(DAY_KEY),
     "curtailed_half_hours": TableSpec(["source_id", "half_hour"]),
-    "curtailment_sessions": TableSpec(["source_id"]),
+    "curtailment_sessions": TableSpec(
+        ["source_id"],
+        "source_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+        "n_slots bigint, first_seen timestamp_ntz",
+    ),
 }
 
 

@@ -50,7 +50,7 @@ def keep_derived(
     Only the sources that a batch touches are derived again. The derived table is returned.
     """
     kept = warehouse.table(kept_in, like=updates)
-    derived = warehouse.table(derived_in, like=derive(kept.read()))
+    derived = warehouse.table(derived_in)
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         changed = materialize(batch)

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from gridloom.operators.ordering import with_previous, with_running_totals
+from gridloom.operators.ordering import with_previous, with_range_blocks, with_running_totals
 from gridloom.operators.timeline import AT_HOME, NEARBY, merge_runs, with_margins
 from tests.compare import rows_of
 
@@ -29,6 +29,15 @@ def test_previous_value_crosses_blocks(ticks):
     )
 
 
+def test_range_blocks_split_a_group_whose_rows_share_their_time(ticks, many_tasks):
+    blocked = with_range_blocks(ticks.selectExpr("*", "0 AS landed_at"), "source_id", "landed_at", "tick")
+    assert max(count for _, count in blocked.groupBy("range_block").count().collect()) < ticks.count() / 4
+    split = with_previous(blocked, ["source_id"], "range_block", "landed_at, tick", "mw")
+    assert rows_of(split, "source_id", "tick", "previous") == rows_of(
+        ticks, "source_id", "tick", f"lag(mw) OVER ({WHOLE_GROUP})"
+    )
+
+
 def test_running_totals_cross_blocks(ticks):
     split = with_running_totals(ticks, ["source_id"], "tick DIV 50", "tick", mw="mw")
     assert rows_of(split, "source_id", "tick", "mw_before", "mw_total") == rows_of(

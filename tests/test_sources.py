@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import pytest
-
 from gridloom import duckdb_sql
 from gridloom.plans.audits import parse_release_pages
 from gridloom.plans.fact_store import export_fact_csv
@@ -21,17 +19,6 @@ from tests.builders import FEED_HEADER, download, feed_line, frame, march, workb
 from tests.compare import assert_rows, assert_same_table, rows_of, run_sql
 
 
-@pytest.fixture
-def many_tasks(spark):
-    """Make Spark split even small data, as it would large data."""
-    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": False}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_a_landing_folder_keeps_every_name_and_byte(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "report_files")
     folder = str(tmp_path / "landing zone")
