@@ -13,8 +13,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # A KLL sketch of this size misplaces a rank by under 0.15 percent, 99 times in 100.
 KLL_SIZE = 2048
-# An HLL sketch with 2**14 registers has a standard error of 0.8 percent.
-HLL_LOG_SIZE = 14
+# An HLL sketch with 2**15 registers has a standard error of 0.6 percent.
+HLL_LOG_SIZE = 15
 
 
 def measure_quantiles(history: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
