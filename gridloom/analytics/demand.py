@@ -83,6 +83,7 @@ def net_load_ramps(history: DataFrame, spans_minutes: tuple[int, ...] = RAMP_SPA
         for span, step in steps.items()
     }
     ramps = ", ".join(f"{span}, bigint(after_{span}) - demand_net" for span in steps)
+    # Grouping by `host_day` as well tells Spark that the rows are already in the right partitions.
     return (
         known.select("*", *named(**later))
         .filter(AT_HOME)

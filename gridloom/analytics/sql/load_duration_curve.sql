@@ -1,6 +1,7 @@
 -- uses: readings
 WITH ranked AS (
-    SELECT source_id, measure, mw, count(*) OVER (PARTITION BY source_id, measure) AS n, row_number() OVER falling AS place,
+    SELECT source_id, measure, mw, count(*) OVER (PARTITION BY source_id, measure) AS n, row_number()
+        OVER falling AS place,
         sum(mw) OVER falling AS total
     FROM readings UNPIVOT (mw FOR measure IN (demand_actual, demand_net))
     WINDOW falling AS (PARTITION BY source_id, measure ORDER BY mw DESC, row_id)

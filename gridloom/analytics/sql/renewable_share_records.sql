@@ -6,5 +6,6 @@ WITH daily AS (
 )
 SELECT *, lag(best_share) OVER by_date AS previous_share, lag(report_date) OVER by_date AS previous_date
 FROM daily d
-WHERE NOT EXISTS (FROM daily e WHERE e.source_id = d.source_id AND e.report_date < d.report_date AND e.best_share >= d.best_share)
+WHERE NOT EXISTS (FROM daily e WHERE e.source_id = d.source_id AND e.report_date < d.report_date
+    AND e.best_share >= d.best_share)
 WINDOW by_date AS (PARTITION BY source_id ORDER BY report_date)

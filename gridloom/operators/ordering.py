@@ -84,7 +84,9 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, **aggregates
     through = f"OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING)"
     whole = f"OVER ({group} ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     totals = {
-        "n_through": f"sum(n) {through}", "sum_through": f"sum(n * value) {through}", "n_total": f"sum(n) {whole}"
+        "n_through": f"sum(n) {through}",
+        "sum_through": f"sum(n * value) {through}",
+        "n_total": f"sum(n) {whole}",
     }
     return (
         rows.selectExpr("*", f"{value} AS value")

@@ -5,7 +5,8 @@ SELECT source_id, fetched_at, count(*) AS n_lines, count(*) FILTER (valid) AS n_
     next_fetched_at IS NULL AS is_current
 FROM (
     SELECT *, (feed_date, hour_no, interval_no) AS slot,
-        lag((feed_date, hour_no, interval_no)) OVER (PARTITION BY source_id, fetched_at, valid ORDER BY line_id) AS previous
+        lag((feed_date, hour_no, interval_no))
+            OVER (PARTITION BY source_id, fetched_at, valid ORDER BY line_id) AS previous
     FROM typed_feed
 )
 JOIN releases USING (source_id, fetched_at)

@@ -1,6 +1,7 @@
 -- uses: readings, current_releases, entries
 SELECT source_id, report_date, count(*) AS n_compared,
-    count(*) FILTER (abs(wind_curtail_mw - coalesce(wind, 0)) > 0.001 OR abs(solar_curtail_mw - coalesce(solar, 0)) > 0.001) AS n_stale,
+    count(*) FILTER (abs(wind_curtail_mw - coalesce(wind, 0)) > 0.001
+        OR abs(solar_curtail_mw - coalesce(solar, 0)) > 0.001) AS n_stale,
     sum(wind_curtail_mw + solar_curtail_mw) / 12 AS stored_mwh,
     sum(coalesce(wind, 0) + coalesce(solar, 0)) / 12 AS published_mwh
 FROM readings

@@ -13,13 +13,16 @@ FROM (
     SELECT *,
         list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1), lambda x:
             CASE WHEN x LIKE '"%'
-                THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(x, '^"(?:[^"]|"")*"?', '')
+                THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(x,
+                    '^"(?:[^"]|"")*"?', '')
                 ELSE x END) AS f,
-        list_transform(f, lambda x: CASE WHEN regexp_full_match(x, ' *-?\d+(\.\d+)? *') THEN trim(x)::DOUBLE END) AS numbers,
+        list_transform(f, lambda x: CASE WHEN regexp_full_match(x, ' *-?\d+(\.\d+)? *')
+            THEN trim(x)::DOUBLE END) AS numbers,
         list_transform(numbers, lambda x: CASE WHEN x = floor(x) THEN try_cast(x AS INT) END) AS wholes
     FROM (
         SELECT archive_id, source_id, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_no
-        FROM (SELECT *, regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', ''), '[^\r\n]+') AS lines FROM history_files)
+        FROM (SELECT *, regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', ''), '[^\r\n]+') AS lines
+            FROM history_files)
     )
 )
 WHERE line_no > 0 AND len(f) = 33 AND regexp_full_match(f[1], '\d\d?/\d\d?/\d{4}') AND report_date IS NOT NULL

@@ -2,7 +2,8 @@
 SELECT file_id, line_no,
     list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1), lambda f:
         CASE WHEN f LIKE '"%'
-            THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"?', '')
+            THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(f, '^"(?:[^"]|"")*"?',
+                '')
             ELSE f END) AS fields
 FROM (
     SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) - 1 AS line_no

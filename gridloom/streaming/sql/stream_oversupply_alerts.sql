@@ -4,7 +4,8 @@ WITH shares AS (
     FROM readings WHERE demand_actual > 0 AND solar_mw IS NOT NULL AND wind_mw IS NOT NULL
 ),
 stretches AS (
-    SELECT *, min(slot_time) FILTER (part < 0.4) OVER (PARTITION BY source_id, report_date ORDER BY slot_time DESC) AS closed_at
+    SELECT *, min(slot_time) FILTER (part < 0.4)
+        OVER (PARTITION BY source_id, report_date ORDER BY slot_time DESC) AS closed_at
     FROM shares QUALIFY part >= 0.4
 ),
 alerted AS (

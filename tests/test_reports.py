@@ -5,9 +5,14 @@ from __future__ import annotations
 import pytest
 
 from gridloom.operators import quality
-from gridloom.operators.feed import attach_curtailment, current_feed
+from gridloom.operators.backfill import backfill
+from gridloom.operators.fact import build_fact
+from gridloom.operators.feed import RELEASE_KEY, attach_curtailment, current_feed, feed_horizon
+from gridloom.operators.history import pending_rows
 from gridloom.plans import report_tables
+from gridloom.runtime import materialize
 from gridloom.schema import DEMAND, NET_DEMAND, REPORTS, SLOT_KEY, SUPPLY
+from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from tests.builders import (
     LABELS,
@@ -21,7 +26,7 @@ from tests.builders import (
     stored_row,
     write_tables,
 )
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +88,23 @@ def test_each_kind_gets_its_own_table(spark, data_dir, store_dir):
     assert tables["net_demand"].columns == [*SLOT_KEY, "demand_net"]
 
 
+def test_both_alignments_agree_on_regular_reports(spark):
+    files = frame(spark, "report_files", day_of_reports(1, march(1), [*LABELS, "24:00"]))
+    feed = current_feed(frame(spark, "feed_lines", [feed_line(1, march(2), march(1), 12, 1, 4, 5)]))
+    by_position = rows_of(build_fact(files, feed, by="position"))
+    assert len(by_position) == 288 and by_position == rows_of(build_fact(files, feed, by="label"))
+
+
+def test_building_and_then_backfilling_equals_building_with_the_later_feed(spark, medium_dir):
+    files = read_table(spark, medium_dir, "report_files")
+    later = materialize(current_feed(read_table(spark, medium_dir, "feed_lines")))
+    earlier = later.join(feed_horizon(later), RELEASE_KEY).filter("feed_date < date_sub(horizon, 2)").drop("horizon")
+    built = materialize(build_fact(files, earlier))
+    backfilled = backfill(built, later)
+    assert pending_rows(backfilled).count() < pending_rows(built).count()
+    assert_same_table(backfilled.toArrow(), build_fact(files, later).toArrow())
+
+
 def test_the_four_statuses(spark):
     expected = {
         report_text(3, LABELS[:24] + LABELS[36:]): "OK",
