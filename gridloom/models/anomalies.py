@@ -28,7 +28,7 @@ TRAITS = {
     "import_share": _per_demand("imports_mw"),
     "carbon_intensity": _per_demand(sum_of(EMISSIONS.measures)),
     "supply_imbalance": _per_demand(f"abs({sum_of(SUPPLY.measures)} - demand_actual)"),
-    "missing_demand": f"1 - count(demand_actual) / {SLOTS_PER_DAY}",
+    "net_imbalance": _per_demand("abs(bigint(demand_actual) - solar_mw - wind_mw - demand_net)"),
 }
 
 # Deviations below this are immaterial, even in a trait that hardly ever moves.
@@ -38,9 +38,14 @@ _SCORE_BANDS = 1000
 
 
 def _deviations(history: DataFrame) -> DataFrame:
-    """Each day's traits less their source's medians. A trait that can't be computed counts as usual."""
-    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(n_readings="int(count(*))", **TRAITS))
-    centred = {name: f"coalesce({name} - median({name}) OVER (PARTITION BY source_id), 0D)" for name in TRAITS}
+    """Each day's traits less their source's medians. A trait that can't be computed counts as usual.
+
+    Part of a day always differs from a whole one, and gaps have a check of their own, so
+    deviations fade quickly as a day's coverage falls.
+    """
+    sizes = {"n_readings": "int(count(*))", "weight": f"pow(count(demand_actual) / {SLOTS_PER_DAY}, 3)"}
+    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(**sizes, **TRAITS))
+    centred = {name: f"coalesce({name} - median({name}) OVER (PARTITION BY source_id), 0D) * weight" for name in TRAITS}
     return days.select(*DAY_KEY, "n_readings", *named(**centred))
 
 

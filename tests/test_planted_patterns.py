@@ -99,9 +99,11 @@ def test_two_distinct_shapes_have_no_components(results):
     assert results[queries.load_shape_components].empty
 
 
-def test_the_days_with_an_import_surge_and_a_gap_stand_out(results):
-    top = results[queries.unusual_grid_days].query("source_id == 1").nsmallest(2, "source_rank")
-    assert dict(zip(top.report_date, top.main_trait)) == {march(7): "import_share", march(6): "missing_demand"}
+def test_an_import_surge_stands_out_and_a_mere_gap_does_not(results):
+    days = results[queries.unusual_grid_days].query("source_id == 1").set_index("report_date")
+    surge, gap = days.loc[march(7)], days.loc[march(6)]
+    assert (surge.rank_no, surge.main_trait) == (1, "import_share")
+    assert surge.score > 10 * gap.score
 
 
 def test_days_are_ranked_by_falling_score(results):
