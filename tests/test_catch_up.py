@@ -10,6 +10,7 @@ from gridloom.plans.audits import detect_new_release
 from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.feed_tables import refresh_curtailment_feed
 from gridloom.runtime import run_together
+from gridloom.schema import NET_DEMAND
 from gridloom.sources.landing import write_landing_folder
 from gridloom.sources.store import StoredTable
 from gridloom.sources.warehouse import Warehouse
@@ -139,6 +140,16 @@ def test_a_new_installation_loads_a_landing_folder_day_after_day(spark, tmp_path
     assert [row[2] for row in stored] == sorted({row[2] for row in stored})
 
 
+def test_the_daily_run_can_align_by_label_and_compacts_its_tables(spark, tmp_path, store_dir, monkeypatch):
+    monkeypatch.setattr("gridloom.plans.catch_up.MAX_VERSIONS", 1)
+    files = [*make.day_of_reports(1, march(1), LABELS[:3]), make.report_file(1, march(1), NET_DEMAND, ["0:00", "0:10"])]
+    data_dir = make.write_tables(tmp_path, ingest_state=[make.source_state(1, "2/29/2024")], report_files=files)
+    daily_catch_up(spark, data_dir, store_dir, align_by="label")
+    fact = Warehouse(spark, store_dir).table("fact")
+    assert rows_of(fact.read(), "time_label", "demand_net") == [("00:00", 2000), ("00:10", 2001)]
+    assert len(fact.versions()) == 1
+
+
 def test_a_refresh_replaces_only_refreshed_feeds_and_only_once(spark, data_dir, store_dir):
     untouched = [(3, "unchanged", "old"), (4, "failed", "old"), (6, "no_token", "")]
     assert_rows(
