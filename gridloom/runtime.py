@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -75,16 +76,37 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into shared storage.
 
     The result survives lost executors, and because its size on disk is known, Spark
     broadcasts it in a join only if it really is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize`, whose tables are removed at the end of the block."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _written(rows, folder)
+    finally:
+        file_system, location = _hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
+def rename_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished folder its final name, which must be free."""
+    file_system, location = _hadoop_path(spark, path)
+    if file_system.exists(location) or not file_system.rename(_hadoop_path(spark, draft)[1], location):
+        raise OSError(f"Could not rename {draft} to {path}")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
