@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from gridloom.llm.arrays import offsets_of, run_offsets
@@ -74,6 +75,31 @@ def map_column(
     return rows.mapInArrow(run, StructType(fields))
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Stream each partition's rows through a generator, holding about a slice of input and output at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for made in transform(row for part in _parts(batches) for row in part.to_pylist()):
+            held.append(made)
+            size += _ROW_BYTES + sum(len(value) for value in made.values() if isinstance(value, str | bytes))
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup batches sorted by integer keys into tables of whole groups, each with its groups' offsets.
 
@@ -86,15 +112,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         held.clear()
         return table, run_offsets(*(table[key].to_numpy() for key in keys))
 
-    for batch in batches:
-        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
-        for start in range(0, len(batch), step):
-            part = batch.slice(start, step)
-            last_group = run_offsets(*(part[key].to_numpy() for key in keys))[-2]
-            if last_group or (held and any(held[-1][key][-1] != part[key][0] for key in keys)):
-                held.append(part.slice(0, last_group))
-                yield release()
-            held.append(part.slice(last_group))
+    for part in _parts(batches):
+        last_group = run_offsets(*(part[key].to_numpy() for key in keys))[-2]
+        if last_group or (held and any(held[-1][key][-1] != part[key][0] for key in keys)):
+            held.append(part.slice(0, last_group))
+            yield release()
+        held.append(part.slice(last_group))
     if held:
         yield release()
 
