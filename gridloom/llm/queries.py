@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import zlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.llm.arrays import offsets_of
+from gridloom.llm.batches import map_column
 from gridloom.llm.bpe import BytePairCodec, bpe_decode, bpe_encode
 from gridloom.llm.embedding_dedup import embedding_components
 from gridloom.llm.language_id import identify_language, train_language_model
+from gridloom.llm.licenses import scan_licenses
 from gridloom.llm.minhash_dedup import near_duplicate_classes
+from gridloom.llm.packing import WordTokenizer, cut_pieces, pack_pieces, tokenize
+from gridloom.llm.pii import replace_pii
 from gridloom.llm.quality import score_quality, train_quality_model
+from gridloom.llm.search import build_index, search_index
 from gridloom.llm.tokens import vocabulary_file
+from gridloom.llm.warc import read_warc, write_warc
+from gridloom.runtime import materialize, scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.gridloom.surrogates.secret"
+PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +37,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key for surrogates that the session is configured with, if any."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+
+
+def _checksums(pieces: pa.ListArray) -> pa.Array:
+    ids, offsets = pieces.flatten().to_numpy().astype("<u4"), offsets_of(pieces.value_lengths().to_numpy())
+    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets)], pa.int64())
+
+
+def document_pieces(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens in pieces ready for packing, each with the CRC-32 of its little-endian ids."""
+    tokenizer = WordTokenizer(vocabulary_file(WORD_VOCABULARY, tokenizer_dir))
+    pieces = cut_pieces(tokenize(docs.select("doc_id", "text"), tokenizer, END_OF_DOCUMENT))
+    return map_column(pieces, "token_ids", _checksums, "ids_crc32", "long", keep_source=keep_ids)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
@@ -29,6 +63,19 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a document that states a license, with its template, containment and position."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in scratch space, and describe each record as it is read back."""
+    archive_dir = archive_dir or scratch_folder(spark)
+    write_warc(read_corpus_table(spark, data_dir, "pages"), archive_dir)
+    records = read_warc(spark, archive_dir)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter are `held_out` of training, to measure accuracy on."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, folds=4)
@@ -36,6 +83,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 4,096 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_pieces(document_pieces(docs, keep_ids=False, tokenizer_dir=tokenizer_dir)).select(PIECE_COLUMNS)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one kept."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
@@ -58,3 +111,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents, for each document whose id is divisible by 100."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return search_index(materialize(build_index(docs)), docs.filter("doc_id % 100 = 0"), id_col="doc_id")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data and secrets, and where those stand."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_pii(docs, surrogate_key(spark)).withColumn("n_replaced", F.size("pii_spans"))
