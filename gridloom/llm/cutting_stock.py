@@ -10,6 +10,12 @@ import heapq
 import numpy as np
 
 _TOLERANCE = 1e-9
+_PULL = 0.9
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A matrix-vector product on the calling thread. At this size, waking BLAS threads costs more than it saves."""
+    return np.einsum("ij,j->i", matrix, vector)
 
 
 def length_classes(histogram: np.ndarray, max_classes: int) -> np.ndarray:
@@ -50,36 +56,62 @@ def best_patterns(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.
     return patterns
 
 
+class _Basis:
+    """A revised simplex's solution: one pattern per item, how often each is used, and the patterns' inverse."""
+
+    def __init__(self, lengths: np.ndarray, demand: np.ndarray, capacity: int) -> None:
+        self.patterns, self.inverse = np.diag(capacity // lengths), np.diag(1 / (capacity // lengths))
+        self.uses = _times(self.inverse, demand)
+
+    @property
+    def duals(self) -> np.ndarray:
+        return self.inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """Use a pattern as often as the demand allows, and return the row of the one that it drives out."""
+        direction = _times(self.inverse, pattern)
+        limits = np.divide(self.uses, direction, out=np.full(len(direction), np.inf), where=direction > 1e-7)
+        row = limits.argmin()
+        pivot_row, moved = self.inverse[row] / direction[row], np.flatnonzero(direction)
+        self.inverse[moved] -= direction[moved, None] * pivot_row
+        self.uses = np.maximum(self.uses - limits[row] * direction, 0)
+        self.patterns[row], self.inverse[row], self.uses[row] = pattern, pivot_row, limits[row]
+        return row
+
+
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """A good start: fill bins around the longest item left, saving the short items for last."""
+    basis, is_left = _Basis(lengths, demand, capacity), np.ones(len(lengths), bool)
+    while is_left.any():
+        pattern = np.zeros(len(lengths))
+        pattern[is_left] = best_patterns(lengths[is_left], (lengths[is_left] / capacity) ** 1.01, capacity)[-1]
+        is_left[basis.enter(pattern)] = False
+    return basis
+
+
 def solve_relaxation(
     lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional uses that meet the demand within `gap`, or half a bin, of the fewest bins.
+    """Patterns and their fractional uses that meet the demand, provably within `gap` or one bin of the fewest bins.
 
-    A revised simplex keeps one pattern per item. Its dual prices go to the knapsack, whose best
-    patterns enter while they lower the total. Farley's bound proves when the total is low enough.
+    The knapsack offers the simplex new patterns. Its prices are the duals, drawn towards the prices with
+    the best lower bound so far (Wentges, 1997), which keeps wasteful patterns out and saves most pivots.
     """
-    patterns, inverse = np.diag(capacity // lengths), np.diag(1 / (capacity // lengths))
     # Slightly uneven demands keep the simplex from cycling among equal solutions.
-    uses = inverse @ (demand + 1e-5 * np.random.default_rng(0).random(len(demand)))
-    lower_bound = lengths @ demand / capacity
+    demand = demand + 1e-4 * np.random.default_rng(0).random(len(demand))
+    basis, best_prices, pull = _greedy_basis(lengths, demand, capacity), lengths / capacity, _PULL
     while True:
-        prices = inverse.sum(axis=0)
+        prices = pull * best_prices + (1 - pull) * basis.duals
         offers = best_patterns(lengths, prices, capacity)
-        best_worth = (offers @ prices).max()
-        lower_bound = max(lower_bound, uses.sum() / best_worth)
-        if uses.sum() - lower_bound <= max(gap * lower_bound, 0.5):
-            return patterns, uses
-
-        edge_lengths = np.sqrt(1 + ((inverse @ offers.T) ** 2).sum(axis=0))
-        while (gains := offers @ inverse.sum(axis=0) - 1).max() > (best_worth - 1) / 20:
-            entering = (gains / edge_lengths).argmax()
-            direction = inverse @ offers[entering]
-            limits = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7)
-            leaving = limits.argmin()
-            pivot_row = inverse[leaving] / direction[leaving]
-            inverse -= direction[:, None] * pivot_row
-            uses = np.maximum(uses - limits[leaving] * direction, 0)
-            patterns[leaving], inverse[leaving], uses[leaving] = offers[entering], pivot_row, limits[leaving]
+        # Scaled so that no pattern is worth over one bin, any prices bound the total from below (Farley, 1990).
+        best_prices = max(best_prices, prices / _times(offers, prices).max(), key=demand.dot)
+
+        best_gain = _times(offers, basis.duals).max() - 1
+        pull = _PULL if best_gain > _TOLERANCE else pull * _PULL
+        while (gains := _times(offers, basis.duals) - 1).max() > max(best_gain / 4, _TOLERANCE):
+            basis.enter(offers[gains.argmax()])
+        if basis.uses.sum() - best_prices @ demand <= max(gap * best_prices @ demand, 1):
+            return basis.patterns, basis.uses
 
 
 def _round(
