@@ -172,9 +172,11 @@ def search_index(
     """Each query's `k` best documents by BM25, as (query_id, rank, doc_id, score). Lower ids win ties.
 
     A query is the distinct words of its whole text, and a word found in n of N documents weighs
-    ln(1 + (N - n + 0.5) / (n + 0.5)). Only documents that share a word are returned, so a null, empty
-    or unmatched query gives no row. Rows that share an id are one query, and rows without an id are
-    left out. Other columns are ignored, and an empty index or query table gives an empty result.
+    ln(1 + (N - n + 0.5) / (n + 0.5)). Each word's score is rounded to 2**-24, which makes ties exact.
+
+    Only documents that share a word are returned, so a null, empty or unmatched query gives no row.
+    Rows that share an id are one query, and rows without an id are left out. Other columns are ignored,
+    and an empty index or query table gives an empty result.
     """
     n_docs, n_words = index.selectExpr("coalesce(sum(n_docs), 1)", "greatest(sum(n_words), 1)").first()
     ranking = _Ranking(k, k1, b, n_words / n_docs)

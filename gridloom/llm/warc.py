@@ -48,7 +48,8 @@ _SORT_KEY = f"""concat_ws(
 
 def _captures(pages: DataFrame, id_col: str, url_col: str, payload_col: str, date_col: str | None) -> DataFrame:
     seconds = F.unix_seconds(pages[date_col].cast("timestamp")) if date_col else F.lit(0)
-    instant = "timestampadd(SECOND, coalesce(seconds, 0), TIMESTAMP_NTZ '1970-01-01')"
+    # Unlike `date_format`, a cast to text doesn't pass through the session's time zone.
+    instant = "string(timestampadd(SECOND, coalesce(seconds, 0), TIMESTAMP_NTZ '1970-01-01'))"
     return (
         pages.select(
             pages[id_col].cast("long").alias("page_id"),
@@ -56,7 +57,7 @@ def _captures(pages: DataFrame, id_col: str, url_col: str, payload_col: str, dat
             F.coalesce(pages[payload_col].cast("binary"), F.lit(b"")).alias("payload"),
             seconds.alias("seconds"),
         )
-        .withColumns({"date": F.date_format(F.expr(instant), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "content": F.sha2("payload", 256)})
+        .withColumns({"date": F.expr(f"concat(replace({instant}, ' ', 'T'), 'Z')"), "content": F.sha2("payload", 256)})
         .withColumn("key", F.expr(_SORT_KEY))
     )
 
