@@ -1,13 +1,15 @@
-"""Each day's most similar days within its operator, exactly, without comparing all pairs.
+"""Each day's most similar days within its operator, without comparing all pairs.
 
-An operator's shapes are halved, level by level, into cells of bounded size, as in a k-d tree.
-A shape is first matched within its own cell. That gives it a radius, and it then visits only
-the other cells that reach into that radius.
+A *tree* sorts an operator's shapes by the signs of random projections, and cuts that order into
+cells of bounded size (an LSH forest: Bawa, Condie and Ganesan, 2005). Shapes are compared, by
+true distance, only within cells, so a tree's cost is linear in the days. Trees are added until
+the recall, measured against an exact search for a bounded sample of days, is high enough.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions import named
+from gridloom.operators.ordering import with_range_blocks, with_running_totals
 from gridloom.runtime import materialize
 from gridloom.schema import DAY_KEY
 
-_CELL = ["operator_id", "cell"]
+_CELL = ["operator_id", "tree", "cell"]
 _MATCHES = "shape_id string, match_source_id bigint, match_date date, distance double"
 _QUERIES_PER_STEP = 512
+_CODE_BITS = 48
+_RECALL_SAMPLE = 400
 
 
 def _matrix(shapes: pa.ChunkedArray) -> np.ndarray:
@@ -57,68 +62,81 @@ def _search(queries: DataFrame, candidates: DataFrame, keys: list[str], k: int)
     return asking.groupBy(*keys).cogroup(offering.groupBy(*keys)).applyInArrow(partial(_nearest, k), _MATCHES)
 
 
-def _split_into_cells(candidates: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Halve every oversized cell at the mean of its most varied hour. Returns the cuts of each level too."""
-    placed, levels = materialize(candidates.selectExpr("*", "'' AS cell")), []
-    while True:
-        oversized = placed.groupBy(*_CELL).count().filter(f"count > {cell_size}")
-        if oversized.isEmpty():
-            return placed, levels
-        hours = (
-            placed.join(oversized, _CELL, "left_semi")
-            .selectExpr(*_CELL, "posexplode(shape) AS (axis, x)")
-            .groupBy(*_CELL, "axis")
-            .agg(*named(low="min(x)", high="max(x)", mean="avg(x)", variance="var_pop(x)"))
-            .filter("low < high")
-        )
-        # A mean that rounding has pushed out of range would leave one half empty.
-        best = "max(struct(variance, axis, IF(mean >= low AND mean < high, mean, low) AS at))"
-        levels.append(materialize(hours.groupBy(*_CELL).agg(*named(cut=best))))
-        side = "CASE WHEN shape[cut.axis] > cut.at THEN '1' WHEN shape[cut.axis] <= cut.at THEN '0' ELSE '' END"
-        halved = placed.join(levels[-1], _CELL, "left").withColumn("cell", F.expr(f"concat(cell, {side})"))
-        placed = materialize(halved.drop("cut"))
-
-
-def _cells_within_radius(queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row per query and cell, other than its own, that may hold something within its `radius`."""
-    sides = """CASE
-        WHEN cut IS NULL THEN array('')
-        WHEN abs(shape[cut.axis] - cut.at) < radius THEN array('0', '1')
-        ELSE array(IF(shape[cut.axis] > cut.at, '1', '0'))
-    END"""
-    visits = queries.selectExpr("operator_id", "shape_id", "shape", "radius", "cell AS home", "'' AS cell")
-    for cuts in levels:
-        branches = visits.join(cuts, _CELL, "left").selectExpr("*", f"explode({sides}) AS side")
-        visits = branches.selectExpr("* EXCEPT (cell, cut, side)", "concat(cell, side) AS cell")
-    return visits.filter("cell != home")
-
-
-def _search_other_cells(visits: DataFrame, candidates: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """Search each visited cell. One with many visitors is copied, so that they spread over tasks."""
-    copies = visits.groupBy(*_CELL).agg(*named(n_copies=f"int(ceil(count(*) / {cell_size}))"))
-    salted = visits.join(copies, _CELL).selectExpr("*", "pmod(hash(shape_id), n_copies) AS copy_no")
-    copied = candidates.join(copies, _CELL).selectExpr("*", "explode(sequence(0, n_copies - 1)) AS copy_no")
-    return _search(salted, copied, [*_CELL, "copy_no"], k)
-
-
-def similar_days(shapes: DataFrame, k: int = 5, cell_size: int = 4096) -> DataFrame:
-    """For every day with a shape, the `k` other days of its operator with the nearest shapes."""
-    if cell_size <= k:
-        raise ValueError("A cell must hold more than k shapes")
+def _sign_codes(middle: np.ndarray, shapes: pa.Array, trees: pa.Array) -> pa.Array:
+    centred, trees = shapes.flatten().to_numpy().reshape(-1, len(middle)) - middle, trees.to_numpy()
+    codes = np.zeros(len(trees), np.int64)
+    for tree in np.unique(trees):
+        directions = np.random.default_rng(tree).normal(size=(len(middle), _CODE_BITS))
+        codes[trees == tree] = (centred[trees == tree] @ directions > 0) @ (1 << np.arange(_CODE_BITS))
+    return pa.array(codes)
+
+
+def place_in_cells(candidates: DataFrame, trees: range, cell_size: int) -> DataFrame:
+    """One row per shape and tree, with its `cell` of the operator's `n_cells`, which are equal in size."""
+    means = candidates.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
+    middle = np.array([mean for _, mean in sorted(means)])
+
+    def code(shapes: pa.Array, trees: pa.Array) -> pa.Array:
+        return _sign_codes(middle, shapes, trees)
+
+    copied = candidates.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree")
+    coded = copied.withColumn("code", F.arrow_udf(code, "long")("shape", "tree"))
+    order = ["code", *DAY_KEY]
+    blocked = with_range_blocks(coded, "operator_id", "tree", *order)
+    return with_running_totals(blocked, ["operator_id", "tree"], "range_block", ", ".join(order), days="1").selectExpr(
+        *copied.columns, f"ceil(days_total / {cell_size}) AS n_cells", "days_before * n_cells DIV days_total AS cell"
+    )
+
+
+def _closest(matches: DataFrame, k: int) -> DataFrame:
+    """Each shape's `k` nearest of the days that it has met, each day once."""
+    rank = "dense_rank() OVER (PARTITION BY shape_id ORDER BY distance, match_source_id, match_date)"
+    return matches.selectExpr("*", f"{rank} AS rank_no").filter(f"rank_no <= {k}").drop("rank_no").distinct()
+
+
+def _true_radii(cells: DataFrame, k: int) -> DataFrame:
+    """For a bounded sample of shapes, the distance of the true k-th nearest, found in every cell of one tree."""
+    sample = cells.filter("twin_no = 1").orderBy("shape_id").limit(_RECALL_SAMPLE)
+    everywhere = sample.withColumn("cell", F.expr("explode(sequence(0, n_cells - 1))"))
+    nearest = _closest(_search(everywhere, cells, _CELL, k), k)
+    return materialize(nearest.groupBy("shape_id").agg(*named(radius="max(distance)")))
+
+
+def _search_forest(candidates: DataFrame, k: int, cell_size: int, recall: float, trees_per_pass: int) -> DataFrame:
+    """Each shape's `k` nearest days as found in trees, of which the first is the shape itself."""
+    best, radii = None, None
+    for first in count(0, trees_per_pass):
+        cells = place_in_cells(candidates, range(first, first + trees_per_pass), cell_size)
+        met = _search(cells.filter("twin_no = 1"), cells, _CELL, k)
+        best = materialize(_closest(met if best is None else met.union(best), k))
+        radii = _true_radii(cells.filter("tree = 0"), k) if radii is None else radii
+        missed = best.join(F.broadcast(radii), "shape_id").selectExpr("avg(int(distance > radius))").first()[0]
+        if missed * k / (k - 1) <= 1 - recall:
+            return best
+
+
+def similar_days(
+    shapes: DataFrame, k: int = 5, cell_size: int = 4096, recall: float = 0.95, trees_per_pass: int = 8
+) -> DataFrame:
+    """For every day with a shape, `k` other days of its operator with the nearest shapes, and their true distances.
+
+    About `recall` of the matches, or more, are among their day's true `k` nearest. For an operator whose
+    days fill only one cell, all trees are the same, so that cell is searched once and all matches are.
+    """
+    if cell_size < 2 * (k + 1):
+        raise ValueError("Half a cell must hold more than k shapes")
     # Equal shapes search once. One extra match makes up for the day itself being found.
     wanted = k + 1
     days = shapes.selectExpr("*", "md5(concat(operator_id, string(shape))) AS shape_id")
     twin_no = "row_number() OVER (PARTITION BY shape_id ORDER BY source_id, report_date)"
-    candidates = days.selectExpr("*", f"{twin_no} AS twin_no").filter(f"twin_no <= {wanted}")
-
-    placed, levels = _split_into_cells(candidates, cell_size)
-    queries = placed.filter("twin_no = 1")
-    matches = _search(queries, placed, _CELL, wanted)
-    if levels:
-        matches = materialize(matches)
-        radii = matches.groupBy("shape_id").agg(*named(radius=f"IF(count(*) = {wanted}, max(distance), double('inf'))"))
-        visits = materialize(_cells_within_radius(queries.join(radii, "shape_id"), levels))
-        matches = matches.unionByName(_search_other_cells(visits, placed, wanted, cell_size))
+    candidates = materialize(days.selectExpr("*", f"{twin_no} AS twin_no").filter(f"twin_no <= {wanted}"))
+
+    divided = candidates.groupBy("operator_id").count().filter(f"count > {cell_size}")
+    whole = candidates.join(divided, "operator_id", "left_anti")
+    matches = _search(whole.filter("twin_no = 1"), whole, ["operator_id"], wanted)
+    if not divided.isEmpty():
+        in_trees = candidates.join(divided, "operator_id", "left_semi")
+        matches = matches.union(_search_forest(in_trees, wanted, cell_size, recall, trees_per_pass))
 
     rank = "row_number() OVER (PARTITION BY source_id, report_date ORDER BY distance, match_source_id, match_date)"
     return (

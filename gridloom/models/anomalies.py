@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from gridloom.functions import clamp, double_array, named, share, sum_of
 from gridloom.operators.history import readings_by_day
+from gridloom.operators.ordering import with_range_blocks, with_running_totals
 from gridloom.runtime import materialize
 from gridloom.schema import DAY_KEY, EMISSIONS, SLOTS_PER_DAY, SUPPLY
 
@@ -34,7 +35,6 @@ TRAITS = {
 # Deviations below this are immaterial, even in a trait that hardly ever moves.
 _MIN_SCALE = 0.005
 _CLIP_SCALES = 4
-_SCORE_BANDS = 1000
 
 
 def _deviations(history: DataFrame) -> DataFrame:
@@ -63,15 +63,12 @@ def _precision(deviations: DataFrame) -> np.ndarray:
     return np.linalg.inv(covariance + np.diag(np.maximum(0.05 * scales**2, _MIN_SCALE**2)))
 
 
-def _overall_rank(days: DataFrame) -> str:
-    """A rank by falling `score` without a single sorting task: the rank within a band, plus the days above."""
-    band = f"greatest({_SCORE_BANDS - 1} - int(200 * ln(1 + score)), 0)"
-    sizes = np.zeros(_SCORE_BANDS, int)
-    for number, size in days.groupBy(*named(band=band)).count().collect():
-        sizes[number] = size
-    above = ", ".join(f"{count}L" for count in sizes.cumsum() - sizes)
-    within = f"row_number() OVER (PARTITION BY {band} ORDER BY score DESC, source_id, report_date)"
-    return f"array({above})[{band}] + {within}"
+def _with_overall_rank(days: DataFrame) -> DataFrame:
+    """Add `rank_no`, by falling `score`, without a single sorting task."""
+    order = ["lowness", *DAY_KEY]
+    blocked = with_range_blocks(days.selectExpr("*", "-score AS lowness", "0 AS everyone"), *order)
+    counted = with_running_totals(blocked, ["everyone"], "range_block", ", ".join(order), days="1")
+    return counted.selectExpr(*days.columns, "days_before + 1 AS rank_no")
 
 
 def unusual_days(history: DataFrame) -> DataFrame:
@@ -97,9 +94,6 @@ def unusual_days(history: DataFrame) -> DataFrame:
             deviation="traits[main]",
         ),
     )
-    days = materialize(scored.drop("traits", "parts", "main"))
-    return days.selectExpr(
-        "*",
-        f"{_overall_rank(days)} AS rank_no",
-        "row_number() OVER (PARTITION BY source_id ORDER BY score DESC, report_date) AS source_rank",
+    return _with_overall_rank(scored.drop("traits", "parts", "main")).selectExpr(
+        "*", "row_number() OVER (PARTITION BY source_id ORDER BY score DESC, report_date) AS source_rank"
     )

@@ -7,6 +7,7 @@ sources behave alike, so they share one response curve. All steps are plain aggr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridloom.functions import clamp, named, share, sum_of
 from gridloom.functions.clock import tick_time_of_day
@@ -38,7 +39,8 @@ def _with_response(rows: DataFrame, is_training: str, expected_share: str, outco
         "*", f"coalesce({steps}, 100 + hour_no) AS bin"
     )
     curve = materialize(binned.filter(is_training).groupBy("bin").agg(*named(response=f"avg({outcome})")))
-    return binned.join(curve, "bin", "left").fillna({"response": 0.0}).drop("onset", "bin")
+    # The curve has one row per step or hour, 43 at most.
+    return binned.join(F.broadcast(curve), "bin", "left").fillna({"response": 0.0}).drop("onset", "bin")
 
 
 def estimate_curtailment(readings: DataFrame, is_training: str) -> DataFrame:

@@ -7,18 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions import named
+from gridloom.functions import computed_once, named
 from gridloom.operators import reports
 from gridloom.schema import REPORTS
 
 _KINDS = "array(" + ", ".join(f"'{spec.kind}'" for spec in REPORTS) + ")"
+_MOST_SERIES = max(len(spec.series) for spec in REPORTS)
 
 
 def content_features(files: DataFrame) -> DataFrame:
     """One row per usable file with its `kind` and `features` of its cells that ignore the source's size.
 
-    They are the number of series, the size of the third series against the second, and for
-    each of the first three how far it swings and how often it stands still.
+    They are the number of series and, for every series, its size against the one before, how far it
+    swings and how often it stands still.
     """
     summary = """named_struct(
         'size', try_divide(aggregate(cells, 0D, (total, cell) -> total + abs(double(cell))), size(cells)),
@@ -26,14 +27,16 @@ def content_features(files: DataFrame) -> DataFrame:
             / greatest(abs(double(array_max(cells))), abs(double(array_min(cells))), 1D),
         'stillness', try_divide(size(filter(cells, (cell, i) -> cell = get(cells, i - 1))), size(cells)))"""
     features = """concat(
-        array(double(n_series), try_divide(get(summaries, 2).size, get(summaries, 1).size)),
+        array(double(n_series)),
+        transform(summaries.size, (size, i) -> try_divide(size, get(summaries, i - 1).size)),
         summaries.swing,
         summaries.stillness)"""
+    padded = f"transform(sequence(0, {_MOST_SERIES - 1}), i -> array_compact(get(series, i)))"
     return (
         reports.parse_reports(files)
         .filter(reports.USABLE)
-        .selectExpr("*", "transform(slice(series, 1, 3), cells -> array_compact(cells)) AS leading")
-        .selectExpr("*", f"transform(leading, cells -> {summary}) AS summaries")
+        .selectExpr("file_id", *reports.REPORT_KEY, "n_series", computed_once(series="series"))
+        .selectExpr("*", f"transform({padded}, cells -> {summary}) AS summaries")
         .select("file_id", *reports.REPORT_KEY, *named(features=f"transform({features}, x -> coalesce(x, -1D))"))
         .dropDuplicates(["file_id"])
     )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-import warnings
 from bisect import bisect_left, bisect_right
 from fractions import Fraction
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,8 @@ MIN_SHIFT = Fraction(1, 10)
 
 # A line is final once its loss is provably within this share, or this amount, of the least possible.
 LOSS_TOLERANCE = 0.005
-MAX_PASSES = 12
+# The fit has stalled if this many passes in a row neither split a cell nor narrow the gap to the bound.
+_PATIENCE = 8
 
 
 def _clip(histogram: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +141,7 @@ def _assess_line(cells: pd.DataFrame) -> pd.DataFrame:
     bound, slope, intercept = _least_absolute_line(x, y, weights, cells["y_range"].iat[0])
     final = bool(loss - bound <= LOSS_TOLERANCE * max(bound, 1))
     assessed = line.assign(n_readings=cells["n"].sum(), mean_abs_residual=loss, final=final)
-    return assessed.assign(next_slope=slope, next_intercept=intercept)
+    return assessed.assign(next_slope=slope, next_intercept=intercept, n_cells=len(cells), gap=loss - bound)
 
 
 def _assess_lines(points: DataFrame, lines: DataFrame, detail: int) -> DataFrame:
@@ -161,7 +161,8 @@ def _assess_lines(points: DataFrame, lines: DataFrame, detail: int) -> DataFrame
     return cells.groupBy("operator_id").applyInPandas(
         _assess_line,
         "operator_id bigint, min_x double, max_x double, y_range double, slope double, intercept double, "
-        "n_readings bigint, mean_abs_residual double, final boolean, next_slope double, next_intercept double",
+        "n_readings bigint, mean_abs_residual double, final boolean, next_slope double, next_intercept double, "
+        "n_cells bigint, gap double",
     )
 
 
@@ -171,6 +172,7 @@ def gas_emission_rates(history: DataFrame) -> DataFrame:
     Each pass replaces the points by the centroids of a bounded number of cells. The best loss on
     the centroids can't exceed the best on the points, so it both proposes the next line and
     proves when the current one is good enough (Park and Klabjan, Machine Learning, 2016).
+    Cells get finer until every line is proven. If passes stop making progress, that is an error.
     """
     points = materialize(
         readings(history)
@@ -184,18 +186,20 @@ def gas_emission_rates(history: DataFrame) -> DataFrame:
         .selectExpr("*", "0D AS intercept")
         .filter("min_x < max_x")
     )
-    accepted = []
-    for pass_no in range(MAX_PASSES):
-        assessed = materialize(_assess_lines(points, lines, detail=2 + pass_no))
+    accepted, most_cells, least_gap, last_progress = [], 0, math.inf, 0
+    for pass_no in count():
+        assessed = materialize(_assess_lines(points, lines, detail=round(2 * 1.3**pass_no)))
         accepted.append(assessed.filter("final"))
         unproven = assessed.filter("NOT final")
-        if unproven.isEmpty():
+        n_cells, gap = unproven.selectExpr("avg(n_cells)", "sum(gap)").first()
+        if gap is None:
             break
+        if n_cells > most_cells or gap < least_gap:
+            most_cells, least_gap, last_progress = max(n_cells, most_cells), min(gap, least_gap), pass_no
+        elif pass_no - last_progress >= _PATIENCE:
+            raise ArithmeticError("Some emission rates can't be proven optimal, and finer cells no longer help")
         lines = unproven.selectExpr(
             "operator_id", "min_x", "max_x", "y_range", "next_slope AS slope", "next_intercept AS intercept"
         )
-    else:
-        warnings.warn(f"Some emission rates were not proven optimal after {MAX_PASSES} passes", stacklevel=2)
-        accepted.append(unproven)
     final_lines = reduce(DataFrame.union, accepted)
     return final_lines.select("operator_id", "n_readings", "slope", "intercept", "mean_abs_residual")

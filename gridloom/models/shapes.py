@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridloom.functions import double_array, named
@@ -24,6 +24,11 @@ from gridloom.sources.tables import empty_table
 
 HOURS = range(24)
 
+# A clustering is final once at most this share of the days has a nearer centre than its own.
+MAX_MISPLACED = 0.01
+
+# The steps that each restart gets before the best one is picked and run to the end.
+_TRIAL_STEPS = 200
 _SHAPES_PER_TASK = 250_000
 _MIN_TASKS = 4
 
@@ -63,7 +68,7 @@ def _assign_clusters(shapes: DataFrame, k: int, restarts: int) -> DataFrame:
     n_tasks = max(_MIN_TASKS, math.ceil(n_days / _SHAPES_PER_TASK))
     training = vectors.repartition(n_tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY).select("features").persist()
     runs = [
-        KMeans(k=k, seed=seed, initSteps=3, maxIter=200, tol=spread * 5e-4, predictionCol="cluster")
+        KMeans(k=k, seed=seed, initSteps=3, maxIter=_TRIAL_STEPS, tol=spread * 5e-4, predictionCol="cluster")
         for seed in range(restarts)
     ]
     models = run_together(shapes.sparkSession, *(partial(run.fit, training) for run in runs))
@@ -71,14 +76,36 @@ def _assign_clusters(shapes: DataFrame, k: int, restarts: int) -> DataFrame:
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
 
 
+def _squared_distance(centre: str) -> str:
+    squares = f"zip_with(shape, {centre}, (own, typical) -> (own - typical) * (own - typical))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+
+
+def _settle(assigned: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Take further k-means steps until nearly every day is nearest to its own cluster's mean.
+
+    Returns the days and each cluster's size and mean. A step always lowers the cost, so this ends.
+    """
+    centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)})"
+    while clusters := assigned.groupBy("cluster").agg(*named(n_days="count(*)", centre=centre)).collect():
+        options = (
+            f"struct({_squared_distance(double_array(row.centre))} AS cost, cluster != {row.cluster} AS moves, "
+            f"{row.cluster} AS cluster)"
+            for row in clusters
+        )
+        judged = assigned.selectExpr("*", f"array_min(array({', '.join(options)})) AS best")
+        if judged.selectExpr("avg(int(best.moves))").first()[0] <= MAX_MISPLACED:
+            break
+        assigned = materialize(judged.withColumn("cluster", F.col("best.cluster")).drop("best"))
+    return assigned, clusters
+
+
 def cluster_shapes(shapes: DataFrame, k: int = 6, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
     """Group shapes into `k` typical ones, numbered from the most common.
 
     Returns each day's cluster and distance from its centre, and the centres themselves.
     """
-    assigned = _assign_clusters(shapes, k, restarts)
-    centre = f"array({', '.join(f'avg(shape[{hour}])' for hour in HOURS)})"
-    clusters = assigned.groupBy("cluster").agg(*named(n_days="count(*)", centre=centre)).collect()
+    assigned, clusters = _settle(_assign_clusters(shapes, k, restarts))
     ranked = sorted(clusters, key=lambda row: (-row.n_days, row.centre))
     rows = ", ".join(
         f"({row.cluster}L, {number}, {row.n_days}L, {double_array(row.centre)})" for number, row in enumerate(ranked, 1)
@@ -86,10 +113,9 @@ def cluster_shapes(shapes: DataFrame, k: int = 6, restarts: int = 4) -> tuple[Da
     layout = "STRUCT<cluster BIGINT, cluster_no INT, n_days BIGINT, centre ARRAY<DOUBLE>>"
     centres = shapes.sparkSession.sql(f"SELECT inline(CAST(array({rows}) AS ARRAY<{layout}>))")
 
-    squares = "zip_with(shape, centre, (own, typical) -> (own - typical) * (own - typical))"
     # There are at most `k` centres.
     days = assigned.join(F.broadcast(centres), "cluster").selectExpr(
-        *DAY_KEY, "cluster_no", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+        *DAY_KEY, "cluster_no", f"sqrt({_squared_distance('centre')}) AS distance"
     )
     return days, centres.drop("cluster")
 

@@ -15,12 +15,12 @@ import pytest
 from gridloom.models import analogues, imputation, queries, report_kinds, robust, shapes
 from gridloom.operators.history import readings
 from gridloom.runtime import run_together
-from gridloom.schema import SLOT_KEY
+from gridloom.schema import EMISSIONS, RENEWABLES, SLOT_KEY
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import READINGS, fetch, grouped
-from tests.builders import add_file, frame, march, stored_row
+from tests.builders import LABELS, add_file, frame, march, report_file, report_text, stored_row
 from tests.compare import assert_rows, rows_of, run_sql
 
 
@@ -51,15 +51,35 @@ def test_similar_days_are_the_nearest(spark, medium_dir):
     assert_nearest(queries.similar_load_days(spark, medium_dir), *brute_force.shapes(medium_dir))
 
 
-def test_similar_days_stay_exact_across_cells_twins_and_tiny_operators(spark):
+def test_similar_days_can_be_exact_across_cells_twins_and_tiny_operators(spark):
     points = np.random.default_rng(0).normal(size=(300, 3))
     points[:100] = points[0]
     points[100] += 50
     operators = [1] * 296 + [2, 2, 2, 3]
-    result = analogues.similar_days(shape_frame(spark, points, operators), cell_size=40)
+    result = analogues.similar_days(shape_frame(spark, points, operators), cell_size=40, recall=1)
     assert_nearest(result, [(i, march(1), operator_id) for i, operator_id in enumerate(operators)], points)
 
 
+def test_similar_days_of_full_shapes_keep_their_recall_at_nearly_linear_cost(spark, medium_dir, monkeypatch):
+    real, search, comparisons = brute_force.shapes(medium_dir)[1], analogues._nearest, {}
+    for n_days in (1500, 6000):
+        counter = spark.sparkContext.accumulator(0)
+
+        def counting(k, asking, offering, counter=counter):
+            counter.add(len(asking) * len(offering))
+            return search(k, asking, offering)
+
+        monkeypatch.setattr(analogues, "_nearest", lambda k, asking, offering: counting(k, asking, offering))
+        points = np.random.default_rng(0).multivariate_normal(real.mean(axis=0), np.cov(real.T), n_days)
+        found = analogues.similar_days(shape_frame(spark, points), cell_size=256).toArrow()
+        norms = (points**2).sum(axis=1)
+        fifth = np.sqrt(np.partition(norms[:, None] + norms - 2 * points @ points.T, 5)[:, 5])
+        assert len(found) == 5 * n_days
+        assert (found["distance"].to_numpy() <= fifth[found["source_id"]] + 1e-9).mean() >= 0.9
+        comparisons[n_days] = counter.value
+    assert comparisons[6000] <= 5 * comparisons[1500]
+
+
 def best_of_many_kmeans(points, k=6):
     random, best = np.random.default_rng(0), np.inf
     for _ in range(200):
@@ -92,6 +112,22 @@ def test_clusters_are_tight_stable_and_repeatable(spark, medium_dir, store_dir):
     assert np.array([centre for _, centre in stored]) == pytest.approx(centres)
 
 
+def test_a_clustering_that_is_cut_short_is_run_to_the_end(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "_TRIAL_STEPS", 1)
+    points = np.random.default_rng(0).random((400, 1)) * np.ones(24)
+    days, centres = shapes.cluster_shapes(shape_frame(spark, points), restarts=1)
+    distances = np.linalg.norm(points[:, None] - [row[1] for row in rows_of(centres, "cluster_no", "centre")], axis=2)
+    assert (distances.argmin(axis=1) + 1 == [row[2] for row in rows_of(days)]).mean() >= 0.99
+
+
+def test_a_line_that_cannot_be_proven_is_an_error_and_not_a_result(spark, monkeypatch):
+    monkeypatch.setattr(robust, "LOSS_TOLERANCE", -1)
+    monkeypatch.setattr(robust, "_PATIENCE", 1)
+    rows = [stored_row(1, march(1), slot, natgas_mw=slot + 1, natgas_co2=slot**2) for slot in range(3)]
+    with pytest.raises(ArithmeticError):
+        robust.gas_emission_rates(frame(spark, "grid_history", rows))
+
+
 def test_few_distinct_shapes_give_few_clusters_and_no_components(spark):
     few = shape_frame(spark, [np.full(24, level) for level in (3, 1, 1, 1, 2, 2)])
     assert [row[2:] for row in rows_of(shapes.cluster_shapes(few)[0])] == [(number, 0) for number in (3, 1, 1, 1, 2, 2)]
@@ -286,6 +322,14 @@ def test_kinds_are_recognized_from_content(spark, medium_dir):
     assert outcomes.total() >= 50 and outcomes[True] >= 0.95 * outcomes.total()
 
 
+def test_files_that_differ_only_in_their_last_series_are_told_apart(spark):
+    rising = report_text(6, LABELS[:4])
+    flat = rising.replace("5001,5002,5003", "5000,5000,5000")
+    rows = [report_file(1, march(1), spec, csv_text=text) for spec, text in [(EMISSIONS, rising), (RENEWABLES, flat)] * 3]
+    files = report_kinds.content_features(frame(spark, "report_files", rows))
+    assert report_kinds.predict_kinds(files, files).filter("kind = predicted_kind").count() == 6
+
+
 def test_no_kind_is_predicted_without_training_files(spark, small_dir):
     files = report_kinds.content_features(read_table(spark, small_dir, "report_files"))
     assert set(rows_of(report_kinds.predict_kinds(files.limit(0), files), "predicted_kind")) == {(None,)}
