@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.analytics import curtailment, demand, emissions, scorecards, sketches, supply, telemetry
+from gridloom.analytics import curtailment, demand, emissions, scorecards, sketches, storage, supply, telemetry
 from gridloom.plans.current import read_fact, read_feed, read_state
-from gridloom.sources.tables import read_spread, read_table
+from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
 
@@ -165,6 +165,14 @@ def avoidable_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return curtailment.avoidable_emissions(read_fact(spark, data_dir))
 
 
+def storage_for_curtailment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size storage: replay each source with a four-hour battery that charges on curtailment and displaces gas.
+
+    One row per source, month and battery power of 25, 100 or 400 MW. Pending readings are passed over.
+    """
+    return storage.battery_savings(read_fact(spark, data_dir))
+
+
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the holes in each source's history.
 
@@ -227,7 +235,7 @@ def operator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per listed operator, even one without sources.
     """
-    operators, files = read_table(spark, data_dir, "grid_operators"), read_spread(spark, data_dir, "report_files")
+    operators, files = read_table(spark, data_dir, "grid_operators"), read_table(spark, data_dir, "report_files")
     return scorecards.operator_scorecard(operators, read_state(spark, data_dir), files, read_fact(spark, data_dir))
 
 
@@ -236,7 +244,7 @@ def sample_files_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per drawn file. `sample_weight` scales findings back up to all files.
     """
-    return scorecards.stratified_sample(read_spread(spark, data_dir, "report_files"), read_state(spark, data_dir))
+    return scorecards.stratified_sample(read_table(spark, data_dir, "report_files"), read_state(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

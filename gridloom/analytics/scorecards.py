@@ -35,7 +35,7 @@ def daily_report(files: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     flaws = (
-        quality.chosen_file_status(files)
+        quality.chosen_file_status(quality.graded_files(files))
         .groupBy(*DAY_KEY)
         .agg(*named(n_flawed_files=f"int(count_if(status != '{quality.OK}'))"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gridloom.analytics import queries as analytics
 from gridloom.models import queries as models
-from gridloom.plans import audits, catch_up, fact_store, feed_tables, ingest_state, report_tables
+from gridloom.plans import audits, catch_up, fact_store, feed_tables, ingest_state, rebuild, report_tables
 from gridloom.streaming import appended_rows, downloads, publications
 
 _MODULES = (
@@ -17,6 +17,7 @@ _MODULES = (
     report_tables,
     feed_tables,
     fact_store,
+    rebuild,
     ingest_state,
     downloads,
     publications,
@@ -26,7 +27,14 @@ _MODULES = (
     models,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+
+def required_options(job: Callable[..., DataFrame]) -> set[str]:
+    """The arguments that a job needs besides the session and the data folder."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name for parameter in parameters if parameter.default is parameter.empty}
+
+
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
@@ -35,3 +43,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+# The commands that run on a data folder alone.
+JOBS = {name: job for name, job in COMMANDS.items() if not required_options(job)}

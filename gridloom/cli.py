@@ -10,24 +10,36 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
 
-from gridloom.catalog import JOBS
+from gridloom.catalog import COMMANDS, required_options
 from gridloom.schema import GRID_TIME_ZONE
 
-_JOB_OPTIONS = ("store_dir", "run_date", "landing_dir", "archive_dir", "align_by", "files_per_batch")
+
+def _hour_base(text: str) -> int | None:
+    bases = {"0": 0, "1": 1, "detect": None}
+    if text not in bases:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(bases)}")
+    return bases[text]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridloom", description="Load and analyse five-minute grid data.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs and queries")
-    commands.add_parser("describe", help="explain one job or query").add_argument("job", choices=JOBS, metavar="JOB")
-    run = commands.add_parser("run", help="run one job or query")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    describe = commands.add_parser("describe", help="explain one job or query")
+    describe.add_argument("job", choices=COMMANDS, metavar="JOB")
+    run = commands.add_parser("run", help="run one job or query", argument_default=argparse.SUPPRESS)
+    run.add_argument("job", choices=COMMANDS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of input tables")
     run.add_argument("--store-dir", help="folder of stored tables; without it, a job makes a trial run")
     run.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD; by default, today on the grid's clock")
     run.add_argument("--landing-dir", help="folder of downloaded reports, to read instead of report_files")
     run.add_argument("--archive-dir", help="folder of old fact CSV files, to read instead of history_files")
+    run.add_argument("--pages-dir", help="folder of saved publication pages, to read instead of release_pages")
+    run.add_argument("--workbooks-dir", help="folder of downloaded workbooks, to read instead of feed_workbooks")
+    run.add_argument("--feed-dir", help="folder of feed CSV files to load")
+    run.add_argument("--files-dir", help="folder that holds reports, archives, pages, workbooks and feeds")
+    run.add_argument("--hour-base", type=_hour_base, help="the feed's first hour of the day: 0 (default), 1 or detect")
+    run.add_argument("--export-csv", action="store_true", help="publish the CSV files of the sources that changed")
     run.add_argument("--align-by", choices=("position", "label"), help="how the daily run lines reports up")
     run.add_argument("--files-per-batch", type=int, help="most input files in one batch of a stream")
     run.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
@@ -39,24 +51,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in COMMANDS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = JOBS[arguments.job]
+    job = COMMANDS[arguments.job]
     if arguments.command == "describe":
         print(inspect.getdoc(job))
         return
 
     accepted = inspect.signature(job).parameters
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    options = {name: value for name, value in vars(arguments).items() if name not in ("command", "job", "output")}
     for name in options.keys() - accepted.keys():
         parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
+    for name in required_options(job) - options.keys():
+        parser.error(f"{arguments.job} needs --{name.replace('_', '-')}")
     if "run_date" in accepted:
         options.setdefault("run_date", datetime.now(ZoneInfo(GRID_TIME_ZONE)).date())
 
-    result = job(SparkSession.builder.appName("gridloom").getOrCreate(), arguments.data_dir, **options)
-    if arguments.output:
+    result = job(SparkSession.builder.appName("gridloom").getOrCreate(), **options)
+    if "output" in arguments:
         result.write.parquet(arguments.output)
     else:
         result.show()

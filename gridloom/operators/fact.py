@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from gridloom.functions import computed_once, named
 from gridloom.functions.clock import calendar_fields, clock_fields, parse_slot_label
 from gridloom.operators import reports
-from gridloom.operators.feed import curtailment_columns, with_published
+from gridloom.operators.feed import curtailment_columns, lines_of, published_days, with_published
 from gridloom.schema import CALENDAR, DAY_KEY, DEMAND, MEASURES, REPORT_MEASURES, REPORTS, SLOT_KEY, ReportSpec
 
 Alignment = Literal["position", "label"]
 
+COMPLETE = " AND ".join(f"{spec.kind} IS NOT NULL" for spec in REPORTS)
+
 
 def complete_days(files: DataFrame) -> DataFrame:
     """The rows of `reports.chosen_by_day` that have all five reports."""
-    return reports.chosen_by_day(files).filter(" AND ".join(f"{spec.kind} IS NOT NULL" for spec in REPORTS))
+    return reports.chosen_by_day(files).filter(COMPLETE)
 
 
 def align_reports(days: DataFrame, by: Alignment, specs: Sequence[ReportSpec] = REPORTS) -> DataFrame:
@@ -59,15 +61,30 @@ def _with_time_columns(slots: DataFrame) -> DataFrame:
     )
 
 
-def expand_days(days: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
-    """The fact rows of `complete_days`, with any other columns that the days have."""
-    slots = align_reports(with_published(days, feed), by).filter(f"n_reports = {len(REPORTS)}")
-    kinds = {spec.kind for spec in REPORTS}
-    carried = [name for name in days.columns if name not in kinds]
+def _expand(days: DataFrame, by: Alignment) -> DataFrame:
+    slots = align_reports(days, by).filter(f"n_reports = {len(REPORTS)}")
+    used_up = {"published", "horizon", *(spec.kind for spec in REPORTS)}
+    carried = [name for name in days.columns if name not in used_up]
     curtailed = _with_time_columns(slots).select("*", *named(**curtailment_columns()))
     return curtailed.selectExpr(*carried, "slot", *CALENDAR, "time_label", *MEASURES)
 
 
+def expand_days(days: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
+    """The fact rows of `complete_days`, with any other columns that the days have."""
+    return _expand(with_published(days, feed), by)
+
+
+def build_days(days: DataFrame, usable: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
+    """The fact rows of some complete days, from their usable files, with the days' other columns.
+
+    A day's `fetched_at` names the release of `feed` that covers it, or is null to leave it pending.
+    Only those days' lines of the feed are used.
+    """
+    published = days.join(published_days(lines_of(feed, days)), [*DAY_KEY, "fetched_at"], "left")
+    covered = published.selectExpr("*", "IF(fetched_at IS NULL, NULL, report_date) AS horizon")
+    return _expand(reports.texts_by_day(usable).join(covered, DAY_KEY), by)
+
+
 def build_fact(files: DataFrame, feed: DataFrame, by: Alignment = "position") -> DataFrame:
     """The fact rows of every complete day, one per slot that all five chosen reports have.
 

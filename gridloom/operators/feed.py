@@ -25,6 +25,8 @@ _CHECKS = {
     "bad_hour": "hour_no BETWEEN 0 AND 24",
     "bad_interval": f"interval_no BETWEEN 1 AND {SLOTS_PER_HOUR}",
 }
+# Aggregate over a release: 1 if it has an hour 24 and no hour 0.
+DETECTED_HOUR_BASE = "int(max(hour_no) = 24 AND min(hour_no) > 0)"
 _RELEASES_IN_ORDER = "OVER (PARTITION BY source_id ORDER BY fetched_at)"
 
 
@@ -97,6 +99,19 @@ def feed_horizon(feed: DataFrame, **aggregates: str) -> DataFrame:
     return feed.groupBy(*RELEASE_KEY).agg(*named(horizon="max_by(feed_date, line_id)", **aggregates))
 
 
+def from_hour_base(feed: DataFrame, hour_base: int | None) -> DataFrame:
+    """Renumber from 0 the hours of a feed whose day starts at `hour_base`. None detects it for each release."""
+    if hour_base is not None:
+        return feed.withColumn("hour_no", feed["hour_no"] - hour_base)
+    bases = feed.groupBy(*RELEASE_KEY).agg(*named(hour_base=DETECTED_HOUR_BASE))
+    return feed.join(bases, RELEASE_KEY).selectExpr("* EXCEPT (hour_no, hour_base)", "hour_no - hour_base AS hour_no")
+
+
+def lines_of(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines that are dated on the given days. They no longer tell their releases' horizons."""
+    return feed.join(days.selectExpr("source_id", "report_date AS feed_date"), ["source_id", "feed_date"], "left_semi")
+
+
 def within_horizon(days: DataFrame, feed: DataFrame) -> DataFrame:
     """The days that their source's one release in `feed` covers, with its `fetched_at`."""
     return days.join(feed_horizon(feed), "source_id").filter("report_date <= horizon").drop("horizon")
@@ -162,9 +177,8 @@ def attach_curtailment(slots: DataFrame, feed: DataFrame, hour_base: int | None
 
     With None, each source's base is detected: 1 if its feed has an hour 24 and no hour 0.
     """
-    detected = "int(max(hour_no) = 24 AND min(hour_no) > 0)"
     base = "coalesce(detected_base, 0)" if hour_base is None else hour_base
-    joined = with_published(slots.drop(*CURTAILMENT), feed, detected_base=detected)
+    joined = with_published(slots.drop(*CURTAILMENT), feed, detected_base=DETECTED_HOUR_BASE)
     based = joined.selectExpr("* EXCEPT (detected_base)", f"{base} AS hour_base")
     return based.select("*", *named(**curtailment_columns("hour_no + hour_base"))).drop("published", "horizon")
 

@@ -21,11 +21,6 @@ from gridloom.schema import CURTAILMENT, DAY_KEY, MEASURES, SLOT_KEY, SLOTS_PER_
 VALID_SLOT = f"(hour_no BETWEEN 0 AND 23 AND interval_no BETWEEN 1 AND {SLOTS_PER_HOUR})"
 PENDING = "(" + " OR ".join(f"{column} IS NULL" for column in CURTAILMENT) + ")"
 
-# Only the most crowded days are broadcast, which bounds the list. Any other day holds
-# under 1 / MAX_CROWDED_DAYS of the table, and takes the ordinary path with all its rows.
-CROWDED_DAY_ROWS = 10_000
-MAX_CROWDED_DAYS = 100_000
-
 # The grid's clocks change at 02:00, skipping hour 2 in spring and repeating hour 1 in autumn.
 _SKIPPED_HOUR, _REPEATED_HOUR = 2, 1
 
@@ -53,21 +48,11 @@ def readings_by_day(history: DataFrame, before: int = 0, after: int = 0) -> Data
     """The readings, partitioned so that windows and aggregates within a day need no further shuffle.
 
     With margins (see `timeline.with_margins`) the day is `host_day`, otherwise `report_date`.
-    A count over the two key columns finds days that were repeated often enough to swamp a task.
-    Those are reduced to their readings first, and all others are shuffled just once.
+    Repeats are gone by then, so a day has 288 rows at most however often it was stored.
     """
-    crowded = F.broadcast(
-        history.groupBy(*DAY_KEY)
-        .count()
-        .filter(f"count > {CROWDED_DAY_ROWS}")
-        .orderBy(F.desc("count"), *DAY_KEY)
-        .limit(MAX_CROWDED_DAYS)
-    )
-    thinned = readings(history.join(crowded, DAY_KEY, "left_semi"))
-    rows, day = valid_rows(history.join(crowded, DAY_KEY, "left_anti")).union(thinned), DAY_KEY
     if before or after:
-        rows, day = with_margins(rows, before, after), ["source_id", "host_day"]
-    return _first_copies(rows.repartition(*day), [*day, "tick"], "row_id")
+        return with_margins(readings(history), before, after).repartition("source_id", "host_day")
+    return readings(history).repartition(*DAY_KEY)
 
 
 def day_coverage(history: DataFrame, **aggregates: str) -> DataFrame:
@@ -95,34 +80,28 @@ def days_of(rows: DataFrame) -> DataFrame:
     return rows.select(*DAY_KEY).distinct()
 
 
-def day_index(history: DataFrame) -> DataFrame:
-    """All that planning a load needs of a stored day: its last `row_id` and operator, and `has_pending`."""
-    return history.groupBy(*DAY_KEY).agg(
-        *named(row_id="max(row_id)", operator_id="max_by(operator_id, row_id)", has_pending=f"bool_or({PENDING})")
-    )
-
-
-def day_totals(history: DataFrame) -> DataFrame:
-    """Control totals per stored day, repeats included."""
-    return history.groupBy(*DAY_KEY).agg(
+def day_totals(history: DataFrame, *also_by: str, **aggregates: str) -> DataFrame:
+    """Control totals per stored day, repeats included, and any further aggregates."""
+    return history.groupBy(*DAY_KEY, *also_by).agg(
         *named(
-            first_row_id="min(row_id)",
-            n_rows="count(*)",
-            n_pending=f"count_if({PENDING})",
+            n_rows="count(row_id)",
+            n_pending=f"count_if(row_id IS NOT NULL AND {PENDING})",
             demand_sum="sum(demand_actual)",
             wind_sum="sum(wind_curtail_mw)",
             solar_sum="sum(solar_curtail_mw)",
+            **aggregates,
         )
     )
 
 
-def with_row_ids(rows: DataFrame, last_row_id: int) -> DataFrame:
-    """Number new rows above `last_row_id`, rising with date and `slot` within each source.
+def with_first_ids(days: DataFrame, last_row_id: int) -> DataFrame:
+    """Reserve a day's worth of row ids above `last_row_id` for each distinct day, starting at its `first_id`.
 
-    The ids follow from the data alone, so they need no shuffle and a retried task repeats them.
+    A row's id is `first_id` plus its slot, so ids are unique across sources and rise with the date.
     """
-    day_no = "datediff(report_date, DATE '0001-01-01')"
-    return rows.selectExpr("*", f"{last_row_id + 1}L + {day_no} * {SLOTS_PER_DAY}L + slot AS row_id")
+    block = "struct(report_date, pmod(xxhash64(source_id), 256) AS sources)"
+    numbered = with_running_totals(days.selectExpr("*", "0 AS everyone"), ["everyone"], block, "source_id", days="1")
+    return numbered.selectExpr(*days.columns, f"{last_row_id + 1}L + days_before * {SLOTS_PER_DAY} AS first_id")
 
 
 def surplus_rows(history: DataFrame) -> DataFrame:

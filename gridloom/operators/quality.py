@@ -52,10 +52,14 @@ def file_status(files: DataFrame, *also: str) -> DataFrame:
     return with_status(files).select(*QUALITY_COLUMNS, *also).distinct()
 
 
-def chosen_file_status(files: DataFrame) -> DataFrame:
-    """The graded rows of the chosen files only."""
-    usable = with_status(files).filter(USABLE).select(*QUALITY_COLUMNS, "kind", "landed_at")
-    return reports.latest_per_report(usable).select(*QUALITY_COLUMNS)
+def graded_files(files: DataFrame) -> DataFrame:
+    """Each file's grade, `kind` and `fault` with its own columns: all that a load needs from one parse."""
+    return with_status(files).select(*QUALITY_COLUMNS, "kind", "fault", "file_name", "landed_at", "csv_text")
+
+
+def chosen_file_status(graded: DataFrame) -> DataFrame:
+    """Of `graded_files`, the grades of the chosen ones."""
+    return reports.latest_per_report(graded.filter(USABLE)).select(*QUALITY_COLUMNS)
 
 
 def quality_summary(files: DataFrame) -> DataFrame:
@@ -113,26 +117,35 @@ def layout_verdicts(files: DataFrame) -> DataFrame:
     )
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that can't be loaded, with their text and the `reason`."""
-    faulty = reports.check_layout(files).filter(f"NOT ({USABLE})")
-    return reports.distinct_files(faulty.selectExpr(*files.columns, "fault AS reason"))
+def layout_findings(files: DataFrame) -> DataFrame:
+    """A short row per file, with its `kind`, `fault` and `bad_slots`. Only an unusable file keeps its text."""
+    slots = "transform(time_labels, (label, slot) -> named_struct('slot', slot, 'time_label', label))"
+    bad_slots = f"filter({slots}, item -> {parse_slot_label('item.time_label')} IS NULL)"
+    return reports.parse_reports(files).selectExpr(
+        *(name for name in files.columns if name != "csv_text"),
+        f"IF({USABLE}, NULL, csv_text) AS csv_text",
+        "kind",
+        "fault",
+        f"IF({USABLE} AND kind = '{DEMAND.kind}' AND exists(times, t -> t IS NULL), {bad_slots}, NULL) AS bad_slots",
+    )
 
 
-def incomplete_days(files: DataFrame) -> DataFrame:
+def unusable_files(checked: DataFrame) -> DataFrame:
+    """Of files whose layout has been checked, those that can't be loaded, with their text and the `reason`."""
+    columns = ["file_id", *DAY_KEY, "file_name", "landed_at", "csv_text", "fault AS reason"]
+    return reports.distinct_files(checked.filter(f"NOT ({USABLE})").selectExpr(*columns))
+
+
+def incomplete_days(checked: DataFrame) -> DataFrame:
     """The downloaded days that lack a usable report of some kind."""
-    days = reports.day_completeness(reports.day_arrivals(files)).filter("completed_at IS NULL")
+    days = reports.day_completeness(reports.day_arrivals(checked)).filter("completed_at IS NULL")
     return days.selectExpr(*DAY_KEY, "missing_kinds", "'incomplete_day' AS reason")
 
 
-def bad_label_slots(files: DataFrame) -> DataFrame:
+def bad_label_slots(findings: DataFrame) -> DataFrame:
     """The slots of chosen demand reports that give no fact row because their label names no time."""
-    demand = reports.route_report_files(files).filter(f"kind = '{DEMAND.kind}'")
-    headers = reports.parse_reports(demand).filter(USABLE).select("file_id", *REPORT_KEY, "landed_at", "time_labels")
-    slots = reports.latest_per_report(headers).selectExpr(
-        "file_id", *DAY_KEY, "posexplode(time_labels) AS (slot, time_label)", "'bad_time_label' AS reason"
-    )
-    return slots.filter(f"{parse_slot_label('time_label')} IS NULL")
+    chosen = reports.latest_per_report(findings.filter(f"{USABLE} AND kind = '{DEMAND.kind}'"))
+    return chosen.selectExpr("file_id", *DAY_KEY, "inline(bad_slots)", "'bad_time_label' AS reason")
 
 
 def alignment_drift(files: DataFrame) -> DataFrame:

@@ -118,8 +118,8 @@ def chosen_files(files: DataFrame) -> DataFrame:
     return latest_per_report(usable_files(files))
 
 
-def chosen_by_day(files: DataFrame, specs: Sequence[ReportSpec] = REPORTS) -> DataFrame:
-    """One row per source and date, with each kind's chosen text in a column named after the kind.
+def texts_by_day(usable: DataFrame, specs: Sequence[ReportSpec] = REPORTS) -> DataFrame:
+    """One row per source and date, with each kind's latest usable text in a column named after the kind.
 
     This is the only shuffle that lining up reports needs, and it moves compact text, not cells.
     """
@@ -127,7 +127,19 @@ def chosen_by_day(files: DataFrame, specs: Sequence[ReportSpec] = REPORTS) -> Da
         spec.kind: f"max_by(csv_text, (landed_at, file_id)) FILTER (WHERE kind = '{spec.kind}')" for spec in specs
     }
     wanted = ", ".join(f"'{kind}'" for kind in texts)
-    return usable_files(files).filter(f"kind IN ({wanted})").groupBy(*DAY_KEY).agg(*named(**texts))
+    return usable.filter(f"kind IN ({wanted})").groupBy(*DAY_KEY).agg(*named(**texts))
+
+
+def chosen_by_day(files: DataFrame, specs: Sequence[ReportSpec] = REPORTS) -> DataFrame:
+    """`texts_by_day` for files whose layout hasn't been checked yet."""
+    return texts_by_day(usable_files(files), specs)
+
+
+def completed_days(usable: DataFrame) -> DataFrame:
+    """The days with a usable file of every kind, the chosen `file_ids`, and `built_at`, when the last of those landed."""
+    chosen = latest_per_report(usable.select("file_id", *REPORT_KEY, "landed_at"))
+    days = chosen.groupBy(*DAY_KEY).agg(*named(file_ids="sort_array(collect_list(file_id))", built_at="max(landed_at)"))
+    return days.filter(f"size(file_ids) = {len(REPORTS)}")
 
 
 def unpack_by_position(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
@@ -162,15 +174,14 @@ def unpack_by_time(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     )
 
 
-def day_arrivals(files: DataFrame) -> DataFrame:
-    """Per source and date, when its first file landed, and when its first usable file of each kind did.
+def day_arrivals(checked: DataFrame) -> DataFrame:
+    """After `check_layout`: when each day's first file landed, and when its first usable file of each kind did.
 
     Minima ignore order and repeats, so this works unchanged on a stream.
     """
     arrivals = {f"{spec.kind}_at": f"min(IF(usable_kind = '{spec.kind}', landed_at, NULL))" for spec in REPORTS}
     return (
-        check_layout(files)
-        .selectExpr(*DAY_KEY, "landed_at", f"IF({USABLE}, kind, NULL) AS usable_kind")
+        checked.selectExpr(*DAY_KEY, "landed_at", f"IF({USABLE}, kind, NULL) AS usable_kind")
         .groupBy(*DAY_KEY)
         .agg(*named(first_landed="min(landed_at)", **arrivals))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.operators.cursors import merge_state
 from gridloom.operators.feed import current_feed
-from gridloom.sources.store import StoredTable
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
@@ -30,17 +29,9 @@ def read_fact(spark: SparkSession, data_dir: str, store_dir: str | None = None,
     return read_table(spark, data_dir, "grid_history", optional).selectExpr("*", NOT_BACKFILLED)
 
 
-def open_fact(warehouse: Warehouse, current: DataFrame) -> StoredTable:
-    """The stored fact table, for updating. A store that has none starts with a copy of the current rows."""
-    fact = warehouse.table("fact")
-    if not fact.versions():
-        fact.rewrite(current)
-    return fact
-
-
-def read_state(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def read_state(spark: SparkSession, data_dir: str, store_dir: str | None = None, optional: bool = False) -> DataFrame:
     """The saved state, plus the sources in `ingest_state` that have none yet."""
-    listed, saved = read_table(spark, data_dir, "ingest_state"), _stored(spark, "state", store_dir, data_dir)
+    listed, saved = read_table(spark, data_dir, "ingest_state", optional), _stored(spark, "state", store_dir, data_dir)
     return listed if saved is None else merge_state(saved, listed)
 
 

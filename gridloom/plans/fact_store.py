@@ -2,57 +2,38 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions import named
 from gridloom.functions.clock import tick_time_of_day
-from gridloom.operators import backfill, history
+from gridloom.operators import history
 from gridloom.operators.fact import measures_by_slot
+from gridloom.operators.feed import from_hour_base
 from gridloom.operators.reports import files_of
-from gridloom.plans.current import NOT_BACKFILLED, open_fact, read_fact, read_feed
+from gridloom.plans.current import read_fact, read_feed, read_state
+from gridloom.plans.fact_table import FactTable, export_folder
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
 from gridloom.sources import fact_csv
 from gridloom.sources.csv_files import read_lines
-from gridloom.sources.store import StoredTable, months_of
-from gridloom.sources.tables import read_spread, read_table
+from gridloom.sources.store import months_of
+from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
 
-def last_row_id(rows: DataFrame) -> int:
-    """The id above which new rows are numbered."""
-    return rows.selectExpr("coalesce(max(row_id), 0)").first()[0]
-
-
-def append_days(fact: StoredTable, new_days: DataFrame, above_id: int) -> None:
-    """Append the rows of days that are not stored yet, all in one write."""
-    fact.append(history.with_row_ids(new_days, above_id).selectExpr("*", NOT_BACKFILLED))
-
-
-def rewrite_days(fact: StoredTable, due: DataFrame, feed: DataFrame) -> None:
-    """Store the due days again with their pending rows filled. No other day is read in full or written."""
-    if months := months_of(due):
-        fact.replace(backfill.rejoin_pending(fact.read(months), due, feed))
-
-
-def apply_feed(fact: StoredTable, pending: DataFrame, feed: DataFrame) -> None:
-    """Fill the days of `pending` in the store, each from the first release in `feed` that covers it."""
-    rewrite_days(fact, materialize(backfill.due_days(pending, feed)), feed)
-
-
-def backfill_curtailment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def backfill_curtailment(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, hour_base: int | None = 0
+) -> DataFrame:
     """Replace null curtailment in the store with what has since been published.
 
-    The result has every stored row, and `backfilled` marks those that a backfill has filled.
+    The result has every stored row, and `backfilled` marks those that a backfill has filled. The feed's
+    first hour of the day is `hour_base`; None detects it for each source.
     """
-    stored, feed = read_fact(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
-    fact, due = run_together(
-        spark,
-        lambda: open_fact(Warehouse(spark, store_dir), stored),
-        lambda: materialize(backfill.due_days(history.pending_rows(stored), feed)),
-    )
-    rewrite_days(fact, due, feed)
-    return fact.read().selectExpr(
+    fact = FactTable(Warehouse(spark, store_dir)).start_from(read_fact(spark, data_dir, store_dir))
+    fact.backfill(fact.days(), from_hour_base(read_feed(spark, data_dir, store_dir), hour_base))
+    return fact.rows.read().selectExpr(
         "row_id", *SLOT_KEY, "demand_actual", *CURTAILMENT, "filled_at IS NOT NULL AS backfilled"
     )
 
@@ -67,7 +48,7 @@ def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str |
     patch = measures_by_slot(files_of(files, days))
     patched = history.update_from(stored.join(days, DAY_KEY, "left_semi"), patch, SLOT_KEY, REPORT_MEASURES)
     fact, updated = run_together(
-        spark, lambda: open_fact(Warehouse(spark, store_dir), stored), lambda: materialize(patched)
+        spark, lambda: FactTable(Warehouse(spark, store_dir)).start_from(stored).rows, lambda: materialize(patched)
     )
     changed = updated.filter("n_changed > 0")
     if months := months_of(changed):
@@ -108,7 +89,7 @@ def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None =
 def _archive_lines(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
     if archive_dir:
         return fact_csv.file_lines(spark, archive_dir)
-    return fact_csv.archive_lines(read_spread(spark, data_dir, "history_files"))
+    return fact_csv.archive_lines(read_table(spark, data_dir, "history_files"))
 
 
 def import_history_csv(
@@ -129,6 +110,24 @@ def import_history_csv(
     return typed
 
 
+def archived_readings(lines: DataFrame) -> DataFrame:
+    """The first archived row of each valid slot key, with its `slot` of the day."""
+    rows = history.readings(fact_csv.cast_to_schema(lines), order="archive_id, line_no")
+    return rows.selectExpr("*", f"{tick_time_of_day()} AS slot")
+
+
+def _operators(stored_days: DataFrame, state: DataFrame) -> DataFrame:
+    latest = stored_days.groupBy("source_id").agg(*named(stored="max_by(operator_id, last_row_id)"))
+    return latest.join(state, "source_id", "full").selectExpr("source_id", "coalesce(stored, operator_id) AS operator_id")
+
+
+def _report_unassigned(warehouse: Warehouse, days: DataFrame) -> None:
+    sources = days.filter("operator_id IS NULL").selectExpr("source_id", "'no_operator' AS reason").distinct()
+    if n_sources := warehouse.publish("unassigned_sources", sources).count():
+        message = f"{n_sources} sources have no operator, so analyses by operator will leave them out"
+        warnings.warn(f"{message}; see the table unassigned_sources", stacklevel=3)
+
+
 def append_archived_days(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
@@ -136,29 +135,31 @@ def append_archived_days(
 
     A day that is stored already always wins. The result has control totals for every stored day. The
     files come from `archive_dir` if it is given, else from `history_files`.
+
+    Archives don't name an operator, so new rows take that of their source's latest row, or else the one
+    in its state. Sources that have neither are warned of and listed in `unassigned_sources`.
     """
-    stored = read_fact(spark, data_dir, store_dir, optional=True)
-    typed = fact_csv.cast_to_schema(_archive_lines(spark, data_dir, archive_dir))
-    fact, stored_days, archived = run_together(
+    warehouse = Warehouse(spark, store_dir)
+    fact = FactTable(warehouse)
+    stored_days, archived = run_together(
         spark,
-        lambda: open_fact(Warehouse(spark, store_dir), stored),
-        lambda: materialize(history.day_index(stored)),
-        lambda: materialize(history.readings(typed, order="archive_id, line_no")),
+        lambda: fact.start_from(read_fact(spark, data_dir, store_dir, optional=True)).days(),
+        lambda: materialize(archived_readings(_archive_lines(spark, data_dir, archive_dir))),
     )
-    above_id = last_row_id(stored_days)
+    offered = materialize(archived.groupBy(*DAY_KEY).agg(*named(n_offered="count(*)")))
+    operators = _operators(stored_days, read_state(spark, data_dir, store_dir, optional=True))
+    new_days = fact.reserve_ids(offered.join(stored_days, DAY_KEY, "left_anti").join(operators, "source_id", "left"))
+    if not new_days.isEmpty():
+        _report_unassigned(warehouse, new_days)
+        fact.append_days(archived.join(new_days, DAY_KEY))
 
-    # Archives don't name an operator, so new rows take that of their source's latest row.
-    operators = stored_days.groupBy("source_id").agg(*named(operator_id="max_by(operator_id, row_id)"))
-    new_days = archived.join(stored_days, DAY_KEY, "left_anti").join(operators, "source_id", "left")
-    append_days(fact, new_days.selectExpr("*", f"{tick_time_of_day()} AS slot"), above_id)
-
-    offered = archived.groupBy(*DAY_KEY).agg(*named(n_offered="count(*)"))
     return (
-        history.day_totals(fact.read())
+        fact.days()
+        .join(stored_days.selectExpr(*DAY_KEY, "'store' AS origin"), DAY_KEY, "left")
         .join(offered, DAY_KEY, "left")
         .selectExpr(
             *DAY_KEY,
-            f"IF(first_row_id > {above_id}, 'archive', 'store') AS origin",
+            "coalesce(origin, 'archive') AS origin",
             "n_rows",
             "n_pending",
             "demand_sum",
@@ -170,9 +171,8 @@ def append_archived_days(
 def export_fact_csv(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the store out for spreadsheet and pandas users, a CSV file for each source.
 
+    Each file is `fact_csv/source_id=<id>/fact.csv` in the store folder, and replaces the one before.
     The result has the files' lines, read back, with the header as line 0.
     """
-    warehouse = Warehouse(spark, store_dir)
-    path = f"{warehouse.root}/fact_csv"
-    fact_csv.write_fact_csv(read_fact(spark, data_dir, store_dir), path)
-    return read_lines(spark, path).drop("file_key")
+    folder = fact_csv.write_fact_csv(read_fact(spark, data_dir, store_dir), export_folder(Warehouse(spark, store_dir)))
+    return read_lines(spark, folder).drop("file_key")

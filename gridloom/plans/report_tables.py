@@ -10,7 +10,7 @@ from gridloom.operators import fact, quality, reports
 from gridloom.plans.current import read_feed
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import REPORT_MEASURES, REPORTS, SLOT_KEY, ReportSpec
-from gridloom.sources.tables import read_spread, read_table
+from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
 
@@ -23,12 +23,15 @@ def build_fact_table(spark: SparkSession, data_dir: str, store_dir: str | None =
     warehouse = Warehouse(spark, store_dir)
     files = read_table(spark, data_dir, "report_files")
     feed = read_feed(spark, data_dir, store_dir)
+    findings = materialize(quality.layout_findings(files))
+    usable = files.join(findings.filter(reports.USABLE).select("file_id", "kind").distinct(), "file_id")
+    days = reports.texts_by_day(usable).filter(fact.COMPLETE)
     built, *_ = run_together(
         spark,
-        lambda: warehouse.publish("fact_by_position", fact.build_fact(files, feed)),
-        lambda: warehouse.table("rejected_files").rewrite(quality.unusable_files(files)),
-        lambda: warehouse.table("rejected_days").rewrite(quality.incomplete_days(files)),
-        lambda: warehouse.table("rejected_slots").rewrite(quality.bad_label_slots(files)),
+        lambda: warehouse.publish("fact_by_position", fact.expand_days(days, feed)),
+        lambda: warehouse.table("rejected_files").rewrite(quality.unusable_files(findings)),
+        lambda: warehouse.table("rejected_days").rewrite(quality.incomplete_days(findings)),
+        lambda: warehouse.table("rejected_slots").rewrite(quality.bad_label_slots(findings)),
     )
     return built
 
@@ -49,7 +52,7 @@ def check_report_quality(spark: SparkSession, data_dir: str, store_dir: str | No
     One row per file, superseded and unrecognized ones too.
     """
     table = Warehouse(spark, store_dir).table("file_quality")
-    table.replace(quality.file_status(read_spread(spark, data_dir, "report_files")))
+    table.replace(quality.file_status(read_table(spark, data_dir, "report_files")))
     return table.read()
 
 
@@ -59,7 +62,7 @@ def validate_report_layout(spark: SparkSession, data_dir: str, store_dir: str |
     One row per file. Its `verdict` is `chosen`, `superseded`, or the fault that rules it out.
     """
     files = read_table(spark, data_dir, "report_files")
-    Warehouse(spark, store_dir).table("rejected_files").rewrite(quality.unusable_files(files))
+    Warehouse(spark, store_dir).table("rejected_files").rewrite(quality.unusable_files(reports.check_layout(files)))
     return quality.layout_verdicts(files)
 
 

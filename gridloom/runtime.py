@@ -45,12 +45,6 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def size_on_disk(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    file_system, location = _hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would assume for it."""
     file_system, location = _hadoop_path(spark, path)
@@ -92,16 +86,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like `materialize`, whose tables are removed at the end of the block."""
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a scratch folder, and remove it at the end of the block."""
     folder = scratch_folder(spark)
     try:
-        yield lambda rows: _written(rows, folder)
+        yield folder
     finally:
         file_system, location = _hadoop_path(spark, folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `materialize`, whose tables are removed at the end of the block."""
+    with working_folder(spark) as folder:
+        yield lambda rows: _written(rows, folder)
+
+
 def rename_folder(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, location = _hadoop_path(spark, path)

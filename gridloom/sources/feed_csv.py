@@ -17,12 +17,12 @@ def write_feed_csv(lines: DataFrame, path: str) -> str:
     fields = {
         heading: rf"replace(replace({name}, '\r', r'\r'), '\n', r'\n')" for name, heading in FEED_HEADINGS.items()
     }
-    return write_csv_files(lines, path, ["line_id"], fields)
+    return write_csv_files(lines, path, "feed.csv", ["line_id"], fields)
 
 
 def scan_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read feed files into `source_id`, `line_id` and the five declared fields, named by position."""
-    lines = read_lines(spark, path).filter("line_no > 0 AND line_text != ''")
+    lines = read_lines(spark, path).filter("line_no > 0")
     split = lines.selectExpr("source_id", "line_no", f"{csv_text.split_fields('line_text')} AS fields")
     fields = [f"get(fields, {position}) AS {name}" for position, name in enumerate(FEED_HEADINGS)]
     return split.selectExpr("source_id", "line_no AS line_id", *fields)

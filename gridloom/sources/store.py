@@ -4,11 +4,15 @@ Overwriting Parquet in place loses rows if a job stops at the wrong moment. Here
 goes to a new `version=N` folder and counts only once Spark has marked it `_SUCCESS`. Nothing
 is deleted, so a DataFrame read before a write stays valid after it. One job writes a table
 at a time.
+
+A dated table is partitioned by month, and each month is resolved on its own: one that nothing has
+replaced is a plain scan, and compaction rewrites only the months that have gathered versions.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -25,12 +29,12 @@ from gridloom.sources.tables import empty_table
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# Jobs that add versions with every run compact a table when it has more than this many.
-MAX_VERSIONS = 64
+# Jobs that add versions with every run compact a month when it has more than this many.
+MAX_VERSIONS = 32
 
 
 class Version(NamedTuple):
-    """One finished write. `change` is `rewrite`, `append` or `replace`."""
+    """One finished write. `change` is `rewrite`, `append`, `replace`, or `compact` for whole months."""
 
     number: int
     change: str
@@ -57,53 +61,62 @@ def next_version_folder(spark: SparkSession, path: str, change: str) -> str:
     return f"{path}/version={max(taken, default=0) + 1}/change={change}"
 
 
-def months_of(days: DataFrame) -> list[date]:
-    """The calendar months in which the `report_date`s fall, for pruning a read."""
-    return [row.month for row in days.select(*named(month=month_start("report_date"))).distinct().collect()]
+def months_of(rows: DataFrame, column: str = "report_date") -> list[date]:
+    """The calendar months in which a column's dates fall, for pruning a read."""
+    return [row.month for row in rows.select(*named(month=month_start(column))).distinct().collect()]
 
 
 @dataclass
 class StoredTable:
     """A stored table whose rows are replaced in whole groups that share a `key`.
 
-    An update writes only the groups that it changes. With `by_month`, files are partitioned
-    by the month of `report_date`. Without a declared schema, the rows written decide it.
+    An update writes only the groups that it changes. With `dated_by`, files are partitioned by the
+    month of that date, and a group lies in one month. Without a declared schema, the rows written decide it.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     schema: StructType | None = None
-    by_month: bool = False
+    dated_by: str | None = None
 
     def versions(self) -> list[Version]:
-        """The writes that make up the table now."""
+        """The last full rewrite and the writes after it."""
         return live_versions(self.spark, self.path)
 
     def expired_folders(self) -> list[str]:
-        """Folders that a later rewrite has superseded, for a retention policy to clear."""
-        live = self.versions()
-        return [version.folder for version in finished_versions(self.spark, self.path) if version not in live]
+        """Folders that a later rewrite or compaction has superseded, for a retention policy to clear."""
+        live = {part.folder for parts in self._live_parts().values() for part in parts}
+        written = self._parts(finished_versions(self.spark, self.path))
+        return sorted(part.folder for parts in written.values() for part in parts if part.folder not in live)
 
     def read(self, months: Sequence[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
-        versions = self.versions()
+        untouched, updated, replacements = [], [], []
+        for month, parts in self._live_parts().items():
+            if months is None or month is None or month in months:
+                replacing = [part for part in parts[1:] if part.change == "replace"]
+                (updated if replacing else untouched).extend(parts)
+                replacements += replacing
         if self.schema is None:
-            if not versions:
+            if not (parts := untouched + updated):
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
-            self.schema = self.spark.read.parquet(versions[-1].folder).drop("removed", "month").schema
-        if not versions or (months is not None and not months):
-            return empty_table(self.spark, self.schema)
+            self.schema = self.spark.read.parquet(max(parts).folder).drop("removed").schema
 
-        rows = self._scan(versions, months).filter("removed IS NULL")
-        if replacements := [version for version in versions[1:] if version.change == "replace"]:
+        rows = self._scan(untouched)
+        if updated:
             # With the month in its key, no later step relies on this join's partitioning,
             # which leaves Spark free to split a crowded day.
-            key = [*self.key, "month"] if self.by_month else self.key
-            replaced = self._scan(replacements, months).select(*key, "version").distinct()
+            key = [*self.key, "month"] if self.dated_by else self.key
+            replaced = self._scan(replacements).select(*key, "version").distinct()
             outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in key)])
-            rows = rows.alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
-        return rows.selectExpr(*self.schema.names)
+            rows = rows.union(self._scan(updated).alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti"))
+        return rows.filter("removed IS NULL").selectExpr(*self.schema.names)
+
+    def changes(self, after: int) -> DataFrame:
+        """The rows and `removed` markers that were written after a version, each with its own `version`."""
+        versions = [version for version in self.versions() if version.number > after and version.change != "compact"]
+        return self._scan([part for parts in self._parts(versions).values() for part in parts])
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -122,15 +135,38 @@ class StoredTable:
         self._write(rows, "replace")
 
     def compact(self, beyond: int = 1) -> None:
-        """Fold the table into one version if it has more than `beyond`, so reads need no join."""
-        if len(self.versions()) > beyond:
-            self.rewrite(self.read())
-
-    def _scan(self, versions: list[Version], months: Sequence[date] | None) -> DataFrame:
+        """Fold each month that has more than `beyond` versions into one, so that reading it needs no join."""
+        if months := [month for month, parts in self._live_parts().items() if len(parts) > beyond]:
+            self._write(self.read(months), "compact" if self.dated_by else "rewrite")
+
+    def tidy(self) -> None:
+        """Compact what has gathered more than `MAX_VERSIONS`. Recurring jobs end with this."""
+        self.compact(beyond=MAX_VERSIONS)
+
+    def _parts(self, versions: list[Version]) -> dict[date | None, list[Version]]:
+        """By month, the folders that these versions wrote, oldest first. An undated table has the one month None."""
+        if not self.dated_by:
+            return {None: versions}
+        by_folder, parts = {version.folder: version for version in versions}, defaultdict(list)
+        for folder in glob_paths(self.spark, f"{self.path}/version=*/change=*/month=*"):
+            parent, _, month = folder.rpartition("/month=")
+            if parent in by_folder:
+                parts[date.fromisoformat(month)].append(by_folder[parent]._replace(folder=folder))
+        return {month: sorted(written) for month, written in parts.items()}
+
+    def _live_parts(self) -> dict[date | None, list[Version]]:
+        live = {}
+        for month, parts in self._parts(self.versions()).items():
+            base = max((part.number for part in parts if part.change == "compact"), default=0)
+            live[month] = [part for part in parts if part.number >= base]
+        return live
+
+    def _scan(self, parts: list[Version]) -> DataFrame:
         on_disk = StructType(list(self.schema)).add("removed", "boolean").add("version", "integer").add("month", "date")
+        if not parts:
+            return empty_table(self.spark, on_disk)
         reader = self.spark.read.schema(on_disk).option("basePath", self.path)
-        rows = reader.parquet(*(version.folder for version in versions))
-        return rows.filter(f"month IN ({', '.join(map(date_literal, months))})") if months and self.by_month else rows
+        return reader.parquet(*(part.folder for part in parts)).selectExpr(*on_disk.names)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
@@ -140,8 +176,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, change: str) -> None:
         writer = rows.write
-        if self.by_month:
+        if self.dated_by:
             # Sorting by date lets Parquet statistics skip the other days of a month.
-            dated = rows.selectExpr("*", f"{month_start('report_date')} AS month")
-            writer = dated.sortWithinPartitions("month", "report_date", "source_id").write.partitionBy("month")
+            dated = rows.selectExpr("*", f"{month_start(self.dated_by)} AS month")
+            writer = dated.sortWithinPartitions("month", self.dated_by, *self.key).write.partitionBy("month")
         writer.options(**MARK_SUCCESS).parquet(next_version_folder(self.spark, self.path, change))

@@ -18,7 +18,7 @@ class TableSpec(NamedTuple):
 
     key: Sequence[str] = ()
     schema: str | None = None
-    by_month: bool = False
+    dated_by: str | None = None
 
 
 _FEED_LINE = (
@@ -27,20 +27,29 @@ _FEED_LINE = (
 )
 _BUILT_FACT = "source_id bigint, " + FACT_DDL.replace("report_date date", "report_date date, slot int")
 
+_DAY = "source_id bigint, report_date date"
+_DAY_TOTALS = (
+    f"{_DAY}, fact_version int, n_rows bigint, n_pending bigint, demand_sum bigint, wind_sum double, "
+    "solar_sum double, last_row_id bigint, operator_id bigint, filled_at timestamp_ntz"
+)
+_GRADE = f"file_id bigint, {_DAY}, n_slots int, n_series int, has_missing boolean, ends_complete boolean, status string"
+
 CATALOGUE = {
     # The daily load. `filled_at` is the time of the release that backfilled a row, if one did.
-    "fact": TableSpec(DAY_KEY, f"{INPUT_SCHEMAS['grid_history']}, filled_at timestamp_ntz", by_month=True),
+    "fact": TableSpec(DAY_KEY, f"{INPUT_SCHEMAS['grid_history']}, filled_at timestamp_ntz", "report_date"),
+    "fact_days": TableSpec(DAY_KEY, _DAY_TOTALS, "report_date"),
     "state": TableSpec(schema=INPUT_SCHEMAS["ingest_state"]),
-    "feed_cache": TableSpec(["source_id"], _FEED_LINE),
-    "file_quality": TableSpec(["file_id"]),
+    "feed_cache": TableSpec(["source_id"], f"{_FEED_LINE}, n_lines bigint, conflicting boolean"),
+    "file_quality": TableSpec(["file_id"], _GRADE, "report_date"),
+    "owed_backfills": TableSpec(schema="source_id bigint"),
+    "exported_sources": TableSpec(["source_id"], "source_id bigint, fact_version int, written_on date"),
     # Tables built from reports and archives.
-    "fact_by_position": TableSpec(schema=_BUILT_FACT, by_month=True),
-    "fact_by_label": TableSpec(schema=f"source_id bigint, {FACT_DDL}", by_month=True),
+    "fact_by_position": TableSpec(schema=_BUILT_FACT, dated_by="report_date"),
+    "fact_by_label": TableSpec(schema=f"source_id bigint, {FACT_DDL}", dated_by="report_date"),
     "archived_fact": TableSpec(schema=f"archive_id bigint, line_no bigint, source_id bigint, {FACT_DDL}"),
     "report_cells": TableSpec(),
     **{f"{spec.kind}_by_slot": TableSpec() for spec in REPORTS},
     # Tables built from the feed.
-    "feed_snapshot": TableSpec(["source_id"]),
     "feed_releases": TableSpec(schema=_FEED_LINE),
     "feed_versions": TableSpec(["source_id"]),
     # Input that a job set aside, each row with a `reason`.
@@ -53,30 +62,42 @@ CATALOGUE = {
     "rejected_feed_lines": TableSpec(),
     "rejected_archive_lines": TableSpec(),
     "rejected_fact_rows": TableSpec([*DAY_KEY, "row_id"]),
+    "unassigned_sources": TableSpec(),
     # Summaries and models.
     "slot_sketches": TableSpec(),
     "shape_centres": TableSpec(),
     "curtailment_estimates": TableSpec(),
     # Tables kept current by streams.
-    "streamed_fact": TableSpec(DAY_KEY, _BUILT_FACT, by_month=True),
-    "held_reports": TableSpec([*DAY_KEY, "kind"], f"{INPUT_SCHEMAS['report_files']}, kind string", by_month=True),
-    "built_days": TableSpec(DAY_KEY, "source_id bigint, report_date date, file_ids array<bigint>", by_month=True),
-    "day_arrivals": TableSpec(DAY_KEY),
-    "quality_counts": TableSpec(["source_id", "window_start", "status"]),
-    "page_tokens": TableSpec(["snapshot_id"]),
-    "release_changes": TableSpec(
-        ["source_id"],
-        "source_id bigint, change_no int, snapshot_id bigint, fetched_at timestamp_ntz, "
-        "token string, previous_token string, href string",
+    "held_reports": TableSpec([*DAY_KEY, "kind"], f"{INPUT_SCHEMAS['report_files']}, kind string", "report_date"),
+    "deferred_days": TableSpec(schema=_DAY),
+    "built_days": TableSpec(
+        DAY_KEY,
+        f"{_DAY}, file_ids array<bigint>, built_at timestamp_ntz, fetched_at timestamp_ntz, first_id bigint",
+        "report_date",
+    ),
+    "streamed_releases": TableSpec(
+        ["source_id", "fetched_at"], "source_id bigint, fetched_at timestamp_ntz, horizon date", "fetched_at"
+    ),
+    "streamed_entries": TableSpec(schema=_FEED_LINE, dated_by="feed_date"),
+    "day_arrivals": TableSpec(DAY_KEY, dated_by="report_date"),
+    "quality_counts": TableSpec(["source_id", "window_start", "status"], dated_by="window_start"),
+    "page_tokens": TableSpec(["snapshot_id"], dated_by="fetched_at"),
+    "counted_slots": TableSpec(schema=f"{_DAY}, word int, slots bigint, batch_id bigint", dated_by="report_date"),
+    "quarter_hour_totals": TableSpec(
+        ["batch_id"],
+        "operator_id bigint, quarter_start timestamp_ntz, batch_id bigint, n_readings bigint, "
+        "demand bigint, renewable bigint, co2 bigint",
+        "quarter_start",
+    ),
+    "slot_shares": TableSpec(
+        DAY_KEY, f"{_DAY}, hour_no int, interval_no int, row_id bigint, share double", "report_date"
     ),
-    "quarter_hour_totals": TableSpec(["batch_id"]),
-    "oversupply_alerts": TableSpec(DAY_KEY),
-    "curtailed_half_hours": TableSpec(["source_id", "half_hour"]),
-    "curtailment_sessions": TableSpec(
-        ["source_id"],
-        "source_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "n_slots bigint, first_seen timestamp_ntz",
+    "oversupply_alerts": TableSpec(
+        DAY_KEY,
+        f"{_DAY}, opened_at timestamp_ntz, closed_at timestamp_ntz, n_slots int, peak_share double",
+        "report_date",
     ),
+    "curtailed_half_hours": TableSpec(["source_id", "half_hour"], dated_by="feed_date"),
 }
 
 
@@ -89,11 +110,11 @@ class Warehouse:
 
     def table(self, name: str, like: DataFrame | None = None) -> StoredTable:
         """Open a catalogued table. `like` lends its schema to one that declares none."""
-        key, declared, by_month = CATALOGUE[name]
+        key, declared, dated_by = CATALOGUE[name]
         schema = None if like is None else like.schema
         if declared:
             schema = StructType.fromDDL(declared)
-        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, by_month)
+        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, dated_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows a table's whole content, and return them as stored."""

@@ -1,104 +1,55 @@
-"""Streams of appended fact rows: sliding system totals and oversupply alerts.
+"""Streams of the rows appended to `grid_history`: sliding system totals and oversupply alerts.
 
-A source's rows arrive in `row_id` order, and only the first row of a slot counts, however
-late its repeats come. `dropDuplicates` would keep an arbitrary row of a batch, and one state
-entry per slot. State here is one bit per slot, kept per source and week.
+A source's rows arrive in `row_id` order, and only the first row of a slot counts, however late its
+repeats come. `dropDuplicates` would keep an arbitrary row of a batch, and a state entry for every
+slot there ever was. What has been seen is kept in dated tables instead, of which a batch reads
+only its own months.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridloom.functions import named, share, sum_of, sum_of_known
-from gridloom.functions.clock import energy, tick_time
-from gridloom.operators.history import valid_rows
-from gridloom.schema import EMISSIONS, SLOTS_PER_DAY
+from gridloom.functions.clock import energy, tick_time, tick_time_of_day
+from gridloom.operators.history import days_of, readings, readings_by_day
+from gridloom.operators.timeline import WITHIN_DAY
+from gridloom.runtime import run_together, working_tables
+from gridloom.schema import DAY_KEY, EMISSIONS, SLOT_KEY
+from gridloom.sources.store import months_of
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
-from gridloom.streaming.runner import drain, keep_current, upsert
+from gridloom.streaming.runner import drain, upsert
 
 # An alert opens when wind and solar reach the first share of demand, and closes below the second.
 ALERT_OPENS_AT = 0.5
 ALERT_CLOSES_BELOW = 0.4
 
-_WEEK = 7 * SLOTS_PER_DAY
 _QUARTER_HOUR = 3
-
-# Rows cross the shuffle as packed records, with NaN for null.
-_IDS = [("source_id", "<i8"), ("tick", "<i8"), ("row_id", "<i8")]
-_ALERT_ROW = np.dtype([*_IDS, ("share", "<f8")])
-_TOTALS_ROW = np.dtype([*_IDS, ("operator_id", "<i8"), ("demand", "<f8"), ("renewable", "<f8"), ("co2", "<f8")])
-_SUMS = {name: f"sum({name})" for name in ("demand", "renewable", "co2")}
-
-
-def _first_rows(rows: np.ndarray) -> np.ndarray:
-    """The row with the lowest id of each source and tick, in order of source and tick."""
-    rows = rows[np.lexsort((rows["row_id"], rows["tick"], rows["source_id"]))]
-    repeats = (np.diff(rows["source_id"]) == 0) & (np.diff(rows["tick"]) == 0)
-    return np.delete(rows, np.flatnonzero(repeats) + 1)
-
-
-def _pack_weeks(layout: np.dtype, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        rows = _first_rows(np.asarray(frame.to_records(index=False)).astype(layout))
-        changes = (np.diff(rows["source_id"]) != 0) | (np.diff(rows["tick"] // _WEEK) != 0)
-        weeks = [week for week in np.split(rows, np.flatnonzero(changes) + 1) if len(week)]
-        packed = [(week["source_id"][0], week["tick"][0] // _WEEK, week.tobytes()) for week in weeks]
-        yield pd.DataFrame(packed, columns=["source_id", "week", "records"])
-
-
-def _by_week(history: DataFrame, layout: np.dtype, **columns: str) -> GroupedData:
-    """Group rows by source and week. Repeats are thinned before the shuffle, so they can't flood a task."""
-    rows = valid_rows(history).select("*", *named(**columns)).selectExpr(*layout.names)
-    packed = rows.mapInPandas(partial(_pack_weeks, layout), "source_id bigint, week bigint, records binary")
-    return packed.groupBy("source_id", "week")
-
-
-def _unseen_rows(chunks: Iterable[pd.DataFrame], layout: np.dtype, state: GroupState) -> tuple[np.ndarray, bytes]:
-    """The first row of each slot that the week's state has not seen, and the bits now seen."""
-    seen = np.unpackbits(np.frombuffer(state.get[0] if state.exists else bytes(_WEEK // 8), np.uint8))
-    rows = np.empty(0, layout)
-    for chunk in chunks:
-        rows = _first_rows(np.frombuffer(b"".join([rows.tobytes(), *chunk["records"]]), layout))
-    rows = rows[seen[rows["tick"] % _WEEK] == 0]
-    seen[rows["tick"] % _WEEK] = 1
-    return rows, np.packbits(seen).tobytes()
-
-
-def _alerts(shares: np.ndarray, midnight: int) -> Iterator[tuple[int, int | None, int, float]]:
-    """One day's alerts as opening tick, closing tick, number of rows and peak share."""
-    known = np.flatnonzero(~np.isnan(shares))
-    ticks, values = midnight + known, shares[known]
-    openers, closers = np.flatnonzero(values >= ALERT_OPENS_AT), np.flatnonzero(values < ALERT_CLOSES_BELOW)
-    # Openers that are followed by the same closer belong to one alert, which the first of them opens.
-    next_closers, first_openers = np.unique(np.searchsorted(closers, openers), return_index=True)
-    for closer, start in zip(next_closers, openers[first_openers]):
-        end = closers[closer] if closer < len(closers) else None
-        during = values[start:end]
-        yield ticks[start], None if end is None else ticks[end], len(during), during.max()
-
-
-def _track_alerts(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Note the new rows' shares and emit all alerts of their days, since a late row can change any."""
-    source_id, week = key
-    shares = np.frombuffer(state.get[1]).copy() if state.exists else np.full(_WEEK, np.nan)
-    new, seen = _unseen_rows(chunks, _ALERT_ROW, state)
-    shares[new["tick"] % _WEEK] = new["share"]
-    state.update((seen, shares.tobytes()))
-    alerts = [
-        (source_id, *alert)
-        for day in np.unique(new["tick"] % _WEEK // SLOTS_PER_DAY)
-        for alert in _alerts(shares.reshape(-1, SLOTS_PER_DAY)[day], week * _WEEK + day * SLOTS_PER_DAY)
-    ]
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["source_id", "opened", "closed", "n_slots", "peak_share"])
+_MEASURES = {"demand": "demand_actual", "renewable": "renewable_mw", "co2": sum_of_known(EMISSIONS.measures)}
+_SUMS = {name: f"sum({name})" for name in _MEASURES}
+
+
+def alerts(shares: DataFrame) -> DataFrame:
+    """The alerts of whole days of readings with a `share`. Between the two limits, the last verdict holds."""
+    verdict = f"CASE WHEN share >= {ALERT_OPENS_AT}D THEN true WHEN share < {ALERT_CLOSES_BELOW}D THEN false END"
+    return (
+        shares.filter("share IS NOT NULL")
+        .selectExpr("*", f"coalesce(last({verdict}, true) OVER ({WITHIN_DAY}), false) AS is_open")
+        .selectExpr("*", f"is_open AND NOT lag(is_open, 1, false) OVER ({WITHIN_DAY}) AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({WITHIN_DAY}) AS alert_no")
+        .filter("alert_no > 0")
+        .groupBy(*DAY_KEY, "alert_no")
+        .agg(
+            *named(
+                opened_at=tick_time("min(tick)"),
+                closed_at=tick_time("min(IF(is_open, NULL, tick))"),
+                n_slots="count_if(is_open)",
+                peak_share="max(share)",
+            )
+        )
+    )
 
 
 def stream_oversupply_alerts(
@@ -107,38 +58,29 @@ def stream_oversupply_alerts(
     """Warn while wind and solar cover so much of demand that curtailment is likely.
 
     One row per alert. It opens at 50 percent and closes only below 40, so it does not flap, and each
-    day starts afresh.
+    day starts afresh. A late row can change any alert of its day, so a batch's days are judged again whole.
     """
-    history = stream_table(spark, data_dir, "grid_history", files_per_batch)
-    weeks = _by_week(history, _ALERT_ROW, share=share(sum_of(["solar_mw", "wind_mw"]), "demand_actual"))
-    alerts = weeks.applyInPandasWithState(
-        _track_alerts,
-        "source_id bigint, opened bigint, closed bigint, n_slots int, peak_share double",
-        "seen binary, shares binary",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    ).selectExpr(
-        "source_id",
-        f"date({tick_time('opened')}) AS report_date",
-        f"{tick_time('opened')} AS opened_at",
-        f"{tick_time('closed')} AS closed_at",
-        "n_slots",
-        "peak_share",
-    )
-    return keep_current(Warehouse(spark, store_dir), "oversupply_alerts", alerts).drop("report_date")
+    warehouse = Warehouse(spark, store_dir)
+    shares, raised = warehouse.table("slot_shares"), warehouse.table("oversupply_alerts")
+    variable_share = share(sum_of(["solar_mw", "wind_mw"]), "demand_actual")
 
+    def add_batch(batch: DataFrame, _batch_id: int) -> None:
+        known = shares.read(months_of(batch)).join(days_of(batch), DAY_KEY, "left_semi")
+        offered = batch.selectExpr(*SLOT_KEY, "row_id", f"{variable_share} AS share")
+        with working_tables(spark) as keep:
+            days = keep(readings_by_day(offered.unionByName(known)))
+            run_together(spark, lambda: upsert(shares, days), lambda: upsert(raised, alerts(days)))
 
-def _pass_first_rows(_key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    new, seen = _unseen_rows(chunks, _TOTALS_ROW, state)
-    state.update((seen,))
-    yield pd.DataFrame({name: new[name] for name in ("operator_id", "tick", *_SUMS)})
+    drain(warehouse, "oversupply_alerts", stream_table(spark, data_dir, "grid_history", files_per_batch), add_batch)
+    return raised.read().drop("report_date")
 
 
-def _quarter_hour_totals(counted: DataFrame, batch_id: int) -> DataFrame:
-    quarter = tick_time(f"tick - pmod(tick, {_QUARTER_HOUR})")
-    return counted.groupBy("operator_id", *named(quarter_start=quarter)).agg(
-        *named(batch_id=f"{batch_id}L", n_readings="count(*)", **_SUMS)
-    )
+def _uncounted(batch: DataFrame, counted: DataFrame) -> DataFrame:
+    """The batch's first row of each slot whose bit isn't set in `counted`, with that bit's `word` and `mask`."""
+    place = {"word": f"int({tick_time_of_day()} DIV 64)", "mask": f"shiftleft(1L, int({tick_time_of_day()} % 64))"}
+    firsts = readings(batch).select(*DAY_KEY, "operator_id", "tick", *named(**place, **_MEASURES))
+    seen = counted.join(days_of(batch), DAY_KEY, "left_semi").groupBy(*DAY_KEY, "word").agg(*named(seen="bit_or(slots)"))
+    return firsts.join(seen, [*DAY_KEY, "word"], "left").filter("coalesce(seen, 0) & mask = 0")
 
 
 def stream_system_totals(
@@ -146,25 +88,24 @@ def stream_system_totals(
 ) -> DataFrame:
     """Maintain moving hourly totals for an operator's live dashboard.
 
-    One row per operator and one-hour window, a new one every 15 minutes. Each batch stores what its new
-    rows add to each quarter of an hour, and a window is the sum of four.
+    One row per operator and one-hour window, a new one every 15 minutes. Each batch stores a bit for each
+    slot that it counts, and what those add to each quarter of an hour. A window is the sum of four.
     """
     warehouse = Warehouse(spark, store_dir)
-    history = stream_table(spark, data_dir, "grid_history", files_per_batch)
-    measures = {"demand": "demand_actual", "renewable": "renewable_mw", "co2": sum_of_known(EMISSIONS.measures)}
-    counted = _by_week(history, _TOTALS_ROW, **measures).applyInPandasWithState(
-        _pass_first_rows,
-        "operator_id bigint, tick bigint, demand double, renewable double, co2 double",
-        "seen binary",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    quarters = warehouse.table("quarter_hour_totals", like=_quarter_hour_totals(counted, 0))
+    counted, quarters = warehouse.table("counted_slots"), warehouse.table("quarter_hour_totals")
+    quarter = named(quarter_start=tick_time(f"tick - pmod(tick, {_QUARTER_HOUR})"))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(quarters, _quarter_hour_totals(batch, batch_id))
-
-    drain(warehouse, "system_totals", counted, add_batch)
+        # A replayed batch ignores the bits that it set the first time, and replaces its own totals.
+        earlier = counted.read(months_of(batch)).filter(f"batch_id < {batch_id}")
+        with working_tables(spark) as keep:
+            new = keep(_uncounted(batch, earlier)).selectExpr("*", f"{batch_id}L AS batch_id")
+            bits = new.groupBy("batch_id", *DAY_KEY, "word").agg(*named(slots="bit_or(mask)"))
+            totals = new.groupBy("batch_id", "operator_id", *quarter).agg(*named(n_readings="count(*)", **_SUMS))
+            run_together(spark, lambda: counted.append(bits), lambda: upsert(quarters, totals))
+        counted.tidy()
+
+    drain(warehouse, "system_totals", stream_table(spark, data_dir, "grid_history", files_per_batch), add_batch)
     windows = quarters.read().groupBy("operator_id", F.window("quarter_start", "1 hour", "15 minutes"))
     return windows.agg(*named(n_readings="sum(n_readings)", **_SUMS)).selectExpr(
         "operator_id",

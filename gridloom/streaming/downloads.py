@@ -9,58 +9,25 @@ from pyspark.sql import functions as F
 
 from gridloom.functions import named
 from gridloom.functions.clock import date_literal
-from gridloom.operators import cursors, quality, reports
-from gridloom.operators.fact import build_fact
-from gridloom.operators.history import days_of
-from gridloom.plans.current import read_feed, read_state
-from gridloom.runtime import materialize, run_together
-from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, REPORTS
+from gridloom.operators import quality, reports
+from gridloom.plans.current import read_fact, read_feed, read_state
+from gridloom.plans.fact_table import FactTable
+from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, FACT_COLUMNS
 from gridloom.sources.landing import stream_wide_reports
 from gridloom.sources.store import months_of
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
-from gridloom.streaming.runner import drain, keep_current, upsert
+from gridloom.streaming.ingest import CachedFeedIngest, StreamedFeedIngest
+from gridloom.streaming.runner import drain, keep_current
 
 # A day's reports are due by this hour of the next day.
 DEADLINE_HOUR = 12
 
 
-class ReportIngest:
-    """Builds each day once its five reports are there, and again whenever one is superseded.
-
-    `held_reports` keeps the best file so far of every report. `built_days` remembers which
-    files each stored day was built from. A day is out of date wherever the two differ, which
-    is just as true after a stop, or on the morning after a day was held back as "today".
-    """
-
-    def __init__(self, warehouse: Warehouse, state: DataFrame, feed: DataFrame, run_date: date) -> None:
-        self.spark, self.state, self.feed, self.run_date = warehouse.spark, state, feed, run_date
-        self.held = warehouse.table("held_reports")
-        self.built = warehouse.table("built_days")
-        self.grades = warehouse.table("file_quality")
-        self.fact = warehouse.table("streamed_fact")
-
-    def take(self, batch: DataFrame, _batch_id: int) -> None:
-        """Grade a batch of files, hold those that win their report, and build the days that changed."""
-        months = months_of(batch)
-        offered = reports.usable_files(batch)
-        rivals = self.held.read(months).join(days_of(batch), DAY_KEY, "left_semi")
-        run_together(
-            self.spark,
-            lambda: upsert(self.held, reports.latest_per_report(offered.unionByName(rivals))),
-            lambda: upsert(self.grades, quality.file_status(batch)),
-        )
-        self.build_outdated_days(months)
-
-    def build_outdated_days(self, months: list[date] | None = None) -> None:
-        """Replace the stored rows of the complete, waiting days whose files have changed."""
-        held = self.held.read(months)
-        days = held.groupBy(*DAY_KEY).agg(*named(file_ids="sort_array(collect_list(file_id))"))
-        complete = cursors.waiting_rows(days.filter(f"size(file_ids) = {len(REPORTS)}"), self.state, self.run_date)
-        outdated = materialize(complete.join(self.built.read(months), [*DAY_KEY, "file_ids"], "left_anti"))
-        if not outdated.isEmpty():
-            upsert(self.fact, build_fact(held.join(outdated, DAY_KEY, "left_semi"), self.feed), keys=outdated)
-            upsert(self.built, outdated)
+def _landing_reports(spark: SparkSession, data_dir: str, landing_dir: str | None, per_batch: int | None) -> DataFrame:
+    if landing_dir:
+        return stream_wide_reports(spark, landing_dir, per_batch).drop("n_bytes")
+    return stream_table(spark, data_dir, "report_files", per_batch)
 
 
 def stream_ingest_reports(
@@ -71,22 +38,52 @@ def stream_ingest_reports(
     files_per_batch: int | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Build days as their reports land, in whatever order and batches they come.
+    """Build days into the fact table as their reports land, in whatever order and batches they come.
 
-    The stored result always equals a batch build of the days between each cursor and the run date.
-    Reports come from `landing_dir` if it is given, else from `report_files`.
+    Days between each cursor and the run date are built as a batch would build them, in place of any stored
+    rows, and backfills and analyses then treat them like all others. The result has those days' rows. A
+    new store starts with `grid_history`, and a trial run starts empty. Reports come from `landing_dir`
+    if it is given, else from `report_files`.
     """
-    warehouse = Warehouse(spark, store_dir)
-    state, feed = read_state(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir)
-    ingest = ReportIngest(warehouse, state, feed, run_date)
-    if ingest.held.versions():
-        ingest.build_outdated_days()
-    if landing_dir:
-        files = stream_wide_reports(spark, landing_dir, files_per_batch).drop("n_bytes")
-    else:
-        files = stream_table(spark, data_dir, "report_files", files_per_batch)
-    drain(warehouse, "ingest_reports", files, ingest.take)
-    return ingest.fact.read()
+    fact = FactTable(Warehouse(spark, store_dir))
+    if store_dir:
+        fact.start_from(read_fact(spark, data_dir, optional=True))
+    state, feed = read_state(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir, optional=True)
+    ingest = CachedFeedIngest(fact, state, run_date, feed)
+    ingest.resume()
+    drain(fact.warehouse, "ingest_reports", _landing_reports(spark, data_dir, landing_dir, files_per_batch), ingest.take)
+    built = ingest.built.read()
+    rows = fact.rows.read(months_of(built)).join(built, DAY_KEY)
+    return rows.selectExpr(*DAY_KEY, "int(row_id - first_id) AS slot", *FACT_COLUMNS[1:])
+
+
+def stream_maintain_fact(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    files_per_batch: int | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Keep the fact table current from two streams, of landing reports and of curtailment releases.
+
+    Days that were stored before are only backfilled. New days are built and given the curtailment that they
+    would have got had everything arrived in order of time, so batches and interleaving don't matter.
+    A release must arrive whole, and a source's releases in order. Use this in place of, not beside,
+    `stream_ingest_reports` and `stream_backfill_curtailment`.
+
+    One row of control totals per stored day. `built_at` is when a new day's last chosen report landed,
+    and `filled_at` names the release that its curtailment came from.
+    """
+    fact = FactTable(Warehouse(spark, store_dir)).start_from(read_fact(spark, data_dir, optional=True))
+    ingest = StreamedFeedIngest(fact, read_state(spark, data_dir, store_dir), run_date)
+    releases = stream_table(spark, data_dir, "feed_lines", files_per_batch)
+    drain(fact.warehouse, "maintain_releases", releases, ingest.take_releases)
+    ingest.resume()
+    drain(fact.warehouse, "maintain_reports", _landing_reports(spark, data_dir, landing_dir, files_per_batch), ingest.take)
+    totals = ["n_rows", "n_pending", "demand_sum", "wind_sum", "solar_sum"]
+    days = fact.days().join(ingest.built.read(), DAY_KEY, "left")
+    return days.selectExpr(*DAY_KEY, "built_at", "coalesce(fetched_at, filled_at) AS filled_at", *totals)
 
 
 def stream_day_completion(
@@ -101,7 +98,7 @@ def stream_day_completion(
     One row per downloaded day. It is `overdue` if it was completed after noon of the next day, or is
     past and still incomplete.
     """
-    files = stream_table(spark, data_dir, "report_files", files_per_batch)
+    files = reports.check_layout(stream_table(spark, data_dir, "report_files", files_per_batch))
     arrivals = keep_current(Warehouse(spark, store_dir), "day_arrivals", reports.day_arrivals(files))
     deadline = f"CAST(date_add(report_date, 1) AS TIMESTAMP_NTZ) + INTERVAL '{DEADLINE_HOUR}' HOUR"
     return reports.day_completeness(arrivals).selectExpr(

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.functions import named
 from gridloom.functions.clock import tick_of, tick_time
 from gridloom.operators import feed, releases
-from gridloom.operators.history import PENDING, pending_rows
+from gridloom.operators.history import PENDING
 from gridloom.operators.timeline import merge_runs
-from gridloom.plans.current import open_fact, read_fact
-from gridloom.plans.fact_store import apply_feed
+from gridloom.plans.current import read_fact
+from gridloom.plans.fact_table import FactTable
 from gridloom.schema import CURTAILMENT, SLOT_KEY
-from gridloom.sources.store import MAX_VERSIONS
 from gridloom.sources.tables import stream_table
 from gridloom.sources.warehouse import Warehouse
-from gridloom.streaming.runner import drain, keep_derived
+from gridloom.streaming.runner import drain, keep_current
 
 # Curtailed slots up to this many ticks apart, half an hour, belong to one session.
 SESSION_STEP = 6
@@ -31,14 +30,14 @@ def stream_backfill_curtailment(
     first release that covers it, so a replayed batch finds nothing left to do.
     """
     warehouse = Warehouse(spark, store_dir)
-    fact = open_fact(warehouse, read_fact(spark, data_dir, store_dir))
+    fact = FactTable(warehouse).start_from(read_fact(spark, data_dir, store_dir))
 
     def apply_releases(batch: DataFrame, _batch_id: int) -> None:
-        apply_feed(fact, pending_rows(fact.read()), feed.valid_lines(feed.type_lines(batch)))
-        fact.compact(beyond=MAX_VERSIONS)
+        fact.backfill(fact.days(), feed.valid_lines(feed.type_lines(batch)))
+        fact.tidy()
 
     drain(warehouse, "backfill", stream_table(spark, data_dir, "feed_lines", files_per_batch), apply_releases)
-    waited = fact.read().filter(f"filled_at IS NOT NULL OR {PENDING}")
+    waited = fact.rows.read().filter(f"filled_at IS NOT NULL OR {PENDING}")
     return waited.selectExpr("row_id", *SLOT_KEY, *CURTAILMENT, "filled_at")
 
 
@@ -48,17 +47,12 @@ def stream_release_changes(
     """Keep a log of when each publisher announced something new.
 
     One row for a source's first token and for each page whose token is not that of the page before. A
-    late page can add a change or move one, so each page is parsed once, its token is kept, and the
-    changes of the sources in a batch are worked out again from their tokens.
+    late page can add a change or renumber all later ones, so a batch only parses its pages and keeps their
+    tokens. The log is worked out from the tokens when it is read.
     """
     pages = stream_table(spark, data_dir, "release_pages", files_per_batch).drop("page_url")
-    return keep_derived(
-        Warehouse(spark, store_dir),
-        releases.parse_pages(pages),
-        kept_in="page_tokens",
-        derive=lambda parsed: releases.token_changes(parsed.filter("token IS NOT NULL")),
-        derived_in="release_changes",
-    )
+    tokens = keep_current(Warehouse(spark, store_dir), "page_tokens", releases.parse_pages(pages))
+    return releases.token_changes(tokens.filter("token IS NOT NULL"))
 
 
 def curtailed_half_hours(lines: DataFrame) -> DataFrame:
@@ -71,7 +65,7 @@ def curtailed_half_hours(lines: DataFrame) -> DataFrame:
     )
     return (
         curtailed.selectExpr("*", f"{tick_of('feed_date')} AS tick")
-        .groupBy("source_id", *named(half_hour=f"floor(tick / {SESSION_STEP})"))
+        .groupBy("source_id", "feed_date", *named(half_hour=f"floor(tick / {SESSION_STEP})"))
         .agg(*named(slots=f"bit_or(shiftleft(1, int(pmod(tick, {SESSION_STEP}))))", first_seen="min(fetched_at)"))
     )
 
@@ -104,13 +98,8 @@ def stream_curtailment_sessions(
 
     One row per session; a break of more than 30 minutes starts a new one. Spark's session windows need
     a watermark or else emit all sessions with every batch, and they keep a source in one task.
-    Half-hours as state have none of these drawbacks.
+    Half-hours as state have none of these drawbacks: a batch updates only its own, and they are merged
+    into sessions when the result is read.
     """
-    lines = stream_table(spark, data_dir, "feed_lines", files_per_batch)
-    return keep_derived(
-        Warehouse(spark, store_dir),
-        curtailed_half_hours(lines),
-        kept_in="curtailed_half_hours",
-        derive=sessions,
-        derived_in="curtailment_sessions",
-    )
+    half_hours = curtailed_half_hours(stream_table(spark, data_dir, "feed_lines", files_per_batch))
+    return sessions(keep_current(Warehouse(spark, store_dir), "curtailed_half_hours", half_hours))

@@ -10,8 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gridloom.runtime import materialize
-from gridloom.sources.store import MAX_VERSIONS, StoredTable
+from gridloom.sources.store import StoredTable
 from gridloom.sources.warehouse import Warehouse
 
 
@@ -32,7 +31,7 @@ def drain(
 def upsert(table: StoredTable, rows: DataFrame, keys: DataFrame | None = None) -> None:
     """Replace rows by key, and keep the table's number of versions bounded."""
     table.replace(rows, keys)
-    table.compact(beyond=MAX_VERSIONS)
+    table.tidy()
 
 
 def keep_current(warehouse: Warehouse, name: str, updates: DataFrame) -> DataFrame:
@@ -40,23 +39,3 @@ def keep_current(warehouse: Warehouse, name: str, updates: DataFrame) -> DataFra
     table = warehouse.table(name, like=updates)
     drain(warehouse, name, updates, lambda batch, _: upsert(table, batch), mode="update")
     return table.read()
-
-
-def keep_derived(
-    warehouse: Warehouse, updates: DataFrame, kept_in: str, derive: Callable[[DataFrame], DataFrame], derived_in: str
-) -> DataFrame:
-    """Upsert updates into one table, and keep a second that is derived from it source by source.
-
-    Only the sources that a batch touches are derived again. The derived table is returned.
-    """
-    kept = warehouse.table(kept_in, like=updates)
-    derived = warehouse.table(derived_in)
-
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        upsert(kept, changed)
-        touched = changed.select("source_id").distinct()
-        upsert(derived, derive(kept.read().join(touched, "source_id", "left_semi")))
-
-    drain(warehouse, derived_in, updates, refresh, mode="update")
-    return derived.read()

@@ -13,6 +13,7 @@ from datetime import date, timedelta
 import numpy as np
 
 from gridloom import duckdb_sql
+from gridloom.schema import CURTAILMENT, FACT_COLUMNS
 from tests.compare import run_sql
 
 READINGS = """(
@@ -123,6 +124,60 @@ def _from_feed(day: date, row: tuple, lines: list[tuple], entries: dict) -> tupl
     return row
 
 
+def _feeds(data_dir: str) -> tuple[dict, dict]:
+    """By source, the valid lines of the current releases and of the newly announced ones."""
+    current = """-- uses: typed_feed, current_releases
+        SELECT source_id, feed_date, hour_no, interval_no, wind, solar
+        FROM typed_feed JOIN current_releases USING (source_id, fetched_at) WHERE valid ORDER BY line_id"""
+    refreshed = {source_id: lines for source_id, (*_, lines) in refresh(data_dir).items() if lines is not None}
+    return grouped(fetch(duckdb_sql.expand(current), data_dir)), refreshed
+
+
+def rebuilt_rows(data_dir: str) -> list[tuple]:
+    """A rebuild with detected hour bases, as a loop over rows. Row ids are left out."""
+    sql, columns = duckdb_sql.statements(), ", ".join(FACT_COLUMNS[1:])
+    unfilled = f"""
+        WITH built AS (FROM ({sql["build_fact_table"]}) WHERE report_date < DATE '2024-03-14')
+        SELECT source_id, report_date, row_number() OVER (PARTITION BY source_id, report_date ORDER BY slot) - 1 AS n,
+            operator_id, origin, 0 AS hour_base, {columns}
+        FROM (
+            SELECT * EXCLUDE (wind_curtail_mw, solar_curtail_mw), 'reports' AS origin FROM built
+            UNION ALL BY NAME
+            SELECT *, 12 * hour_no + interval_no AS slot, 'archive' AS origin
+            FROM ({sql["import_history_csv"]}) ANTI JOIN built USING (source_id, report_date)
+            WHERE hour_no BETWEEN 0 AND 23 AND interval_no BETWEEN 1 AND 12
+            QUALIFY row_number() OVER (PARTITION BY source_id, report_date, slot ORDER BY archive_id, line_no) = 1
+        ) JOIN ingest_state USING (source_id)"""
+    cached, refreshed = _feeds(data_dir)
+    feeds = {source_id: lines for source_id, lines in (cached | refreshed).items() if lines}
+    entries = {source_id: {line[:3]: line[3:] for line in reversed(lines)} for source_id, lines in feeds.items()}
+    bases = {source_id: int({line[1] for line in lines} & {0, 24} == {24}) for source_id, lines in feeds.items()}
+    rows = run_sql(unfilled, data_dir).to_pylist()
+    for row in rows:
+        if (source_id := row["source_id"]) in feeds:
+            row["hour_base"] = bases[source_id]
+            if any(row[name] is None for name in CURTAILMENT) and row["report_date"] <= feeds[source_id][-1][0]:
+                slot = row["report_date"], row["hour_no"] + row["hour_base"], row["interval_no"]
+                row |= {name: value or 0.0 for name, value in zip(CURTAILMENT, entries[source_id].get(slot, (0, 0)))}
+    return [tuple(row.values()) for row in rows]
+
+
+def battery_months(data_dir: str) -> list[tuple]:
+    """Each battery, slot by slot."""
+    sql = f"""SELECT source_id, report_date, greatest(wind_curtail_mw, 0) + greatest(solar_curtail_mw, 0), natgas_mw
+        FROM {READINGS} WHERE NOT isnan(wind_curtail_mw + solar_curtail_mw) ORDER BY 1, 2, hour_no, interval_no"""
+    totals = defaultdict(lambda: np.zeros(3))
+    for source_id, slots in grouped(fetch(sql, data_dir)).items():
+        for power in (25, 100, 400):
+            charge = 0.0
+            for day, surplus, gas in slots:
+                taken = min(min(surplus, power) / 12, 4 * power - charge)
+                given = 0 if surplus else min(min(max(gas or 0, 0), power) / 12, charge)
+                charge += taken - given
+                totals[source_id, day.replace(day=1), power] += surplus / 12, taken, given
+    return [(*key, *sums.tolist(), sums[1] / sums[0] if sums[0] else None) for key, sums in totals.items()]
+
+
 def catch_up(data_dir: str, today: date = date(2024, 3, 14)) -> list[tuple]:
     """The daily run as a loop over sources and days."""
     sql = duckdb_sql.statements()
@@ -130,11 +185,7 @@ def catch_up(data_dir: str, today: date = date(2024, 3, 14)) -> list[tuple]:
     stored = grouped(fetch(f"SELECT {slot}, wind_curtail_mw, solar_curtail_mw FROM grid_history", data_dir))
     built = grouped(fetch(f"SELECT {slot}, NULL, NULL FROM ({sql['build_fact_table']})", data_dir))
     state = grouped(fetch(f"SELECT source_id, run_mode, cursor_date FROM ({sql['initialize_cursors']})", data_dir))
-    current = """-- uses: typed_feed, current_releases
-        SELECT source_id, feed_date, hour_no, interval_no, wind, solar
-        FROM typed_feed JOIN current_releases USING (source_id, fetched_at) WHERE valid ORDER BY line_id"""
-    cached = grouped(fetch(duckdb_sql.expand(current), data_dir))
-    refreshed = {source_id: lines for source_id, (*_, lines) in refresh(data_dir).items() if lines is not None}
+    cached, refreshed = _feeds(data_dir)
 
     report = []
     for source_id in {*stored, *state}:

@@ -20,14 +20,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _supplied_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,16 +52,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Make Spark split even small data, as it would large data."""
-    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": False}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def settings(spark):
+    """A function that changes session settings for the length of a test."""
+    changed = []
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def many_tasks(settings):
+    """Make Spark split even small data, as it would large data."""
+    settings({"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
 @pytest.fixture
 def store_dir(tmp_path: Path) -> str:
     return str(tmp_path / "store")

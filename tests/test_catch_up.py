@@ -96,8 +96,16 @@ def test_each_source_is_backfilled_and_walked_up_to_its_first_gap(clean_run):
 
 def test_a_second_run_changes_nothing(spark, data_dir, clean_run):
     _, stored, store_dir = clean_run
+    versions = Warehouse(spark, store_dir).table("fact").versions()
     assert daily_catch_up(spark, data_dir, store_dir).filter("appended").isEmpty()
     assert contents(spark, store_dir) == stored
+    assert Warehouse(spark, store_dir).table("fact").versions() == versions
+
+
+def test_a_refresh_followed_by_the_daily_run_equals_the_daily_run_alone(spark, data_dir, clean_run, store_dir):
+    refresh_curtailment_feed(spark, data_dir, store_dir)
+    assert rows_of(daily_catch_up(spark, data_dir, store_dir)) == clean_run[0]
+    assert contents(spark, store_dir) == clean_run[1]
 
 
 def test_a_restart_after_a_stop_at_any_write_ends_the_same(spark, data_dir, clean_run, tmp_path, monkeypatch):
@@ -117,9 +125,8 @@ def test_a_restart_after_a_stop_at_any_write_ends_the_same(spark, data_dir, clea
         return contents(spark, f"{tmp_path}/{stop}")
 
     monkeypatch.setattr(StoredTable, "_write", stop_once)
-    stops = [
-        "fact-rewrite", "feed_cache-replace", "fact-replace", "file_quality-replace", "fact-append", "state-rewrite"
-    ]
+    stops = ["fact-rewrite", "fact_days-replace", "feed_cache-replace", "owed_backfills-append", "fact-replace"]
+    stops += ["owed_backfills-rewrite", "file_quality-replace", "fact-append", "state-rewrite"]
     assert run_together(spark, *(partial(stop_and_restart, stop) for stop in stops)) == [clean_run[1]] * len(stops)
 
 
@@ -141,13 +148,13 @@ def test_a_new_installation_loads_a_landing_folder_day_after_day(spark, tmp_path
 
 
 def test_the_daily_run_can_align_by_label_and_compacts_its_tables(spark, tmp_path, store_dir, monkeypatch):
-    monkeypatch.setattr("gridloom.plans.catch_up.MAX_VERSIONS", 1)
+    monkeypatch.setattr("gridloom.sources.store.MAX_VERSIONS", 0)
     files = [*make.day_of_reports(1, march(1), LABELS[:3]), make.report_file(1, march(1), NET_DEMAND, ["0:00", "0:10"])]
     data_dir = make.write_tables(tmp_path, ingest_state=[make.source_state(1, "2/29/2024")], report_files=files)
     daily_catch_up(spark, data_dir, store_dir, align_by="label")
     fact = Warehouse(spark, store_dir).table("fact")
     assert rows_of(fact.read(), "time_label", "demand_net") == [("00:00", 2000), ("00:10", 2001)]
-    assert len(fact.versions()) == 1
+    assert fact.versions()[-1].change == "compact"
 
 
 def test_a_refresh_replaces_only_refreshed_feeds_and_only_once(spark, data_dir, store_dir):

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridloom.catalog import JOBS
+from gridloom.catalog import COMMANDS
 from gridloom.cli import main
 from tests.builders import march, source_state, write_tables
 from tests.compare import rows_of
@@ -11,7 +11,7 @@ from tests.compare import rows_of
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert list(listed) == list(JOBS)
+    assert list(listed) == list(COMMANDS)
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
@@ -32,3 +32,9 @@ def test_an_option_that_a_job_would_ignore_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "daily_peaks", "--data-dir", "data", "--landing-dir", "landing"])
     assert "daily_peaks takes no --landing-dir" in capsys.readouterr().err
+
+
+def test_a_job_that_needs_a_folder_asks_for_it(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "rebuild_from_files", "--data-dir", "data", "--hour-base", "detect"])
+    assert "rebuild_from_files needs --files-dir" in capsys.readouterr().err

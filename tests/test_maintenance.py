@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from gridloom import duckdb_sql
-from gridloom.analytics.queries import daily_peaks
+from gridloom.analytics.queries import daily_peaks, wind_diversity
 from gridloom.operators.history import readings
 from gridloom.plans import fact_store, feed_tables, ingest_state
 from gridloom.schema import CURTAILMENT, REPORT_MEASURES
@@ -57,11 +58,31 @@ def test_archived_days_are_appended_once(spark, awkward_dir, store_dir):
     )
 
 
-def test_a_csv_history_is_taken_over_and_then_seen_by_the_queries(spark, small_dir, tmp_path):
-    export = write_fact_csv(read_table(spark, small_dir, "grid_history"), f"{tmp_path}/export")
-    folder = f"{tmp_path}/grid"
-    fact_store.append_archived_days(spark, folder, folder, archive_dir=export)
-    assert_same_table(daily_peaks(spark, folder).toArrow(), run_sql(duckdb_sql.statements()["daily_peaks"], small_dir))
+def test_a_csv_history_is_taken_over_with_its_operators_and_seen_by_the_queries(spark, small_dir, tmp_path):
+    history = read_table(spark, small_dir, "grid_history")
+    listed = [source_state(s, operator_id=o) for s, o in rows_of(history.select("source_id", "operator_id").distinct())]
+    folder = write_tables(tmp_path / "grid", ingest_state=listed)
+    fact_store.append_archived_days(spark, folder, folder, archive_dir=write_fact_csv(history, f"{tmp_path}/export"))
+    for query in (daily_peaks, wind_diversity):
+        assert_same_table(query(spark, folder).toArrow(), run_sql(duckdb_sql.statements()[query.__name__], small_dir))
+
+
+def test_a_source_without_any_operator_is_reported(spark, tmp_path, store_dir):
+    archive = {"source_id": 9, "csv_text": f"{FACT_HEADER}\n3/1/2024" + ",1" * 32}
+    with pytest.warns(UserWarning, match="no operator"):
+        fact_store.append_archived_days(spark, write_tables(tmp_path / "data", history_files=[archive]), store_dir)
+    assert rows_of(Warehouse(spark, store_dir).table("unassigned_sources").read()) == [(9, "no_operator")]
+
+
+def test_empty_lines_are_not_numbered_in_a_folder_either(spark, tmp_path):
+    line = "3/1/2024" + ",1" * 32
+    text = f"\ufeff\n{FACT_HEADER}\r\n\r\n{line}\r\r{line}\n"
+    (tmp_path / "archives" / "source_id=1").mkdir(parents=True)
+    (tmp_path / "archives" / "source_id=1" / "file_id=1.csv").write_bytes(text.encode())
+    data_dir = write_tables(tmp_path / "data", history_files=[{"source_id": 1, "csv_text": text}])
+    from_folder = rows_of(fact_store.import_history_csv(spark, data_dir, archive_dir=f"{tmp_path}/archives"))
+    assert [row[1] for row in from_folder] == [1, 2]
+    assert from_folder == rows_of(fact_store.import_history_csv(spark, data_dir))
 
 
 def test_unreadable_archive_lines_are_quarantined(spark, tmp_path, store_dir):

@@ -58,8 +58,9 @@ def test_repeats_are_dropped_before_the_shuffle_and_only_used_columns_are_read(s
     ],
 )
 def test_work_within_days_adds_no_shuffle(spark, small_dir, plan_of, analysis):
-    above_the_readings = plan_of(analysis(read_fact(spark, small_dir))).partition("Union")[0]
-    assert above_the_readings.count("Exchange") == 1
+    plan = plan_of(analysis(read_fact(spark, small_dir)))
+    # One shuffle finds the readings, and one gathers their days.
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 1)
 
 
 def test_fact_rows_are_never_shuffled(spark, small_dir, plan_of):
@@ -73,9 +74,7 @@ def test_grading_shuffles_no_text(spark, small_dir, plan_of):
     assert "csv_text" not in plan.rpartition("Exchange")[0]
 
 
-def test_crowded_days_give_the_same_readings_even_beyond_the_broadcast_bound(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(history, "CROWDED_DAY_ROWS", 100)
-    monkeypatch.setattr(history, "MAX_CROWDED_DAYS", 3)
+def test_margins_leave_the_readings_as_they_are(spark, awkward_dir):
     rows = read_fact(spark, awkward_dir)
     by_day = history.readings_by_day(rows, before=2, after=5).filter(AT_HOME).drop("host_day")
     assert_same_table(by_day.toArrow(), history.readings(rows).select(by_day.columns).toArrow())

@@ -39,11 +39,13 @@ def test_plainly_named_downloads_are_scanned_too(spark, tmp_path):
 def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, store_dir, many_tasks):
     history = read_table(spark, small_dir, "grid_history")
     fact_csv.write_fact_csv(history.withColumn("source_id", history.source_id + 100), store_dir)
-    folder = fact_csv.write_fact_csv(history, store_dir)
+    fact_csv.write_fact_csv(history, store_dir)
+    fact_csv.write_fact_csv(history, store_dir)
+    assert spark.read.csv(store_dir, header=True).count() == history.count()
 
     on_disk = [
         (int(file.parent.name.removeprefix("source_id=")), line_no, line)
-        for file in Path(folder).glob("source_id=*/part-*")
+        for file in Path(store_dir).rglob("*.csv")
         for line_no, line in enumerate(file.read_text().splitlines())
     ]
     assert sum(line == fact_csv.FACT_HEADER for *_, line in on_disk) == history.select("source_id").distinct().count()
@@ -54,9 +56,7 @@ def test_an_export_replaces_the_last_and_reads_back_exactly(spark, small_dir, st
     )
 
 
-def test_large_files_are_written_in_pieces_alike(spark, awkward_dir, store_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_LINES", 100)
-    monkeypatch.setattr(csv_files, "MAX_LARGE_FILES", 2)
+def test_a_source_spread_over_many_tasks_still_gets_one_file(spark, awkward_dir, store_dir, many_tasks):
     exported = export_fact_csv(spark, awkward_dir, store_dir).toArrow()
     assert_same_table(exported, run_sql(duckdb_sql.statements()["export_fact_csv"], awkward_dir))
     assert len(list(Path(store_dir).rglob("*.csv"))) == len(exported["source_id"].unique())
@@ -64,9 +64,8 @@ def test_large_files_are_written_in_pieces_alike(spark, awkward_dir, store_dir,
 
 def test_a_feed_snapshot_replaces_only_its_own_sources(spark, tmp_path, store_dir):
     def load(name: str, *lines: dict):
-        return write_feed_snapshot(
-            spark, write_feed_csv(frame(spark, "feed_lines", lines), f"{tmp_path}/{name}"), store_dir
-        )
+        folder = write_feed_csv(frame(spark, "feed_lines", lines), f"{tmp_path}/{name}")
+        return write_feed_snapshot(spark, store_dir, store_dir, feed_dir=folder)
 
     load("first", *(feed_line(source_id, march(5), march(1), 1, 1, 5) for source_id in (1, 2, 3)))
     snapshot = load(

@@ -48,14 +48,46 @@ def test_a_write_that_fails_changes_nothing(spark, store_dir):
     assert rows_of(table.read()) == [(1, 10), (2, 20)]
 
 
-def test_reading_some_months_prunes_the_others(spark, store_dir, capsys):
-    table = StoredTable(spark, store_dir, ["source_id", "report_date"], by_month=True)
-    table.rewrite(spark.sql("VALUES (1, DATE '2024-02-29'), (1, DATE '2024-03-02') AS days(source_id, report_date)"))
-    march = table.read([date(2024, 3, 1)])
-    march.explain("formatted")
-    assert "month" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
-    assert rows_of(march) == [(1, date(2024, 3, 2))]
-    assert table.read([]).isEmpty()
+def dated(spark, values: str):
+    return spark.sql(f"SELECT source_id, date(day) AS report_date, mw FROM VALUES {values} AS days(source_id, day, mw)")
+
+
+@pytest.fixture
+def updated_in_march(spark, store_dir):
+    table = StoredTable(spark, store_dir, ["source_id", "report_date"], dated_by="report_date")
+    table.rewrite(dated(spark, "(1, '2024-02-29', 1), (1, '2024-03-02', 2), (2, '2024-03-02', 3)"))
+    table.replace(dated(spark, "(1, '2024-03-02', 4)"))
+    return table
+
+
+def test_reading_some_months_prunes_the_others(updated_in_march):
+    march = updated_in_march.read([date(2024, 3, 1)])
+    assert all("month=2024-03-01" in file for file in march.inputFiles())
+    assert rows_of(march, "mw") == [(3,), (4,)]
+    assert updated_in_march.read([]).isEmpty()
+
+
+def test_months_that_nothing_replaced_are_not_joined(spark, updated_in_march, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 5000})
+    updated_in_march.read().explain()
+    plain, join, joined = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in plain
+    assert "month=2024-02-01" in plain and "month=2024-02-01" not in joined
+
+
+def test_compaction_rewrites_only_the_months_that_changed(updated_in_march):
+    updated_in_march.compact()
+    compacted = Path(updated_in_march.versions()[-1].folder.removeprefix("file:"))
+    assert [month.name for month in compacted.glob("month=*")] == ["month=2024-03-01"]
+    assert [folder[-10:] for folder in updated_in_march.expired_folders()] == ["2024-03-01"] * 2
+    assert rows_of(updated_in_march.read(), "mw") == [(1,), (3,), (4,)]
+
+
+def test_working_tables_are_removed_after_use(spark):
+    with runtime.working_tables(spark) as keep:
+        file = Path(keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridloom import duckdb_sql
 from gridloom.catalog import JOBS
 from gridloom.schema import DEMAND
+from gridloom.sources import store
 from gridloom.sources.warehouse import Warehouse
-from gridloom.streaming import runner
 from gridloom.streaming.downloads import stream_ingest_reports
 from tests import brute_force, prefetch
 from tests.builders import LABELS, add_file, arrow_table, day_of_reports, march, report_file, source_state, write_tables
@@ -38,6 +38,8 @@ def release_by_release(rows: pa.Table) -> list[pa.Table]:
 STREAMS = {
     "stream_ingest_reports": ("report_files", in_any_order),
     "stream_backfill_curtailment": ("feed_lines", release_by_release),
+    "stream_maintain_fact": ("report_files", in_any_order),
+    "stream_maintain_fact-late_releases": ("feed_lines", release_by_release),
     "stream_release_changes": ("release_pages", in_any_order),
     "stream_curtailment_sessions": ("feed_lines", in_any_order),
     "stream_day_completion": ("report_files", in_any_order),
@@ -69,7 +71,7 @@ def stream_results(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def run(name):
-        streamed, cut = STREAMS[name]
+        job, (streamed, cut) = JOBS[name.partition("-")[0]], STREAMS[name]
         tables = {table.stem: pq.read_table(table) for table in Path(awkward_dir).iterdir()}
         rows = tables.pop(streamed)
         if streamed == "grid_history":
@@ -81,15 +83,15 @@ def stream_results(request, spark, awkward_dir, tmp_path_factory):
 
         first, second, third = cut(rows)
         add_file(data_dir, streamed, first)
-        JOBS[name](spark, data_dir, store_dir)
+        job(spark, data_dir, store_dir)
         add_file(data_dir, streamed, second)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            JOBS[name](spark, data_dir, store_dir)
+            job(spark, data_dir, store_dir)
         add_file(data_dir, streamed, third)
-        return JOBS[name](spark, data_dir, store_dir, files_per_batch=1).toArrow(), data_dir
+        return job(spark, data_dir, store_dir, files_per_batch=1).toArrow(), data_dir
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(runner, "MAX_VERSIONS", 2)
+        patch.setattr(store, "MAX_VERSIONS", 2)
         patch.setattr(DataStreamWriter, "foreachBatch", stopping_once_after_second_batch(DataStreamWriter.foreachBatch))
         yield from prefetch.started(request, run)
 
@@ -127,4 +129,4 @@ def test_batches_restarts_replays_and_compaction_do_not_matter(case, stream_resu
     if case == "stream_release_changes":
         assert_rows((row.values() for row in result.to_pylist()), brute_force.token_changes(data_dir))
     else:
-        assert_same_table(result, run_sql(duckdb_sql.statements()[case], data_dir))
+        assert_same_table(result, run_sql(duckdb_sql.statements()[case.partition("-")[0]], data_dir))
