@@ -93,8 +93,9 @@ def replace_pii(
         lambda texts: pa.array([find_mentions(text, given_names) for text in texts], pa.list_(_MENTION_TYPE)), _MENTIONS
     )
     with working_tables(docs.sparkSession) as keep:
+        # Spark pushes no filter below a generator, so detection runs once here and not once more for the filter.
         flagged = keep(
-            docs.select(F.struct("*").alias("row"), mentions_in(text_col).alias("mentions"))
+            docs.select(F.struct("*").alias("row"), F.explode(F.array(mentions_in(text_col))).alias("mentions"))
             .filter("size(mentions) > 0")
             .withColumn("row_no", F.monotonically_increasing_id())
         )
