@@ -16,11 +16,13 @@ from gridloom.llm.sampling import labelled_texts
 
 # Texts are compressed in frames of this size. In longer frames, a text's own beginning would
 # take over from the dictionary, and the difference would fade with the length.
-_FRAME_BYTES = 4096
+_FRAME_BYTES = 1024
 _FRAME_OVERHEAD = 9
 _LEVEL = 3
 # At this length a text's evidence counts half, so that a few bytes of luck can't condemn a short one.
 _HALF_EVIDENCE_BYTES = 256
+# A ratio is taken as if this many bytes of ordinary prose came with the text.
+_PRIOR_BYTES, _PRIOR_RATIO = 100, 0.4
 _FOLDS = 4
 
 
@@ -38,9 +40,10 @@ def build_dictionary(texts: Sequence[str], size: int) -> bytes:
 
 
 def compression_evidence(texts: Sequence[str], bad_dictionary: bytes, good_dictionary: bytes) -> np.ndarray:
-    """Per text: 1, the normalised difference of its two compressed sizes, and its log compression ratio.
+    """Per text, what the calibration sees: above all, the normalised difference of its two compressed sizes.
 
-    The ratio tells the calibration about texts so repetitive that neither dictionary can help them.
+    Beside it are a constant, the trust that its length earns, and its log compression ratio, which tells
+    of texts so repetitive that neither dictionary can help them.
     """
     with_bad, with_good = (
         zstandard.ZstdCompressor(
@@ -54,8 +57,9 @@ def compression_evidence(texts: Sequence[str], bad_dictionary: bytes, good_dicti
             sizes[row] += len(frame), len(with_bad(frame)) - _FRAME_OVERHEAD, len(with_good(frame)) - _FRAME_OVERHEAD
     plain, bad, good = sizes.T
     trust = (plain - 1) / (plain + _HALF_EVIDENCE_BYTES)
-    difference, ratio = (bad - good) / (bad + good), np.minimum(bad, good) / plain
-    return np.column_stack([np.ones(len(texts)), trust * difference, trust * np.log(ratio)])
+    difference = (bad - good) / (bad + good)
+    ratio = (np.minimum(bad, good) + _PRIOR_RATIO * _PRIOR_BYTES) / (plain + _PRIOR_BYTES)
+    return np.column_stack([np.ones(len(texts)), trust, trust * difference, trust * np.log(ratio)])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -118,7 +122,7 @@ def train_quality_model(
     labels: DataFrame,
     rows_per_label: int = 2000,
     max_chars: int = 8192,
-    dictionary_bytes: int = 1 << 16,
+    dictionary_bytes: int = 1 << 18,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
