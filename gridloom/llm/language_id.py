@@ -215,7 +215,12 @@ def keep_languages(
     min_score: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, in which one of `languages` (by default, any learned) has `min_score` of the words."""
+    """The rows, unchanged, in which one of `languages` (by default, any learned) has `min_score` of the words.
+
+    A model that has learned no language has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return docs.filter(docs[text_col].rlike(r"\p{L}"))
     found = _main_language(model, docs[text_col])
     wanted = model.languages if languages is None else list(languages)
     return docs.filter(found["lang"].isin(wanted) & (found["score"] >= min_score))

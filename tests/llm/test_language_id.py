@@ -68,6 +68,7 @@ def test_without_training_rows_everything_is_undetermined(spark):
     untrained = language_id.train_language_model(empty)
     assert language_id.identify_language(empty, untrained).isEmpty()
     assert rows_of(language_id.identify_language(table(spark, [(1, "ka")]), untrained)) == [(1, "ka", "und", 0)]
+    assert rows_of(language_id.keep_languages(table(spark, [(1, "ka"), (2, "42")]), untrained)) == [(1, "ka")]
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_dir, tmp_path):
