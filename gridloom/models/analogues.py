@@ -71,21 +71,18 @@ def _sign_codes(middle: np.ndarray, shapes: pa.Array, trees: pa.Array) -> pa.Arr
     return pa.array(codes)
 
 
-def place_in_cells(candidates: DataFrame, trees: range, cell_size: int) -> DataFrame:
+def _place_in_cells(candidates: DataFrame, middle: np.ndarray, first_tree: int) -> DataFrame:
     """One row per shape and tree, with its `cell` of the operator's `n_cells`, which are equal in size."""
-    means = candidates.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
-    middle = np.array([mean for _, mean in sorted(means)])
 
     def code(shapes: pa.Array, trees: pa.Array) -> pa.Array:
         return _sign_codes(middle, shapes, trees)
 
-    copied = candidates.selectExpr("*", f"explode(sequence({trees[0]}, {trees[-1]})) AS tree")
+    copied = candidates.selectExpr("*", f"explode(sequence({first_tree}, {first_tree} + n_trees - 1)) AS tree")
     coded = copied.withColumn("code", F.arrow_udf(code, "long")("shape", "tree"))
     order = ["code", *DAY_KEY]
     blocked = with_range_blocks(coded, "operator_id", "tree", *order)
-    return with_running_totals(blocked, ["operator_id", "tree"], "range_block", ", ".join(order), days="1").selectExpr(
-        *copied.columns, f"ceil(days_total / {cell_size}) AS n_cells", "days_before * n_cells DIV days_total AS cell"
-    )
+    ranked = with_running_totals(blocked, ["operator_id", "tree"], "range_block", ", ".join(order), days="1")
+    return ranked.selectExpr(*copied.columns, "days_before * n_cells DIV days_total AS cell")
 
 
 def _closest(matches: DataFrame, k: int) -> DataFrame:
@@ -102,16 +99,17 @@ def _true_radii(cells: DataFrame, k: int) -> DataFrame:
     return materialize(nearest.groupBy("shape_id").agg(*named(radius="max(distance)")))
 
 
-def _search_forest(candidates: DataFrame, k: int, cell_size: int, recall: float, trees_per_pass: int) -> DataFrame:
+def _search_forest(candidates: DataFrame, k: int, recall: float, trees_per_pass: int) -> DataFrame:
     """Each shape's `k` nearest days as found in trees, of which the first is the shape itself."""
-    best, radii = None, None
-    for first in count(0, trees_per_pass):
-        cells = place_in_cells(candidates, range(first, first + trees_per_pass), cell_size)
+    means = candidates.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
+    middle, best, radii = np.array([mean for _, mean in sorted(means)]), None, None
+    for first_tree in count(0, trees_per_pass):
+        cells = _place_in_cells(candidates, middle, first_tree)
         met = _search(cells.filter("twin_no = 1"), cells, _CELL, k)
         best = materialize(_closest(met if best is None else met.union(best), k))
         radii = _true_radii(cells.filter("tree = 0"), k) if radii is None else radii
         missed = best.join(F.broadcast(radii), "shape_id").selectExpr("avg(int(distance > radius))").first()[0]
-        if missed * k / (k - 1) <= 1 - recall:
+        if (missed or 0) * k / (k - 1) <= 1 - recall:
             return best
 
 
@@ -120,8 +118,8 @@ def similar_days(
 ) -> DataFrame:
     """For every day with a shape, `k` other days of its operator with the nearest shapes, and their true distances.
 
-    About `recall` of the matches, or more, are among their day's true `k` nearest. For an operator whose
-    days fill only one cell, all trees are the same, so that cell is searched once and all matches are.
+    About `recall` of the matches, or more, are among their day's true `k` nearest. Few cells need few
+    trees, so a pass gives an operator no more trees than the square of its cells.
     """
     if cell_size < 2 * (k + 1):
         raise ValueError("Half a cell must hold more than k shapes")
@@ -129,14 +127,12 @@ def similar_days(
     wanted = k + 1
     days = shapes.selectExpr("*", "md5(concat(operator_id, string(shape))) AS shape_id")
     twin_no = "row_number() OVER (PARTITION BY shape_id ORDER BY source_id, report_date)"
-    candidates = materialize(days.selectExpr("*", f"{twin_no} AS twin_no").filter(f"twin_no <= {wanted}"))
-
-    divided = candidates.groupBy("operator_id").count().filter(f"count > {cell_size}")
-    whole = candidates.join(divided, "operator_id", "left_anti")
-    matches = _search(whole.filter("twin_no = 1"), whole, ["operator_id"], wanted)
-    if not divided.isEmpty():
-        in_trees = candidates.join(divided, "operator_id", "left_semi")
-        matches = matches.union(_search_forest(in_trees, wanted, cell_size, recall, trees_per_pass))
+    distinct = days.selectExpr("*", f"{twin_no} AS twin_no").filter(f"twin_no <= {wanted}")
+    layouts = distinct.groupBy("operator_id").agg(
+        *named(n_cells=f"ceil(count(*) / {cell_size})", n_trees=f"least(n_cells * n_cells, {trees_per_pass})")
+    )
+    candidates = materialize(distinct.join(materialize(layouts), "operator_id"))
+    matches = _search_forest(candidates, wanted, recall, trees_per_pass)
 
     rank = "row_number() OVER (PARTITION BY source_id, report_date ORDER BY distance, match_source_id, match_date)"
     return (

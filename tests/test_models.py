@@ -325,8 +325,8 @@ def test_kinds_are_recognized_from_content(spark, medium_dir):
 def test_files_that_differ_only_in_their_last_series_are_told_apart(spark):
     rising = report_text(6, LABELS[:4])
     flat = rising.replace("5001,5002,5003", "5000,5000,5000")
-    rows = [report_file(1, march(1), spec, csv_text=text) for spec, text in [(EMISSIONS, rising), (RENEWABLES, flat)] * 3]
-    files = report_kinds.content_features(frame(spark, "report_files", rows))
+    rows = [report_file(1, march(1), EMISSIONS, csv_text=rising), report_file(1, march(1), RENEWABLES, csv_text=flat)]
+    files = report_kinds.content_features(frame(spark, "report_files", rows * 3))
     assert report_kinds.predict_kinds(files, files).filter("kind = predicted_kind").count() == 6
 
 
