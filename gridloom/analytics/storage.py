@@ -52,14 +52,16 @@ def _after_slot(level: str) -> str:
 
 def _opening_levels(months: DataFrame) -> DataFrame:
     """Each battery's `opening` charge in each month, in MW-slots. A task sees one short row per month."""
-    from_empty, from_full = (f"aggregate(flows, {start}, (level, flow) -> {_after_slot('level')})" for start in ("0D", "capacity"))
+    step = f"(level, flow) -> {_after_slot('level')}"
+    from_empty, from_full = f"aggregate(flows, 0D, {step})", f"aggregate(flows, capacity, {step})"
     net = "aggregate(flows, 0D, (total, flow) -> total + flow)"
     effect = f"struct(month_start, {net} AS net, {from_empty} AS low, {from_full} AS high)"
     closing = "least(greatest(element_at(levels, -1) + effect.net, effect.low), effect.high)"
+    levels = f"aggregate(effects, array(0D), (levels, effect) -> array_append(levels, {closing}))"
     return (
         months.groupBy(*_BATTERY)
         .agg(*named(effects=f"sort_array(collect_list({effect}))"))
-        .selectExpr("*", f"aggregate(effects, array(0D), (levels, effect) -> array_append(levels, {closing})) AS levels")
+        .selectExpr("*", f"{levels} AS levels")
         .selectExpr(*_BATTERY, "levels", "posexplode(effects.month_start) AS (month_no, month_start)")
         .selectExpr(*_BATTERY, "month_start", "levels[month_no] AS opening")
     )
@@ -76,7 +78,8 @@ def battery_savings(history: DataFrame, powers_mw: Sequence[int] = (25, 100, 400
         'level', {_after_slot("sums.level")},
         'charged', sums.charged + least(greatest(flow, 0D), capacity - sums.level),
         'discharged', sums.discharged + least(greatest(0D - flow, 0D), sums.level))"""
-    replay = f"aggregate(flows, named_struct('level', opening, 'charged', 0D, 'discharged', 0D), (sums, flow) -> {step})"
+    start = "named_struct('level', opening, 'charged', 0D, 'discharged', 0D)"
+    replay = f"aggregate(flows, {start}, (sums, flow) -> {step})"
     replayed = months.join(_opening_levels(months), [*_BATTERY, "month_start"]).selectExpr("*", f"{replay} AS moved")
     return replayed.select(
         "source_id",

@@ -10,6 +10,7 @@ from gridloom.functions.text import ascii_lower
 from gridloom.operators import reports
 from gridloom.operators.ordering import with_previous, with_range_blocks
 from gridloom.operators.reports import REPORT_KEY, USABLE
+from gridloom.runtime import materialize
 from gridloom.schema import DAY_KEY, DEMAND, REPORTS, SLOTS_PER_DAY
 
 # The standard file statuses and day verdicts, and the label on which a full day ends.
@@ -64,26 +65,16 @@ def chosen_file_status(graded: DataFrame) -> DataFrame:
 
 def quality_summary(files: DataFrame) -> DataFrame:
     """One verdict per downloaded day and, if it has issues, a listing of all its files."""
-    days = (
-        file_status(files, "file_name")
+    statuses = materialize(file_status(files, "file_name"))
+    days = statuses.groupBy(*DAY_KEY).agg(*named(n_files="count(*)", n_issues=f"count_if(status != '{OK}')"))
+    entries = "collect_list(struct(file_id, concat(file_name, ': ', status) AS line))"
+    listings = (
+        statuses.join(days.filter("n_issues > 0"), DAY_KEY, "left_semi")
         .groupBy(*DAY_KEY)
-        .agg(
-            *named(
-                n_files="count(*)",
-                n_issues=f"count_if(status != '{OK}')",
-                entries="collect_list(struct(file_id, concat(file_name, ': ', status) AS line))",
-            )
-        )
-    )
-    return days.select(
-        *DAY_KEY,
-        "n_files",
-        "n_issues",
-        *named(
-            verdict=f"IF(n_issues = 0, '{DAY_OK}', '{DAY_FLAWED}')",
-            listing=r"IF(n_issues = 0, NULL, array_join(sort_array(entries).line, '\n'))",
-        ),
+        .agg(*named(listing=rf"array_join(sort_array({entries}).line, '\n')"))
     )
+    verdict = f"IF(n_issues = 0, '{DAY_OK}', '{DAY_FLAWED}') AS verdict"
+    return days.join(listings, DAY_KEY, "left").selectExpr(*days.columns, verdict, "listing")
 
 
 def layout_verdicts(files: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def chosen_by_day(files: DataFrame, specs: Sequence[ReportSpec] = REPORTS) -> Da
 
 
 def completed_days(usable: DataFrame) -> DataFrame:
-    """The days with a usable file of every kind, the chosen `file_ids`, and `built_at`, when the last of those landed."""
+    """The days with a usable file of every kind, the chosen `file_ids`, and `built_at`, when the last landed."""
     chosen = latest_per_report(usable.select("file_id", *REPORT_KEY, "landed_at"))
     days = chosen.groupBy(*DAY_KEY).agg(*named(file_ids="sort_array(collect_list(file_id))", built_at="max(landed_at)"))
     return days.filter(f"size(file_ids) = {len(REPORTS)}")

@@ -118,7 +118,8 @@ def archived_readings(lines: DataFrame) -> DataFrame:
 
 def _operators(stored_days: DataFrame, state: DataFrame) -> DataFrame:
     latest = stored_days.groupBy("source_id").agg(*named(stored="max_by(operator_id, last_row_id)"))
-    return latest.join(state, "source_id", "full").selectExpr("source_id", "coalesce(stored, operator_id) AS operator_id")
+    both = latest.join(state, "source_id", "full")
+    return both.selectExpr("source_id", "coalesce(stored, operator_id) AS operator_id")
 
 
 def _report_unassigned(warehouse: Warehouse, days: DataFrame) -> None:

@@ -110,7 +110,8 @@ class StoredTable:
             key = [*self.key, "month"] if self.dated_by else self.key
             replaced = self._scan(replacements).select(*key, "version").distinct()
             outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in key)])
-            rows = rows.union(self._scan(updated).alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti"))
+            current = self._scan(updated).alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
+            rows = rows.union(current)
         return rows.filter("removed IS NULL").selectExpr(*self.schema.names)
 
     def changes(self, after: int) -> DataFrame:

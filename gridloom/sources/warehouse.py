@@ -42,6 +42,7 @@ CATALOGUE = {
     "feed_cache": TableSpec(["source_id"], f"{_FEED_LINE}, n_lines bigint, conflicting boolean"),
     "file_quality": TableSpec(["file_id"], _GRADE, "report_date"),
     "owed_backfills": TableSpec(schema="source_id bigint"),
+    "replayed_through": TableSpec(schema="run_date date"),
     "exported_sources": TableSpec(["source_id"], "source_id bigint, fact_version int, written_on date"),
     # Tables built from reports and archives.
     "fact_by_position": TableSpec(schema=_BUILT_FACT, dated_by="report_date"),

@@ -79,7 +79,8 @@ def _uncounted(batch: DataFrame, counted: DataFrame) -> DataFrame:
     """The batch's first row of each slot whose bit isn't set in `counted`, with that bit's `word` and `mask`."""
     place = {"word": f"int({tick_time_of_day()} DIV 64)", "mask": f"shiftleft(1L, int({tick_time_of_day()} % 64))"}
     firsts = readings(batch).select(*DAY_KEY, "operator_id", "tick", *named(**place, **_MEASURES))
-    seen = counted.join(days_of(batch), DAY_KEY, "left_semi").groupBy(*DAY_KEY, "word").agg(*named(seen="bit_or(slots)"))
+    same_days = counted.join(days_of(batch), DAY_KEY, "left_semi")
+    seen = same_days.groupBy(*DAY_KEY, "word").agg(*named(seen="bit_or(slots)"))
     return firsts.join(seen, [*DAY_KEY, "word"], "left").filter("coalesce(seen, 0) & mask = 0")
 
 

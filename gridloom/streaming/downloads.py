@@ -51,7 +51,8 @@ def stream_ingest_reports(
     state, feed = read_state(spark, data_dir, store_dir), read_feed(spark, data_dir, store_dir, optional=True)
     ingest = CachedFeedIngest(fact, state, run_date, feed)
     ingest.resume()
-    drain(fact.warehouse, "ingest_reports", _landing_reports(spark, data_dir, landing_dir, files_per_batch), ingest.take)
+    files = _landing_reports(spark, data_dir, landing_dir, files_per_batch)
+    drain(fact.warehouse, "ingest_reports", files, ingest.take)
     built = ingest.built.read()
     rows = fact.rows.read(months_of(built)).join(built, DAY_KEY)
     return rows.selectExpr(*DAY_KEY, "int(row_id - first_id) AS slot", *FACT_COLUMNS[1:])
@@ -80,7 +81,8 @@ def stream_maintain_fact(
     releases = stream_table(spark, data_dir, "feed_lines", files_per_batch)
     drain(fact.warehouse, "maintain_releases", releases, ingest.take_releases)
     ingest.resume()
-    drain(fact.warehouse, "maintain_reports", _landing_reports(spark, data_dir, landing_dir, files_per_batch), ingest.take)
+    files = _landing_reports(spark, data_dir, landing_dir, files_per_batch)
+    drain(fact.warehouse, "maintain_reports", files, ingest.take)
     totals = ["n_rows", "n_pending", "demand_sum", "wind_sum", "solar_sum"]
     days = fact.days().join(ingest.built.read(), DAY_KEY, "left")
     return days.selectExpr(*DAY_KEY, "built_at", "coalesce(fetched_at, filled_at) AS filled_at", *totals)

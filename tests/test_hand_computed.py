@@ -89,7 +89,11 @@ CASES = {
     "rolling_demand_trend": Case(
         series(-2, demand_actual=[6, 18, 36]) + series(6 * 288, demand_actual=24),
         "report_date, mean_mw, week_mean_mw, n_week_days, week_ratio, month_to_date_mwh",
-        [(date(2024, 2, 29), 12.0, 12.0, 1, None, 2.0), (DAY, 36.0, 20.0, 2, None, 3.0), (march(7), 24.0, 30.0, 2, 2.0, 5.0)],
+        [
+            (date(2024, 2, 29), 12.0, 12.0, 1, None, 2.0),
+            (DAY, 36.0, 20.0, 2, None, 3.0),
+            (march(7), 24.0, 30.0, 2, 2.0, 5.0),
+        ],
     ),
     "energy_mix_rollup": Case(
         series(natgas_mw=36, imports_mw=-12) + series(0, 2, operator_id=2, natgas_mw=12, imports_mw=-12),
@@ -128,14 +132,16 @@ CASES = {
         [(at(DAY, 287), at(NEXT_DAY), 2, 2.0, 18.0, 1), (at(NEXT_DAY, 2), at(NEXT_DAY, 2), 1, 1.0, 12.0, 0)],
     ),
     "avoidable_emissions": Case(
-        series(natgas_mw=12, natgas_co2=6, **curtailing([12, 48])) + series(0, 2, natgas_mw=12, natgas_co2=18, **curtailing(-1)),
+        series(natgas_mw=12, natgas_co2=6, **curtailing([12, 48]))
+        + series(0, 2, natgas_mw=12, natgas_co2=18, **curtailing(-1)),
         "curtailed_mwh, displaceable_mwh, gas_tonnes, avoidable_tonnes",
         [(5.0, 2.0, 2.5, 1.5)],
     ),
     "storage_for_curtailment": Case(
         series(-60, natgas_mw=12, **curtailing([30] * 60 + [None, 0, 0])),
         "month(month_start), power_mw, curtailed_mwh, charged_mwh, discharged_mwh, saved_share",
-        [(2, 25, 150.0, 100.0, 0.0, 2 / 3), (2, 100, 150.0, 150.0, 0.0, 1.0), *[(3, mw, 0.0, 0.0, 2.0, None) for mw in (25, 100)]],
+        [(2, 25, 150.0, 100.0, 0.0, 2 / 3), (2, 100, 150.0, 150.0, 0.0, 1.0)]
+        + [(3, power_mw, 0.0, 0.0, 2.0, None) for power_mw in (25, 100)],
         where="power_mw < 400",
     ),
     "renewable_share_records": Case(

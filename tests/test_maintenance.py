@@ -50,6 +50,7 @@ def test_compaction_keeps_the_readings_and_quarantines_the_rest(spark, awkward_d
     assert rows_of(quarantined) == [("conflicting", n_conflicting), ("invalid_key", n_invalid)]
 
 
+@pytest.mark.filterwarnings("ignore:.*no operator")
 def test_archived_days_are_appended_once(spark, awkward_dir, store_dir):
     first, second = (fact_store.append_archived_days(spark, awkward_dir, store_dir) for _ in range(2))
     assert not first.filter("origin = 'archive'").isEmpty()
