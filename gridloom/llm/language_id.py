@@ -20,7 +20,7 @@ from gridloom.llm.arrays import owners_of, run_offsets
 from gridloom.llm.batches import share, text_function
 from gridloom.llm.crf import forward_backward
 from gridloom.llm.sampling import labelled_texts
-from gridloom.llm.words import Words, split_words
+from gridloom.llm.words import LETTERS, Words, split_words
 
 UNDETERMINED = "und"
 
@@ -62,14 +62,14 @@ def word_features(words: Words, lexicons: Sequence[np.ndarray]) -> tuple[np.ndar
 
 def _lexicon(texts: Sequence[str]) -> np.ndarray:
     """The words found in two texts or more. The others teach the model what unlisted words look like."""
-    words = split_words(texts, digits=False)
+    words = split_words(texts, LETTERS)
     uses = np.unique(words.forms.astype(np.int64) * len(texts) + owners_of(words.offsets))
     return words.form_hashes()[np.bincount(uses // len(texts)) >= 2]
 
 
 def _runs(texts: Sequence[str], random: np.random.Generator) -> list[str]:
     """Cut texts before random words."""
-    words = split_words(texts, digits=False)
+    words = split_words(texts, LETTERS)
     runs = []
     for text, (first, stop) in zip(texts, pairwise(words.offsets.tolist()), strict=True):
         starts = words.starts[first:stop]
@@ -121,7 +121,7 @@ class LanguageModel:
 
     def _gradient(self, runs: Sequence[str], labels: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Observed less expected counts of the features, transitions and first labels."""
-        words = split_words(runs, digits=False)
+        words = split_words(runs, LETTERS)
         forms, features = word_features(words, self.lexicons)
         truth = np.repeat(labels, np.diff(words.offsets))
         is_first = _starts(words.offsets[::_RUNS_PER_SEQUENCE], len(truth))
@@ -136,7 +136,7 @@ class LanguageModel:
     def word_probabilities(self, texts: Sequence[str]) -> tuple[Words, np.ndarray]:
         """The words of the texts that have a letter, and the probability of each language at each word."""
         readable = [text if self.languages and any(map(str.isalpha, text)) else "" for text in texts]
-        words = split_words(readable, digits=False)
+        words = split_words(readable, LETTERS)
         is_first = _starts(words.offsets, len(words.forms))
         return words, self._infer(words, *word_features(words, self.lexicons), is_first)[0]
 

@@ -1,6 +1,7 @@
 """Near-duplicate texts by ProbMinHash (Ertl, 2020), banding and exact verification.
 
-A text is its word shingles, each weighted by how often it occurs. Two texts are linked if their
+A text is the shingles of its lower-case, space-separated words. One that occurs n times weighs
+1 + ln(n), so a repeated line counts for more without drowning the rest. Two texts are linked if their
 probability Jaccard similarity (Moulton and Jiang, 2018) reaches the threshold. Where no shingle
 repeats, that is the ordinary Jaccard similarity.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from gridloom.llm.arrays import mix, owners_of, run_offsets
 from gridloom.llm.batches import binary_rows, binary_values, text_function, text_slices
 from gridloom.llm.graph import Keep, PairTest, link_within_groups
-from gridloom.llm.words import split_words
+from gridloom.llm.words import VISIBLE, split_words
 from gridloom.runtime import materialize, working_tables
 
 WeightedSet = tuple[np.ndarray, np.ndarray]
@@ -28,12 +29,12 @@ WeightedSet = tuple[np.ndarray, np.ndarray]
 
 
 def weighted_shingles(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, their counts, and the texts' offsets."""
-    hashes, offsets = split_words(texts).shingles(width)
+    """Each text's distinct shingle hashes in ascending order, their weights, and the texts' offsets."""
+    hashes, offsets = split_words(texts, VISIBLE).shingles(width)
     for start, stop in pairwise(offsets.tolist()):
         hashes[start:stop].sort()
     runs = run_offsets(hashes, owners_of(offsets))
-    return hashes[runs[:-1]], np.diff(runs).astype(float), np.searchsorted(runs, offsets)
+    return hashes[runs[:-1]], 1 + np.log(np.diff(runs)), np.searchsorted(runs, offsets)
 
 
 def probminhash(elements: np.ndarray, weights: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Words and word shingles of a batch of texts.
 
-A word is a run of letters, marks and digits, in lower case. In scripts written without spaces
-(Chinese and Japanese), every character is a word.
+By default a word is a run of letters, marks and digits, in lower case. In scripts written without
+spaces (Chinese and Japanese), every character is a word.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import numpy as np
 from gridloom.llm.arrays import mix, offsets_of, owners_of, ranges
 from gridloom.llm.batches import binary_rows, binary_values
 
+# What words may be made of, as major Unicode categories.
+LETTERS, ALPHANUMERIC, VISIBLE = "LM", "LMN", "LMNPS"
+
 _UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA")
 
 
@@ -74,10 +77,10 @@ def _character_tables(codes: np.ndarray, categories: str) -> tuple[np.ndarray, n
     return lower, joins
 
 
-def split_words(texts: Sequence[str], digits: bool = True) -> Words:
-    """Split texts into words. Without `digits`, digits separate words as punctuation does."""
+def split_words(texts: Sequence[str], categories: str = ALPHANUMERIC) -> Words:
+    """Split texts into words, the runs of characters in these Unicode categories."""
     codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lower, joins = (table.take(codes) for table in _character_tables(codes, "LMN" if digits else "LM"))
+    lower, joins = (table.take(codes) for table in _character_tables(codes, categories))
     in_word = lower != 0
     runs_on = joins[1:] & joins[:-1]
     starts, ends = np.flatnonzero(in_word[1:] & ~runs_on), np.flatnonzero(in_word[:-1] & ~runs_on)

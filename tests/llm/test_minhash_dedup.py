@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 from itertools import combinations
 
@@ -30,7 +31,8 @@ def by_definition(x: Counter, y: Counter) -> float:
 
 def shingles(text: str) -> Counter:
     words = text.split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return Counter({shingle: 1 + math.log(n) for shingle, n in counts.items()})
 
 
 @pytest.mark.parametrize("n_elements", [2, 30, 3000])
@@ -50,7 +52,7 @@ def test_classes_equal_brute_force_even_when_groups_span_many_blocks(spark):
     texts = [edited(prose(200), n % 7, n) for n in range(90)]
     texts += [edited(prose(120, n // 3 + 1), n % 3, n) for n in range(45)]
     texts += [f"{prose(60, 'passage')} {prose(20, n + 100)}" for n in range(30)]
-    texts += ["spam " * 300 + prose(20, n + 200) for n in range(2)]
+    texts += [f"{prose(40, 'refrain')} " * 50 + prose(20, n + 200) for n in range(2)]
     for step in range(8):
         texts.append(edited(texts[-1], 2, step) if step else prose(150, "chain"))
     sets = [shingles(text) for text in texts]
@@ -70,7 +72,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_one_whole_row_of_each_class_stays_among_odd_rows(spark):
     long_text = prose(200_000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, "Hi there"), (5, "hi, THERE"), (6, "six"), (6, "six"), (None, "six")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Hi there"), (5, " hi\tTHERE"), (6, "six"), (6, "six"), (None, "six")]
     rows += [(7, long_text), (8, edited(long_text, 500, 0)), (9, long_text[: len(long_text) // 2])]
     docs = with_clashes(table(spark, rows), "id row node place digest kept class_id")
     kept = drop_near_duplicates(docs)
