@@ -70,6 +70,8 @@ def map_column(
             for part in slices(length_of(batch[source]).fill_null(0).to_numpy(), limit):
                 columns = {name: batch[name][part] for name in carried}
                 yield pa.record_batch(columns | {target: compute(batch[source][part])})
+        # The worker outlives its task, and Arrow would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     fields = [*(rows.schema[name] for name in carried), StructField(target, DataType.fromDDL(target_type))]
     return rows.mapInArrow(run, StructType(fields))

@@ -18,13 +18,12 @@ import regex
 from pyspark.sql import DataFrame
 
 from gridloom.llm.batches import binary_values, map_column, share, slices, text_slices
-from gridloom.llm.tokens import TOKEN_IDS, TokenMemo
+from gridloom.llm.tokens import LOOKUP_BYTES, TOKEN_IDS, TokenMemo
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MERGE_BYTES = 1 << 15
-_LOOKUP_BYTES = 8 << 20
 
 
 class RankQueue:
@@ -169,7 +168,7 @@ def bpe_encode(docs: DataFrame, codec: BytePairCodec, text_col: str = "text", id
     """
     shared = share(codec)
     texts = docs.withColumn(text_col, docs[text_col].cast("string"))
-    return map_column(texts, text_col, lambda texts: shared.value.encode(texts), ids_col, "array<int>", _LOOKUP_BYTES)
+    return map_column(texts, text_col, lambda texts: shared.value.encode(texts), ids_col, "array<int>", LOOKUP_BYTES)
 
 
 def bpe_decode(rows: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:

@@ -2,6 +2,9 @@
 
 The steps are `tokenize`, `cut_pieces`, `pack_pieces` and `assemble_sequences`. Only documents
 longer than a sequence are cut, and only the histogram of piece lengths leaves the executors.
+
+Ids travel in `tokens`, a binary column of little-endian unsigned 32-bit integers. That is how training
+loaders map them, and Spark cuts, stores and shuffles it far more cheaply than an array.
 """
 
 from __future__ import annotations
@@ -18,14 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridloom.llm.arrays import offsets_of
-from gridloom.llm.batches import map_column, share, text_slices
+from gridloom.llm.batches import binary_rows, map_column, share, text_slices
+from gridloom.llm.bpe import BytePairCodec
 from gridloom.llm.cutting_stock import cutting_plan, length_classes
-from gridloom.llm.tokens import TOKEN_IDS, TokenMemo
+from gridloom.llm.tokens import LOOKUP_BYTES, TOKEN_IDS, TokenMemo
 from gridloom.runtime import materialize
 
 SEQUENCE_TOKENS = 4096
 
-_LOOKUP_BYTES = 8 << 20
+_ID_BYTES = 4
 # The bits that `monotonically_increasing_id` gives to a row's number within its partition.
 _ROW_BITS = 33
 
@@ -37,7 +41,7 @@ class WordTokenizer:
         self.tokenizer, self.memo = Tokenizer.from_file(str(path)), TokenMemo(self._encode_words)
         words, text = self._encode_words(pa.array(["a", "b,", "c"])), self._encode_words(pa.array([" a b,\n c"]))
         if words.flatten() != text.flatten():
-            raise ValueError(f"{path} encodes white space; use bpe_encode for byte-level vocabularies")
+            raise ValueError(f"{path} encodes white space; use BytePairCodec for byte-level vocabularies")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         # Spark gives each task one core, so the library's own threads would only compete for it.
@@ -53,34 +57,30 @@ class WordTokenizer:
         return self.memo.encode_rows(pc.ascii_split_whitespace(texts.fill_null("")))
 
 
-def tokenize(
-    docs: DataFrame, tokenizer: WordTokenizer, end_id: int, text_col: str = "text", ids_col: str = "token_ids"
-) -> DataFrame:
-    """Replace the text of every row by its ids followed by `end_id`, which is all that a null or empty text gets."""
-    shared = share(tokenizer)
+def _ended(ids: pa.ListArray, end_id: int) -> pa.Array:
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    values = np.insert(ids.flatten().to_numpy().astype("<i4", copy=False), offsets[1:], end_id)
+    return binary_rows(values, offsets + np.arange(len(offsets)))
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        ids = shared.value.encode(texts)
-        offsets = offsets_of(ids.value_lengths().to_numpy())
-        ended = np.insert(ids.flatten().to_numpy(), offsets[1:], end_id)
-        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets)), ended)
 
-    texts = docs.withColumn(text_col, docs[text_col].cast("string"))
-    return map_column(texts, text_col, encode, ids_col, "array<int>", _LOOKUP_BYTES)
+def tokenize(docs: DataFrame, tokenizer: WordTokenizer | BytePairCodec, end_id: int, text_col: str = "text") -> DataFrame:
+    """Replace the text of every row by its `tokens` and then `end_id`, which is all that a null or empty text gets."""
+    shared, texts = share(tokenizer), docs.withColumn(text_col, docs[text_col].cast("string"))
+    return map_column(texts, text_col, lambda part: _ended(shared.value.encode(part), end_id), "tokens", "binary", LOOKUP_BYTES)
 
 
-def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS, ids_col: str = "token_ids") -> DataFrame:
-    """Cut each row's ids into full sequences and a rest, adding `start`, `length` and `doc_tokens`.
+def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Cut each row's `tokens` into full sequences and a rest, adding `start`, `length` and `doc_tokens`.
 
-    A row with null or no ids has no piece, and columns with the new names are replaced.
+    A row with null or no tokens has no piece, and columns with the new names are replaced.
     """
-    ids = F.col(ids_col)
+    n_tokens = F.expr(f"length(tokens) DIV {_ID_BYTES}")
     return (
-        tokenized.filter(F.size(ids) > 0)
-        .withColumn("doc_tokens", F.size(ids).cast("long"))
+        tokenized.withColumn("doc_tokens", n_tokens)
+        .filter("doc_tokens > 0")
         .withColumn("start", F.expr(f"explode(sequence(0L, doc_tokens - 1, {capacity}))"))
-        .withColumn(ids_col, F.slice(ids, F.expr("int(start + 1)"), capacity))
-        .withColumn("length", F.size(ids).cast("long"))
+        .withColumn("tokens", F.expr(f"substring(tokens, int({_ID_BYTES} * start + 1), {_ID_BYTES * capacity})"))
+        .withColumn("length", n_tokens)
     )
 
 
@@ -144,23 +144,17 @@ def pack_pieces(
     return stored.join(layout, "piece").select(*carried, "sequence_id", "offset")
 
 
-def assemble_sequences(
-    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", ids_col: str = "token_ids"
-) -> DataFrame:
-    """One row per sequence: `n_tokens`, its ids, and the `doc_ids` and `offsets` of its pieces.
+def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id") -> DataFrame:
+    """One row per sequence: `n_tokens`, its `tokens`, and the `doc_ids` and `offsets` of its pieces.
 
     A sequence is padded to `capacity`, unless its length is a power of two already.
     """
-    piece = F.struct("offset", F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    padding = f"array_repeat({pad_id}, IF(bit_count(n_tokens) = 1, 0, int({capacity} - n_tokens)))"
+    piece = F.struct("offset", F.col(id_col).alias("id"), "tokens")
+    joined = "aggregate(pieces.tokens, X'', (whole, part) -> concat(whole, part))"
+    n_bytes = f"int({_ID_BYTES} * IF(bit_count(n_tokens) = 1, n_tokens, {capacity}))"
+    padded = f"rpad({joined}, {n_bytes}, X'{pad_id.to_bytes(_ID_BYTES, 'little').hex()}') AS tokens"
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens"))
-        .select(
-            "sequence_id",
-            "n_tokens",
-            F.expr(f"concat(flatten(pieces.ids), {padding})").alias(ids_col),
-            F.col("pieces.id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+        .selectExpr("sequence_id", "n_tokens", padded, "pieces.id AS doc_ids", "pieces.offset AS offsets")
     )

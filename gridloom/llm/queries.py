@@ -2,15 +2,9 @@
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.llm.arrays import offsets_of
-from gridloom.llm.batches import map_column
 from gridloom.llm.bpe import BytePairCodec, bpe_decode, bpe_encode
 from gridloom.llm.embedding_dedup import embedding_components
 from gridloom.llm.language_id import identify_language, train_language_model
@@ -42,16 +36,11 @@ def surrogate_key(spark: SparkSession) -> bytes | None:
     return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
 
 
-def _checksums(pieces: pa.ListArray) -> pa.Array:
-    ids, offsets = pieces.flatten().to_numpy().astype("<u4"), offsets_of(pieces.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets)], pa.int64())
-
-
-def document_pieces(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' tokens in pieces ready for packing, each with the CRC-32 of its little-endian ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens in pieces ready for packing, each with the CRC-32 of its ids."""
     tokenizer = WordTokenizer(vocabulary_file(WORD_VOCABULARY, tokenizer_dir))
     pieces = cut_pieces(tokenize(docs.select("doc_id", "text"), tokenizer, END_OF_DOCUMENT))
-    return map_column(pieces, "token_ids", _checksums, "ids_crc32", "long", keep_source=keep_ids)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -86,7 +75,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_pieces(document_pieces(docs, keep_ids=False, tokenizer_dir=tokenizer_dir)).select(PIECE_COLUMNS)
+    return pack_pieces(document_pieces(docs, tokenizer_dir).drop("tokens")).select(PIECE_COLUMNS)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

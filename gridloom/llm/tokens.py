@@ -9,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 
 TOKEN_IDS = pa.list_(pa.int32())
+# The text that goes through the memo at once. Each lookup hashes all its keys again, so less would be slow.
+LOOKUP_BYTES = 4 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -23,7 +25,7 @@ class TokenMemo:
     which take a fraction of the memory of a dict and are searched without a Python loop.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 20) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 400_000) -> None:
         self.encode, self.capacity = encode, capacity
         self.keys, self.ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
 

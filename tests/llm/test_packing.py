@@ -80,15 +80,16 @@ def test_a_plan_cuts_every_item_exactly_once(counts, max_classes):
 
 def test_sequences_hold_every_id_of_odd_rows_and_very_long_texts(spark, tokenizer, many_tasks):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(40_000)), (4, "a " * 63), *[(5, prose(8))] * 60]
-    docs = with_clashes(table(spark, rows), "start length offset sequence_id piece row token_ids doc_tokens")
+    docs = with_clashes(table(spark, rows), "start length offset sequence_id piece row tokens doc_tokens")
     packed = packing.pack_pieces(packing.cut_pieces(packing.tokenize(docs, tokenizer, end_id=2), 64), 64)
     assert_gapless(packed, 64)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, pad_id=-1, capacity=64).collect()}
-    for row in sequences.values():
-        assert row.token_ids[row.n_tokens :] == [-1] * (0 if row.n_tokens.bit_count() == 1 else 64 - row.n_tokens)
+    sequences = {}
+    for row in packing.assemble_sequences(packed, pad_id=70_000, capacity=64).collect():
+        own = sequences[row.sequence_id] = np.frombuffer(row.tokens, "<u4").tolist()
+        assert own[row.n_tokens :] == [70_000] * (0 if row.n_tokens.bit_count() == 1 else 64 - row.n_tokens)
 
     found = [
-        (row.doc_id, row.start, sequences[row.sequence_id].token_ids[row.offset : row.offset + row.length], row.row)
+        (row.doc_id, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length], row.row)
         for row in packed.collect()
     ]
     ids = [(doc_id, [*library_ids(tokenizer, text), 2]) for doc_id, text in rows]

@@ -28,7 +28,7 @@ def stages(spark, tmp_path_factory):
     table(spark, [(n, int(n < 120)) for n in range(150) if n % 5], LABELS).write.parquet(f"{folder}/labels.parquet")
 
     docs = table(spark, [(*row, None, row[1] and len(row[1]) or None) for row in rows], SCHEMA)
-    results = {"input": with_clashes(docs, "score quality lang_pred kept row pii_spans start token_ids")}
+    results = {"input": with_clashes(docs, "score quality lang_pred kept row pii_spans start tokens")}
     for name, stage in corpus_pipeline.STAGES:
         results[name] = materialize(stage(spark, [*results.values()][-1], folder))
     return results
@@ -58,7 +58,7 @@ def test_all_that_is_left_is_packed(stages):
     packed = stages["packing"]
     assert_gapless(packed, 4096)
     assert rows_of(packed.filter("start = 0"), "doc_id") == rows_of(stages["pii"], "doc_id")
-    assert packed.selectExpr("sum(size(token_ids)) = sum(IF(start = 0, doc_tokens, 0))").first()[0]
+    assert packed.selectExpr("sum(length(tokens) / 4) = sum(IF(start = 0, doc_tokens, 0))").first()[0]
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
