@@ -33,8 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language, as learned from `lang`, has at least half of the words.
 
-    Texts that are null or have no letter go, and so does everything if no row has a `lang` to learn
-    from. Other rows, repeated or with nulls elsewhere, are judged on their text and stay unchanged.
+    Texts that are null or have no letter go too. Other rows, repeated or with nulls elsewhere, are judged
+    on their text and keep all their columns. If no row has a `lang` to learn from, they all stay.
     """
     return keep_languages(docs, train_language_model(docs))
 
@@ -59,12 +59,12 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of at most 4,096.
+    """One row per piece of a document, with its `tokens` and its place in a sequence of at most 4,096.
 
     A null or empty text is just the end-of-document id. Repeated rows and rows without an id are
     packed like any others, and other columns are left behind.
     """
-    return pack_pieces(document_pieces(docs, keep_ids=True)).select(*PIECE_COLUMNS, "token_ids")
+    return pack_pieces(document_pieces(docs)).select(*PIECE_COLUMNS, "tokens")
 
 
 STAGES = [
