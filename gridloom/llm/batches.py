@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from gridloom.llm.arrays import offsets_of, run_offsets
@@ -36,13 +36,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
         yield rows, texts[rows].fill_null("")
 
 
-def text_function(compute: Callable[[list[str]], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
-    """Turn a function from a list of texts to one value each into a column function. Null is read as empty."""
+def text_function(compute: Callable[[list[str]], Any], return_type: str) -> Callable[[Column | str], Column]:
+    """Make a column function of one that gives a list or array of values for a list of texts. Null is read as empty."""
+    arrow_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, texts in text_slices(batch):
-                yield compute(texts.to_pylist())
+                yield pa.array(compute(texts.to_pylist()), arrow_type)
 
     function = F.arrow_udf(over_texts, return_type)
     return lambda text: function((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -140,7 +140,9 @@ def _round(
     return plan + [(pattern, 1) for pattern in bins]
 
 
-def cutting_plan(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3) -> list[tuple[np.ndarray, int]]:
+def cutting_plan(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-3
+) -> list[tuple[np.ndarray, int]]:
     """Patterns (a count per item) and how often to use each, so that every item is cut exactly as demanded."""
     if not len(lengths):
         return []

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from itertools import count, takewhile
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +29,6 @@ _FILTER_MASK = np.uint32((1 << 21) - 1)
 _WINDOWS_AT_ONCE = 1024
 
 _MATCHES = "array<struct<license: string, template: string, containment: double, start: long, end: long>>"
-_MATCH_TYPE = pa.struct(
-    {"license": pa.string(), "template": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()}
-)
 
 
 def band_settings(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -211,5 +207,5 @@ def scan_licenses(
     like any others, other columns are ignored, and an empty table gives an empty result.
     """
     shared = share(index or LicenseIndex())
-    matches = text_function(lambda texts: pa.array(shared.value.scan(texts), pa.list_(_MATCH_TYPE)), _MATCHES)
+    matches = text_function(lambda texts: shared.value.scan(texts), _MATCHES)
     return docs.select(docs[id_col], F.inline(matches(docs[text_col])))

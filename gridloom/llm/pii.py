@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from gridloom.llm.surrogates import propose, render
 from gridloom.runtime import materialize, working_tables
 
 _MENTIONS = "array<struct<start: long, end: long, kind: string, value: string>>"
-_MENTION_TYPE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "value": pa.string()})
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
 
 
@@ -89,9 +87,7 @@ def replace_pii(
     table stays empty.
     """
     docs = docs.drop(spans_col).withColumn(text_col, F.col(text_col).cast("string"))
-    mentions_in = text_function(
-        lambda texts: pa.array([find_mentions(text, given_names) for text in texts], pa.list_(_MENTION_TYPE)), _MENTIONS
-    )
+    mentions_in = text_function(lambda texts: [find_mentions(text, given_names) for text in texts], _MENTIONS)
     with working_tables(docs.sparkSession) as keep:
         # Spark pushes no filter below a generator, so detection runs once here and not once more for the filter.
         flagged = keep(

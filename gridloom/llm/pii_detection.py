@@ -66,6 +66,7 @@ _KEY_PREFIX = r"gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|s
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY_CODE = r"(?<![\w+])\+(?:[0-9]{1,3}[ -]|[17]|[0-9]{2})"
 _NORTH_AMERICAN = r"[0-9]{3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}"
+_ANY_NUMBER = r"[0-9](?:\)?[ .-]?[0-9]){6,13}"
 _DIGITS = "[0-9][0-9]"
 
 # Where two matches start together and are equally long, the earlier rule wins.
@@ -79,7 +80,7 @@ _RULES = [
         ("secret", "[0-9]", rf"\b(?:{_KEY_PREFIX})((?=[\w.-]{{0,64}}[0-9])[\w-]{{16,}}+(?:\.[\w-]{{8,}}+)*+)", str),
         ("email", "@", r"(?<![\w%+-])(\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24})(?!\w)", str.lower),
         ("iban", _DIGITS, r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
-        ("phone", _DIGITS, rf"{_COUNTRY_CODE}\(?({_NORTH_AMERICAN}|[0-9](?:\)?[ .-]?[0-9]){{6,13}})(?!\w|\.[0-9])", _bare),
+        ("phone", _DIGITS, rf"{_COUNTRY_CODE}\(?({_NORTH_AMERICAN}|{_ANY_NUMBER})(?!\w|\.[0-9])", _bare),
         ("card", _DIGITS, r"(?<![\w+])(?<![0-9]\.)([0-9]{13,19})\b", _card),
         ("card", _DIGITS, r"\b([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b", _card),
         ("ssn", _DIGITS, r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", _bare),

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +113,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that a whole text is good."""
-        return text_function(lambda texts: pa.array(self.probabilities(texts)), "double")(text)
+        return text_function(self.probabilities, "double")(text)
 
 
 def train_quality_model(
@@ -150,6 +149,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     return docs.withColumn("score", model.score(docs[text_col])).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
-def keep_good_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+def keep_good_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = 0.5, text_col: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose text is neither null nor empty and scores at least `min_score`."""
     return docs.filter((F.length(docs[text_col]) > 0) & (model.score(docs[text_col]) >= min_score))

@@ -28,7 +28,9 @@ from gridloom.runtime import glob_paths, rename_folder, working_tables
 from gridloom.sources.task_files import locate, whole_file
 
 MAX_SHARDS = 20_000
-MANIFEST_SCHEMA = "file string, shard int, n_records long, n_bytes long, sha256 string, first_key string, last_key string"
+MANIFEST_SCHEMA = (
+    "file string, shard int, n_records long, n_bytes long, sha256 string, first_key string, last_key string"
+)
 RECORD_SCHEMA = (
     "page_id long, url string, date string, record_type string, record_id string, refers_to long, "
     "refers_to_record string, payload_digest string, payload_bytes long, payload binary, file string"

@@ -95,7 +95,7 @@ def read_records(compressed: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]
             while line := stream.readline().rstrip(b"\r\n"):
                 lines.append(line)
             headers = parse_headers(lines)
-            block = stream.read(int(headers["content-length"]))
-            if (version, sha1_label(block), stream.read(4)) != (_VERSION_LINE, headers["warc-block-digest"], b"\r\n" * 2):
+            block, ending = stream.read(int(headers["content-length"])), stream.read(4)
+            if (version, sha1_label(block), ending) != (_VERSION_LINE, headers["warc-block-digest"], b"\r\n\r\n"):
                 raise ValueError(f"WARC record {headers.get('warc-record-id')} is damaged")
             yield headers, block

@@ -59,7 +59,8 @@ def test_odd_rows_and_very_long_texts(spark, model):
     assert rows_of(found, "doc_id", "lang_pred", "round(score, 2)") == [
         *[(None, "cc", 1)] * 2, (1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "bb", 0.75)
     ]
-    assert rows_of(language_id.keep_languages(docs, model), "doc_id", "score") == [(n, "clash") for n in (None, None, 4)]
+    kept = language_id.keep_languages(docs, model)
+    assert rows_of(kept, "doc_id", "score") == [(n, "clash") for n in (None, None, 4)]
     assert rows_of(language_id.keep_languages(docs, model, ["aa", "bb"]), "doc_id") == [(4,)]
 
 

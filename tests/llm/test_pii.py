@@ -122,6 +122,6 @@ def test_nothing_private_is_left_in_the_supplied_documents_and_nothing_else_chan
     private = re.compile(r"[\w.]+@[\w.]+\w|\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|\b[0-9a-fA-F]{16,}\b")
     before = dict(rows_of(read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"))
     after = dict(rows_of(pseudonymized_documents(spark, medium_dir), "doc_id", "text"))
-    originals, surrogates = ({value for text in texts.values() for value in private.findall(text)} for texts in (before, after))
+    originals, surrogates = (set(private.findall("\n".join(texts.values()))) for texts in (before, after))
     assert len(originals) == len(surrogates) > 50 and not originals & surrogates
     assert [private.sub("", text) for text in before.values()] == [private.sub("", text) for text in after.values()]
