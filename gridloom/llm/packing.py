@@ -9,22 +9,19 @@ loaders map them, and Spark cuts, stores and shuffles it far more cheaply than a
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from gridloom.llm.arrays import offsets_of
-from gridloom.llm.batches import binary_rows, map_column, share, text_slices
+from gridloom.llm.batches import binary_rows, map_column, share
 from gridloom.llm.bpe import BytePairCodec
 from gridloom.llm.cutting_stock import cutting_plan, length_classes
-from gridloom.llm.tokens import LOOKUP_BYTES, TOKEN_IDS, TokenMemo
+from gridloom.llm.tokens import LOOKUP_BYTES
+from gridloom.llm.word_tokenizer import WordTokenizer
 from gridloom.runtime import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -34,36 +31,15 @@ _ID_BYTES = 4
 _ROW_BITS = 33
 
 
-class WordTokenizer:
-    """A `tokenizers` model that drops white space, so that each distinct word needs encoding only once."""
-
-    def __init__(self, path: str | Path) -> None:
-        self.tokenizer, self.memo = Tokenizer.from_file(str(path)), TokenMemo(self._encode_words)
-        words, text = self._encode_words(pa.array(["a", "b,", "c"])), self._encode_words(pa.array([" a b,\n c"]))
-        if words.flatten() != text.flatten():
-            raise ValueError(f"{path} encodes white space; use BytePairCodec for byte-level vocabularies")
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        # Spark gives each task one core, so the library's own threads would only compete for it.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = []
-        for _, part in text_slices(words):
-            encodings = self.tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], TOKEN_IDS))
-        return pa.chunked_array(parts, TOKEN_IDS).combine_chunks()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Null is read as empty."""
-        return self.memo.encode_rows(pc.ascii_split_whitespace(texts.fill_null("")))
-
-
 def _ended(ids: pa.ListArray, end_id: int) -> pa.Array:
     offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
     values = np.insert(ids.flatten().to_numpy().astype("<i4", copy=False), offsets[1:], end_id)
     return binary_rows(values, offsets + np.arange(len(offsets)))
 
 
-def tokenize(docs: DataFrame, tokenizer: WordTokenizer | BytePairCodec, end_id: int, text_col: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: WordTokenizer | BytePairCodec, end_id: int, text_col: str = "text"
+) -> DataFrame:
     """Replace the text of every row by its `tokens` and then `end_id`, which is all that a null or empty text gets."""
     shared, texts = share(tokenizer), docs.withColumn(text_col, docs[text_col].cast("string"))
     return map_column(texts, text_col, lambda part: _ended(shared.value.encode(part), end_id), "tokens", "binary", LOOKUP_BYTES)
@@ -144,7 +120,9 @@ def pack_pieces(
     return stored.join(layout, "piece").select(*carried, "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id") -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id"
+) -> DataFrame:
     """One row per sequence: `n_tokens`, its `tokens`, and the `doc_ids` and `offsets` of its pieces.
 
     A sequence is padded to `capacity`, unless its length is a power of two already.

@@ -10,12 +10,13 @@ from gridloom.llm.embedding_dedup import embedding_components
 from gridloom.llm.language_id import identify_language, train_language_model
 from gridloom.llm.licenses import scan_licenses
 from gridloom.llm.minhash_dedup import near_duplicate_classes
-from gridloom.llm.packing import WordTokenizer, cut_pieces, pack_pieces, tokenize
+from gridloom.llm.packing import cut_pieces, pack_pieces, tokenize
 from gridloom.llm.pii import replace_pii
 from gridloom.llm.quality import score_quality, train_quality_model
 from gridloom.llm.search import build_index, search_index
 from gridloom.llm.tokens import vocabulary_file
 from gridloom.llm.warc import read_warc, write_warc
+from gridloom.llm.word_tokenizer import WordTokenizer
 from gridloom.runtime import materialize, scratch_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"

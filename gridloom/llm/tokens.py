@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKEN_IDS = pa.list_(pa.int32())
 # The text that goes through the memo at once. Each lookup hashes all its keys again, so less would be slow.
-LOOKUP_BYTES = 4 << 20
+LOOKUP_BYTES = 8 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -18,6 +19,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def interleave(parts: list[pa.ListArray], is_second: pa.BooleanArray) -> pa.ListArray:
+    """Put back in order the ids of strings that were encoded in two groups, one group after the other."""
+    return pa.chunked_array(parts, TOKEN_IDS).combine_chunks().take(pc.sort_indices(pc.sort_indices(is_second)))
+
+
 class TokenMemo:
     """Encodes each distinct string once, and remembers up to `capacity` strings from batch to batch.
 
@@ -25,7 +31,7 @@ class TokenMemo:
     which take a fraction of the memory of a dict and are searched without a Python loop.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 700_000) -> None:
         self.encode, self.capacity = encode, capacity
         self.keys, self.ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
 

@@ -14,14 +14,18 @@ from pyspark.errors import PySparkException
 from gridloom.llm import cutting_stock, packing
 from gridloom.llm.queries import WORD_VOCABULARY, packed_pieces, read_corpus_table
 from gridloom.llm.tokens import vocabulary_file
+from gridloom.llm.word_tokenizer import WordTokenizer
 from tests.brute_force import grouped
 from tests.compare import rows_of
 from tests.llm.corpus import prose, table, with_clashes
 
+TRICKY = [*" \n\x0b\x1c\xa0'.,!\"|1sAÉßÿΣ×", "J\u030c", "\u0301", "'RE", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.characters(max_codepoint=255) | st.characters(exclude_categories=["Cs"])
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return packing.WordTokenizer(vocabulary_file(WORD_VOCABULARY))
+    return WordTokenizer(vocabulary_file(WORD_VOCABULARY))
 
 
 def library_ids(tokenizer, text: str | None) -> list[int]:
@@ -39,14 +43,14 @@ def assert_gapless(packed, capacity: int) -> int:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\x0b\x1c'sAΣ́ "))))
+@given(st.lists(st.lists(FRAGMENTS, max_size=30).map("".join)))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(tokenizer, t) for t in texts]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
-        packing.WordTokenizer(vocabulary_file("byte_bpe_50k.json"))
+        WordTokenizer(vocabulary_file("byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize("seed", range(5))
