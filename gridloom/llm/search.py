@@ -54,22 +54,30 @@ def _shard_row(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     lengths = np.bincount(docs, counts, len(doc_ids)).astype(np.int64)
     by_length = np.argsort(-lengths, kind="stable")
     docs = np.argsort(by_length).astype(np.uint16)[docs]
-    order = np.lexsort((docs, terms))
-    lists = run_offsets(terms[order])
+    # One sort of packed integers orders the postings by term and document, and carries their counts along.
+    numbered = pa.array(terms).dictionary_encode()
+    vocabulary, places = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
+    spacing = int(counts.max(initial=0)) + 1
+    packed = (places[numbered.indices.to_numpy()] << 16 | docs) * spacing + counts
+    packed.sort()
+    postings, counts = np.divmod(packed, spacing)
+    lists = run_offsets(postings >> 16)
     arrays = {"doc_ids": doc_ids[by_length], "lengths": lengths[by_length]}
-    arrays |= {"posting_docs": docs[order], "posting_counts": counts[order]}
+    arrays |= {"posting_docs": postings.astype(np.uint16), "posting_counts": counts.astype(np.uint32)}
     return pa.record_batch(
         {
             "n_docs": [len(doc_ids)],
             "n_words": [lengths.sum()],
-            "terms": [terms[order[lists[:-1]]]],
+            "terms": [vocabulary],
             "frequencies": [np.diff(lists)],
             **{name: [values.tobytes()] for name, values in arrays.items()},
         }
     )
 
 
-def build_index(docs: DataFrame, shard_postings: int = 3_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def build_index(
+    docs: DataFrame, shard_postings: int = 3_000_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Index whole texts into one row per shard. Store the result as Parquet, and search what is read back.
 
     Terms are 64-bit hashes of lower-case words. Null and empty texts count as documents without words,
@@ -109,7 +117,8 @@ class _Ranking:
         damping = self.k1 * (1 - self.b + self.b * binary_values(shard["lengths"], np.int64)[0] / self.mean_length)
         scores = np.repeat(idfs * (self.k1 + 1) / _SCORE_UNIT, frequencies[lists]) * counts / (counts + damping[docs])
         impacts = np.maximum(np.rint(scores), 1).astype(np.int32 if scores.max(initial=0) < 2**30 else np.int64)
-        return BlockMaxIndex(binary_values(shard["doc_ids"], np.int64)[0], offsets_of(frequencies[lists]), docs, impacts)
+        doc_ids = binary_values(shard["doc_ids"], np.int64)[0]
+        return BlockMaxIndex(doc_ids, offsets_of(frequencies[lists]), docs, impacts)
 
     def search(self, shard: pa.RecordBatch, queries: pa.RecordBatch) -> pa.RecordBatch:
         """One shard's best documents for a block of queries."""
