@@ -9,21 +9,21 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
+from gridloom.llm.arrays import offsets_of, run_offsets
 from gridloom.llm.batches import binary_values, map_column, share, slices, text_slices
-from gridloom.llm.tokens import LOOKUP_BYTES, TOKEN_IDS, TokenMemo
-
-# The pre-token pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from gridloom.llm.pre_tokens import split_pre_tokens
+from gridloom.llm.tokens import LOOKUP_BYTES, TokenMemo, interleave
 
 _MERGE_BYTES = 1 << 15
+_NONE = -1
 
 
 class RankQueue:
@@ -44,6 +44,14 @@ class RankQueue:
                 rank >>= 6
         bucket.append(position)
 
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put many positions into their buckets."""
+        order = np.argsort(ranks, kind="stable")
+        runs, positions = run_offsets(ranks[order]), positions[order].tolist()
+        for rank, (start, stop) in zip(ranks[order[runs[:-1]]].tolist(), pairwise(runs.tolist()), strict=True):
+            self.push(rank, positions[start])
+            self.buckets[rank] += positions[start + 1 : stop]
+
     def lowest(self) -> int | None:
         """The lowest marked rank, by one find-first-set per level."""
         if not self.levels[-1][0]:
@@ -66,65 +74,60 @@ class RankQueue:
 class BytePairCodec:
     """A vocabulary of byte strings whose ranks are both their ids and their order of merging."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        self.ranks = dict(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.pair_ranks = np.array([[ranks.get(bytes([a, b]), _NONE) for b in range(256)] for a in range(256)])
         self.queue, self.memo = RankQueue(len(self.tokens)), TokenMemo(self._encode_pre_tokens)
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def from_file(cls, path: str | Path) -> BytePairCodec:
         """Read a rank file, whose lines hold a token in base64 and its rank."""
         entries = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, _, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, _, rank in entries})
 
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """Merge several pre-tokens through one queue: lowest rank first, and leftmost first within a rank.
 
-        A token is known by its first byte's position. It reaches to `after[position]`, follows the
-        token at `before[position]` (-1 at the start of a pre-token), and would merge with the next
-        at rank `waiting[position]`. A pre-token that is in the vocabulary is taken as it is.
+        A token is known by its first byte's position. It has `ids[position]`, reaches to `after[position]`,
+        follows the token at `before[position]`, and would merge with the next at rank `waiting[position]`.
         """
         values, offsets = binary_values(pre_tokens, np.uint8)
-        data, bounds = values.tobytes(), offsets.tolist()
+        waiting, before = np.append(self.pair_ranks[values[:-1], values[1:]], _NONE), np.arange(-1, len(values))
+        waiting[offsets[1:] - 1] = before[offsets] = _NONE
+        self.queue.push_all(waiting[waiting >= 0], np.flatnonzero(waiting >= 0))
+        ids, waiting, before = self.byte_ids[values].tolist(), waiting.tolist(), before.tolist()
+        data, after = values.tobytes(), list(range(1, len(values) + 2))
         rank_of, queue, push = self.ranks.get, self.queue, self.queue.push
-        before, after = list(range(-1, len(data))), list(range(1, len(data) + 2))
-        waiting: list[int | None] = [None] * len(data)
-        for start, stop in zip(bounds, bounds[1:], strict=False):
-            before[start] = before[stop] = -1
-            if rank_of(data[start:stop]) is not None:
-                after[start] = stop
-                continue
-            for position in range(start, stop - 1):
-                if (rank := rank_of(data[position : position + 2])) is not None:
-                    waiting[position] = rank
-                    push(rank, position)
 
         # A merge can make a pair of lower rank, which interrupts its bucket. All that it leads to is
         # longer than the bucket's token, so the bucket gets no new entries meanwhile and stays sorted.
         interrupted = set()
         while (rank := queue.lowest()) is not None:
-            bucket, lowest = queue.buckets[rank], rank
+            bucket, is_lowest = queue.buckets[rank], True
             if rank not in interrupted:
                 bucket.sort(reverse=True)
-            while bucket and lowest == rank:
+            while bucket and is_lowest:
                 position = bucket.pop()
                 if waiting[position] != rank:
                     continue
                 absorbed, left = after[position], before[position]
                 right = after[position] = after[absorbed]
-                waiting[position] = waiting[absorbed] = None
+                ids[position] = rank
+                ids[absorbed] = waiting[absorbed] = waiting[position] = _NONE
                 if before[right] >= 0:
                     before[right] = position
                     if (new_rank := rank_of(data[position : after[right]])) is not None:
-                        waiting[position], lowest = new_rank, new_rank if new_rank < lowest else lowest
+                        waiting[position], is_lowest = new_rank, new_rank > rank
                         push(new_rank, position)
                 if left >= 0:
-                    waiting[left] = new_rank = rank_of(data[left:right])
-                    if new_rank is not None:
-                        lowest = new_rank if new_rank < lowest else lowest
+                    waiting[left] = new_rank = rank_of(data[left:right], _NONE)
+                    if new_rank >= 0:
+                        is_lowest = is_lowest and new_rank > rank
                         push(new_rank, left)
             if bucket:
                 interrupted.add(rank)
@@ -132,23 +135,20 @@ class BytePairCodec:
                 interrupted.discard(rank)
                 queue.unmark(rank)
 
-        starts, position = [], 0
-        while position < len(data):
-            starts.append(position)
-            position = after[position]
-        ids = pa.array([rank_of(data[start : after[start]]) for start in starts], pa.int32())
-        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), ids)
+        ids = np.array(ids, np.int32)
+        return pa.ListArray.from_arrays(offsets_of(ids >= 0)[offsets], ids[ids >= 0])
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
-        parts = slices(pc.binary_length(pre_tokens).to_numpy(), _MERGE_BYTES)
-        return pa.chunked_array([self._merge(pre_tokens[rows]) for rows in parts], TOKEN_IDS).combine_chunks()
+        """A pre-token that is in the vocabulary is taken as it is, and the others are merged."""
+        own_ids = pc.index_in(pre_tokens.cast(pa.binary()), self.tokens)
+        listed, others = own_ids.drop_null(), pre_tokens.filter(own_ids.is_null())
+        parts = [pa.ListArray.from_arrays(np.arange(len(listed) + 1), listed)]
+        parts += [self._merge(others[rows]) for rows in slices(pc.binary_length(others).to_numpy(), _MERGE_BYTES)]
+        return interleave(parts, own_ids.is_null())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is read as empty."""
-        split = [
-            pa.array([self.pattern.findall(text) for text in part.to_pylist()], pa.list_(pa.string()))
-            for _, part in text_slices(texts, _MERGE_BYTES)
-        ]
+        split = [split_pre_tokens(part) for _, part in text_slices(texts)]
         return self.memo.encode_rows(pa.chunked_array(split, pa.list_(pa.string())).combine_chunks())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -171,7 +171,9 @@ def bpe_encode(docs: DataFrame, codec: BytePairCodec, text_col: str = "text", id
     return map_column(texts, text_col, lambda texts: shared.value.encode(texts), ids_col, "array<int>", LOOKUP_BYTES)
 
 
-def bpe_decode(rows: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+def bpe_decode(
+    rows: DataFrame, codec: BytePairCodec, ids_col: str = "token_ids", bytes_col: str = "decoded"
+) -> DataFrame:
     """Add the bytes that each row's ids stand for, which are the text's UTF-8 if the ids are a whole text's.
 
     A list that is null, or holds a null or unknown id, gives null. A column named `bytes_col` is replaced.

@@ -98,7 +98,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return bpe_decode(encoded, codec).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(replace(string(btrim(binary(to_json(token_ids)), binary('[]'))), ',', ' '), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 

@@ -5,11 +5,13 @@ import random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridloom.llm.bpe import SPLIT_PATTERN, BytePairCodec, RankQueue, bpe_decode, bpe_encode
+from gridloom.llm.bpe import BytePairCodec, RankQueue, bpe_decode, bpe_encode
+from gridloom.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from gridloom.llm.queries import BYTE_RANKS, bpe_round_trip, read_corpus_table
 from gridloom.llm.tokens import vocabulary_file
 from tests.compare import rows_of
@@ -48,6 +50,13 @@ def test_any_texts_encode_as_the_library_does_and_decode_back(codec, expected_id
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("  \n\xa0''''stremvllde1é.😀", max_size=24), max_size=4))
+def test_pre_tokens_are_the_matches_of_the_pattern(texts):
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert split_pre_tokens(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_ranks_in_any_order_merge_as_the_library_does_even_with_a_full_memo(seed):
     draw = random.Random(seed)
@@ -62,8 +71,8 @@ def test_ranks_in_any_order_merge_as_the_library_does_even_with_a_full_memo(seed
 
 def test_odd_rows_and_very_long_pre_tokens(spark, codec, expected_ids):
     texts = [None, "", "<|endoftext|>", "twice", "twice", "a" * 60_001, prose(15_000).replace(" ", ""), " " * 5000]
-    docs = with_clashes(table(spark, [(None, text, text) for text in texts], "doc_id long, text string, own string"), "token_ids decoded")
-    rows = bpe_decode(bpe_encode(docs, codec), codec).collect()
+    docs = table(spark, [(None, text, text) for text in texts], "doc_id long, text string, own string")
+    rows = bpe_decode(bpe_encode(with_clashes(docs, "token_ids decoded"), codec), codec).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert (row.token_ids, row.decoded.decode()) == (expected_ids(row.own or ""), row.own or "")
