@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions import named
 from gridloom.llm.arrays import merge_labels, mix
 from gridloom.llm.batches import whole_groups
-from gridloom.llm.graph import Keep, connected_components
+from gridloom.llm.graph import Keep, connected_components, tiles_outside_core
 from gridloom.runtime import materialize, working_tables
 
 # Shorter vectors are padded to this length, below which Hadamard rotations are too few to act as random ones.
@@ -106,7 +107,7 @@ def _by_dimension(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarra
 
 
 def _visits(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """One short row per vector, table and probe."""
+    """One short row per vector, table and probe, with the bucket as its `group`."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(start, 1024) for batch in batches for start in range(0, len(batch), 1024)):
@@ -114,25 +115,43 @@ def _visits(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
                 buckets = hashing.buckets(units)
                 nodes = np.repeat(part["node"].to_numpy()[rows], buckets[0].size)
                 is_home = np.arange(buckets.size) % buckets.shape[2] == 0
-                yield pa.record_batch({"bucket": buckets.ravel(), "node": nodes, "is_home": is_home})
+                yield pa.record_batch({"group": buckets.ravel(), "node": nodes, "is_home": is_home})
 
-    return vectors.select("node", "vector").mapInArrow(visit, "bucket long, node long, is_home boolean")
+    return vectors.select("node", "vector").mapInArrow(visit, "group long, node long, is_home boolean")
 
 
-def _tiles(visits: DataFrame, block_rows: int, keep: Keep) -> DataFrame:
-    """Drop the buckets in which nobody meets, and cut crowded ones into tiles of two blocks."""
-    meetings = keep(
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.bool_or("is_home").alias("is_inhabited"))
-        .filter("n > 1 AND is_inhabited")
-        .selectExpr("bucket", f"ceil(n / {block_rows}) AS blocks")
+def _meetings(visits: DataFrame, keep: Keep) -> DataFrame:
+    """The visits to buckets in which somebody meets a resident, with each bucket's size and lowest node."""
+    buckets = keep(
+        visits.groupBy("group")
+        .agg(*named(n_visits="count(*)", anchor="min(node)", is_inhabited="bool_or(is_home)"))
+        .filter("n_visits > 1 AND is_inhabited")
     )
-    tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
-    return (
-        visits.join(meetings, "bucket")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("bucket", f"{tile} AS tile", "int(sign(block - partner)) AS side", "node", "is_home")
+    return keep(visits.join(buckets.drop("is_inhabited"), "group"))
+
+
+def _cliques(meetings: DataFrame, distinct: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The links (node, parent, n_links) within tight groups of near copies, at one comparison per vector.
+
+    A vector is compared with the anchor of its most crowded bucket. All that lie within half the
+    threshold's angle of the same anchor are linked with each other, by the triangle inequality.
+    """
+
+    def is_tight(vectors: pa.Array, anchors: pa.Array) -> pa.Array:
+        cosines = np.zeros(len(vectors))
+        for (rows, units), (_, centres) in zip(_by_dimension(vectors), _by_dimension(anchors), strict=True):
+            cosines[rows] = (units * centres).sum(axis=1)
+        return pa.array(cosines > math.sqrt((1 + threshold) / 2) + 1e-9)
+
+    nearest = meetings.groupBy("node").agg(*named(anchor="min_by(anchor, (-n_visits, anchor))"))
+    members = keep(
+        distinct.join(nearest, "node")
+        .join(distinct.selectExpr("node AS anchor", "dimension", "vector AS centre"), ["anchor", "dimension"])
+        .filter(F.arrow_udf(is_tight, "boolean")("vector", "centre"))
+        .select("node", "anchor", "copies")
     )
+    totals = keep(members.groupBy("anchor").agg(*named(parent="min(node)", total="sum(copies)")))
+    return keep(members.join(totals, "anchor").selectExpr("node", "parent", "total - copies AS n_links"))
 
 
 def _meet_first_in(bucket: np.ndarray, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -148,8 +167,8 @@ def _meet_first_in(bucket: np.ndarray, keys: np.ndarray, low: np.ndarray, high:
 
 
 def _close_pairs(tiles: pa.Table, units: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
-    """Bounded batches of the row pairs that share a tile, include a resident and reach the threshold."""
-    sides, is_home = tiles["side"].to_numpy(), tiles["is_home"].to_numpy()
+    """Bounded batches of the row pairs that share a tile but no clique, include a resident and are close enough."""
+    sides, is_home, cliques = (tiles[name].to_numpy() for name in ("side", "is_home", "component"))
     starts = np.flatnonzero(tiles["starts_tile"].to_numpy()).tolist()
     held, n_held = [], 0
     for start, stop in pairwise([*starts, len(tiles)]):
@@ -160,14 +179,14 @@ def _close_pairs(tiles: pa.Table, units: np.ndarray, threshold: float) -> Iterat
         n_held += len(pairs)
         if n_held >= 1 << 17 or stop == len(tiles):
             pairs = np.concatenate(held)
-            yield pairs[(pairs[:, 0] < pairs[:, 1]) & is_home[pairs].any(axis=1)]
+            yield pairs[(pairs[:, 0] < pairs[:, 1]) & is_home[pairs].any(axis=1) & np.not_equal(*cliques[pairs].T)]
             held, n_held = [], 0
 
 
 def _verify(tiles: pa.Table, units: np.ndarray, hashing: CrossPolytopeHash, threshold: float) -> pa.RecordBatch:
     """Count each node's links that belong to these tiles, and reduce those links to a forest."""
     nodes, first_rows, numbers = np.unique(tiles["node"].to_numpy(), return_index=True, return_inverse=True)
-    copies, buckets = tiles["copies"].to_numpy()[first_rows], tiles["bucket"].to_numpy()
+    copies, buckets = tiles["copies"].to_numpy()[first_rows], tiles["group"].to_numpy()
     labels, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for pairs in filter(len, _close_pairs(tiles, units, threshold)):
         linked, ends = np.unique(np.sort(numbers[pairs], axis=1), return_inverse=True)
@@ -184,18 +203,24 @@ def _links(distinct: DataFrame, hashing: CrossPolytopeHash, threshold: float, bl
     """Partial link counts and spanning links (node, parent, n_links). Pairs never leave their task."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, offsets in whole_groups(batches, ("bucket", "tile", "dimension")):
+        for table, offsets in whole_groups(batches, ("group", "tile", "dimension")):
             table = table.append_column("starts_tile", [np.isin(np.arange(len(table)), offsets)])
             for rows, units in _by_dimension(table["vector"].combine_chunks()):
                 yield _verify(table.take(rows), units, hashing, threshold)
 
-    return keep(
-        _tiles(keep(_visits(distinct, hashing)), block_rows, keep)
+    meetings = _meetings(keep(_visits(distinct, hashing)), keep)
+    cliques = _cliques(meetings, distinct, threshold, keep)
+    members = meetings.join(cliques, "node", "left").selectExpr(
+        "group", "node", "is_home", f"1 / {block_rows} AS share", "coalesce(parent, node) AS component"
+    )
+    verified = keep(
+        tiles_outside_core(keep(members), keep)
         .join(distinct, "node")
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "dimension", "side", "node")
+        .repartition("group", "tile")
+        .sortWithinPartitions("group", "tile", "dimension", "side", "node")
         .mapInArrow(verify, "node long, parent long, n_links long")
     )
+    return cliques.union(verified)
 
 
 def embedding_components(
@@ -212,7 +237,8 @@ def embedding_components(
     Returns one row per vector: its id, `n_links` (other vectors linked directly), `component_id`
     (the lowest id that links reach) and `kept` (it has that id). No pair below the threshold is
     linked. A pair exactly at it is found with probability `recall`, and closer pairs more surely.
-    Equal vectors are hashed once, and crowded buckets are compared in tiles of `block_rows` a side.
+    Equal vectors are hashed once, tight groups of near copies are linked without being paired, and
+    what else shares a crowded bucket is compared in tiles of `block_rows` a side.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Vectors of different lengths never link. Rows that share an id are one vector, the greatest of

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.functions import named
 from gridloom.llm.arrays import merge_labels, owners_of
 from gridloom.llm.batches import whole_groups
 
@@ -77,10 +78,7 @@ def connected_components(links: DataFrame, keep: Keep, links_per_task: int = 500
 
 
 def _spanning_links(tiles: DataFrame, contents: DataFrame, tester: Callable[[pa.Table], PairTest]) -> DataFrame:
-    """Test the pairs of each tile that aren't connected yet, and return a forest of what was linked.
-
-    `tiles` has (group, tile, node, component, side). Two members on the same non-zero side meet elsewhere.
-    """
+    """Test the pairs of each tile that aren't connected yet, and return a forest of what was linked."""
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, offsets in whole_groups(batches, ("group", "tile")):
@@ -110,18 +108,17 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     return members.selectExpr("group", f"explode({tiles}) AS tile", "node", "node AS component", "0 AS side")
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
-    """Tiles in which every two members of a split group meet, unless both are in its largest component."""
-    members = keep(
-        members.filter("blocks > 1")
-        .join(components, "node", "left")
-        .selectExpr("group", "node", "share", "coalesce(parent, node) AS component")
-    )
+def tiles_outside_core(members: DataFrame, keep: Keep) -> DataFrame:
+    """Tiles in which every two members of a group meet once, unless both are in its largest component.
+
+    `members` has (group, node, share, component) and gains `tile` and `side`. A tile holds one block on
+    side 0, or two on sides -1 and 1, whose members are to meet only those of the other side.
+    """
     unsettled = keep(
         members.groupBy("group", "component")
         .agg(F.sum("share").alias("share"))
         .groupBy("group")
-        .agg(F.max(F.struct("share", "component")).alias("core"), F.sum("share").alias("total"), F.count("*").alias("n"))
+        .agg(*named(core="max(struct(share, component))", total="sum(share)", n="count(*)"))
         .filter("n > 1")
         .selectExpr(
             "group",
@@ -134,10 +131,10 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, keep: Keep) -> D
     block = f"IF({in_core}, rest_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rest_blocks))"
     partners = f"sequence(0, rest_blocks + IF({in_core}, 0, core_blocks) - 1)"
     tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
-    return keep(
+    return (
         members.join(unsettled, "group")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("group", f"{tile} AS tile", "node", "component", "int(sign(block - partner)) AS side")
+        .selectExpr(*members.columns, f"{tile} AS tile", "int(sign(block - partner)) AS side")
     )
 
 
@@ -156,7 +153,9 @@ def link_within_groups(
     sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("share")).alias("blocks"))
     members = keep(members.join(keep(sizes.filter("n > 1").drop("n")), "group"))
     components = connected_components(_spanning_links(_block_tiles(members), contents, tester), keep)
-    remaining = _remaining_tiles(members, components, keep)
+    split = members.filter("blocks > 1").join(components, "node", "left")
+    labelled = keep(split.selectExpr("group", "node", "share", "coalesce(parent, node) AS component"))
+    remaining = keep(tiles_outside_core(labelled, keep))
     if remaining.isEmpty():
         return components
     return connected_components(components.union(_spanning_links(remaining, contents, tester)), keep)
