@@ -109,8 +109,9 @@ def _block_tiles(members: DataFrame) -> DataFrame:
 
 
 def tiles_outside_core(members: DataFrame, keep: Keep) -> DataFrame:
-    """Tiles in which every two members of a group meet once, unless both are in its largest component.
+    """Tiles in which every two members of a group meet once if their components differ.
 
+    A group's largest component, its core, gets blocks of its own, which never meet each other.
     `members` has (group, node, share, component) and gains `tile` and `side`. A tile holds one block on
     side 0, or two on sides -1 and 1, whose members are to meet only those of the other side.
     """
@@ -125,11 +126,13 @@ def tiles_outside_core(members: DataFrame, keep: Keep) -> DataFrame:
             "core.component AS core",
             "ceil(core.share) AS core_blocks",
             "ceil(total - core.share) AS rest_blocks",
+            "n > 2 AS rest_is_mixed",
         )
     )
     in_core = "component = core"
     block = f"IF({in_core}, rest_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rest_blocks))"
-    partners = f"sequence(0, rest_blocks + IF({in_core}, 0, core_blocks) - 1)"
+    first_partner = f"IF({in_core} OR rest_is_mixed, 0, rest_blocks)"
+    partners = f"sequence({first_partner}, rest_blocks + IF({in_core}, 0, core_blocks) - 1)"
     tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
     return (
         members.join(unsettled, "group")
