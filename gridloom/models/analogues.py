@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions import named
 from gridloom.operators.ordering import with_range_blocks, with_running_totals
-from gridloom.runtime import materialize
+from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY
 
 _CELL = ["operator_id", "tree", "cell"]
@@ -92,22 +92,23 @@ def _closest(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _true_radii(cells: DataFrame, k: int) -> DataFrame:
-    """For a bounded sample of shapes, the distance of the true k-th nearest, found in every cell of one tree."""
-    sample = cells.filter("twin_no = 1").orderBy("shape_id").limit(_RECALL_SAMPLE)
+    """For a bounded sample of shapes that can miss a match, the distance of the true k-th nearest in all cells."""
+    sample = cells.filter("twin_no = 1 AND n_cells > 1").orderBy("shape_id").limit(_RECALL_SAMPLE)
     everywhere = sample.withColumn("cell", F.expr("explode(sequence(0, n_cells - 1))"))
-    nearest = _closest(_search(everywhere, cells, _CELL, k), k)
-    return materialize(nearest.groupBy("shape_id").agg(*named(radius="max(distance)")))
+    nearest = _closest(_search(everywhere, cells.filter("n_cells > 1"), _CELL, k), k)
+    return nearest.groupBy("shape_id").agg(*named(radius="max(distance)"))
 
 
 def _search_forest(candidates: DataFrame, k: int, recall: float, trees_per_pass: int) -> DataFrame:
     """Each shape's `k` nearest days as found in trees, of which the first is the shape itself."""
     means = candidates.selectExpr("posexplode(shape)").groupBy("pos").avg("col").collect()
-    middle, best, radii = np.array([mean for _, mean in sorted(means)]), None, None
+    middle, best = np.array([mean for _, mean in sorted(means)]), None
     for first_tree in count(0, trees_per_pass):
         cells = _place_in_cells(candidates, middle, first_tree)
         met = _search(cells.filter("twin_no = 1"), cells, _CELL, k)
-        best = materialize(_closest(met if best is None else met.union(best), k))
-        radii = _true_radii(cells.filter("tree = 0"), k) if radii is None else radii
+        found = _closest(met if best is None else met.union(best), k)
+        exact = _true_radii(cells.filter(f"tree = {first_tree}"), k)
+        best, radii = run_together(cells.sparkSession, partial(materialize, found), partial(materialize, exact))
         missed = best.join(F.broadcast(radii), "shape_id").selectExpr("avg(int(distance > radius))").first()[0]
         if (missed or 0) * k / (k - 1) <= 1 - recall:
             return best
@@ -131,7 +132,7 @@ def similar_days(
     layouts = distinct.groupBy("operator_id").agg(
         *named(n_cells=f"ceil(count(*) / {cell_size})", n_trees=f"least(n_cells * n_cells, {trees_per_pass})")
     )
-    candidates = materialize(distinct.join(materialize(layouts), "operator_id"))
+    candidates = materialize(distinct.join(layouts, "operator_id"))
     matches = _search_forest(candidates, wanted, recall, trees_per_pass)
 
     rank = "row_number() OVER (PARTITION BY source_id, report_date ORDER BY distance, match_source_id, match_date)"

@@ -117,6 +117,12 @@ def within_horizon(days: DataFrame, feed: DataFrame) -> DataFrame:
     return days.join(feed_horizon(feed), "source_id").filter("report_date <= horizon").drop("horizon")
 
 
+def with_covering_release(days: DataFrame, horizons: DataFrame) -> DataFrame:
+    """Add the `fetched_at` of their source's one release in `horizons` to the days that it covers, else null."""
+    covering = "IF(report_date <= horizon, fetched_at, NULL) AS fetched_at"
+    return days.join(horizons, "source_id", "left").selectExpr(*days.columns, covering)
+
+
 def covering_releases(days: DataFrame, feed: DataFrame) -> DataFrame:
     """For each distinct day, how many releases cover it, and the `fetched_at` of the first that did.
 

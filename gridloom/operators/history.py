@@ -99,6 +99,7 @@ def with_first_ids(days: DataFrame, last_row_id: int) -> DataFrame:
 
     A row's id is `first_id` plus its slot, so ids are unique across sources and rise with the date.
     """
+    # Days are counted in blocks of one date and some sources, so the one task sees only a total per block.
     block = "struct(report_date, pmod(xxhash64(source_id), 256) AS sources)"
     numbered = with_running_totals(days.selectExpr("*", "0 AS everyone"), ["everyone"], block, "source_id", days="1")
     return numbered.selectExpr(*days.columns, f"{last_row_id + 1}L + days_before * {SLOTS_PER_DAY} AS first_id")

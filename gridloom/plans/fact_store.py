@@ -13,7 +13,7 @@ from gridloom.operators.fact import measures_by_slot
 from gridloom.operators.feed import from_hour_base
 from gridloom.operators.reports import files_of
 from gridloom.plans.current import read_fact, read_feed, read_state
-from gridloom.plans.fact_table import FactTable, export_folder
+from gridloom.plans.fact_table import FactTable, export_folder, reserve_ids
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
 from gridloom.sources import fact_csv
@@ -31,8 +31,13 @@ def backfill_curtailment(
     The result has every stored row, and `backfilled` marks those that a backfill has filled. The feed's
     first hour of the day is `hour_base`; None detects it for each source.
     """
-    fact = FactTable(Warehouse(spark, store_dir)).start_from(read_fact(spark, data_dir, store_dir))
-    fact.backfill(fact.days(), from_hour_base(read_feed(spark, data_dir, store_dir), hour_base))
+    fact = FactTable(Warehouse(spark, store_dir))
+    stored_days, feed = run_together(
+        spark,
+        lambda: fact.start_from(read_fact(spark, data_dir)).days(),
+        lambda: materialize(from_hour_base(read_feed(spark, data_dir, store_dir), hour_base)),
+    )
+    fact.backfill(stored_days, feed)
     return fact.rows.read().selectExpr(
         "row_id", *SLOT_KEY, "demand_actual", *CURTAILMENT, "filled_at IS NOT NULL AS backfilled"
     )
@@ -149,7 +154,8 @@ def append_archived_days(
     )
     offered = materialize(archived.groupBy(*DAY_KEY).agg(*named(n_offered="count(*)")))
     operators = _operators(stored_days, read_state(spark, data_dir, store_dir, optional=True))
-    new_days = fact.reserve_ids(offered.join(stored_days, DAY_KEY, "left_anti").join(operators, "source_id", "left"))
+    missing = offered.join(stored_days, DAY_KEY, "left_anti")
+    new_days = reserve_ids(missing.join(operators, "source_id", "left"), stored_days)
     if not new_days.isEmpty():
         _report_unassigned(warehouse, new_days)
         fact.append_days(archived.join(new_days, DAY_KEY))

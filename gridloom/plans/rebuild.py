@@ -13,7 +13,7 @@ from gridloom.operators import history, quality, reports
 from gridloom.operators.backfill import backfill
 from gridloom.operators.fact import build_days
 from gridloom.plans.fact_store import archived_readings
-from gridloom.plans.fact_table import FactTable
+from gridloom.plans.fact_table import FactTable, reserve_ids
 from gridloom.plans.feed_tables import Publications, convert_releases, csv_entries
 from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, FACT_COLUMNS
@@ -80,10 +80,10 @@ def rebuild_from_files(
         .join(state, "source_id")
         .selectExpr(*DAY_KEY, "operator_id", "nvl2(file_ids, 'reports', 'archive') AS origin")
     )
-    new_days = fact.reserve_ids(origins.join(fact.days(), DAY_KEY, "left_anti"))
+    new_days = reserve_ids(origins.join(fact.days(), DAY_KEY, "left_anti"), fact.days())
     if not new_days.isEmpty():
         feed, reported = feeds.from_hour_base(cached, hour_base), new_days.filter("origin = 'reports'")
-        built = build_days(reported.join(feeds.covering_releases(reported, feed), DAY_KEY), usable, feed)
+        built = build_days(feeds.with_covering_release(reported, feeds.feed_horizon(feed)), usable, feed)
         restored = backfill(archived.join(new_days.filter("origin = 'archive'"), DAY_KEY), feed)
         fact.append_days(built.unionByName(restored, allowMissingColumns=True))
 

@@ -17,7 +17,7 @@ from gridloom.functions.clock import date_literal
 from gridloom.operators import cursors, feed, quality, reports
 from gridloom.operators.fact import build_days
 from gridloom.operators.history import days_of
-from gridloom.plans.fact_table import FactTable
+from gridloom.plans.fact_table import FactTable, reserve_ids
 from gridloom.runtime import materialize, run_together, working_tables
 from gridloom.schema import DAY_KEY
 from gridloom.sources.store import months_of
@@ -79,11 +79,9 @@ class ReportIngest(ABC):
             .filter(f"report_date > cursor_date AND report_date < {date_literal(self.run_date)}")
         )
         built = self.built.read(months).selectExpr(*DAY_KEY, "struct(file_ids, fetched_at) AS built_from")
-        outdated = self.fact.reserve_ids(
-            self.with_release(waiting)
-            .join(built, DAY_KEY, "left")
-            .filter("struct(file_ids, fetched_at) IS DISTINCT FROM built_from")
-        )
+        wanted = self.with_release(waiting).join(built, DAY_KEY, "left")
+        changed = wanted.filter("struct(file_ids, fetched_at) IS DISTINCT FROM built_from")
+        outdated = reserve_ids(changed, self.fact.days())
         if not outdated.isEmpty():
             rows = build_days(outdated, held.join(outdated, DAY_KEY, "left_semi"), self.feed_lines(months))
             self.fact.rewrite_days(rows, outdated)
@@ -101,8 +99,7 @@ class CachedFeedIngest(ReportIngest):
         self.current, self.horizons = current, materialize(feed.feed_horizon(current))
 
     def with_release(self, days: DataFrame) -> DataFrame:
-        covered = "IF(report_date <= horizon, fetched_at, NULL) AS fetched_at"
-        return days.join(self.horizons, "source_id", "left").selectExpr(*days.columns, covered)
+        return feed.with_covering_release(days, self.horizons)
 
     def feed_lines(self, months: list[date]) -> DataFrame:
         return self.current.filter(f"feed_date >= {date_literal(min(months))}")
