@@ -8,7 +8,7 @@ neighbours; entries that it makes stale stay where they are and are skipped when
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import pairwise
 from pathlib import Path
 

@@ -42,7 +42,9 @@ def tokenize(
 ) -> DataFrame:
     """Replace the text of every row by its `tokens` and then `end_id`, which is all that a null or empty text gets."""
     shared, texts = share(tokenizer), docs.withColumn(text_col, docs[text_col].cast("string"))
-    return map_column(texts, text_col, lambda part: _ended(shared.value.encode(part), end_id), "tokens", "binary", LOOKUP_BYTES)
+    return map_column(
+        texts, text_col, lambda part: _ended(shared.value.encode(part), end_id), "tokens", "binary", LOOKUP_BYTES
+    )
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
