@@ -31,10 +31,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language, as learned from `lang`, has at least half of the words.
+    """Drop the documents in which under half of the words are in the languages learned from `lang`.
 
-    Texts that are null or have no letter go too. Other rows, repeated or with nulls elsewhere, are judged
-    on their text and keep all their columns. If no row has a `lang` to learn from, they all stay.
+    Texts that are null or have no letter go too, and those that switch between learned languages stay.
+    Rows that are repeated or have nulls elsewhere are judged on their text and keep all their columns.
+    If no row has a `lang` to learn from, every text with a letter stays.
     """
     return keep_languages(docs, train_language_model(docs))
 

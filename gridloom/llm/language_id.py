@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import owners_of, run_offsets
@@ -31,6 +31,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _MEAN_RUN_WORDS = 24
 _RUNS_PER_SEQUENCE = 4
 _RUNS_PER_STEP = 256
+# A word is in no learned language unless this share of its features occurred in training.
+_FAMILIAR_SHARE = 0.75
 
 
 def word_features(words: Words, lexicons: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +135,12 @@ class LanguageModel:
         np.add.at(moves, (truth[:-1], truth[1:]), ~is_first[1:])
         return np.array(by_feature), moves - expected_moves, errors[:, is_first].sum(axis=1)
 
+    def _words(self, texts: Sequence[str]) -> Words:
+        return split_words([text if self.languages and any(map(str.isalpha, text)) else "" for text in texts], LETTERS)
+
     def word_probabilities(self, texts: Sequence[str]) -> tuple[Words, np.ndarray]:
         """The words of the texts that have a letter, and the probability of each language at each word."""
-        readable = [text if self.languages and any(map(str.isalpha, text)) else "" for text in texts]
-        words = split_words(readable, LETTERS)
+        words = self._words(texts)
         is_first = _starts(words.offsets, len(words.forms))
         return words, self._infer(words, *word_features(words, self.lexicons), is_first)[0]
 
@@ -149,6 +153,19 @@ class LanguageModel:
         shares = np.minimum(totals.max(axis=0) / np.maximum(np.diff(words.offsets), 1), 1).round(9)
         return pa.StructArray.from_arrays([names, shares], ["lang", "score"])
 
+    def recognised_shares(self, texts: Sequence[str], languages: Sequence[str]) -> np.ndarray:
+        """Per text, the expected share of its words that are rightly labelled with one of these languages.
+
+        The field spreads even a word of an unknown script over its labels, so unfamiliar words count as none.
+        """
+        words = self._words(texts)
+        forms, features = word_features(words, self.lexicons)
+        marginals = self._infer(words, forms, features, _starts(words.offsets, len(words.forms)))[0]
+        is_familiar = np.bincount(forms, self.weights.any(axis=0)[features]) >= _FAMILIAR_SHARE * np.bincount(forms)
+        chances = marginals[np.isin(self.languages, languages)].max(axis=0, initial=0) * is_familiar[words.forms]
+        totals = np.bincount(owners_of(words.offsets), chances, len(texts))
+        return (totals / np.maximum(np.diff(words.offsets), 1)).round(9)
+
     def spans(self, texts: Sequence[str]) -> pa.ListArray:
         """Per text, the stretches whose words have the same likeliest language."""
         words, marginals = self.word_probabilities(texts)
@@ -183,11 +200,6 @@ def train_language_model(
     return LanguageModel.fit(labelled_texts(rows.drop("label"), rows.drop("text"), rows_per_label, max_chars))
 
 
-def _main_language(model: LanguageModel, text: Column) -> Column:
-    shared = share(model)
-    return text_function(lambda texts: shared.value.main_languages(texts), "lang string, score double")(text)
-
-
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and `score`, its expected share of the words, to every row, without a shuffle.
 
@@ -195,7 +207,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     score 0, and a tie goes to the label that sorts first. Repeated rows get equal results, columns
     with the new names are replaced, and an empty table stays empty.
     """
-    found = docs.withColumn("lang_pred", _main_language(model, docs[text_col]))
+    shared = share(model)
+    main_language = text_function(lambda texts: shared.value.main_languages(texts), "lang string, score double")
+    found = docs.withColumn("lang_pred", main_language(docs[text_col]))
     return found.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
@@ -215,12 +229,14 @@ def keep_languages(
     min_score: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, in which one of `languages` (by default, any learned) has `min_score` of the words.
+    """The rows, unchanged, in which `languages` (by default, all learned) together have `min_score` of the words.
 
-    A model that has learned no language has no grounds to reject a text, unless it has no letter.
+    A text that switches between wanted languages stays. One that is mostly in another language or an
+    unknown script goes, as does one that is null or has no letter. A model that has learned no
+    language has no grounds to reject a text with a letter.
     """
     if not model.languages:
         return docs.filter(docs[text_col].rlike(r"\p{L}"))
-    found = _main_language(model, docs[text_col])
-    wanted = model.languages if languages is None else list(languages)
-    return docs.filter(found["lang"].isin(wanted) & (found["score"] >= min_score))
+    shared, wanted = share(model), list(model.languages if languages is None else languages)
+    recognised = text_function(lambda texts: shared.value.recognised_shares(texts, wanted), "double")
+    return docs.filter(recognised(docs[text_col]) >= min_score)

@@ -27,6 +27,11 @@ def prose(n_words: int, seed: object = 0, language: str = "aa") -> str:
     )
 
 
+def foreign(n_words: int, seed: object = 0) -> str:
+    """Prose in a script that none of the languages uses."""
+    return prose(n_words, seed).translate(str.maketrans("kalomitnusrpeh", "καλομιτνυσρπεχ"))
+
+
 def edited(text: str, n_edits: int, seed: object) -> str:
     draw, words = random.Random(str(seed)), text.split()
     for place in draw.sample(range(len(words)), n_edits):

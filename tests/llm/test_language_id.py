@@ -10,7 +10,7 @@ from gridloom.llm.crf import forward_backward
 from gridloom.llm.queries import document_languages, read_corpus_table
 from gridloom.runtime import run_together
 from tests.compare import rows_of
-from tests.llm.corpus import SYLLABLES, prose, table, with_clashes
+from tests.llm.corpus import SYLLABLES, foreign, prose, table, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -60,8 +60,15 @@ def test_odd_rows_and_very_long_texts(spark, model):
         *[(None, "cc", 1)] * 2, (1, "und", 0), (2, "und", 0), (3, "und", 0), (4, "bb", 0.75)
     ]
     kept = language_id.keep_languages(docs, model)
-    assert rows_of(kept, "doc_id", "score") == [(n, "clash") for n in (None, None, 4)]
-    assert rows_of(language_id.keep_languages(docs, model, ["aa", "bb"]), "doc_id") == [(4,)]
+    assert rows_of(kept, "doc_id", "score") == [(n, "clash") for n in (None, None, 4, 5)]
+    assert rows_of(language_id.keep_languages(docs, model, ["aa", "bb"]), "doc_id") == [(4,), (5,)]
+    assert rows_of(language_id.keep_languages(docs, model, ["bb"]), "doc_id") == [(4,)]
+    assert language_id.keep_languages(docs, model, []).isEmpty()
+
+
+def test_text_that_is_mostly_in_no_learned_language_is_rejected(spark, model):
+    texts = [foreign(80), f"{prose(20)} {foreign(60)}", "xqzj wvvy qqxd jjzw " * 20, f"{prose(60)} {foreign(20)}"]
+    assert rows_of(language_id.keep_languages(table(spark, enumerate(texts)), model), "doc_id") == [(3,)]
 
 
 def test_without_training_rows_everything_is_undetermined(spark):

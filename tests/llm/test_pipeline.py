@@ -5,12 +5,12 @@ import pytest
 import corpus_pipeline
 from gridloom.runtime import materialize
 from tests.compare import rows_of
-from tests.llm.corpus import SYLLABLES, edited, prose, table, with_clashes
+from tests.llm.corpus import SYLLABLES, edited, foreign, prose, table, with_clashes
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_quality import LABELS, junk
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-CLEAN = list(range(120))
+CLEAN, FOREIGN = list(range(120)), list(range(160, 172))
 NULL, EMPTY, MIXED, COPY, NEAR_COPY, PRIVATE, LONG = range(200, 207)
 
 
@@ -19,13 +19,15 @@ def stages(spark, tmp_path_factory):
     """The input and the result of each stage, on a corpus with one planted case for each."""
     rows = [(n, prose(150, n, language), language) for n, language in zip(CLEAN, [*SYLLABLES] * 40)]
     rows += [(n, junk(150, n), "aa") for n in range(120, 150)]
+    rows += [(n, foreign(150, n), None) for n in FOREIGN]
     rows += [rows[0], (NULL, None, "aa"), (EMPTY, "", None), (None, prose(150, "no id"), None)]
     rows += [(MIXED, " ".join(prose(60, "mixed", language) for language in SYLLABLES), None)]
     rows += [(COPY, rows[1][1], "bb"), (NEAR_COPY, edited(rows[2][1], 1, 0), "cc"), (LONG, prose(50_000, "long"), "aa")]
     # The address is made up for the test.
     rows += [(PRIVATE, f"{prose(150, 'private')} jo.doe@mail.test", "aa")]
     folder = str(tmp_path_factory.mktemp("corpus"))
-    table(spark, [(n, int(n < 120)) for n in range(150) if n % 5], LABELS).write.parquet(f"{folder}/labels.parquet")
+    labels = [(n, int(n < 120)) for n in range(150) if n % 5] + [(n, 1) for n in FOREIGN]
+    table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
 
     docs = table(spark, [(*row, None, row[1] and len(row[1]) or None) for row in rows], SCHEMA)
     results = {"input": with_clashes(docs, "score quality lang_pred kept row pii_spans start tokens")}
@@ -37,10 +39,10 @@ def stages(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("stage", "extra_ids"),
     [
-        ("quality", [0, MIXED, COPY, NEAR_COPY]),
-        ("language", [0, COPY, NEAR_COPY]),
-        ("near_duplicates", []),
-        ("pii", []),
+        ("quality", [0, MIXED, COPY, NEAR_COPY, *FOREIGN]),
+        ("language", [0, MIXED, COPY, NEAR_COPY]),
+        ("near_duplicates", [MIXED]),
+        ("pii", [MIXED]),
     ],
 )
 def test_each_stage_drops_its_own_cases_and_keeps_all_columns(stages, stage, extra_ids):
