@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
@@ -116,17 +117,19 @@ class _Ranking:
         counts = binary_values(shard["posting_counts"], np.uint32)[0][postings]
         damping = self.k1 * (1 - self.b + self.b * binary_values(shard["lengths"], np.int64)[0] / self.mean_length)
         scores = np.repeat(idfs * (self.k1 + 1) / _SCORE_UNIT, frequencies[lists]) * counts / (counts + damping[docs])
-        impacts = np.maximum(np.rint(scores), 1).astype(np.int32 if scores.max(initial=0) < 2**30 else np.int64)
+        impacts = np.maximum(np.rint(scores), 1).astype(np.int64)
         doc_ids = binary_values(shard["doc_ids"], np.int64)[0]
         return BlockMaxIndex(doc_ids, offsets_of(frequencies[lists]), docs, impacts)
 
     def search(self, shard: pa.RecordBatch, queries: pa.RecordBatch) -> pa.RecordBatch:
         """One shard's best documents for a block of queries."""
-        terms, wanted = shard["terms"].flatten().to_numpy(), queries["terms"].flatten().to_numpy()
-        places = np.searchsorted(terms, wanted)
-        is_known = terms.take(places, mode="clip") == wanted
-        used, first_uses, lists = np.unique(places[is_known], return_index=True, return_inverse=True)
-        index = self._open(shard, used, queries["idfs"].flatten().to_numpy()[is_known][first_uses])
+        terms = shard["terms"].flatten()
+        places = pc.index_in(queries["terms"].flatten(), terms)
+        is_known, places = places.is_valid().to_numpy(zero_copy_only=False), places.drop_null().to_numpy()
+        idfs = np.zeros(len(terms))
+        idfs[places] = queries["idfs"].flatten().to_numpy()[is_known]
+        is_used = np.bincount(places, minlength=len(terms)) > 0
+        index, lists = self._open(shard, np.flatnonzero(is_used), idfs[is_used]), offsets_of(is_used).take(places)
 
         bounds = offsets_of(is_known)[offsets_of(queries["terms"].value_lengths().to_numpy())].tolist()
         floors = queries["floor"].to_pylist()

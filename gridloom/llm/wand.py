@@ -21,73 +21,96 @@ import numpy as np
 
 from gridloom.llm.arrays import offsets_of, owners_of, ranges
 
-BLOCK_DOCS = 16
+BLOCK_DOCS = 64
 
 _FIRST_WINDOW_DOCS = 256
 _WINDOW_GROWTH = 8
-# Lists with a posting in at least every other block may trail. They are also laid out by document number.
+# Lists with a posting per this many documents may trail. They are also laid out by document number.
+_TRAILING_SPACING = 32
 _MAX_TRAILING_LISTS = 1024
 _LISTS_PER_MOVE = 12
+# A cursor's jump to a pivot costs as much as scanning this many documents.
+_JUMP_COST = 8
+# A posting is one integer, with the document's number in its low bits.
+_DOC_BITS = 16
+_DOC_MASK = (1 << _DOC_BITS) - 1
 
 
 class BlockMaxIndex:
     """Posting lists with their block maxima. Scores are positive integers, so every sum and tie is exact."""
 
     def __init__(self, doc_ids: np.ndarray, offsets: np.ndarray, docs: np.ndarray, impacts: np.ndarray) -> None:
-        """List n has the ascending document numbers `docs[offsets[n]:offsets[n + 1]]`, scored by `impacts`."""
-        self.doc_ids, self.docs, self.impacts, self.postings_read = doc_ids, docs, impacts, 0
+        """List n has the ascending 16-bit document numbers `docs[offsets[n]:offsets[n + 1]]`, scored by `impacts`."""
+        self.doc_ids, self.postings_read = doc_ids, 0
+        self.postings = memoryview(impacts.astype(np.int64, copy=False) << _DOC_BITS | docs)
         n_docs, lengths = -(-len(doc_ids) // BLOCK_DOCS) * BLOCK_DOCS, np.diff(offsets)
 
-        long_lists = np.flatnonzero(2 * BLOCK_DOCS * lengths >= n_docs)
+        long_lists = np.flatnonzero(_TRAILING_SPACING * lengths >= n_docs)
         self.long_lists = long_lists[np.argsort(-lengths[long_lists], kind="stable")][:_MAX_TRAILING_LISTS]
         self.rows = np.full(len(lengths), -1)
         self.rows[self.long_lists] = np.arange(len(self.long_lists))
         postings = ranges(offsets[self.long_lists], lengths[self.long_lists])
-        self.by_doc = np.zeros((len(self.long_lists), n_docs), impacts.dtype)
-        self.by_doc[owners_of(offsets_of(lengths[self.long_lists])), docs[postings]] = impacts[postings]
+        long_impacts = impacts.take(postings)
+        move_fits_32_bits = int(long_impacts.max(initial=0)) * _LISTS_PER_MOVE < 2**31
+        self.by_doc = np.zeros((len(self.long_lists), n_docs), np.int32 if move_fits_32_bits else np.int64)
+        self.by_doc[owners_of(offsets_of(lengths[self.long_lists])), docs.take(postings)] = long_impacts
         self.block_max = np.maximum.reduceat(self.by_doc, np.arange(0, n_docs, BLOCK_DOCS), axis=1)
 
-        self.edges = [0]
-        while self.edges[-1] < n_docs:
-            self.edges.append(min(n_docs, _WINDOW_GROWTH * self.edges[-1] or _FIRST_WINDOW_DOCS))
-        self.skips = [offsets[:-1] + np.diff(offsets_of(docs < edge)[offsets]) for edge in self.edges]
+        # By the document number at which a window starts or ends: each list's first posting from there on.
+        self.skips, edge = {0: offsets[:-1]}, _FIRST_WINDOW_DOCS
+        while edge < n_docs:
+            self.skips[edge] = offsets[:-1] + np.diff(np.flatnonzero(docs < edge).searchsorted(offsets))
+            edge *= _WINDOW_GROWTH
+        self.skips[n_docs] = offsets[1:]
+
+    def _leading_scores(self, lists: np.ndarray, window: tuple[int, int]) -> np.ndarray:
+        """What each document of a window scores on these lists."""
+        bounds = zip(*(self.skips[edge][lists].tolist() for edge in window), strict=True)
+        postings = np.frombuffer(b"".join([self.postings[a:b] for a, b in bounds if a < b]), np.int64)
+        scores = np.zeros(window[1], np.int64)
+        np.add.at(scores, postings & _DOC_MASK, postings >> _DOC_BITS)
+        self.postings_read += len(postings)
+        return scores[window[0] :]
+
+    def _trailing_scores(self, rows: np.ndarray, window: tuple[int, int], pivots: np.ndarray) -> np.ndarray:
+        """What the pivots score on these long lists. Where pivots lie close, a scan is cheaper than a jump to each."""
+        first, stop = window
+        if len(pivots) * _JUMP_COST >= stop - first:
+            return self.by_doc[rows, first:stop].sum(axis=0, dtype=self.by_doc.dtype).take(pivots)
+        return self.by_doc.take((rows * self.by_doc.shape[1] + first)[:, None] + pivots).sum(axis=0)
 
     def _score_window(
-        self, window: int, short_lists: np.ndarray, rows: np.ndarray, threshold: float
+        self, window: tuple[int, int], short_lists: np.ndarray, rows: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The documents of a window that reach the threshold, and their scores."""
-        first, stop = self.edges[window : window + 2]
+        first, stop = window
         maxima = self.block_max[rows, first // BLOCK_DOCS : stop // BLOCK_DOCS]
-        n_trailing = int(np.searchsorted(maxima.max(axis=1).cumsum(), threshold))
+        n_trailing = int(maxima.max(axis=1).cumsum().searchsorted(threshold))
+        scores = self._leading_scores(np.concatenate([short_lists, self.long_lists[rows[n_trailing:]]]), window)
 
-        leading = np.concatenate([short_lists, self.long_lists[rows[n_trailing:]]])
-        starts = self.skips[window][leading]
-        postings = ranges(starts, self.skips[window + 1][leading] - starts)
-        scores = np.bincount(self.docs.take(postings), self.impacts.take(postings), stop)[first:].astype(float)
-
-        promised = maxima[:n_trailing].sum(axis=0)
-        pivots = np.flatnonzero(scores.reshape(-1, BLOCK_DOCS) >= (threshold - promised)[:, None])
-        scores = scores[pivots]
+        needed = threshold - maxima[:n_trailing].sum(axis=0)
+        pivots = np.flatnonzero(scores.reshape(-1, BLOCK_DOCS) >= needed[:, None])
+        scores = scores.take(pivots)
         for ahead, behind in pairwise([*range(n_trailing, 0, -_LISTS_PER_MOVE), 0]):
             if not len(pivots):
                 break
-            scores += self.by_doc[rows[behind:ahead, None], first + pivots].sum(axis=0)
-            promised -= maxima[behind:ahead].sum(axis=0)
-            in_reach = scores + promised[pivots // BLOCK_DOCS] >= threshold
-            pivots, scores = pivots[in_reach], scores[in_reach]
-        self.postings_read += len(postings)
+            scores += self._trailing_scores(rows[behind:ahead], window, pivots)
+            needed += maxima[behind:ahead].sum(axis=0, dtype=maxima.dtype)
+            [in_reach] = (scores >= needed.take(pivots // BLOCK_DOCS)).nonzero()
+            pivots, scores = pivots.take(in_reach), scores.take(in_reach)
         return first + pivots, scores
 
     def top_k(self, lists: np.ndarray, k: int, floor: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best k documents on these lists that reach `floor`. Lower ids win ties."""
         rows = self.rows[lists]
         short_lists, rows = lists[rows < 0], np.sort(rows[rows >= 0])
-        ids, scores, threshold = self.doc_ids[:0], np.zeros(0), float(max(floor, 1))
-        for window in range(len(self.edges) - 1):
+        ids, scores, threshold = self.doc_ids[:0], np.zeros(0, np.int64), max(floor, 1)
+        # The small first windows only serve to find a threshold, which a floor already is.
+        for window in [(0, max(self.skips))] if floor else pairwise(self.skips):
             docs, new_scores = self._score_window(window, short_lists, rows, threshold)
             if len(docs):
                 ids, scores = np.concatenate([ids, self.doc_ids[docs]]), np.concatenate([scores, new_scores])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
-                threshold = scores[-1] if len(best) == k else threshold
-        return ids, scores.astype(np.int64)
+                threshold = int(scores[-1]) if len(best) == k else threshold
+        return ids, scores
