@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.batches import map_rows, text_function
 from gridloom.llm.graph import Keep
-from gridloom.llm.person_names import GIVEN_NAMES
+from gridloom.llm.person_names import GIVEN_NAME, GIVEN_NAMES, SURNAME
 from gridloom.llm.pii_detection import find_mentions
 from gridloom.llm.surrogates import propose, render
 from gridloom.runtime import materialize, working_tables
 
 _MENTIONS = "array<struct<start: long, end: long, kind: string, value: string>>"
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
+# Kinds that say little about an entity, vaguest last. Any other kind that it is mentioned as comes before them.
+_VAGUE_KINDS = [GIVEN_NAME, SURNAME, "id_number", "secret"]
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """One row per value, with its most telling kind: a name that has a gender in one text has it in all."""
+    vagueness = F.array_position(F.lit(_VAGUE_KINDS), F.col("kind"))
+    return mentions.groupBy("value").agg(F.min_by("kind", F.struct(vagueness, "kind")).alias("kind"))
 
 
 def _corpus_key(entities: DataFrame) -> bytes:
@@ -74,10 +82,11 @@ def replace_pii(
 ) -> DataFrame:
     """Rewrite every whole text with surrogates, and add their spans in the new text, in code points from 0.
 
-    Finds e-mail and IP addresses, phone, card, social security and bank account numbers, secrets,
-    and Latin, Cyrillic and Greek names that a title or one of `given_names` introduces. An entity
-    gets one surrogate in all documents and spellings, two entities never share one, and no surrogate
-    is a real value of the corpus. Only the documents that mention something are shuffled.
+    Finds e-mail, IP, hardware and street addresses; phone, card, social security, identity document and
+    bank account numbers; secrets, also in URLs; and Latin, Cyrillic and Greek names that a title or one
+    of `given_names` introduces. An entity gets one surrogate in all documents and spellings, two entities
+    never share one, and no surrogate is a real value of the corpus. Only the documents that mention
+    something are shuffled.
 
     Runs with the same secret `key` agree, except where a collision was resolved. Without a key, one is
     derived from all entities of the corpus; give one if they are few enough to be guessed together.
@@ -96,9 +105,9 @@ def replace_pii(
             .withColumn("row_no", F.monotonically_increasing_id())
         )
         mentions = flagged.selectExpr("row_no", "inline(mentions)")
-        entities = keep(mentions.select("kind", "value").distinct())
+        entities = keep(_entities(mentions))
         edits = (
-            mentions.join(assign_surrogates(entities, key or _corpus_key(entities), keep), ["kind", "value"])
+            mentions.join(assign_surrogates(entities, key or _corpus_key(entities), keep).drop("kind"), "value")
             .groupBy("row_no")
             .agg(F.collect_list(F.struct("start", "end", "kind", "surrogate")).alias("edits"))
         )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable, Iterator, Mapping
+import string
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import regex
 
+from gridloom.llm import streets
 from gridloom.llm.person_names import GIVEN_NAMES, SURNAME, TITLES, script_of
 
 
@@ -52,44 +54,83 @@ def _ipv6(text: str) -> str | None:
         return None
 
 
+def _national_phone(text: str) -> str | None:
+    return None if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:[0-9]{1,3}\.){3}[0-9]{1,3}", text) else _bare(text)
+
+
+def _mac(text: str) -> str | None:
+    """Without a letter or five colons, six pairs of digits are more likely a date and time."""
+    return _bare(text) if text.count(":") == 5 or not _bare(text).isdigit() else None
+
+
 class _Rule(NamedTuple):
     kind: str
-    hint: str
-    """A cheap pattern that every text with a match has."""
+    hint: re.Pattern
+    """A cheap pattern that the skeleton of every text with a match has."""
     pattern: re.Pattern
     """Its first group is what gets replaced; key prefixes and country codes stay."""
     value: Callable[[str], str | None]
+    cues: list[bytes]
+    """If there are any, every text with a match has one of them in its lower-case ASCII."""
+
+
+def _ascii(text: str) -> bytes:
+    return text.encode("ascii", "ignore")
+
+
+def _rule(kind: str, hint: str, pattern: str, value: Callable[[str], str | None], cues: Sequence[str] = ()) -> _Rule:
+    return _Rule(kind, re.compile(hint.encode()), re.compile(pattern), value, [*map(_ascii, cues)])
 
 
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key)[\"']? {0,4}"
+_QUOTED_SECRET = r"[:=] {0,4}[\"']((?=[^\"'\n]{0,64}\w)[^\"'\n]{4,4096}+)[\"']"
+_BARE_SECRET = r"(?:=|[:=] {0,4}(?=\S{0,64}[0-9]))([^\s\"',;&]{5,4096}[^\W_])"
+_SECRET_CUES = ["passw", "pwd", "secret", "token", "key"]
 _KEY_PREFIX = r"gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-|AIza|eyJ|Bearer "
+_KEY_BODY = r"((?=[\w.-]{0,64}[0-9])[\w-]{16,}+(?:\.[\w-]{8,}+)*+)"
+_KEY_CUES = ["_", "glpat-", "xox", "sk-", "aiza", "eyj", "bearer "]
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY_CODE = r"(?<![\w+])\+(?:[0-9]{1,3}[ -]|[17]|[0-9]{2})"
-_NORTH_AMERICAN = r"[0-9]{3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}"
+_NORTH_AMERICAN = r"[0-9]{3}(?:\) ?[0-9]{3}[ .-]|[.-][0-9]{3}[.-])[0-9]{4}"
 _ANY_NUMBER = r"[0-9](?:\)?[ .-]?[0-9]){6,13}"
-_DIGITS = "[0-9][0-9]"
+_PHONE = rf"\(?({_NORTH_AMERICAN}|{_ANY_NUMBER})(?!\w|\.[0-9])"
+# Numbers without a format of their own count only after a word that says what they are.
+_PHONE_LABEL = r"\b(?i:t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile|fax)"
+_SSN_LABEL = r"\b(?i:ssn|social security)"
+_DOCUMENT_LABEL = r"\b(?i:passe?port|pasaporte|reisepass|driv(?:er'?s|ing) licen[cs]e|tax id)"
+_AFTER_LABEL = r"(?i: (?:number|no|nr))?[.:# ]{1,4}+"
+_HEX = "[0-9a-fA-F]"
+_DIGITS, _MANY_DIGITS = "[0-9][0-9]", "[0-9](?:-?[0-9]){12}"
 
 # Where two matches start together and are equally long, the earlier rule wins.
 _RULES = [
-    _Rule(kind, hint, re.compile(pattern), value)
-    for kind, hint, pattern, value in [
-        ("secret", "PRIVATE KEY-", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++([\w+/=\s]{32,}+)", str),
-        ("secret", "[:=]", _SECRET_LABEL + r"[:=] {0,4}[\"']((?=[^\"'\n]{0,64}\w)[^\"'\n]{4,4096}+)[\"']", str),
-        ("secret", "[:=]", _SECRET_LABEL + r"(?:=|[:=] {0,4}(?=\S{0,64}[0-9]))([^\s\"',;&]{5,4096}[^\W_])", str),
+    _rule(*fields)
+    for fields in [
+        ("secret", "PRIVATEKEY-", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++([\w+/=\s]{32,}+)", str),
+        ("secret", "[:=]", _SECRET_LABEL + _QUOTED_SECRET, str, _SECRET_CUES),
+        ("secret", "[:=]", _SECRET_LABEL + _BARE_SECRET, str, _SECRET_CUES),
         ("secret", "A[KS]IA", r"\bA[KS]IA([A-Z0-9]{16})\b", str),
-        ("secret", "[0-9]", rf"\b(?:{_KEY_PREFIX})((?=[\w.-]{{0,64}}[0-9])[\w-]{{16,}}+(?:\.[\w-]{{8,}}+)*+)", str),
+        ("secret", "[0-9]", rf"\b(?:{_KEY_PREFIX}){_KEY_BODY}", str, _KEY_CUES),
+        ("secret", "://", r"://([^\s/:@]{0,64}+:(?=[^\s/@]{0,64}[^\W_])[^\s/?#@]{1,256}+)@", str),
         ("email", "@", r"(?<![\w%+-])(\w[\w.%+-]{0,127}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24})(?!\w)", str.lower),
         ("iban", _DIGITS, r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _iban),
-        ("phone", _DIGITS, rf"{_COUNTRY_CODE}\(?({_NORTH_AMERICAN}|{_ANY_NUMBER})(?!\w|\.[0-9])", _bare),
-        ("card", _DIGITS, r"(?<![\w+])(?<![0-9]\.)([0-9]{13,19})\b", _card),
-        ("card", _DIGITS, r"\b([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b", _card),
+        ("phone", _DIGITS, _COUNTRY_CODE + _PHONE, _bare),
+        ("card", _MANY_DIGITS, r"(?<![\w+])(?<![0-9]\.)([0-9]{13,19})\b", _card),
+        ("card", _MANY_DIGITS, r"\b([0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b", _card),
         ("ssn", _DIGITS, r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])", _bare),
         ("phone", _DIGITS, rf"(?<![\w+])({_NORTH_AMERICAN})\b", _bare),
+        ("phone", "[0-9](?:[).-]{0,2}[0-9]){6}", rf"{_PHONE_LABEL}{_AFTER_LABEL}(?:1[ -])?{_PHONE}", _national_phone),
+        ("ssn", "[0-9]{9}", _SSN_LABEL + _AFTER_LABEL + r"([0-9]{3} ?[0-9]{2} ?[0-9]{4})\b", _bare),
+        ("id_number", "[0-9]{4}", _DOCUMENT_LABEL + _AFTER_LABEL + r"((?=\S{0,16}[0-9]{4})[A-Z0-9-]{6,20}+)\b", _bare),
         ("ipv4", r"[0-9]\.[0-9]", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])", str),
-        ("ipv6", ":[0-9a-fA-F:]", r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])", _ipv6),
+        ("ipv6", ":[0-9A-F]{0,4}:", rf"(?<![\w:])((?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}})(?![\w:])", _ipv6),
+        ("mac", "(?:[:-][0-9A-F]{0,2}){5}", rf"(?<![\w:-])((?:{_HEX}{{2}}[:-]){{5}}{_HEX}{{2}})(?![\w:-])", _mac),
+        ("street", "[0-9]", streets.NUMBER_FIRST, str.lower),
+        ("street", "[0-9]", streets.NUMBER_LAST, str.lower, streets.NUMBER_LAST_CUES),
     ]
 ]
-_HINTS = {rule.hint: re.compile(rule.hint) for rule in _RULES}
+# A text's skeleton is its ASCII without these characters. Of prose, that leaves a few hundredths to look through.
+_FILLER = f"{string.ascii_lowercase} ".encode()
 
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?\b"
 _NAME_AHEAD = regex.compile(rf"\p{{Lu}}(?<!\w.)\p{{Ll}}{{1,30}}+(?=(\.?) (?:\p{{Lu}}\. )?({_NAME})(?: ({_NAME}))?)")
@@ -112,13 +153,20 @@ def _name_mentions(text: str, given_names: Mapping[str, str]) -> Iterator[Mentio
             yield Mention(*match.span(), parts[part], part)
 
 
+def _rules_for(text: str) -> Iterator[_Rule]:
+    """The rules that may match. Ruling the others out costs far less than searching with them."""
+    plain = _ascii(text)
+    skeleton, lowered = plain.translate(None, _FILLER), plain.lower()
+    for rule in _RULES:
+        if rule.hint.search(skeleton) and (not rule.cues or any(cue in lowered for cue in rule.cues)):
+            yield rule
+
+
 def find_mentions(text: str, given_names: Mapping[str, str] = GIVEN_NAMES) -> list[Mention]:
     """The mentions in a text, in order. Of overlapping ones, the first and then the longest counts."""
-    hints = {hint for hint, pattern in _HINTS.items() if pattern.search(text)}
     found = [
         Mention(*match.span(1), rule.kind, value)
-        for rule in _RULES
-        if rule.hint in hints
+        for rule in _rules_for(text)
         for match in rule.pattern.finditer(text)
         if (value := rule.value(match[1]))
     ]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hmac
 import ipaddress
+import re
 import string
 from collections.abc import Callable, Sequence
 from itertools import count
 from typing import Any
 
-from gridloom.llm.person_names import FEMALE_NAME, NAME_KINDS, SURNAME, script_of
+from gridloom.llm.person_names import FEMALE_NAME, NAME_KINDS, SCRIPTS, SURNAME, Script, script_of
 from gridloom.llm.pii_detection import iban_remainder, luhn_remainder
+from gridloom.llm.streets import COMMON_PART
 
 Choose = Callable[[Sequence], Any]
 
@@ -39,16 +41,32 @@ def _scramble(value: str, choose: Choose) -> str:
     return "".join(map(swap, value))
 
 
+def _syllables(script: Script, attempt: int, choose: Choose) -> str:
+    return "".join(choose(script.consonants) + choose(script.vowels) for _ in range(2 + attempt // 3))
+
+
 def _name(kind: str, value: str, attempt: int, choose: Choose) -> str:
     script = script_of(value)
     if kind != SURNAME and attempt < _LISTED_NAME_ATTEMPTS:
         return choose(script.given_names(kind))
-    stem = "".join(choose(script.consonants) + choose(script.vowels) for _ in range(2 + attempt // 3))
+    stem = _syllables(script, attempt, choose)
     if kind != SURNAME:
         return stem + (script.female_ending if kind == FEMALE_NAME else script.male_ending)
     return stem + choose(script.consonants) + next(filter(value.endswith, script.surname_endings), "")
 
 
+def _street(value: str, attempt: int, choose: Choose) -> str:
+    """Another house number and name on the same kind of street."""
+
+    def swap(word: re.Match) -> str:
+        if word[0][0].isdigit():
+            return choose("123456789") + _scramble(word[0][1:], choose)
+        common = re.search(COMMON_PART, word[0])[0]
+        return common if common == word[0] else _syllables(SCRIPTS["LATIN"], attempt, choose) + common
+
+    return re.sub(r"\w+", swap, value)
+
+
 def _email(value: str, choose: Choose) -> str:
     """An address under a domain reserved for examples (RFC 2606), so that it belongs to nobody."""
     mailbox, _, domain = value.rpartition("@")
@@ -76,6 +94,10 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
         return _email(spare + value, choose)
     if kind in ("ipv4", "ipv6"):
         return _ipv4(value, width, choose) if kind == "ipv4" and width < 3 else _ipv6(choose)
+    if kind == "street":
+        return _street(spare + value, attempt, choose)
+    if kind == "mac":
+        return f"02{choose(range(1 << 40)):010x}{spare}"
     if kind == "card":
         body = value[0] + _scramble(value[1:-1] + spare, choose)
         return f"{body}{-luhn_remainder(body + '0') % 10}"
@@ -85,13 +107,19 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     return _scramble(value + spare, choose)
 
 
+def _in_case_of(original: str, new: str) -> str:
+    if original.isupper():
+        return new.upper()
+    return new.capitalize() if original[0].isupper() else new
+
+
 def render(kind: str, original: str, surrogate: str) -> str:
     """Spell a surrogate as one mention of its entity was spelled: with the same separators and capitals."""
     if kind == "secret":
         return surrogate
-    if kind in ("phone", "card", "ssn", "iban"):
+    if kind in ("phone", "card", "ssn", "iban", "id_number", "mac"):
         characters = iter(surrogate)
         surrogate = "".join(next(characters) if old.isalnum() else old for old in original) + "".join(characters)
-    if original.isupper():
-        return surrogate.upper()
-    return surrogate.capitalize() if original[0].isupper() else surrogate
+    if kind == "street":
+        return "".join(map(_in_case_of, re.split(r"([ -])", original), re.split(r"([ -])", surrogate)))
+    return _in_case_of(original, surrogate)

@@ -39,6 +39,21 @@ MARKED = {
     "AKIA<IOSFODNN7EXAMPLE>": "secret",
     "ghp_<madeUp0123456789madeUp0123456789abcd>": "secret",
     "ask Dr. <Okafor> first": "surname",
+    "call (<202) 555 0142>": "phone",
+    "Tel.: <030 23125000>": "phone",
+    "tél. <01 99 00 12 34>.": "phone",
+    "SSN: <078051120>": "ssn",
+    "Passport no. <X1234567>, issued": "id_number",
+    "on <00:00:5E:00:53:AF>.": "mac",
+    "postgres://<admin:madeUp1>@db.example.com/x": "secret",
+}
+
+# Each street address, and the form that its surrogate must have.
+STREETS = {
+    "221B Old Baker Street": r"[1-9]\d\d[A-Z] [A-Z][a-z]+ [A-Z][a-z]+ Street",
+    "12, rue de la Grande-Paix": r"[1-9]\d, rue de la [A-Z][a-z]+-[A-Z][a-z]+",
+    "Calle del Álamo, 7": r"Calle del [A-Z][a-z]+, [1-9]",
+    "Mühlenstraße 12a": r"[A-Z][a-z]+straße [1-9]\d[a-z]",
 }
 
 
@@ -58,6 +73,27 @@ def test_a_mention_is_found_and_its_surrogate_is_of_the_same_kind_and_format(mar
     assert propose(b"another key", kind, mention.value, 0) != propose(KEY, kind, mention.value, 0)
 
 
+@pytest.mark.parametrize(("address", "form"), STREETS.items())
+def test_a_street_gets_another_name_and_number_and_keeps_its_kind(address, form):
+    [mention] = find_mentions(f"at {address}, then")
+    assert mention[:3] == (3, 3 + len(address), "street")
+    new = render("street", address, propose(KEY, "street", mention.value, 0))
+    assert re.fullmatch(form, new) and not re.search("Old|Baker|Grande|Paix|Álamo|Mühlen", new)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "phone 2024-03-14, hotel 1234567, passport CONTROL",
+        "backup 24-03-14-10-30-15 of order 078051120",
+        "3 Streets, Wall Street 2008, 12 rue",
+        "https://example.com:8080/a and https://example.com:80?to=@home",
+    ],
+)
+def test_look_alikes_are_left_alone(text):
+    assert find_mentions(text) == []
+
+
 def test_ordinary_text_is_left_alone():
     clean = "On 2024-03-14 at 10:30:15, version 4.0.1 cost $1,234.50 (+3.14159265). The secret: patience. Anna. Next"
     assert find_mentions(f"{clean} 1.2.3.4.5 0.1234567890123456 1710412345678 std::vector @home Paul Paul") == []
@@ -68,7 +104,7 @@ def test_adjacent_mentions_are_all_found():
     assert kinds == ["phone", "card", "ipv4", "email"]
 
 
-@pytest.mark.parametrize("unit", ["a", "a.", "1", "1 ", "1.", "a:", "token=", "eyJ-", "Aa ", "A"])
+@pytest.mark.parametrize("unit", ["a", "a.", "1", "1 ", "1.", "a:", "token=", "eyJ-", "Aa ", "A", "1 Aa ", "://a:"])
 def test_hostile_text_takes_linear_time(unit):
     start = time.process_time()
     find_mentions(unit * 100_000 + " @ 12")
@@ -104,6 +140,12 @@ def test_an_entity_has_one_surrogate_in_all_documents_and_spellings(spark):
     assert re.fullmatch(r"[А-Я][а-я]+ ([А-Я][а-я]+ов); \1", third) and "Петров" not in third
 
 
+def test_a_name_keeps_its_surrogate_and_gender_whatever_title_introduces_it(spark):
+    replaced = replace_pii(table(spark, enumerate(["Ms. Tendai Okafor", "Dr. Tendai Okafor", "Dr. Tendai"])), KEY)
+    first, second, third = (text.split()[1:] for _, text in rows_of(replaced, "doc_id", "text"))
+    assert first == second and third == first[:1] and GIVEN_NAMES[first[0].lower()] == "female_name"
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long_text = prose(300_000)
     rows = [(1, None), (2, ""), (3, "clean"), (4, f"{long_text} 192.0.2.17"), *[(None, "😀 192.0.2.17")] * 2]
