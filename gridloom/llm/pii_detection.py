@@ -99,6 +99,7 @@ _PHONE_LABEL = r"\b(?i:t[eé]l|(?:t[eé]l[eé])?phone|tel[eé]fono?|mobile|fax)"
 _SSN_LABEL = r"\b(?i:ssn|social security)"
 _DOCUMENT_LABEL = r"\b(?i:passe?port|pasaporte|reisepass|driv(?:er'?s|ing) licen[cs]e|tax id)"
 _AFTER_LABEL = r"(?i: (?:number|no|nr))?[.:# ]{1,4}+"
+_DOCUMENT_NUMBER = r"((?=[A-Z0-9-]{0,16}[0-9]{4})[A-Z0-9-]{6,20}+)\b"
 _HEX = "[0-9a-fA-F]"
 _DIGITS, _MANY_DIGITS = "[0-9][0-9]", "[0-9](?:-?[0-9]){12}"
 
@@ -121,7 +122,7 @@ _RULES = [
         ("phone", _DIGITS, rf"(?<![\w+])({_NORTH_AMERICAN})\b", _bare),
         ("phone", "[0-9](?:[).-]{0,2}[0-9]){6}", rf"{_PHONE_LABEL}{_AFTER_LABEL}(?:1[ -])?{_PHONE}", _national_phone),
         ("ssn", "[0-9]{9}", _SSN_LABEL + _AFTER_LABEL + r"([0-9]{3} ?[0-9]{2} ?[0-9]{4})\b", _bare),
-        ("id_number", "[0-9]{4}", _DOCUMENT_LABEL + _AFTER_LABEL + r"((?=\S{0,16}[0-9]{4})[A-Z0-9-]{6,20}+)\b", _bare),
+        ("id_number", "[0-9]{4}", _DOCUMENT_LABEL + _AFTER_LABEL + _DOCUMENT_NUMBER, _bare),
         ("ipv4", r"[0-9]\.[0-9]", rf"(?<!\w)(?<![0-9]\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.[0-9])", str),
         ("ipv6", ":[0-9A-F]{0,4}:", rf"(?<![\w:])((?:{_HEX}{{0,4}}:){{2,7}}{_HEX}{{1,4}})(?![\w:])", _ipv6),
         ("mac", "(?:[:-][0-9A-F]{0,2}){5}", rf"(?<![\w:-])((?:{_HEX}{{2}}[:-]){{5}}{_HEX}{{2}})(?![\w:-])", _mac),

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 import time
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from gridloom.llm import pii_detection
 from gridloom.llm.person_names import GIVEN_NAMES
 from gridloom.llm.pii import assign_surrogates, replace_pii
 from gridloom.llm.pii_detection import find_mentions, iban_remainder, luhn_remainder
@@ -84,7 +88,7 @@ def test_a_street_gets_another_name_and_number_and_keeps_its_kind(address, form)
 @pytest.mark.parametrize(
     "text",
     [
-        "phone 2024-03-14, hotel 1234567, passport CONTROL",
+        "phone 2024-03-14, hotel 1234567, passport CONTROL,2024",
         "backup 24-03-14-10-30-15 of order 078051120",
         "3 Streets, Wall Street 2008, 12 rue",
         "https://example.com:8080/a and https://example.com:80?to=@home",
@@ -99,6 +103,15 @@ def test_ordinary_text_is_left_alone():
     assert find_mentions(f"{clean} 1.2.3.4.5 0.1234567890123456 1710412345678 std::vector @home Paul Paul") == []
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*STREETS, *re.split("[<>]", "<".join(MARKED)), *" -.:\né1aA"]), max_size=8))
+def test_ruling_patterns_out_early_never_hides_a_mention(parts):
+    texts = ["".join(parts), " ".join(parts), " ".join(parts).upper(), " ".join(parts).lower()]
+    with mock.patch.object(pii_detection, "_rules_for", lambda _: pii_detection._RULES):
+        expected = [*map(find_mentions, texts)]
+    assert [*map(find_mentions, texts)] == expected
+
+
 def test_adjacent_mentions_are_all_found():
     kinds = [mention.kind for mention in find_mentions("+1 (017) 555-7713 4111111111111111 192.0.2.1 a@example.com")]
     assert kinds == ["phone", "card", "ipv4", "email"]
