@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+import random
+import re
+from datetime import date
 from pathlib import Path
 
-from gridloom.sources import csv_files, fact_csv
+import pyarrow.parquet as pq
+import pytest
+
+from gridloom.operators.backfill import rejoin_pending
+from gridloom.operators.feed import current_feed
+from gridloom.plans.current import read_fact
+from gridloom.runtime import materialize
+from gridloom.schema import REPORT_MEASURES
+from gridloom.sources import csv_files, fact_csv, splits
 from tests import builders as make
 from tests.builders import march
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def test_an_export_shuffles_compressed_days_instead_of_rows(spark, store_dir, monkeypatch):
     shuffled = []
     monkeypatch.setattr(csv_files, "for_each_partition", lambda runs, _: shuffled.extend(runs.collect()))
@@ -25,3 +45,42 @@ def test_lines_scattered_over_tasks_and_blocks_are_merged_in_order(spark, store_
     csv_files.write_csv_files(rows, store_dir, "ids.csv", ["id"], fields)
     expected = ["id,note", *(f"{n}," if n % 2 else f'{n},"a ""é"", b"' for n in ids), ""]
     assert Path(store_dir, "source_id=1", "ids.csv").read_text("utf-8").split("\n") == expected
+
+
+@pytest.fixture
+def pending_dir(tmp_path):
+    """Three pending days, and a release that covers the first."""
+    rows = [make.stored_row(1, march(1), slot) for slot in range(3 * 288)]
+    lines = [make.feed_line(1, march(5), march(1), 0, 1, 5)]
+    return make.write_tables(tmp_path / "pending", grid_history=rows, feed_lines=lines)
+
+
+def test_a_backfill_shuffles_only_the_rows_of_due_days(spark, pending_dir, settings, plan_of):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    due = materialize(spark.sql("SELECT 1L source_id, DATE '2024-03-01' report_date, localtimestamp() fetched_at"))
+    feed = current_feed(spark.read.parquet(f"{pending_dir}/feed_lines.parquet"))
+    above_scan = plan_of(rejoin_pending(read_fact(spark, pending_dir), due, feed)).partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+@pytest.fixture
+def large_dir(tmp_path, monkeypatch):
+    """A history of 40 row groups, each as large as a split."""
+    draw = random.Random(0)
+    rows = [
+        make.stored_row(1, date(2024, 1, 1), slot, **{name: draw.randrange(1, 10**6) for name in REPORT_MEASURES})
+        for slot in range(40 * 288)
+    ]
+    folder = make.write_tables(tmp_path / "large")
+    file = Path(folder, "grid_history.parquet", "days.parquet")
+    pq.write_table(make.arrow_table("grid_history", rows), file, row_group_size=288)
+    monkeypatch.setattr(splits, "SPLIT_BYTES", file.stat().st_size // 40)
+    return folder
+
+
+def test_bounded_splits_leave_the_session_as_it_is(spark, large_dir):
+    before = spark.conf.getAll
+    rows = read_fact(spark, large_dir)
+    assert rows.rdd.getNumPartitions() >= 40
+    assert spark.conf.getAll == before
+    assert spark.sql("SELECT count(*) FROM {rows}", rows=rows).first()[0] == 40 * 288
