@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from gridloom.functions import named
 from gridloom.functions.clock import month_start
 from gridloom.runtime import glob_paths
+from gridloom.sources.splits import read_in_splits
 from gridloom.sources.tables import empty_table
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -72,6 +73,9 @@ class StoredTable:
 
     An update writes only the groups that it changes. With `dated_by`, files are partitioned by the
     month of that date, and a group lies in one month. Without a declared schema, the rows written decide it.
+
+    With `lists_keys`, for tables of large groups, an update also lists the keys that it replaced. Spark can
+    tell from that list's size whether to broadcast it, so reading the table afterwards need not shuffle it.
     """
 
     spark: SparkSession
@@ -79,6 +83,7 @@ class StoredTable:
     key: Sequence[str] = ()
     schema: StructType | None = None
     dated_by: str | None = None
+    lists_keys: bool = False
 
     def versions(self) -> list[Version]:
         """The last full rewrite and the writes after it."""
@@ -86,9 +91,10 @@ class StoredTable:
 
     def expired_folders(self) -> list[str]:
         """Folders that a later rewrite or compaction has superseded, for a retention policy to clear."""
-        live = {part.folder for parts in self._live_parts().values() for part in parts}
+        live = {part.folder: part.number for parts in self._live_parts().values() for part in parts}
         written = self._parts(finished_versions(self.spark, self.path))
-        return sorted(part.folder for parts in written.values() for part in parts if part.folder not in live)
+        expired = [part.folder for parts in written.values() for part in parts if part.folder not in live]
+        return sorted(expired + [folder for number, folder in self._key_lists().items() if number not in live.values()])
 
     def read(self, months: Sequence[date] | None = None) -> DataFrame:
         """The current rows, of the given months only if any are named."""
@@ -108,7 +114,7 @@ class StoredTable:
             # With the month in its key, no later step relies on this join's partitioning,
             # which leaves Spark free to split a crowded day.
             key = [*self.key, "month"] if self.dated_by else self.key
-            replaced = self._scan(replacements).select(*key, "version").distinct()
+            replaced = self._replaced_groups(replacements)
             outdated = " AND ".join(["old.version < new.version", *(f"old.{name} = new.{name}" for name in key)])
             current = self._scan(updated).alias("old").join(replaced.alias("new"), F.expr(outdated), "left_anti")
             rows = rows.union(current)
@@ -134,6 +140,11 @@ class StoredTable:
             removals = keys.selectExpr(*self.key, "true AS removed").distinct()
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._write(rows, "replace")
+        if self.lists_keys:
+            written = self.versions()[-1]
+            groups = self._groups([part for parts in self._parts([written]).values() for part in parts])
+            listing = groups.sortWithinPartitions(*self.key).write.options(**MARK_SUCCESS)
+            listing.parquet(f"{self.path}/replaced_keys/{written.number}")
 
     def compact(self, beyond: int = 1) -> None:
         """Fold each month that has more than `beyond` versions into one, so that reading it needs no join."""
@@ -166,8 +177,24 @@ class StoredTable:
         on_disk = StructType(list(self.schema)).add("removed", "boolean").add("version", "integer").add("month", "date")
         if not parts:
             return empty_table(self.spark, on_disk)
-        reader = self.spark.read.schema(on_disk).option("basePath", self.path)
-        return reader.parquet(*(part.folder for part in parts)).selectExpr(*on_disk.names)
+        folders = [part.folder for part in parts]
+        rows = read_in_splits(self.spark, lambda reader: reader.load(folders, "parquet", on_disk, basePath=self.path))
+        return rows.selectExpr(*on_disk.names)
+
+    def _groups(self, parts: list[Version]) -> DataFrame:
+        return self._scan(parts).select(*self.key, "month", "version").distinct()
+
+    def _replaced_groups(self, parts: list[Version]) -> DataFrame:
+        """The groups that these replacements wrote: from a version's finished list, or else from its rows."""
+        lists = self._key_lists()
+        groups = self._groups([part for part in parts if part.number not in lists])
+        if folders := sorted({lists[part.number] for part in parts if part.number in lists}):
+            return groups.union(self.spark.read.schema(groups.schema).parquet(*folders))
+        return groups
+
+    def _key_lists(self) -> dict[int, str]:
+        markers = glob_paths(self.spark, f"{self.path}/replaced_keys/*/_SUCCESS") if self.lists_keys else []
+        return {int(marker.split("/")[-2]): marker.removesuffix("/_SUCCESS") for marker in markers}
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:

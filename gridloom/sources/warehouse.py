@@ -19,12 +19,14 @@ class TableSpec(NamedTuple):
     key: Sequence[str] = ()
     schema: str | None = None
     dated_by: str | None = None
+    lists_keys: bool = False
 
 
 _FEED_LINE = (
     "source_id bigint, fetched_at timestamp_ntz, line_id bigint, feed_date date, hour_no int, interval_no int, "
     "wind_curtail_mw double, solar_curtail_mw double"
 )
+_STORED_FACT = f"{INPUT_SCHEMAS['grid_history']}, filled_at timestamp_ntz"
 _BUILT_FACT = "source_id bigint, " + FACT_DDL.replace("report_date date", "report_date date, slot int")
 
 _DAY = "source_id bigint, report_date date"
@@ -36,10 +38,10 @@ _GRADE = f"file_id bigint, {_DAY}, n_slots int, n_series int, has_missing boolea
 
 CATALOGUE = {
     # The daily load. `filled_at` is the time of the release that backfilled a row, if one did.
-    "fact": TableSpec(DAY_KEY, f"{INPUT_SCHEMAS['grid_history']}, filled_at timestamp_ntz", "report_date"),
+    "fact": TableSpec(DAY_KEY, _STORED_FACT, "report_date", lists_keys=True),
     "fact_days": TableSpec(DAY_KEY, _DAY_TOTALS, "report_date"),
     "state": TableSpec(schema=INPUT_SCHEMAS["ingest_state"]),
-    "feed_cache": TableSpec(["source_id"], f"{_FEED_LINE}, n_lines bigint, conflicting boolean"),
+    "feed_cache": TableSpec(["source_id"], f"{_FEED_LINE}, n_lines bigint, conflicting boolean", lists_keys=True),
     "file_quality": TableSpec(["file_id"], _GRADE, "report_date"),
     "owed_backfills": TableSpec(schema="source_id bigint"),
     "replayed_through": TableSpec(schema="run_date date"),
@@ -111,11 +113,11 @@ class Warehouse:
 
     def table(self, name: str, like: DataFrame | None = None) -> StoredTable:
         """Open a catalogued table. `like` lends its schema to one that declares none."""
-        key, declared, dated_by = CATALOGUE[name]
+        key, declared, dated_by, lists_keys = CATALOGUE[name]
         schema = None if like is None else like.schema
         if declared:
             schema = StructType.fromDDL(declared)
-        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, dated_by)
+        return StoredTable(self.spark, f"{self.root}/{name}", key, schema, dated_by, lists_keys)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows a table's whole content, and return them as stored."""

@@ -16,8 +16,11 @@ from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import REPORT_MEASURES
 from gridloom.sources import csv_files, fact_csv, splits
+from gridloom.sources.warehouse import Warehouse
+from gridloom.streaming.publications import stream_backfill_curtailment
 from tests import builders as make
 from tests.builders import march
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -63,6 +66,24 @@ def test_a_backfill_shuffles_only_the_rows_of_due_days(spark, pending_dir, setti
     assert re.search("BroadcastHashJoin .*LeftSemi", above_scan.rpartition("Exchange")[2])
 
 
+def test_replaced_days_are_found_from_their_list_or_without_it(spark, pending_dir, store_dir):
+    stream_backfill_curtailment(spark, pending_dir, store_dir)
+    fact = Warehouse(spark, store_dir).table("fact")
+    assert any("replaced_keys" in file for file in fact.read().inputFiles())
+    expected = rows_of(fact.read())
+    assert len(expected) == 3 * 288
+
+    # A job that stops between an update and its list leaves the same as one that writes no list.
+    unlisted = Warehouse(spark, store_dir).table("fact")
+    unlisted.lists_keys = False
+    unlisted.replace(fact.read().filter("day_no = 2"))
+    assert rows_of(fact.read()) == expected
+
+    fact.compact()
+    assert rows_of(fact.read()) == expected
+    assert sum("replaced_keys" in folder for folder in fact.expired_folders()) == 1
+
+
 @pytest.fixture
 def large_dir(tmp_path, monkeypatch):
     """A history of 40 row groups, each as large as a split."""
