@@ -56,10 +56,12 @@ def update_from_redownloads(spark: SparkSession, data_dir: str, store_dir: str |
         spark, lambda: FactTable(Warehouse(spark, store_dir)).start_from(stored).rows, lambda: materialize(patched)
     )
     changed = updated.filter("n_changed > 0")
-    if months := months_of(changed):
-        fact.replace(updated.join(history.days_of(changed), DAY_KEY, "left_semi"))
+    changed_days = materialize(history.days_of(changed))
+    if months := months_of(changed_days):
+        fact.replace(updated.join(changed_days, DAY_KEY, "left_semi"))
 
-    read_back = fact.read(months).join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
+    rewritten = fact.read(months).join(changed_days, DAY_KEY, "left_semi")
+    read_back = rewritten.join(changed.select(*ROW_KEY, "n_changed"), ROW_KEY)
     return read_back.selectExpr("row_id", *SLOT_KEY, "n_changed", *REPORT_MEASURES)
 
 

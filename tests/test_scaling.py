@@ -12,6 +12,7 @@ import pytest
 
 from gridloom.operators.backfill import rejoin_pending
 from gridloom.operators.feed import current_feed
+from gridloom.plans import fact_store
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import REPORT_MEASURES
@@ -105,3 +106,12 @@ def test_bounded_splits_leave_the_session_as_it_is(spark, large_dir):
     assert rows.rdd.getNumPartitions() >= 40
     assert spark.conf.getAll == before
     assert spark.sql("SELECT count(*) FROM {rows}", rows=rows).first()[0] == 40 * 288
+
+
+def most_rows_in_a_file(store_dir: str) -> int:
+    return max(pq.read_metadata(file).num_rows for file in Path(store_dir, "fact").rglob("*.parquet"))
+
+
+def test_corrections_copy_the_history_a_split_at_a_time(spark, large_dir, store_dir):
+    fact_store.update_from_redownloads(spark, large_dir, store_dir)
+    assert most_rows_in_a_file(store_dir) <= 2 * 288
