@@ -18,6 +18,7 @@ from gridloom.runtime import materialize
 from gridloom.schema import REPORT_MEASURES
 from gridloom.sources import csv_files, fact_csv, splits
 from gridloom.sources.warehouse import Warehouse
+from gridloom.streaming.downloads import stream_maintain_fact
 from gridloom.streaming.publications import stream_backfill_curtailment
 from tests import builders as make
 from tests.builders import march
@@ -115,3 +116,9 @@ def most_rows_in_a_file(store_dir: str) -> int:
 def test_corrections_copy_the_history_a_split_at_a_time(spark, large_dir, store_dir):
     fact_store.update_from_redownloads(spark, large_dir, store_dir)
     assert most_rows_in_a_file(store_dir) <= 2 * 288
+
+
+def test_a_streamed_store_is_written_and_read_a_split_at_a_time(spark, large_dir, store_dir):
+    stream_maintain_fact(spark, large_dir, store_dir)
+    assert most_rows_in_a_file(store_dir) <= 2 * 288
+    assert read_fact(spark, large_dir, store_dir).rdd.getNumPartitions() >= 30
