@@ -13,6 +13,7 @@ import pytest
 from gridloom.operators.backfill import rejoin_pending
 from gridloom.operators.feed import current_feed
 from gridloom.plans import fact_store
+from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import REPORT_MEASURES
@@ -122,3 +123,8 @@ def test_a_streamed_store_is_written_and_read_a_split_at_a_time(spark, large_dir
     stream_maintain_fact(spark, large_dir, store_dir)
     assert most_rows_in_a_file(store_dir) <= 2 * 288
     assert read_fact(spark, large_dir, store_dir).rdd.getNumPartitions() >= 30
+
+
+def test_the_first_daily_run_copies_the_history_a_split_at_a_time(spark, large_dir, store_dir):
+    daily_catch_up(spark, large_dir, store_dir)
+    assert most_rows_in_a_file(store_dir) <= 2 * 288
