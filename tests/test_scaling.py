@@ -16,7 +16,7 @@ from gridloom.plans import fact_store
 from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
-from gridloom.schema import REPORT_MEASURES
+from gridloom.schema import FACT_COLUMNS, REPORT_MEASURES
 from gridloom.sources import csv_files, fact_csv, splits
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.downloads import stream_maintain_fact
@@ -128,3 +128,19 @@ def test_a_streamed_store_is_written_and_read_a_split_at_a_time(spark, large_dir
 def test_the_first_daily_run_copies_the_history_a_split_at_a_time(spark, large_dir, store_dir):
     daily_catch_up(spark, large_dir, store_dir)
     assert most_rows_in_a_file(store_dir) <= 2 * 288
+
+
+def test_plain_lines_are_not_split_and_read_like_any_other(spark):
+    # These lines, the damaged ones included, are made up for the test.
+    plain = ["03/01/2024,3,07,-0,,-12,0:05,999999999,1,2,3,-0.10,12" + ",4" * 20, "02/29/2024" + "," * 32]
+    unusual = ["02/30/2024" + ",1" * 32, "03/01/0000" + ",1" * 32, "03/01/2024" + ",2147483648" * 32]
+    texts = ["\n".join(["header", *plain, *unusual])]
+    texts.append(re.sub(r"\n([^,]*)", r'\n"\1"', texts[0]))
+    bare, quoted = (
+        fact_csv.archive_lines(make.frame(spark, "history_files", [{"source_id": 1, "csv_text": text}]))
+        for text in texts
+    )
+    assert rows_of(bare.filter("fields IS NULL"), "line_no") == [(1,), (2,)]
+    assert quoted.filter("fields IS NULL").isEmpty()
+    typed, expected = (rows_of(fact_csv.cast_to_schema(lines), "line_no", *FACT_COLUMNS) for lines in (bare, quoted))
+    assert typed == expected and [row[0] for row in typed] == [1, 2, 5]
