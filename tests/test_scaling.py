@@ -35,6 +35,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def most_tasks(spark, tmp_path):
+    """A function that runs an action and gives the number of tasks in its widest stage."""
+
+    def count(action) -> int:
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+        return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+    return count
+
+
 def test_an_export_shuffles_compressed_days_instead_of_rows(spark, store_dir, monkeypatch):
     shuffled = []
     monkeypatch.setattr(csv_files, "for_each_partition", lambda runs, _: shuffled.extend(runs.collect()))
@@ -144,3 +162,11 @@ def test_plain_lines_are_not_split_and_read_like_any_other(spark):
     assert quoted.filter("fields IS NULL").isEmpty()
     typed, expected = (rows_of(fact_csv.cast_to_schema(lines), "line_no", *FACT_COLUMNS) for lines in (bare, quoted))
     assert typed == expected and [row[0] for row in typed] == [1, 2, 5]
+
+
+def test_listing_many_sources_does_not_take_a_task_for_each(spark, tmp_path, most_tasks):
+    n_sources = 20 * spark.sparkContext.defaultParallelism + 40
+    for source_id in range(n_sources):
+        (tmp_path / f"source_id={source_id}").mkdir()
+        (tmp_path / f"source_id={source_id}" / "feed.csv").write_text("Date\n")
+    assert most_tasks(lambda: csv_files.read_lines(spark, str(tmp_path))) <= n_sources / 5
