@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from gridloom.analytics import queries as analytics
 from gridloom.operators.backfill import rejoin_pending
 from gridloom.operators.feed import current_feed
 from gridloom.plans import fact_store
@@ -170,3 +171,7 @@ def test_listing_many_sources_does_not_take_a_task_for_each(spark, tmp_path, mos
         (tmp_path / f"source_id={source_id}").mkdir()
         (tmp_path / f"source_id={source_id}" / "feed.csv").write_text("Date\n")
     assert most_tasks(lambda: csv_files.read_lines(spark, str(tmp_path))) <= n_sources / 5
+
+
+def test_hourly_means_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
+    assert most_tasks(analytics.hourly_rollup(spark, large_dir).collect) >= 40
