@@ -173,5 +173,14 @@ def test_listing_many_sources_does_not_take_a_task_for_each(spark, tmp_path, mos
     assert most_tasks(lambda: csv_files.read_lines(spark, str(tmp_path))) <= n_sources / 5
 
 
+def test_lines_are_numbered_across_splits_without_shuffling_them(spark, tmp_path, many_tasks, plan_of):
+    for source_id in (1, 2):
+        (tmp_path / f"source_id={source_id}").mkdir()
+        (tmp_path / f"source_id={source_id}" / "a.csv").write_text("".join(f"{n}\n\n" for n in range(40_000)))
+    lines = csv_files.read_lines(spark, str(tmp_path))
+    assert "Exchange" not in plan_of(lines).partition("FileScan")[0]
+    assert rows_of(lines, "count(*)", "count_if(line_no = bigint(line_text))") == [(80_000, 80_000)]
+
+
 def test_hourly_means_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
     assert most_tasks(analytics.hourly_rollup(spark, large_dir).collect) >= 40
