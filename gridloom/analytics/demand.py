@@ -10,6 +10,7 @@ from gridloom.operators.history import PENDING, readings, readings_by_day
 from gridloom.operators.ordering import ranked_values
 from gridloom.operators.timeline import AT_HOME, NEARBY, earliest_max, earliest_min
 from gridloom.schema import DAY_KEY, MEASURES
+from gridloom.sources.splits import task_count
 
 RAMP_SPANS_MINUTES = (5, 60, 180)
 PROFILE_PERCENTILES = (10, 50, 90)
@@ -140,7 +141,9 @@ def load_duration_curve(history: DataFrame) -> DataFrame:
     then answers for the percents whose position falls among its copies.
     """
     values = readings(history).unpivot("source_id", ["demand_actual", "demand_net"], "measure", "mw")
-    ranked = ranked_values(values, ["source_id", "measure"], "-bigint(mw)").select(
+    # A curve has 288 values a day at most. Gathered first, each task counts only its own curves' distinct values.
+    curves = values.repartition(task_count(history), "source_id", "measure")
+    ranked = ranked_values(curves, ["source_id", "measure"], "-bigint(mw)").select(
         "*", *named(first_percent="100 * (n_through - n) DIV n_total + 1", last_percent="100 * n_through DIV n_total")
     )
     return ranked.filter("first_percent <= last_percent").selectExpr(

@@ -184,3 +184,8 @@ def test_lines_are_numbered_across_splits_without_shuffling_them(spark, tmp_path
 
 def test_hourly_means_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
     assert most_tasks(analytics.hourly_rollup(spark, large_dir).collect) >= 40
+
+
+def test_duration_curves_are_counted_in_tasks_that_grow_with_the_history(spark, large_dir, plan_of):
+    last_shuffle = re.search(r"Exchange hashpartitioning\(.*", plan_of(analytics.load_duration_curve(spark, large_dir)))
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", last_shuffle[0])[1]) >= 40
