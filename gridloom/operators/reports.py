@@ -15,11 +15,14 @@ from gridloom.functions import computed_once, csv_text, named
 from gridloom.functions.clock import clock_fields, parse_slot_label, regular_labels
 from gridloom.functions.text import ascii_lower
 from gridloom.schema import DAY_KEY, REPORTS, SLOT_KEY, SLOTS_PER_DAY, ReportSpec
+from gridloom.sources.splits import task_count
 
 REPORT_KEY = [*DAY_KEY, "kind"]
 USABLE = "fault IS NULL"
 
 _EVERY_TIME = f"sequence(0, {SLOTS_PER_DAY - 1})"
+# Reports are spread this many times more thinly than fact rows, as an aggregate over their cells is wide.
+_CELL_GROWTH = 6
 
 
 def first_n_slots(fields: str) -> str:
@@ -211,10 +214,15 @@ def name_series() -> str:
     return f"get(CASE kind {names} END, series_pos)"
 
 
-def unpivot_report(files: DataFrame) -> DataFrame:
-    """One row per usable file, series and slot. A missing cell keeps its row, with null."""
-    file_columns = ["file_id", *REPORT_KEY]
-    series = parse_reports(distinct_files(usable_files(files))).selectExpr(
+def unpivot_report(files: DataFrame, by_day: bool = False) -> DataFrame:
+    """One row per usable file, series and slot. A missing cell keeps its row, with null.
+
+    With `by_day`, a day's files are gathered while they are still text, so its cells can be grouped without a shuffle.
+    """
+    file_columns, usable = ["file_id", *REPORT_KEY], distinct_files(usable_files(files))
+    if by_day:
+        usable = usable.repartition(task_count(files, _CELL_GROWTH), *DAY_KEY)
+    series = parse_reports(usable).selectExpr(
         *file_columns, "time_labels", "times", "posexplode(arrays_zip(series_labels, series)) AS (series_pos, line)"
     )
     named_series = series.select(

@@ -73,7 +73,7 @@ def supply_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild one column per measure from the long cells of the chosen reports."""
-    cells = reports.unpivot_report(reports.chosen_files(read_table(spark, data_dir, "report_files")))
+    cells = reports.unpivot_report(reports.chosen_files(read_table(spark, data_dir, "report_files")), by_day=True)
     return reports.pivot_series(cells, REPORT_MEASURES)
 
 

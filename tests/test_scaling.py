@@ -13,7 +13,7 @@ import pytest
 from gridloom.analytics import queries as analytics
 from gridloom.operators.backfill import rejoin_pending
 from gridloom.operators.feed import current_feed
-from gridloom.plans import fact_store
+from gridloom.plans import audits, fact_store
 from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
@@ -189,3 +189,11 @@ def test_hourly_means_sort_the_history_a_split_at_a_time(spark, large_dir, most_
 def test_duration_curves_are_counted_in_tasks_that_grow_with_the_history(spark, large_dir, plan_of):
     last_shuffle = re.search(r"Exchange hashpartitioning\(.*", plan_of(analytics.load_duration_curve(spark, large_dir)))
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", last_shuffle[0])[1]) >= 40
+
+
+def test_pivoted_cells_are_never_shuffled(spark, tmp_path, plan_of):
+    data_dir = make.write_tables(tmp_path, report_files=make.day_of_reports(1, march(1)))
+    pivoted = audits.pivot_series(spark, data_dir)
+    above, expansion, _ = plan_of(pivoted).partition("Generate posexplode(arrays_zip")
+    assert expansion and "Exchange" not in above
+    assert rows_of(pivoted, "demand_actual") == [(2000 + slot,) for slot in range(288)]
