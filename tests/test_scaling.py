@@ -197,3 +197,8 @@ def test_pivoted_cells_are_never_shuffled(spark, tmp_path, plan_of):
     above, expansion, _ = plan_of(pivoted).partition("Generate posexplode(arrays_zip")
     assert expansion and "Exchange" not in above
     assert rows_of(pivoted, "demand_actual") == [(2000 + slot,) for slot in range(288)]
+
+
+def test_compaction_rewrites_the_history_a_split_at_a_time(spark, large_dir, store_dir):
+    fact_store.compact_history(spark, large_dir, store_dir)
+    assert most_rows_in_a_file(store_dir) <= 2 * 288
