@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridloom.analytics import queries as analytics
+from gridloom.models import anomalies
 from gridloom.operators.backfill import rejoin_pending
 from gridloom.operators.feed import current_feed
 from gridloom.plans import audits, fact_store
@@ -202,3 +203,7 @@ def test_pivoted_cells_are_never_shuffled(spark, tmp_path, plan_of):
 def test_compaction_rewrites_the_history_a_split_at_a_time(spark, large_dir, store_dir):
     fact_store.compact_history(spark, large_dir, store_dir)
     assert most_rows_in_a_file(store_dir) <= 2 * 288
+
+
+def test_unusual_days_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
+    assert most_tasks(lambda: anomalies.unusual_days(read_fact(spark, large_dir))) >= 40
