@@ -207,3 +207,7 @@ def test_compaction_rewrites_the_history_a_split_at_a_time(spark, large_dir, sto
 
 def test_unusual_days_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
     assert most_tasks(lambda: anomalies.unusual_days(read_fact(spark, large_dir))) >= 40
+
+
+def test_balance_checks_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
+    assert most_tasks(analytics.balance_checks(spark, large_dir).collect) >= 40
