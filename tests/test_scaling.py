@@ -211,3 +211,7 @@ def test_unusual_days_sort_the_history_a_split_at_a_time(spark, large_dir, most_
 
 def test_balance_checks_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
     assert most_tasks(analytics.balance_checks(spark, large_dir).collect) >= 40
+
+
+def test_quantiles_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
+    assert most_tasks(analytics.approx_measure_quantiles(spark, large_dir).collect) >= 40
