@@ -20,6 +20,7 @@ from gridloom.operators.history import days_of
 from gridloom.plans.fact_table import FactTable, reserve_ids
 from gridloom.runtime import materialize, run_together, working_tables
 from gridloom.schema import DAY_KEY
+from gridloom.sources.splits import spread
 from gridloom.sources.store import months_of
 from gridloom.streaming.runner import upsert
 
@@ -53,7 +54,8 @@ class ReportIngest(ABC):
             offered = self.admitted(graded.filter(reports.USABLE), held).select(held.columns)
             rivals = held.join(offered, reports.REPORT_KEY, "left_semi")
             winners = reports.latest_per_report(offered.unionByName(rivals)).join(rivals, "file_id", "left_anti")
-            texts = reports.distinct_files(batch.join(winners.select("file_id", "kind"), "file_id"))
+            kinds = spread(winners.select("file_id", "kind"), "file_id", like=batch)
+            texts = reports.distinct_files(spread(batch, "file_id").join(kinds, "file_id"))
             run_together(self.spark, lambda: upsert(self.held, texts), lambda: upsert(self.grades, graded))
 
             days = keep(days_of(offered).join(self.cursors, "source_id", "left"))

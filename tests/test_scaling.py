@@ -13,13 +13,14 @@ import pytest
 from gridloom.analytics import queries as analytics
 from gridloom.models import anomalies
 from gridloom.operators.backfill import rejoin_pending
-from gridloom.operators.feed import current_feed
+from gridloom.operators.feed import current_feed, entries
 from gridloom.plans import audits, fact_store
 from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import FACT_COLUMNS, REPORT_MEASURES
 from gridloom.sources import csv_files, fact_csv, splits
+from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.downloads import stream_maintain_fact
 from gridloom.streaming.publications import stream_backfill_curtailment
@@ -215,3 +216,31 @@ def test_balance_checks_sort_the_history_a_split_at_a_time(spark, large_dir, mos
 
 def test_quantiles_sort_the_history_a_split_at_a_time(spark, large_dir, most_tasks):
     assert most_tasks(analytics.approx_measure_quantiles(spark, large_dir).collect) >= 40
+
+
+@pytest.fixture
+def few_partitions(settings):
+    """Make the data large for the session: it has two shuffle partitions, and broadcasts nothing by itself."""
+    settings({"spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def add_rows(data_dir: str, name: str, rows: list[dict]) -> None:
+    pq.write_table(make.arrow_table(name, rows), Path(data_dir, f"{name}.parquet", "added.parquet"))
+
+
+def first_shuffle_tasks(plan: str) -> int:
+    return int(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)[-1])
+
+
+def test_streamed_backfills_outgrow_the_shuffle_partitions(spark, large_dir, store_dir, few_partitions):
+    add_rows(large_dir, "feed_lines", [make.feed_line(1, march(5), date(2024, 2, 9), 0, 1, 5)])
+    days = stream_maintain_fact(spark, large_dir, store_dir)
+    assert rows_of(days, "sum(n_rows)", "sum(n_pending)", "sum(wind_sum)") == [(40 * 288, 0, 5)]
+    assert most_rows_in_a_file(store_dir) <= 6 * 288
+
+
+def test_feed_entries_outgrow_the_shuffle_partitions(spark, pending_dir, few_partitions, monkeypatch):
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1024)
+    listed = entries(current_feed(read_table(spark, pending_dir, "feed_lines")))
+    assert listed.rdd.getNumPartitions() > 2
+    assert rows_of(listed, "wind_curtail_mw") == [(5,)]
