@@ -244,3 +244,14 @@ def test_feed_entries_outgrow_the_shuffle_partitions(spark, pending_dir, few_par
     listed = entries(current_feed(read_table(spark, pending_dir, "feed_lines")))
     assert listed.rdd.getNumPartitions() > 2
     assert rows_of(listed, "wind_curtail_mw") == [(5,)]
+
+
+@pytest.mark.parametrize("list_bytes", [0, 2**20], ids=["long_list", "short_list"])
+def test_a_backfill_shuffles_stored_rows_once(spark, large_dir, few_partitions, monkeypatch, plan_of, list_bytes):
+    monkeypatch.setattr(splits, "KEY_LIST_BYTES", list_bytes)
+    due = materialize(spark.sql("SELECT 1L source_id, DATE '2024-01-02' report_date, localtimestamp() fetched_at"))
+    filled = rejoin_pending(read_fact(spark, large_dir), due, current_feed(read_table(spark, large_dir, "feed_lines")))
+    above_scan = plan_of(filled).partition("FileScan")[0]
+    assert above_scan.count("Exchange") == 1 and first_shuffle_tasks(above_scan) >= 40
+    assert ("BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]) == (list_bytes > 0)
+    assert rows_of(filled, "day_no", "wind_curtail_mw") == [(2, 0)] * 288
