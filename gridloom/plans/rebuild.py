@@ -19,6 +19,7 @@ from gridloom.runtime import materialize, run_together
 from gridloom.schema import DAY_KEY, DEFAULT_RUN_DATE, FACT_COLUMNS
 from gridloom.sources import fact_csv
 from gridloom.sources.landing import scan_reports_of
+from gridloom.sources.splits import spread
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 
@@ -82,14 +83,14 @@ def rebuild_from_files(
     )
     new_days = reserve_ids(origins.join(fact.days(), DAY_KEY, "left_anti"), fact.days())
     if not new_days.isEmpty():
-        feed, reported = feeds.from_hour_base(cached, hour_base), new_days.filter("origin = 'reports'")
+        feed, reported = materialize(feeds.from_hour_base(cached, hour_base)), new_days.filter("origin = 'reports'")
         built = build_days(feeds.with_covering_release(reported, feeds.feed_horizon(feed)), usable, feed)
-        restored = backfill(archived.join(new_days.filter("origin = 'archive'"), DAY_KEY), feed)
+        restored = backfill(spread(archived, *DAY_KEY).join(new_days.filter("origin = 'archive'"), DAY_KEY), feed)
         fact.append_days(built.unionByName(restored, allowMissingColumns=True))
 
     detected = cached.groupBy("source_id").agg(*named(detected=feeds.DETECTED_HOUR_BASE))
     return (
-        fact.rows.read()
+        spread(fact.rows.read(), *DAY_KEY)
         .join(origins.drop("operator_id").join(detected, "source_id", "left"), DAY_KEY, "left")
         .selectExpr(
             *DAY_KEY,

@@ -19,7 +19,7 @@ from gridloom.plans.catch_up import daily_catch_up
 from gridloom.plans.current import read_fact
 from gridloom.runtime import materialize
 from gridloom.schema import FACT_COLUMNS, REPORT_MEASURES
-from gridloom.sources import csv_files, fact_csv, splits
+from gridloom.sources import csv_files, fact_csv, landing, splits
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
 from gridloom.streaming.downloads import stream_maintain_fact
@@ -255,3 +255,20 @@ def test_a_backfill_shuffles_stored_rows_once(spark, large_dir, few_partitions,
     assert above_scan.count("Exchange") == 1 and first_shuffle_tasks(above_scan) >= 40
     assert ("BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]) == (list_bytes > 0)
     assert rows_of(filled, "day_no", "wind_curtail_mw") == [(2, 0)] * 288
+
+
+def test_a_download_needs_no_folder_of_its_own(spark, tmp_path):
+    names = ["demand.csv", "a,name=b/c,at=.csv", "", "é" * 150]
+    rows = [{**file, "file_name": name} for file, name in zip(make.day_of_reports(1, march(1)), names)]
+    files = make.frame(spark, "report_files", rows)
+    landing.write_landing_folder(files, str(tmp_path))
+    day = tmp_path / "source_id=1" / "report_date=2024-03-01"
+    assert sum(entry.is_file() for entry in day.iterdir()) == 3
+
+    nested = day / "file_id=-7" / "at=2024-03-02T00_00_00"
+    nested.mkdir(parents=True)
+    (nested / "name=a,b.csv").write_text("Title")
+    expected = [(-7, 1, march(1), "a,b.csv", make.at(march(2)), "Title"), *rows_of(files)]
+    listed = landing.scan_reports_of(str(tmp_path), files.select("source_id").distinct())
+    for found in (listed, landing.scan_wide_reports(spark, str(tmp_path))):
+        assert rows_of(found, *files.columns) == expected
