@@ -17,6 +17,7 @@ from gridloom.functions.clock import from_utc, hours_between, tick_of, tick_time
 from gridloom.operators.ordering import id_block, with_running_totals
 from gridloom.operators.timeline import with_margins
 from gridloom.schema import CURTAILMENT, DAY_KEY, MEASURES, SLOT_KEY, SLOTS_PER_DAY, SLOTS_PER_HOUR
+from gridloom.sources.splits import gather, spread
 
 VALID_SLOT = f"(hour_no BETWEEN 0 AND 23 AND interval_no BETWEEN 1 AND {SLOTS_PER_HOUR})"
 PENDING = "(" + " OR ".join(f"{column} IS NULL" for column in CURTAILMENT) + ")"
@@ -48,10 +49,14 @@ def readings_by_day(history: DataFrame, before: int = 0, after: int = 0) -> Data
     """The readings, partitioned so that windows and aggregates within a day need no further shuffle.
 
     With margins (see `timeline.with_margins`) the day is `host_day`, otherwise `report_date`.
-    Repeats are gone by then, so a day has 288 rows at most however often it was stored.
+    Repeats are gone by then, so a day has 288 rows at most however often it was stored. A history that
+    outgrows the session's partitions is spread by day at once, and without margins needs no second shuffle.
     """
     if before or after:
-        return with_margins(readings(history), before, after).repartition("source_id", "host_day")
+        return gather(with_margins(readings(history), before, after), "source_id", "host_day")
+    rows = valid_rows(history)
+    if (by_day := spread(rows, *DAY_KEY)) is not rows:
+        return _first_copies(by_day, ["tick", *DAY_KEY], "row_id")
     return readings(history).repartition(*DAY_KEY)
 
 

@@ -53,6 +53,12 @@ def spread(rows: DataFrame, *key: str, growth: int = 1, like: DataFrame | None =
     return rows.repartition(tasks, *key) if tasks > rows.sparkSession._jconf.numShufflePartitions() else rows
 
 
+def gather(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by `key`, however few they are, and over more tasks where `spread` would."""
+    widely = spread(rows, *key)
+    return rows.repartition(*key) if widely is rows else widely
+
+
 def match_keys(rows: DataFrame, listed: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows whose key is in a materialized list or, with `left_anti`, is not.
 

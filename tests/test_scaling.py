@@ -272,3 +272,12 @@ def test_a_download_needs_no_folder_of_its_own(spark, tmp_path):
     listed = landing.scan_reports_of(str(tmp_path), files.select("source_id").distinct())
     for found in (listed, landing.scan_wide_reports(spark, str(tmp_path))):
         assert rows_of(found, *files.columns) == expected
+
+
+def test_hourly_means_outgrow_the_shuffle_partitions(spark, large_dir, few_partitions, plan_of):
+    expected = rows_of(analytics.hourly_rollup(spark, large_dir))
+    add_rows(large_dir, "grid_history", [make.stored_row(1, date(2024, 1, 1), 0, row_id=10**6, demand_actual=-1)])
+    hours = analytics.hourly_rollup(spark, large_dir)
+    plan = plan_of(hours)
+    assert plan.count("Exchange") == 1 and first_shuffle_tasks(plan) >= 40
+    assert rows_of(hours) == expected and len(expected) == 40 * 24
