@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from datetime import date
 from pathlib import Path
 
@@ -281,3 +282,11 @@ def test_hourly_means_outgrow_the_shuffle_partitions(spark, large_dir, few_parti
     plan = plan_of(hours)
     assert plan.count("Exchange") == 1 and first_shuffle_tasks(plan) >= 40
     assert rows_of(hours) == expected and len(expected) == 40 * 24
+
+
+def test_the_order_of_exported_lines_adds_little_to_the_shuffle(spark, store_dir, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(csv_files, "for_each_partition", lambda runs, _: shuffled.extend(runs.collect()))
+    rows = spark.range(0, 5000, 1, 1).selectExpr("1L AS source_id", "id")
+    csv_files.write_csv_files(rows, store_dir, "ids.csv", ["id"], {"id": "id"})
+    assert 0 < sum(len(zlib.compress(run.places)) for run in shuffled) < 200
