@@ -115,7 +115,7 @@ def surplus_rows(history: DataFrame) -> DataFrame:
     measures = f"array({', '.join(MEASURES)})"
     kept = readings(history).selectExpr(*SLOT_KEY, "row_id AS kept_id", f"{measures} AS kept")
     reason = f"CASE WHEN kept IS NULL THEN 'invalid_key' WHEN {measures} = kept THEN 'identical' ELSE 'conflicting' END"
-    compared = history.join(kept, SLOT_KEY, "left").filter("row_id IS DISTINCT FROM kept_id")
+    compared = spread(history, *SLOT_KEY).join(kept, SLOT_KEY, "left").filter("row_id IS DISTINCT FROM kept_id")
     return compared.selectExpr(*history.columns, f"{reason} AS reason")
 
 

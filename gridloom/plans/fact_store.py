@@ -18,6 +18,7 @@ from gridloom.runtime import materialize, run_together
 from gridloom.schema import CURTAILMENT, DAY_KEY, REPORT_MEASURES, ROW_KEY, SLOT_KEY
 from gridloom.sources import fact_csv
 from gridloom.sources.csv_files import read_lines
+from gridloom.sources.splits import match_keys, materialize_in_splits
 from gridloom.sources.store import months_of
 from gridloom.sources.tables import read_table
 from gridloom.sources.warehouse import Warehouse
@@ -74,11 +75,11 @@ def compact_history(spark: SparkSession, data_dir: str, store_dir: str | None =
     warehouse = Warehouse(spark, store_dir)
     before = read_fact(spark, data_dir, store_dir)
     untidy_days = materialize(history.day_coverage(before).filter("n_rows > n_slots").select(*DAY_KEY))
-    untidy = materialize(before.join(untidy_days, DAY_KEY, "left_semi"))
+    untidy = materialize_in_splits(match_keys(before, untidy_days, DAY_KEY))
     surplus = materialize(history.surplus_rows(untidy))
     warehouse.table("rejected_fact_rows").replace(surplus.filter("reason != 'identical'"))
-    tidied = untidy.join(surplus, ROW_KEY, "left_anti")
-    after = warehouse.publish("fact", before.join(untidy_days, DAY_KEY, "left_anti").unionByName(tidied))
+    tidied = match_keys(untidy, surplus, ROW_KEY, "left_anti")
+    after = warehouse.publish("fact", match_keys(before, untidy_days, DAY_KEY, "left_anti").unionByName(tidied))
 
     kept = history.day_totals(after).selectExpr(*DAY_KEY, "n_rows AS n_after", "demand_sum")
     dropped = surplus.groupBy(*DAY_KEY).agg(

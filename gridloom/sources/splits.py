@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from gridloom.runtime import scratch_folder
+
 SPLIT_BYTES = 12 * 2**20
 # Every executor can hold a list of keys whose files are no larger than this.
 KEY_LIST_BYTES = 2 * 2**20
@@ -38,6 +40,13 @@ def read_in_splits(
     return spark.range(1).select().limit(0).unionByName(rows, allowMissingColumns=True)
 
 
+def materialize_in_splits(rows: DataFrame) -> DataFrame:
+    """As `runtime.materialize`, for wide rows that the tasks which read them will sort."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return read_in_splits(rows.sparkSession, lambda reader: reader.schema(rows.schema).parquet(path))
+
+
 def task_count(rows: DataFrame, growth: int = 1) -> int:
     """How many tasks give each about a split of the files behind `rows`, for work that inflates it `growth` times."""
     return max(_cores(rows.sparkSession), _split_count(rows, growth))

@@ -290,3 +290,12 @@ def test_the_order_of_exported_lines_adds_little_to_the_shuffle(spark, store_dir
     rows = spark.range(0, 5000, 1, 1).selectExpr("1L AS source_id", "id")
     csv_files.write_csv_files(rows, store_dir, "ids.csv", ["id"], {"id": "id"})
     assert 0 < sum(len(zlib.compress(run.places)) for run in shuffled) < 200
+
+
+@pytest.mark.parametrize("list_bytes", [0, 2**20], ids=["long_list", "short_list"])
+def test_compaction_outgrows_the_partitions(spark, large_dir, store_dir, few_partitions, monkeypatch, list_bytes):
+    monkeypatch.setattr(splits, "KEY_LIST_BYTES", list_bytes)
+    add_rows(large_dir, "grid_history", [make.stored_row(1, date(2024, 1, 1), 0, row_id=10**6)])
+    days = fact_store.compact_history(spark, large_dir, store_dir)
+    assert rows_of(days, "sum(n_after)", "sum(n_conflicting)") == [(40 * 288, 1)]
+    assert most_rows_in_a_file(store_dir) <= 6 * 288
