@@ -17,19 +17,27 @@ def _per_demand(value: str) -> str:
     return share(f"sum({value}) {known}", f"sum(demand_actual) {known}")
 
 
+# A row's many measures are combined into these few before it is shuffled and sorted.
+_COMBINED = {
+    "forecast_gap": "abs(bigint(demand_dayaf) - demand_actual)",
+    "total_co2": sum_of(EMISSIONS.measures),
+    "supply_gap": f"abs({sum_of(SUPPLY.measures)} - demand_actual)",
+    "net_gap": "abs(bigint(demand_actual) - solar_mw - wind_mw - demand_net)",
+}
+
 # What describes a day. All are ratios or logarithms, so deviations compare across sources.
 # All span hours, so that single spikes, which fixed checks find anyway, don't crowd the ranking.
 TRAITS = {
     "demand_level": "ln(avg(demand_actual))",
     "night_demand": share("avg(demand_actual) FILTER (WHERE hour_no BETWEEN 0 AND 5)", "avg(demand_actual)"),
     "evening_demand": share("avg(demand_actual) FILTER (WHERE hour_no BETWEEN 16 AND 21)", "avg(demand_actual)"),
-    "forecast_error": _per_demand("abs(bigint(demand_dayaf) - demand_actual)"),
+    "forecast_error": _per_demand("forecast_gap"),
     "renewable_share": _per_demand("renewable_mw"),
     "gas_share": _per_demand("natgas_mw"),
     "import_share": _per_demand("imports_mw"),
-    "carbon_intensity": _per_demand(sum_of(EMISSIONS.measures)),
-    "supply_imbalance": _per_demand(f"abs({sum_of(SUPPLY.measures)} - demand_actual)"),
-    "net_imbalance": _per_demand("abs(bigint(demand_actual) - solar_mw - wind_mw - demand_net)"),
+    "carbon_intensity": _per_demand("total_co2"),
+    "supply_imbalance": _per_demand("supply_gap"),
+    "net_imbalance": _per_demand("net_gap"),
 }
 
 # Deviations below this are immaterial, even in a trait that hardly ever moves.
@@ -44,7 +52,7 @@ def _deviations(history: DataFrame) -> DataFrame:
     deviations fade quickly as a day's coverage falls.
     """
     sizes = {"n_readings": "int(count(*))", "weight": f"pow(count(demand_actual) / {SLOTS_PER_DAY}, 3)"}
-    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(**sizes, **TRAITS))
+    days = readings_by_day(history.select("*", *named(**_COMBINED))).groupBy(*DAY_KEY).agg(*named(**sizes, **TRAITS))
     centred = {name: f"coalesce({name} - median({name}) OVER (PARTITION BY source_id), 0D) * weight" for name in TRAITS}
     return days.select(*DAY_KEY, "n_readings", *named(**centred))
 

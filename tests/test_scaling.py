@@ -299,3 +299,15 @@ def test_compaction_outgrows_the_partitions(spark, large_dir, store_dir, few_par
     days = fact_store.compact_history(spark, large_dir, store_dir)
     assert rows_of(days, "sum(n_after)", "sum(n_conflicting)") == [(40 * 288, 1)]
     assert most_rows_in_a_file(store_dir) <= 6 * 288
+
+
+def shuffled_columns(plan: str) -> set[str]:
+    """The columns of the projection under a plan's first shuffle."""
+    projection = re.search(r"Project \[(.*)\]", plan.rpartition("Exchange")[2])[1]
+    return set(re.findall(r"(\w+)#\d+L?(?:, |$)", projection))
+
+
+def test_unusual_days_sort_narrow_rows_in_enough_tasks(spark, large_dir, few_partitions, plan_of):
+    plan = plan_of(anomalies._deviations(read_fact(spark, large_dir)))
+    assert first_shuffle_tasks(plan) >= 40
+    assert shuffled_columns(plan) & set(REPORT_MEASURES) == {"demand_actual", "renewable_mw", "natgas_mw", "imports_mw"}
