@@ -156,17 +156,19 @@ def demand_spikes(history: DataFrame, reach: int = 6, min_neighbours: int = 6) -
 
 def balance_checks(history: DataFrame) -> DataFrame:
     """Per day and check, how often the reports disagree with each other by more than one percent."""
-    aggregates, rows = {}, []
+    verdicts, aggregates, rows = {}, {}, []
     for check, (stated, computed) in BALANCES.items():
         gap = f"abs({stated} - ({computed}))"
+        verdicts |= {f"{check}_off_by": gap, f"{check}_fails": f"{gap} * 100 > abs(bigint({stated}))"}
         figures = {
-            f"{check}_checked": f"count({gap})",
-            f"{check}_failed": f"count_if({gap} * 100 > abs(bigint({stated})))",
-            f"{check}_gap": f"max({gap})",
+            f"{check}_checked": f"count({check}_off_by)",
+            f"{check}_failed": f"count_if({check}_fails)",
+            f"{check}_gap": f"max({check}_off_by)",
         }
         aggregates |= figures
         rows.append(", ".join([f"'{check}'", *figures]))
-    days = readings_by_day(history).groupBy(*DAY_KEY).agg(*named(**aggregates))
+    # Rows are checked where they are read, so only their verdicts are shuffled and sorted.
+    days = readings_by_day(history.select("*", *named(**verdicts))).groupBy(*DAY_KEY).agg(*named(**aggregates))
     return days.selectExpr(
         *DAY_KEY, f"stack({len(rows)}, {', '.join(rows)}) AS (check_name, n_checked, n_failed, max_gap)"
     )

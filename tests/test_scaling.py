@@ -311,3 +311,9 @@ def test_unusual_days_sort_narrow_rows_in_enough_tasks(spark, large_dir, few_par
     plan = plan_of(anomalies._deviations(read_fact(spark, large_dir)))
     assert first_shuffle_tasks(plan) >= 40
     assert shuffled_columns(plan) & set(REPORT_MEASURES) == {"demand_actual", "renewable_mw", "natgas_mw", "imports_mw"}
+
+
+def test_balance_checks_sort_only_verdicts_in_enough_tasks(spark, large_dir, few_partitions, plan_of):
+    plan = plan_of(analytics.balance_checks(spark, large_dir))
+    assert first_shuffle_tasks(plan) >= 40
+    assert "row_id" in shuffled_columns(plan) and shuffled_columns(plan).isdisjoint(REPORT_MEASURES)
