@@ -40,9 +40,11 @@ def readings(history: DataFrame, order: str = "row_id") -> DataFrame:
     """The first row of each valid slot key, with its `tick`.
 
     Spark applies the rank filter before the shuffle too, so however often a slot was
-    repeated, each input partition sends only one row for it.
+    repeated, each input partition sends only one row for it. A history that outgrows the
+    session's partitions is instead spread by slot over more tasks, and thinned there.
     """
-    return _first_copies(valid_rows(history), ["source_id", "tick"], order)
+    key = ["source_id", "tick"]
+    return _first_copies(spread(valid_rows(history), *key), key, order)
 
 
 def readings_by_day(history: DataFrame, before: int = 0, after: int = 0) -> DataFrame:

@@ -317,3 +317,10 @@ def test_balance_checks_sort_only_verdicts_in_enough_tasks(spark, large_dir, few
     plan = plan_of(analytics.balance_checks(spark, large_dir))
     assert first_shuffle_tasks(plan) >= 40
     assert "row_id" in shuffled_columns(plan) and shuffled_columns(plan).isdisjoint(REPORT_MEASURES)
+
+
+def test_quantiles_outgrow_the_shuffle_partitions(spark, large_dir, few_partitions, plan_of):
+    add_rows(large_dir, "grid_history", [make.stored_row(1, date(2024, 1, 1), 0, row_id=10**6, demand_actual=-1)])
+    quantiles = analytics.approx_measure_quantiles(spark, large_dir)
+    assert first_shuffle_tasks(plan_of(quantiles)) >= 40
+    assert rows_of(quantiles, "n_values") == [(40 * 288,)] * 7 * len(REPORT_MEASURES)
